@@ -1,0 +1,48 @@
+"""Joins and per-key picks that stay even when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from staygauge import settings
+from staygauge.sources.storage import materialize
+
+_HASH_PIECES = 4096
+
+
+def hashed_piece(*row_keys: str) -> Column:
+    """A ``piece`` for ``join_lookup`` that scatters rows by their own key."""
+    return F.pmod(F.xxhash64(*row_keys), F.lit(_HASH_PIECES))
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], piece: Column, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join with a table of narrow rows that may or may not be small.
+
+    The lookup is counted and broadcast if it fits. Otherwise ``piece`` salts the rows of each key
+    and the lookup is repeated for the pieces that occur, so no task receives a whole hot key.
+    """
+    lookup = materialize(lookup)
+    if lookup.count() <= settings.broadcast_rows(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    salted = rows.withColumn("_piece", piece)
+    per_piece = salted.select(*on, "_piece").distinct().join(lookup, list(on))
+    return salted.join(per_piece.hint("merge"), [*on, "_piece"], how).drop("_piece")
+
+
+def top_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int, rank: str
+) -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
+
+    Spark applies the limit before the shuffle, so a hot group sends ``k`` rows per partition.
+    """
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(rank, place).where(F.col(rank) <= k)
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key, the row that is greatest in the ``order`` columns."""
+    return top_per_group(rows, keys, [F.desc(name) for name in order], 1, "_rank").drop("_rank")

@@ -1,0 +1,21 @@
+"""Small adjustments to a plan that leave its rows as they are."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def computed_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep later filters from being pushed below the given columns, which move to the end.
+
+    Catalyst would otherwise paste a costly expression into every condition that uses its result.
+    """
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(F.struct(*columns))))
+
+
+def use_all_cores(rows: DataFrame, *row_keys: str) -> DataFrame:
+    """Spread a table that is stored in few pieces before costly work on each row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *row_keys) if rows.rdd.getNumPartitions() < cores else rows

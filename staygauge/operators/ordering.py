@@ -1,0 +1,104 @@
+"""Running totals and row numbers over groups too large for one task.
+
+The sort order is cut into bands. Each band is summed on its own, and the totals of the bands
+before it are added as an offset, so no window sees more than one band of rows.
+"""
+
+import math
+from collections import Counter
+from collections.abc import Sequence
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from staygauge import settings
+from staygauge.functions.hashing import digest_number, key_digest
+from staygauge.sources.catalog import ddl, small_table
+from staygauge.sources.storage import materialize
+
+_BANDS_PER_SHUFFLE_PARTITION = 4
+
+
+def _up_to_here(partition: Sequence[str], *order: str) -> WindowSpec:
+    ordered = Window.partitionBy(*partition).orderBy(*order)
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def totals_in_one_window(
+    rows: DataFrame, group: Sequence[str], order: str, counts: Sequence[str]
+) -> DataFrame:
+    """``running_totals`` for groups that are known to be small."""
+    so_far = _up_to_here(group, order)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns(
+        {f"{name}_upto": F.sum(name).over(so_far) for name in counts}
+        | {f"{name}_all": F.sum(name).over(whole) for name in counts}
+    )
+
+
+def _with_bands(rows: DataFrame, order: str, n_bands: int) -> DataFrame:
+    """Add ``_band``, which rises with the numeric column ``order``. Nulls come first."""
+    placed = rows.withColumn("_place", F.coalesce(F.col(order).cast("double"), F.lit(-math.inf)))
+    shares = [band / n_bands for band in range(1, n_bands)]
+    cuts = placed.approxQuantile("_place", shares, 0.25 / n_bands)
+    # A cut at zero makes up the three splits that Bucketizer needs at least.
+    splits = sorted({-math.inf, 0.0, math.inf, *cuts})
+    banded = Bucketizer(splits=splits, inputCol="_place", outputCol="_band").transform(placed)
+    return banded.withColumn("_band", F.col("_band").cast("int")).drop("_place")
+
+
+def running_totals(
+    rows: DataFrame, group: Sequence[str], order: str, counts: Sequence[str]
+) -> DataFrame:
+    """Add ``<count>_upto``, the sum up to and including each row, and ``<count>_all``.
+
+    Sums run within ``group``, whose columns must not be null, along the numeric column ``order``,
+    which must be distinct within a group. Aggregate ties first; that also defuses hot values.
+    """
+    rows = materialize(rows)
+    n_bands = settings.group_count(rows.sparkSession, rows.count())
+    if n_bands == 1:
+        return totals_in_one_window(rows, group, order, counts)
+
+    band = [*group, "_band"]
+    banded = _with_bands(rows, order, n_bands)
+    per_band = banded.groupBy(*band).agg(*[F.sum(name).alias(name) for name in counts])
+    offsets = totals_in_one_window(per_band, group, "_band", counts).select(
+        *band,
+        *[(F.col(f"{name}_upto") - F.col(name)).alias(f"_{name}_before") for name in counts],
+        *[f"{name}_all" for name in counts],
+    )
+    within = _up_to_here(band, order)
+    totals = {f"{name}_upto": F.col(f"_{name}_before") + F.sum(name).over(within) for name in counts}
+    helpers = ["_band", *[f"_{name}_before" for name in counts]]
+    return banded.join(offsets, band).withColumns(totals).drop(*helpers)
+
+
+def shuffled_places(
+    rows: DataFrame, keys: Sequence[str], seed: int, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``shuffle_no``, from 1 in the order of the keys' digests, and the row count ``n_rows``.
+
+    Digests are uniform, so their leading bits give even bands without a look at the data.
+    ``within`` restarts the numbering for each of a fixed handful of groups, such as folds.
+    """
+    spark = rows.sparkSession
+    n_bands = _BANDS_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    band = [*within, "_band"]
+    banded = rows.withColumn("_digest", key_digest(keys, seed)).withColumn(
+        "_band", F.shiftright(digest_number(F.col("_digest")) * n_bands, 32)
+    )
+
+    sizes, starts = Counter(), []
+    for *group, band_no, count in sorted(banded.groupBy(*band).count().collect()):
+        starts.append((tuple(group), band_no, sizes[tuple(group)]))
+        sizes[tuple(group)] += count
+    offsets = small_table(
+        spark,
+        [(*group, band_no, before, sizes[group]) for group, band_no, before in starts],
+        f"{ddl(dict(banded.select(*band).dtypes))}, _before bigint, n_rows bigint",
+    )
+    place = F.col("_before") + F.row_number().over(_up_to_here(band, "_digest", *keys))
+    numbered = banded.join(F.broadcast(offsets), band).withColumn("shuffle_no", place)
+    return numbered.select(*rows.columns, "shuffle_no", "n_rows")

@@ -1,0 +1,119 @@
+"""Scoring customers with a preprocessor and a model, and summaries of the scores."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from staygauge.functions import decisions
+from staygauge.functions.times import utc_hour
+from staygauge.functions.values import decoded, is_complete, is_labelled
+from staygauge.models.columns import probability
+from staygauge.models.model import Model
+from staygauge.operators.joins import latest_per_key, top_per_group
+from staygauge.operators.layout import computed_once
+from staygauge.operators.preprocessing import Preprocessor
+from staygauge.schema import FEATURES, LABEL, UPLOAD_TYPES
+from staygauge.sources.catalog import small_table
+from staygauge.sources.csv_lines import file_headers, not_named_once, read_records
+
+OUTREACH_SIZE = 100
+# Of two requests of one customer, the later in these columns counts.
+REQUEST_ORDER = ("sent_at", "request_id")
+
+
+@dataclass(frozen=True)
+class Scorer:
+    """A preprocessor, a model and the threshold from which customers are flagged."""
+
+    preprocessor: Preprocessor
+    model: Model
+    threshold: float = decisions.SERVING_THRESHOLD
+
+    def score(self, rows: DataFrame, text_codes: bool = False) -> DataFrame:
+        """Add ``p``, ``churn_probability``, ``prediction``, ``churn_percent`` and ``risk_tier``.
+
+        This is a projection, so it serves batches and streams alike and never shuffles.
+        """
+        p = F.col("p")
+        return (
+            self.preprocessor.encode(rows, text_codes)
+            .withColumn("p", probability(self.model))
+            .drop("inputs")
+            .withColumns(
+                {
+                    "churn_probability": decisions.churn_probability(p),
+                    "prediction": decisions.flagged(p, self.threshold),
+                    "churn_percent": decisions.churn_percent(p),
+                }
+            )
+            .withColumn("risk_tier", decisions.risk_tier(F.col("churn_percent")))
+        )
+
+
+def receipts(lines: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per uploaded file, whether it was accepted and how many records were scored and flagged.
+
+    ``outcomes`` has a row per record: its ``file_id``, and its ``prediction`` if it was scored.
+    """
+    tally = outcomes.groupBy("file_id").agg(
+        F.expr("count(*) as n_records"),
+        F.expr("count(prediction) as num_predictions"),
+        F.expr("count_if(prediction = 1) as n_flagged"),
+    )
+    files = (
+        file_headers(lines)
+        .withColumn("bad_columns", not_named_once(FEATURES))
+        .selectExpr(
+            "file_id", "if(size(bad_columns) = 0, 'accepted', 'rejected') as status", "bad_columns"
+        )
+    )
+    return files.join(tally, "file_id", "left").fillna(0)
+
+
+def receipts_only(lines: DataFrame, scorer: Scorer) -> DataFrame:
+    """Parse and score uploaded files in one pass, and keep nothing but their ``receipts``."""
+    scored = scorer.score(read_records(lines, UPLOAD_TYPES), text_codes=True)
+    outcomes = scored.selectExpr("file_id", "if(well_typed, prediction, null) as prediction")
+    return receipts(lines, outcomes)
+
+
+def hourly_counts(scored: DataFrame) -> DataFrame:
+    """Per clock hour and risk tier, the scored requests, the flagged ones and their mean ``p``."""
+    return scored.groupBy(utc_hour("sent_at").alias("hour_start"), "risk_tier").agg(
+        F.count("*").alias("n_requests"),
+        F.sum("prediction").alias("n_flagged"),
+        F.avg("p").alias("mean_probability"),
+    )
+
+
+def tier_outcomes(customers: DataFrame, scorer: Scorer) -> DataFrame:
+    """For each risk tier, how many of its labelled customers are flagged and really churn."""
+    scored = scorer.score(customers.where(is_labelled()))
+    counts = scored.groupBy("risk_tier").agg(
+        F.count("*").alias("n_customers"),
+        F.sum(LABEL).alias("n_churners"),
+        F.sum("prediction").alias("n_flagged"),
+        F.avg("p").alias("mean_probability"),
+        F.avg(LABEL).alias("churn_rate"),
+    )
+    tiers = small_table(customers.sparkSession, zip(decisions.RISK_TIERS), "risk_tier string")
+    return tiers.join(counts, "risk_tier", "left").fillna(
+        0, ["n_customers", "n_churners", "n_flagged"]
+    )
+
+
+def known_customer_requests(requests: DataFrame) -> DataFrame:
+    """The complete requests that name a customer."""
+    return requests.where(F.isnotnull("customerid") & is_complete())
+
+
+def outreach_list(requests: DataFrame, scorer: Scorer, size: int = OUTREACH_SIZE) -> DataFrame:
+    """Per country, the flagged customers most at risk. Only latest requests are scored."""
+    latest = latest_per_key(known_customer_requests(requests), ["customerid"], REQUEST_ORDER)
+    placed = latest.withColumn("country", decoded("geography")).where(F.isnotnull("country"))
+    scored = computed_once(scorer.score(placed), ["churn_probability", "prediction"])
+    order = [F.desc("churn_probability"), F.desc("balance"), "customerid"]
+    return top_per_group(scored.where("prediction = 1"), ["country"], order, size, "rank_no").select(
+        "country", "rank_no", "customerid", "request_id", "balance", "churn_probability"
+    )
