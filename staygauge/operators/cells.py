@@ -6,16 +6,19 @@ can be as many cells as the data needs.
 """
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygauge import settings
 from staygauge.functions.hashing import uniform
 from staygauge.functions.matrices import to_arrays, to_matrix
+from staygauge.operators.joins import cogroup_evenly
+from staygauge.sources.catalog import ddl
 from staygauge.sources.storage import materialize
 
 FAN_OUT = 64
@@ -24,10 +27,11 @@ FAN_OUT = 64
 _SAMPLE_POINTS = 64 * FAN_OUT
 # A row with a box is about as large as this many narrow lookup rows per input.
 _BOX_SIZE_PER_INPUT = 0.25
-_CUTS_SCHEMA = (
-    "cell bigint, child bigint, lower array<double>, upper array<double>, "
-    "n_points double, child_rate double"
-)
+# Cutting stops once no cell is estimated to hold more than this many times its share of points.
+_OVERFILL = 3
+_POINTS_AT_ONCE = 1024
+
+_BOX_SCHEMA = "parent bigint, cell bigint, lower array<double>, upper array<double>"
 
 
 def _best_cut(points: np.ndarray) -> tuple[int, float] | None:
@@ -53,7 +57,7 @@ def _cut_cell(sample: pa.Table, cell_rows: int) -> pa.Table:
         slot, value = cut
         low, high = points[points[:, slot] < value], points[points[:, slot] >= value]
         low_upper, high_lower = upper.copy(), lower.copy()
-        low_upper[slot] = high_lower[slot] = value
+        low_upper[slot], high_lower[slot] = np.nextafter(value, -np.inf), value
         heapq.heapreplace(parts, (-len(low), number, low, lower, low_upper))
         heapq.heappush(parts, (-len(high), len(parts), high, high_lower, upper))
 
@@ -61,89 +65,144 @@ def _cut_cell(sample: pa.Table, cell_rows: int) -> pa.Table:
     sizes = np.array([len(points) for points in members])
     return pa.table(
         {
-            "cell": np.full(len(parts), cell),
-            "child": cell * FAN_OUT + np.array(numbers),
+            "parent": np.full(len(parts), cell),
+            "cell": cell * FAN_OUT + np.array(numbers),
             "lower": to_arrays(np.array(lowers)),
             "upper": to_arrays(np.array(uppers)),
             "n_points": sizes / rate,
             # The rate never falls, so the points sampled here are sampled again and no part
             # can come up empty on the next level.
-            "child_rate": np.minimum(rate * np.maximum(_SAMPLE_POINTS / sizes, 1), 1),
+            "rate": np.minimum(rate * np.maximum(_SAMPLE_POINTS / sizes, 1), 1),
         }
     )
 
 
-def _box_table(boxes: DataFrame, n_boxes: int, width: int) -> DataFrame:
-    """Mark a table of boxes for broadcast if it is small. A large one has many, even keys."""
-    fits = n_boxes * width * _BOX_SIZE_PER_INPUT <= settings.broadcast_rows(boxes.sparkSession)
-    return F.broadcast(boxes) if fits else boxes.hint("merge")
-
-
-def assign_cells(
-    points: DataFrame, set_sizes: Mapping[int, int], width: int, cell_rows: int
-) -> tuple[DataFrame, list[int]]:
-    """Add each point's ``cell``, and count the cells on each level below the sets.
-
-    No more than ``cell_rows`` points may be equal, since no cut can part them.
-    """
-    rates = [min(_SAMPLE_POINTS / size, 1.0) for size in set_sizes.values()]
-    rate = F.map_from_arrays(F.lit(list(set_sizes)), F.lit(rates))[F.col("set_no")]
-    placed = points.withColumns({"cell": F.col("set_no").cast("bigint"), "rate": rate})
-    inside = " and ".join(
-        f"inputs[{i}] >= lower[{i}] and inputs[{i}] < upper[{i}]" for i in range(width)
-    )
-
-    def cut_cell(sample: pa.Table) -> pa.Table:
-        return _cut_cell(sample, cell_rows)
-
-    cell_counts, fullest = [], max(set_sizes.values())
-    while fullest > 2 * cell_rows:
-        if cell_counts:
-            placed = materialize(placed)
-        sample = placed.where(uniform(["id"], "cells") < F.col("rate"))
-        cuts = materialize(sample.groupBy("cell").applyInArrow(cut_cell, _CUTS_SCHEMA))
-        n_cells, fullest = cuts.agg(F.count("*"), F.max("n_points")).first()
-        cell_counts.append(n_cells)
-        placed = (
-            placed.join(_box_table(cuts, n_cells, width), "cell")
-            .where(inside)
-            .selectExpr(*points.columns, "child as cell", "child_rate as rate")
-        )
-    return placed.drop("rate"), cell_counts
-
-
-def _enclosing(boxes: DataFrame, cell: Column, width: int) -> DataFrame:
-    lower = ", ".join(f"min(lower[{slot}])" for slot in range(width))
-    upper = ", ".join(f"max(upper[{slot}])" for slot in range(width))
-    return boxes.groupBy(cell.alias("cell")).agg(
-        F.expr(f"array({lower}) as lower"), F.expr(f"array({upper}) as upper")
-    )
-
-
-def cells_in_reach(points: DataFrame, cell_counts: list[int], width: int) -> DataFrame:
-    """Pair each point with every other cell that comes within its ``reach``, a squared distance.
-
-    Points descend level by level and are compared with the tight boxes around what each cell
-    really holds. The ``cell`` of the result is the one to visit.
-    """
-    corners = points.selectExpr("cell", "inputs as lower", "inputs as upper")
-    boxes = [_enclosing(corners, F.col("cell"), width)]
-    parent = F.expr(f"(cell - pmod(cell, {FAN_OUT})) div {FAN_OUT}")
-    for _ in cell_counts[1:]:
-        boxes[0] = materialize(boxes[0])
-        boxes.insert(0, _enclosing(boxes[0], parent, width))
-
-    gap = " + ".join(
-        f"pow(greatest(lower[{slot}] - inputs[{slot}], inputs[{slot}] - upper[{slot}], 0), 2)"
-        for slot in range(width)
-    )
-    visits = points.selectExpr("id", "inputs", "reach", "cell as home", "bigint(set_no) as cell")
-    for level, n_cells in zip(boxes, cell_counts):
-        children = _box_table(level.withColumn("parent", parent), n_cells, width)
-        visits = (
-            visits.withColumnRenamed("cell", "parent")
-            .join(children, "parent")
-            .where(f"{gap} <= reach")
-            .select(*visits.columns)
+class _Router:
+    """Moves points from their cell into those of its child cells that lie within their reach."""
+
+    def __init__(self, boxes: pa.Table):
+        boxes = boxes.sort_by("parent")
+        self._parents = np.asarray(boxes["parent"])
+        self._lower, self._upper = (to_matrix(boxes[side]).T.copy() for side in ("lower", "upper"))
+        handed_down = {"cell", "rate"} & set(boxes.column_names)
+        self._handed_down = {name: np.asarray(boxes[name]) for name in handed_down}
+
+    def _within_reach(
+        self, inputs: np.ndarray, reach: np.ndarray, children: slice
+    ) -> tuple[np.ndarray, np.ndarray]:
+        squared = np.zeros((children.stop - children.start, len(inputs)))
+        outside = np.zeros(squared.shape, bool)
+        bounds = self._lower[:, children, None], self._upper[:, children, None]
+        for values, lower, upper in zip(inputs.T.copy(), *bounds):
+            # Most boxes span all the points in most inputs.
+            cutting = np.flatnonzero((lower > values.min()) | (upper < values.max()))
+            gaps = np.minimum(np.maximum(values, lower[cutting]), upper[cutting]) - values
+            squared[cutting] += gaps * gaps
+            outside[cutting] |= gaps != 0
+        # A tiny gap squares to zero, but a point without reach must land in one box only.
+        return np.nonzero((squared <= reach) & ~(outside & (reach == 0)))
+
+    def __call__(self, points: pa.Table) -> pa.Table:
+        points = points.sort_by("cell")
+        inputs, reach = to_matrix(points["inputs"]), np.asarray(points["reach"])
+        cells, starts = np.unique(points["cell"], return_index=True)
+        rows, boxes = [], []
+        for cell, start, end in zip(cells, starts, [*starts[1:], len(points)]):
+            children = slice(*self._parents.searchsorted([cell, cell + 1]))
+            for first in range(start, end, _POINTS_AT_ONCE):
+                some = slice(first, min(first + _POINTS_AT_ONCE, end))
+                box, row = self._within_reach(inputs[some], reach[some], children)
+                boxes.append(children.start + box)
+                rows.append(first + row)
+        moved, boxes = points.take(np.concatenate(rows)), np.concatenate(boxes)
+        columns = dict(zip(moved.column_names, moved.columns))
+        return pa.table(columns | {name: new[boxes] for name, new in self._handed_down.items()})
+
+
+def box_around(points: pa.Table) -> dict[str, pa.Array]:
+    """``lower`` and ``upper`` for the points of a cell: set in the first row, else null."""
+    inputs = to_matrix(points["inputs"])
+    first_only = pa.array([0] + [None] * (len(points) - 1))
+    corners = {"lower": inputs.min(axis=0), "upper": inputs.max(axis=0)}
+    return {side: to_arrays(corner[None]).take(first_only) for side, corner in corners.items()}
+
+
+@dataclass
+class Cells:
+    """The cells of some sets of points. No more than ``cell_rows`` points may be equal."""
+
+    set_sizes: Mapping[int, int]
+    width: int
+    cell_rows: int
+    n_tasks: int
+    level_sizes: list[int] = field(default_factory=list, init=False)
+
+    def _descend(self, points: DataFrame, boxes: DataFrame, n_boxes: int) -> DataFrame:
+        """Go one level down: in place if the boxes are few, else by shuffling points to them."""
+        spark, columns, schema = points.sparkSession, points.columns, ddl(dict(points.dtypes))
+        if n_boxes * self.width * _BOX_SIZE_PER_INPUT > settings.broadcast_rows(spark):
+            return cogroup_evenly(
+                points.withColumn("parent", F.col("cell")),
+                boxes,
+                "parent",
+                lambda group, children: _Router(children)(group.select(columns)),
+                schema,
+                max(self.set_sizes.values()),
+                self.n_tasks,
+            )
+        router = _Router(boxes.toArrow())
+
+        def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from router(pa.table(batch)).to_batches()
+
+        return points.mapInArrow(route, schema)
+
+    def assign(self, points: DataFrame) -> DataFrame:
+        """Cut the cells, level by level, and add each point's ``cell``."""
+        rates = [min(_SAMPLE_POINTS / size, 1.0) for size in self.set_sizes.values()]
+        rate = F.map_from_arrays(F.lit(list(self.set_sizes)), F.lit(rates))[F.col("set_no")]
+        placed = points.withColumn("rate", rate).selectExpr("*", "bigint(set_no) cell", "0d reach")
+        cell_rows, fullest = self.cell_rows, max(self.set_sizes.values())
+
+        def cut(sample: pa.Table) -> pa.Table:
+            return _cut_cell(sample, cell_rows)
+
+        while fullest > _OVERFILL * cell_rows:
+            if self.level_sizes:
+                placed = materialize(placed)
+            samples = placed.where(uniform(["id"], "cells") < F.col("rate")).groupBy("cell")
+            boxes = samples.applyInArrow(cut, f"{_BOX_SCHEMA}, n_points double, rate double")
+            boxes = materialize(boxes)
+            n_boxes, fullest = boxes.agg(F.count("*"), F.max("n_points")).first()
+            self.level_sizes.append(n_boxes)
+            placed = self._descend(placed, boxes, n_boxes)
+        return placed.drop("rate", "reach")
+
+    def visits(self, points: DataFrame, boxes: DataFrame) -> DataFrame:
+        """Pair each point with every other cell within its ``reach``, a squared distance.
+
+        ``boxes`` are the tight ones of ``box_around``, which rule out more cells than the cuts
+        would. The ``cell`` of the result is the one to visit.
+        """
+        parent = f"(cell - pmod(cell, {FAN_OUT})) div {FAN_OUT} as parent"
+        levels = [boxes.selectExpr(parent, "cell", "lower", "upper")]
+        for _ in self.level_sizes[1:]:
+            levels[0] = materialize(levels[0])
+            levels.insert(0, _enclosing(levels[0]).selectExpr(parent, "*"))
+        visits = points.selectExpr("id", "inputs", "reach", "cell home", "bigint(set_no) cell")
+        for level, n_boxes in zip(levels, self.level_sizes):
+            visits = self._descend(visits, level, n_boxes)
+        return visits.where("cell != home").drop("home")
+
+
+def _enclosing(boxes: DataFrame) -> DataFrame:
+    """The box around the at most ``FAN_OUT`` children of each parent."""
+    corners = [
+        F.expr(
+            f"reduce(collect_list({side}), first({side}), "
+            f"(outer, next) -> zip_with(outer, next, (a, b) -> {pick}(a, b))) as {side}"
         )
-    return visits.where("cell != home").drop("home")
+        for side, pick in (("lower", "least"), ("upper", "greatest"))
+    ]
+    return boxes.groupBy(F.col("parent").alias("cell")).agg(*corners)

@@ -62,7 +62,7 @@ def inferred_types(lines: DataFrame) -> DataFrame:
     records = lines.where(is_record()).select(*LINE_KEY, "line").distinct()
     split = records.select("file_id", split_fields(F.col("line")).alias("fields"))
     fields = (
-        computed_once(split, ["fields"])
+        computed_once(split)
         .withColumn("n_fields", F.array_size("fields"))
         .select("file_id", "n_fields", F.posexplode("fields").alias("position", "field"))
         .withColumn("text", field_text("field"))
@@ -147,9 +147,7 @@ def with_violations(records: DataFrame, strict: bool) -> DataFrame:
         f"else array_compact(array({per_column})) end"
     )
     checked = records.withColumn("violations", violations).drop("text", "well_formed", "well_typed")
-    return computed_once(checked, ["violations"]).withColumn(
-        "line", F.when(~is_clean(), F.col("line"))
-    )
+    return computed_once(checked).withColumn("line", F.when(~is_clean(), F.col("line")))
 
 
 def is_clean() -> Column:

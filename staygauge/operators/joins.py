@@ -1,7 +1,8 @@
 """Joins and per-key picks that stay even when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +33,45 @@ def join_lookup(
     return salted.join(per_piece.hint("merge"), [*on, "_piece"], how).drop("_piece")
 
 
+def cogroup_evenly(
+    rows: DataFrame,
+    companions: DataFrame,
+    key: str,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    most_per_key: int,
+    n_tasks: int,
+) -> DataFrame:
+    """Apply ``function`` to the rows of each key together with that key's few ``companions``.
+
+    If ``most_per_key`` rows would be too many for one group, the rows of busy keys are dealt into
+    lanes by their ``id``, and the companions are repeated in each lane.
+    """
+    keys, limit = [key], settings.group_rows(rows.sparkSession)
+    if most_per_key > limit:
+        rows = materialize(rows)
+        lanes = rows.groupBy(key).agg(F.ceil(F.count("*") / limit).alias("_lanes"))
+        busy = materialize(lanes.where("_lanes > 1"))
+
+        def in_lanes(side: DataFrame, piece: Column, lane: str) -> DataFrame:
+            counted = join_lookup(side, busy, [key], piece, "left").fillna(1, "_lanes")
+            return counted.withColumn("_lane", F.expr(lane)).drop("_lanes")
+
+        rows = in_lanes(rows, hashed_piece("id"), "pmod(xxhash64(id), _lanes)")
+        companions = in_lanes(companions, F.lit(0), "explode(sequence(0, _lanes - 1))")
+        keys.append("_lane")
+
+    def apply(group: pa.Table, its_companions: pa.Table) -> pa.Table:
+        return function(group, its_companions) if len(group) else pa.table({})
+
+    # Both sides may stem from one table; fresh column identities keep them apart.
+    left, right = (
+        side.toDF(*side.columns).repartition(n_tasks, *keys).groupBy(*keys)
+        for side in (rows, companions)
+    )
+    return left.cogroup(right).applyInArrow(apply, schema)
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int, rank: str
 ) -> DataFrame:

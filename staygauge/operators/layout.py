@@ -1,18 +1,16 @@
 """Small adjustments to a plan that leave its rows as they are."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def computed_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep later filters from being pushed below the given columns, which move to the end.
+def computed_once(rows: DataFrame) -> DataFrame:
+    """Put a fence in the plan, so that the columns are worked out here and only here.
 
-    Catalyst would otherwise paste a costly expression into every condition that uses its result.
+    Catalyst would otherwise paste a costly expression into every later filter on its result.
+    The fence also starts a new generated method, which keeps each small enough to be compiled.
     """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline(F.array(F.struct(*columns))))
+    return rows.selectExpr("inline(array(struct(*)))")
 
 
 def use_all_cores(rows: DataFrame, *row_keys: str) -> DataFrame:

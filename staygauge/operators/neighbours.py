@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from staygauge import settings
 from staygauge.functions.matrices import to_matrix
-from staygauge.operators.cells import assign_cells, cells_in_reach
-from staygauge.operators.joins import hashed_piece, join_lookup, top_per_group
+from staygauge.operators.cells import Cells, box_around
+from staygauge.operators.joins import cogroup_evenly, hashed_piece, join_lookup, top_per_group
 from staygauge.sources.catalog import ddl
 from staygauge.sources.storage import materialize
 
@@ -59,11 +59,12 @@ class _CellSearch:
             rows, columns = np.divmod(np.flatnonzero(~(rough > bound[:, None])), len(points))
             yield start + rows, columns
 
-    def matches(self, visitors: pa.Table, hosts: pa.Table) -> tuple[np.ndarray, pa.StructArray]:
+    def _matches(
+        self, visitors: pa.Table, hosts: pa.Table, reach: np.ndarray
+    ) -> tuple[np.ndarray, pa.StructArray]:
         """Each visitor's nearest hosts, best first: the visitors' row numbers and the matches."""
         queries, points = to_matrix(visitors["inputs"]), to_matrix(hosts["inputs"])
         query_ids, point_ids = np.asarray(visitors["id"]), np.asarray(hosts["id"])
-        reach = np.asarray(visitors["reach"])
         found = []
         with np.errstate(over="ignore", invalid="ignore"):
             for rows, columns in self._shortlist(queries, points):
@@ -77,69 +78,49 @@ class _CellSearch:
         return rows, pa.StructArray.from_arrays(fields, ["neighbour", "closeness", "distance"])
 
     def at_home(self, cell: pa.Table) -> pa.Table:
-        """The points of a cell, each with the list of its matches in that cell."""
-        rows, matches = self.matches(cell, cell)
+        """The points of a cell, each with the list of its matches there, and the cell's box."""
+        rows, matches = self._matches(cell, cell, np.full(len(cell), np.inf))
         offsets = rows.searchsorted(np.arange(len(cell) + 1)).astype(np.int32)
-        return cell.append_column("matches", pa.ListArray.from_arrays(offsets, matches))
+        added = {"matches": pa.ListArray.from_arrays(offsets, matches), **box_around(cell)}
+        return pa.table(dict(zip(cell.column_names, cell.columns)) | added)
 
     def on_visit(self, visitors: pa.Table, hosts: pa.Table) -> pa.Table:
         """One row per match that the visitors of a cell find within their reach."""
-        if not len(visitors):
-            return pa.table({})
-        rows, matches = self.matches(visitors, hosts)
+        rows, matches = self._matches(visitors, hosts, np.asarray(visitors["reach"]))
         keys = {"set_no": pa.repeat(hosts["set_no"][0], len(rows)), "id": visitors["id"].take(rows)}
         return pa.table(keys | {field.name: matches.field(field.name) for field in matches.type})
 
 
-def _split_busy_cells(visits: DataFrame, hosts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Deal the visitors of a much-visited cell into lanes, and repeat its points in each."""
-    n_lanes = F.ceil(F.count("*") / settings.group_rows(visits.sparkSession)).alias("n_lanes")
-    busy = materialize(visits.groupBy("cell").agg(n_lanes).where("n_lanes > 1"))
-    visits, hosts = (
-        join_lookup(rows, busy, ["cell"], hashed_piece("id"), "left").fillna(1, "n_lanes")
-        for rows in (visits, hosts)
-    )
-    return (
-        visits.withColumn("lane", F.expr("pmod(xxhash64(id), n_lanes)")).drop("n_lanes"),
-        hosts.withColumn("lane", F.expr("explode(sequence(0, n_lanes - 1))")).drop("n_lanes"),
-    )
-
-
 def _candidate_matches(
     points: DataFrame, set_sizes: dict[int, int], width: int, search: _CellSearch, care: float
 ) -> DataFrame:
     """Matches from each point's own cell and from the other cells in its reach."""
     spark = points.sparkSession
-    cell_rows = max(settings.cell_rows(spark), 4 * search.k)
-    placed, cell_counts = assign_cells(points, set_sizes, width, cell_rows)
     n_tasks = settings.task_count(spark, sum(set_sizes.values()))
+    cells = Cells(set_sizes, width, max(settings.cell_rows(spark), 4 * search.k), n_tasks)
 
     def at_home(cell: pa.Table) -> pa.Table:
         return search.at_home(cell)
 
-    def on_visit(visitors: pa.Table, cell: pa.Table) -> pa.Table:
-        return search.on_visit(visitors, cell)
-
-    placed = placed.withColumn("reach", F.lit(np.inf)).repartition(n_tasks, "cell")
-    schema = f"{ddl(dict(placed.dtypes))}, matches array<struct<{_MATCH}>>"
-    home = placed.groupBy("cell").applyInArrow(at_home, schema)
-    if not cell_counts:
+    placed = cells.assign(points).repartition(n_tasks, "cell")
+    added = f"matches array<struct<{_MATCH}>>, lower array<double>, upper array<double>"
+    home = placed.groupBy("cell").applyInArrow(at_home, f"{ddl(dict(placed.dtypes))}, {added}")
+    if not cells.level_sizes:
         return home.selectExpr("set_no", "id", "inline(matches)")
 
     home = materialize(home)
     farthest = F.coalesce(F.get("matches", search.k - 1)["closeness"], F.lit(np.inf))
     reach = (farthest + search.tie_width) * (1 + _FLOAT_ERROR) * care**2
-    visits = cells_in_reach(home.withColumn("reach", reach), cell_counts, width)
-    visits = visits.withColumn("reach", F.col("reach") / care**2)
-    hosts, keys = home.select("cell", "set_no", "id", "inputs"), ["cell"]
-    if max(set_sizes.values()) > settings.group_rows(spark):
-        (visits, hosts), keys = _split_busy_cells(visits, hosts), ["cell", "lane"]
-    # Both sides stem from one table; fresh column identities keep the cogroup unambiguous.
-    visits, hosts = (
-        rows.toDF(*rows.columns).repartition(n_tasks, *keys).groupBy(*keys)
-        for rows in (visits, hosts)
+    visits = cells.visits(home.withColumn("reach", reach), home.where(F.isnotnull("lower")))
+    away = cogroup_evenly(
+        visits.withColumn("reach", F.col("reach") / care**2),
+        home.select("cell", "set_no", "id", "inputs"),
+        "cell",
+        search.on_visit,
+        f"set_no int, id bigint, {_MATCH}",
+        most_per_key=max(set_sizes.values()),
+        n_tasks=n_tasks,
     )
-    away = visits.cogroup(hosts).applyInArrow(on_visit, f"set_no int, id bigint, {_MATCH}")
     return home.selectExpr("set_no", "id", "inline(matches)").unionByName(away)
 
 

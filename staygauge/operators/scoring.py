@@ -112,8 +112,8 @@ def outreach_list(requests: DataFrame, scorer: Scorer, size: int = OUTREACH_SIZE
     """Per country, the flagged customers most at risk. Only latest requests are scored."""
     latest = latest_per_key(known_customer_requests(requests), ["customerid"], REQUEST_ORDER)
     placed = latest.withColumn("country", decoded("geography")).where(F.isnotnull("country"))
-    scored = computed_once(scorer.score(placed), ["churn_probability", "prediction"])
+    listed = ["customerid", "request_id", "balance", "churn_probability"]
+    scored = computed_once(scorer.score(placed).select("country", "prediction", *listed))
     order = [F.desc("churn_probability"), F.desc("balance"), "customerid"]
-    return top_per_group(scored.where("prediction = 1"), ["country"], order, size, "rank_no").select(
-        "country", "rank_no", "customerid", "request_id", "balance", "churn_probability"
-    )
+    ranked = top_per_group(scored.where("prediction = 1"), ["country"], order, size, "rank_no")
+    return ranked.select("country", "rank_no", *listed)

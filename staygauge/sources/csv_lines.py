@@ -55,7 +55,7 @@ def not_named_once(columns: Iterable[str]) -> Column:
 def with_typed_fields(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Add one column per member of the struct ``text``; null where it is not of its type."""
     numeric = [name for name, kind in types.items() if kind != "string"]
-    numbers = rows.withColumns(
+    numbers = computed_once(rows).withColumns(
         {
             name: parse_number(f"text.{name}") if name in numeric else F.col(f"text.{name}")
             for name in types
@@ -108,4 +108,4 @@ def read_records(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     typed = with_typed_fields(picked, types).withColumn(
         "well_typed", F.expr(f"well_formed and {fitting}")
     )
-    return computed_once(typed, ["well_formed", "text", *types, "well_typed"])
+    return computed_once(typed)

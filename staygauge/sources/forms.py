@@ -35,5 +35,4 @@ def parse_forms(posts: DataFrame) -> DataFrame:
     text = F.struct(*[_unescaped(name).alias(name) for name in FEATURES])
     typed = with_typed_fields(encoded.select(*posts.columns, text.alias("text")), REQUEST_TYPES)
     bad_fields = F.sort_array(names_where({FORM_NAMES[name]: F.isnull(name) for name in FEATURES}))
-    parsed = typed.drop("text").withColumn("bad_fields", bad_fields)
-    return computed_once(parsed, [*FEATURES, "bad_fields"])
+    return computed_once(typed.drop("text").withColumn("bad_fields", bad_fields))

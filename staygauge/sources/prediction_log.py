@@ -37,7 +37,7 @@ def parse_entries(lines: DataFrame) -> DataFrame:
     checked = members.withColumn("predicted_at", parse_utc(F.col("timestamp"))).withColumn(
         "is_whole", F.expr(" and ".join(f"{name} is not null" for name in required))
     )
-    return computed_once(checked, ["predicted_at", "is_whole"]).select(
+    return computed_once(checked).select(
         *LINE_KEY, *_ENTRY_COLUMNS, "is_whole", F.expr("if(is_whole, null, line) as line")
     )
 
