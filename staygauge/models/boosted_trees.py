@@ -15,7 +15,8 @@ from staygauge.models.model import LEAF, NODE, Model, sigmoid
 
 MOST_BINS = 32
 
-_NO_SPLIT = 255
+# A split after the very last bin, which no row is above.
+_NO_SPLIT = -1
 # Gradients are counted in whole multiples of 1 / _UNIT. Their sums are then exact, and a model
 # does not depend on how rows are partitioned or in which order partial sums arrive.
 _UNIT = 2.0**16
@@ -46,54 +47,64 @@ class Binning:
         return np.array(bins, np.uint8)
 
 
-def positions(tree: np.void, level: int, bins: np.ndarray) -> np.ndarray:
-    """The position of the node that each row reaches at a level."""
-    inner = slice(1, 2**level)
-    above = bins[tree["slot"][inner]] > tree["last_low"][inner, None]
-    reached = np.ones((2**level, bins.shape[1]), bool)
-    position = np.zeros(bins.shape[1], np.min_scalar_type(2**level))
-    for width in 2 ** np.arange(level, dtype=position.dtype):
-        low, high = reached[:width], reached[width : 2 * width]
-        np.logical_and(low, above[width - 1 : 2 * width - 1], out=high)
-        low ^= high
-        position += high.any(axis=0) * width
-    return position
+class BinnedRows:
+    """A block of binned rows that many trees are about to be applied to.
+
+    For every bin it keeps one bit per row that says whether the row lies above that bin. A split
+    is then a lookup, and rows are sent down the trees eight to a byte.
+    """
+
+    def __init__(self, bins: np.ndarray, bin_starts: np.ndarray):
+        self.bins, self.bin_starts = bins, bin_starts
+        above = [
+            np.packbits(of_slot > np.arange(n_bins, dtype=np.uint8)[:, None], axis=1)
+            for of_slot, n_bins in zip(bins, np.diff(bin_starts))
+        ]
+        self._above = np.concatenate(above)
+
+    def positions(self, trees: np.ndarray, level: int) -> np.ndarray:
+        """The position of the node that is reached at a level, by tree and row."""
+        n_rows = self.bins.shape[1]
+        reached = np.full((len(trees), 1, self._above.shape[1]), 255, np.uint8)
+        positions = np.zeros((len(trees), n_rows), np.min_scalar_type(2**level))
+        for width in 2 ** np.arange(level, dtype=positions.dtype):
+            high = reached & self._above[trees["last_low_bin"][:, width : 2 * width]]
+            reached = np.concatenate([reached ^ high, high], axis=1)
+            positions += np.unpackbits(np.bitwise_or.reduce(high, 1), axis=1, count=n_rows) * width
+        return positions
 
 
 class Step(NamedTuple):
     """What a task must know of one ensemble to sum gradients for its next splits."""
 
     settings: Boosted
-    bin_starts: np.ndarray
     newly_finished: np.ndarray
     growing: np.ndarray
     levels: np.ndarray
 
-    def current_margins(self, bins: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    def current_margins(self, rows: BinnedRows, margins: np.ndarray) -> np.ndarray:
         """The rows' stored log odds plus the trees finished since."""
-        for tree in self.newly_finished:
-            leaves = positions(tree, self.settings.max_depth, bins)
-            margins = margins + tree["leaf_value"].take(leaves)
-        return margins
+        leaves = rows.positions(self.newly_finished, self.settings.max_depth)
+        return sum(map(np.take, self.newly_finished["leaf_value"], leaves), margins)
 
     def gradient_sums(
-        self, bins: np.ndarray, labels: np.ndarray, keys: np.ndarray, margins: np.ndarray
+        self, rows: BinnedRows, labels: np.ndarray, keys: np.ndarray, margins: np.ndarray
     ) -> np.ndarray:
         """Sums of gradient and hessian, in pairs, by node number and bin."""
-        n_bins = self.bin_starts[-1]
-        p = sigmoid(self.current_margins(bins, margins))
+        n_bins = rows.bin_starts[-1]
+        p = sigmoid(self.current_margins(rows, margins))
         # As the parts of one complex number, both sums are made in a single sweep.
         pairs = np.empty(len(p), complex)
         pairs.real, pairs.imag = np.rint((p - labels) * _UNIT), np.floor(p * (1 - p) * _UNIT) + 1
         sums = np.zeros(2**self.settings.max_depth * n_bins, complex)
-        for tree, level in zip(self.growing, self.levels):
+        for tree, level in zip(self.growing[:, None], self.levels):
             drawn = pairs
             if self.settings.subsample < 1:
                 drawn = pairs * (keys * tree["row_draw"] < int(self.settings.subsample * 2**32))
             nodes = np.arange(2**level, 2 ** (level + 1))
-            node_starts = (nodes * n_bins).take(positions(tree, level, bins))
-            for slot in tree["drawn_slots"]:
-                np.add.at(sums[self.bin_starts[slot] :], node_starts + bins[slot], drawn)
+            node_starts = (nodes * n_bins).take(rows.positions(tree, level)[0])
+            for slot in tree["drawn_slots"][0]:
+                np.add.at(sums[rows.bin_starts[slot] :], node_starts + rows.bins[slot], drawn)
         return sums.view(float)
 
 
@@ -113,13 +124,12 @@ class Ensemble:
         fields = [
             ("row_draw", "u4"),
             ("drawn_slots", "i4", (n_drawn,)),
-            ("slot", "i4", (size,)),
-            ("last_low", "u1", (size,)),
+            ("last_low_bin", "i4", (size,)),
             ("gain", "f4", (size,)),
             ("leaf_value", "f4", (size,)),
         ]
         random = np.random.default_rng(seed)
-        self.trees = np.zeros(n_trees, np.dtype(fields, align=True))
+        self.trees = np.zeros(n_trees, fields)
         self.trees["row_draw"] = 2 * random.integers(2**31, size=n_trees) + 1
         self.trees["drawn_slots"] = random.random((n_trees, width)).argsort()[:, :n_drawn]
 
@@ -131,8 +141,7 @@ class Ensemble:
         """The work of a pass, given the pass before which the rows' margins were stored."""
         levels, lag = self._levels(pass_no), self.settings.max_depth - 1
         finished = self.trees[max(stored_at - lag, 0) : max(pass_no - lag, 0)]
-        growing = self.trees[pass_no - levels]
-        return Step(self.settings, self.binning.starts, finished, growing, levels)
+        return Step(self.settings, finished, self.trees[pass_no - levels], levels)
 
     def _newton_step(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The best leaf value for sums of gradient and hessian, and how much it is worth."""
@@ -159,11 +168,11 @@ class Ensemble:
         gains = np.where(allowed, low_worth + high_worth - own_worth, 0)
         best_bin = gains.argmax(axis=1)
         best = (np.arange(len(nodes)), best_bin)
-        splits, slots = gains[best] > settings.gamma, binning.slot_of_bin[best_bin]
+        splits = gains[best] > settings.gamma
 
         at = (pass_no - np.repeat(levels, 2**levels), nodes)
-        self.trees["slot"][at], self.trees["gain"][at] = slots, gains[best]
-        self.trees["last_low"][at] = np.where(splits, best_bin - binning.starts[slots], _NO_SPLIT)
+        self.trees["last_low_bin"][at] = np.where(splits, best_bin, _NO_SPLIT)
+        self.trees["gain"][at] = gains[best]
         if levels[-1] == settings.max_depth - 1:
             values = np.where(splits, [low_value[best], high_value[best]], own_value[:, 0])
             leaves = values[:, nodes >= 2 ** levels[-1]].ravel()
@@ -175,9 +184,9 @@ class Ensemble:
         nodes = np.zeros((len(trees), 2 ** (depth + 1)), NODE)
         nodes["tree_no"] = np.arange(len(trees))[:, None]
         inner, leaves = np.split(nodes, 2, axis=1)
-        last_low = self.binning.starts[trees["slot"]] + trees["last_low"]
-        inner["slot"], inner["gain"] = trees["slot"], trees["gain"]
-        inner["threshold"] = self.binning.upper_edges.take(last_low, mode="clip")
+        inner["slot"] = self.binning.slot_of_bin[trees["last_low_bin"]]
+        inner["threshold"] = self.binning.upper_edges[trees["last_low_bin"]]
+        inner["gain"] = trees["gain"]
         leaves["slot"] = leaves["low"] = leaves["high"] = LEAF
         leaves["leaf_value"] = trees["leaf_value"]
         leaves["cover"] = leaf_covers.reshape(leaves.shape)

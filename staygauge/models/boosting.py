@@ -2,7 +2,7 @@
 
 Spark ML's boosted trees have no hessians, leaf penalties or per-tree input draws, so half of the
 settings that tuning searches do not exist there. They also scan the data once per tree level
-and model: some 45,000 scans for a search that takes about 300 here.
+and model: tens of thousands of scans for a search that takes about 300 here.
 
 Rows are binned once and packed into blocks. A pass sums gradients by model, node and bin within
 each partition and merges the partial sums, whose size does not depend on the number of rows.
@@ -13,7 +13,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, closing
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from staygauge import settings
 from staygauge.functions.matrices import to_matrix
-from staygauge.models.boosted_trees import Binning, Ensemble, Step, positions
+from staygauge.models.boosted_trees import BinnedRows, Binning, Ensemble, Step
 from staygauge.models.candidates import SEED, Boosted
 from staygauge.models.model import Model, log_odds
 from staygauge.models.training_sets import TrainingSets
@@ -32,6 +32,7 @@ from staygauge.sources.storage import scratch_folder
 # A model under construction is known by its training set and its place among the candidates.
 ModelKey = tuple[int, int]
 PartialSums = Iterable[tuple[ModelKey, np.ndarray]]
+Item = TypeVar("Item")
 
 # Bin edges are placed by this many rows; all rows are then binned and used.
 _ROWS_FOR_EDGES = 20_000
@@ -159,28 +160,31 @@ def _first_blocks(
             ).to_batch()
 
 
-def _gradient_sums(steps: dict[ModelKey, Step], block: Block) -> PartialSums:
-    for (set_no, index), step in steps.items():
-        if set_no == block.set_no:
-            sums = step.gradient_sums(block.bins, block.labels, block.keys, block.margins[index])
-            yield (set_no, index), sums
+def _of_set(by_model: dict[ModelKey, Item], block: Block) -> list[tuple[int, Item]]:
+    return [(index, item) for (set_no, index), item in by_model.items() if set_no == block.set_no]
 
 
-def _with_current_margins(steps: dict[ModelKey, Step], block: Block) -> Block:
-    margins = block.margins.copy()
-    for (set_no, index), step in steps.items():
-        if set_no == block.set_no:
-            margins[index] = step.current_margins(block.bins, margins[index])
+def _gradient_sums(starts: np.ndarray, steps: dict[ModelKey, Step], block: Block) -> PartialSums:
+    rows = BinnedRows(block.bins, starts)
+    for index, step in _of_set(steps, block):
+        sums = step.gradient_sums(rows, block.labels, block.keys, block.margins[index])
+        yield (block.set_no, index), sums
+
+
+def _with_current_margins(starts: np.ndarray, steps: dict[ModelKey, Step], block: Block) -> Block:
+    rows, margins = BinnedRows(block.bins, starts), block.margins.copy()
+    for index, step in _of_set(steps, block):
+        margins[index] = step.current_margins(rows, margins[index])
     return block._replace(margins=margins)
 
 
-def _leaf_covers(ensembles: dict[ModelKey, Ensemble], block: Block) -> PartialSums:
-    for (set_no, index), ensemble in ensembles.items():
-        if set_no == block.set_no:
-            depth = ensemble.settings.max_depth
-            leaves = (positions(tree, depth, block.bins) for tree in ensemble.trees)
-            covers = [np.bincount(reached, minlength=2**depth) for reached in leaves]
-            yield (set_no, index), np.concatenate(covers).astype(float)
+def _leaf_covers(starts: np.ndarray, grown: dict[ModelKey, Ensemble], block: Block) -> PartialSums:
+    rows = BinnedRows(block.bins, starts)
+    for index, ensemble in _of_set(grown, block):
+        depth = ensemble.settings.max_depth
+        reached = rows.positions(ensemble.trees, depth)
+        covers = [np.bincount(leaves, minlength=2**depth) for leaves in reached]
+        yield (block.set_no, index), np.concatenate(covers).astype(float)
 
 
 def fit_boosted(
@@ -205,20 +209,21 @@ def fit_boosted(
         .mapInArrow(partial(_first_blocks, binning, biases, len(candidates)), _BLOCK_SCHEMA)
     )
 
-    def steps(pass_no: int, stored_at: int) -> dict[ModelKey, Step]:
+    def for_pass(task: Callable, pass_no: int, stored_at: int) -> Callable:
         unfinished = {key: one for key, one in ensembles.items() if pass_no < one.n_passes}
-        return {key: one.step(pass_no, stored_at) for key, one in unfinished.items()}
+        steps = {key: one.step(pass_no, stored_at) for key, one in unfinished.items()}
+        return partial(task, binning.starts, steps)
 
     with closing(_StoredBlocks(first_blocks)) as blocks:
         stored_at = 0
         for pass_no in range(max(ensemble.n_passes for ensemble in ensembles.values())):
             if pass_no - stored_at == _PASSES_PER_STORE:
-                blocks.update(partial(_with_current_margins, steps(pass_no, stored_at)))
+                blocks.update(for_pass(_with_current_margins, pass_no, stored_at))
                 stored_at = pass_no
-            totals = blocks.sum_by_model(partial(_gradient_sums, steps(pass_no, stored_at)))
+            totals = blocks.sum_by_model(for_pass(_gradient_sums, pass_no, stored_at))
             for key, sums in totals.items():
                 ensembles[key].grow(pass_no, sums)
-        covers = blocks.sum_by_model(partial(_leaf_covers, ensembles))
+        covers = blocks.sum_by_model(partial(_leaf_covers, binning.starts, ensembles))
     return {
         (candidates[index], set_no): ensemble.to_model(covers[set_no, index])
         for (set_no, index), ensemble in ensembles.items()

@@ -1,7 +1,7 @@
 """Models as Spark columns over the array column ``inputs``.
 
 Tree ensembles are walked in Arrow batches. Written as one SQL expression, their thousands of nodes
-take seconds to plan and make a method too large for the JVM to compile.
+make a method too large for the JVM to compile, which runs about nine times slower.
 """
 
 from collections.abc import Sequence

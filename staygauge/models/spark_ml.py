@@ -1,6 +1,7 @@
 """Forests, single trees and logistic models, fitted by Spark ML."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -14,10 +15,13 @@ from staygauge.models.candidates import SEED, Forest, Logistic, Tree
 from staygauge.models.model import NODE, Model
 from staygauge.models.training_sets import TrainingSets
 from staygauge.schema import LABEL
+from staygauge.session import run_together
 from staygauge.sources.storage import materialize, scratch_folder
 
 # Each partition sends statistics for every tree node, so small ones cost more than they save.
-_FEWEST_ROWS_PER_TASK = 10_000
+_FEWEST_ROWS_PER_TASK = 40_000
+# Spark ML handles the nodes of one fit in one thread, so a forest is grown in several at once.
+_TREES_PER_FIT = 25
 _MOST_ITERATIONS = 1_000
 _TOLERANCE = 1e-10
 
@@ -81,13 +85,22 @@ def fit_trees(rows: DataFrame, candidates: Sequence[Forest] | Sequence[Tree]) ->
     label. That is the same as using Gini impurity, but Spark ML's classifier would merge sibling
     leaves of one class and so lose the differences in their probabilities.
     """
-    family = candidates[0].family
-    fitted = RandomForestRegressor(
-        numTrees=max(candidate.n_estimators for candidate in candidates),
-        maxDepth=max(candidate.max_depth for candidate in candidates),
-        bootstrap=family == "forest",
-        featureSubsetStrategy="sqrt" if family == "forest" else "all",
-        seed=SEED,
-    ).fit(rows)
-    largest = Model(family, nodes=_node_table(rows.sparkSession, fitted))
+    spark, family = rows.sparkSession, candidates[0].family
+    n_trees = max(candidate.n_estimators for candidate in candidates)
+
+    def grow(first_tree: int) -> np.ndarray:
+        fitted = RandomForestRegressor(
+            numTrees=min(_TREES_PER_FIT, n_trees - first_tree),
+            maxDepth=max(candidate.max_depth for candidate in candidates),
+            bootstrap=family == "forest",
+            featureSubsetStrategy="sqrt" if family == "forest" else "all",
+            cacheNodeIds=True,
+            seed=SEED + (first_tree << 32),
+        ).fit(rows)
+        nodes = _node_table(spark, fitted)
+        nodes["tree_no"] += first_tree
+        return nodes
+
+    parts = [partial(grow, first_tree) for first_tree in range(0, n_trees, _TREES_PER_FIT)]
+    largest = Model(family, nodes=np.concatenate(run_together(spark, parts)))
     return [largest.cut_down(one.n_estimators, one.max_depth) for one in candidates]
