@@ -1,6 +1,6 @@
 """What counts as a present, complete or labelled value, and how codes become categories."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,10 +28,15 @@ def is_labelled(name: str = LABEL) -> Column:
     return F.col(name).isin(0, 1)
 
 
+def all_finite(names: Iterable[str]) -> Column:
+    """Whether none of the numeric columns is null, NaN or infinite. Never null."""
+    each_finite = " and ".join(f"abs(double({name})) < double('inf')" for name in names)
+    return F.expr(f"({each_finite}) is true")
+
+
 def is_complete() -> Column:
-    """Whether none of the ten features of a coded request is missing. Never null."""
-    all_finite = " and ".join(f"abs(double({name})) < double('inf')" for name in FEATURES)
-    return F.expr(f"({all_finite}) is true")
+    """Whether a coded request has all ten features."""
+    return all_finite(FEATURES)
 
 
 def decoded(name: str) -> Column:

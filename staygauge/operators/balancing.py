@@ -54,10 +54,10 @@ def _minority(points: DataFrame) -> tuple[DataFrame, list[_Imbalance]]:
     return points.where(is_rare), imbalances
 
 
-def minority_neighbours(examples: DataFrame, width: int, care: float = 1.0) -> DataFrame:
+def minority_neighbours(examples: DataFrame, width: int, miss_share: float = 0.0) -> DataFrame:
     """The nearest neighbours of each example of the rarer class within that class."""
     minority, _ = _minority(_in_sets(examples))
-    nearest = nearest_neighbours(minority, width, N_NEIGHBOURS, care=care)
+    nearest = nearest_neighbours(minority, width, N_NEIGHBOURS, miss_share=miss_share)
     return nearest.withColumnRenamed("id", "rownumber")
 
 

@@ -80,8 +80,9 @@ def _cut_cell(sample: pa.Table, cell_rows: int) -> pa.Table:
 class _Router:
     """Moves points from their cell into those of its child cells that lie within their reach."""
 
-    def __init__(self, boxes: pa.Table):
+    def __init__(self, boxes: pa.Table, effort: float):
         boxes = boxes.sort_by("parent")
+        self._effort = effort
         self._parents = np.asarray(boxes["parent"])
         self._lower, self._upper = (to_matrix(boxes[side]).T.copy() for side in ("lower", "upper"))
         handed_down = {"cell", "rate"} & set(boxes.column_names)
@@ -105,6 +106,7 @@ class _Router:
     def __call__(self, points: pa.Table) -> pa.Table:
         points = points.sort_by("cell")
         inputs, reach = to_matrix(points["inputs"]), np.asarray(points["reach"])
+        reach = np.multiply(reach, self._effort, out=reach.copy(), where=np.isfinite(reach))
         cells, starts = np.unique(points["cell"], return_index=True)
         rows, boxes = [], []
         for cell, start, end in zip(cells, starts, [*starts[1:], len(points)]):
@@ -137,7 +139,9 @@ class Cells:
     n_tasks: int
     level_sizes: list[int] = field(default_factory=list, init=False)
 
-    def _descend(self, points: DataFrame, boxes: DataFrame, n_boxes: int) -> DataFrame:
+    def _descend(
+        self, points: DataFrame, boxes: DataFrame, n_boxes: int, effort: float = 1.0
+    ) -> DataFrame:
         """Go one level down: in place if the boxes are few, else by shuffling points to them."""
         spark, columns, schema = points.sparkSession, points.columns, ddl(dict(points.dtypes))
         if n_boxes * self.width * _BOX_SIZE_PER_INPUT > settings.broadcast_rows(spark):
@@ -145,12 +149,12 @@ class Cells:
                 points.withColumn("parent", F.col("cell")),
                 boxes,
                 "parent",
-                lambda group, children: _Router(children)(group.select(columns)),
+                lambda group, children: _Router(children, effort)(group.select(columns)),
                 schema,
                 max(self.set_sizes.values()),
                 self.n_tasks,
             )
-        router = _Router(boxes.toArrow())
+        router = _Router(boxes.toArrow(), effort)
 
         def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -179,20 +183,20 @@ class Cells:
             placed = self._descend(placed, boxes, n_boxes)
         return placed.drop("rate", "reach")
 
-    def visits(self, points: DataFrame, boxes: DataFrame) -> DataFrame:
-        """Pair each point with every other cell within its ``reach``, a squared distance.
+    def visits(self, points: DataFrame, boxed: DataFrame, effort: float = 1.0) -> DataFrame:
+        """Pair each point with every other cell within ``effort`` times its squared ``reach``.
 
-        ``boxes`` are the tight ones of ``box_around``, which rule out more cells than the cuts
+        ``boxed`` has the tight boxes of ``box_around``, which rule out more cells than the cuts
         would. The ``cell`` of the result is the one to visit.
         """
         parent = f"(cell - pmod(cell, {FAN_OUT})) div {FAN_OUT} as parent"
-        levels = [boxes.selectExpr(parent, "cell", "lower", "upper")]
+        levels = [boxed.where(F.isnotnull("lower")).selectExpr(parent, "cell", "lower", "upper")]
         for _ in self.level_sizes[1:]:
             levels[0] = materialize(levels[0])
             levels.insert(0, _enclosing(levels[0]).selectExpr(parent, "*"))
         visits = points.selectExpr("id", "inputs", "reach", "cell home", "bigint(set_no) cell")
         for level, n_boxes in zip(levels, self.level_sizes):
-            visits = self._descend(visits, level, n_boxes)
+            visits = self._descend(visits, level, n_boxes, effort)
         return visits.where("cell != home").drop("home")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygauge import settings
+from staygauge.functions.hashing import uniform
 from staygauge.functions.matrices import to_matrix
 from staygauge.operators.cells import Cells, box_around
 from staygauge.operators.joins import cogroup_evenly, hashed_piece, join_lookup, top_per_group
@@ -25,8 +26,11 @@ _PAIRS_AT_ONCE = 2**18
 _PILES = 64
 # Generous bound on the relative error of a squared distance from a matrix product.
 _FLOAT_ERROR = 1e-12
+# An approximate search is calibrated on about this many points, which are searched exactly.
+_TRIAL_POINTS = 4_000
 
-_MATCH = "neighbour bigint, closeness double, distance double"
+_MATCH_TYPES = {"neighbour": "bigint", "closeness": "double", "distance": "double"}
+_MATCH = ddl(_MATCH_TYPES)
 
 
 @dataclass(frozen=True)
@@ -75,7 +79,7 @@ class _CellSearch:
                 kept = kept[np.arange(len(kept)) - rows[kept].searchsorted(rows[kept]) < self.k]
                 found.append((rows[kept], ids[kept], closeness[kept], np.sqrt(squared[kept])))
         rows, *fields = map(np.concatenate, zip(*found))
-        return rows, pa.StructArray.from_arrays(fields, ["neighbour", "closeness", "distance"])
+        return rows, pa.StructArray.from_arrays(fields, list(_MATCH_TYPES))
 
     def at_home(self, cell: pa.Table) -> pa.Table:
         """The points of a cell, each with the list of its matches there, and the cell's box."""
@@ -85,43 +89,71 @@ class _CellSearch:
         return pa.table(dict(zip(cell.column_names, cell.columns)) | added)
 
     def on_visit(self, visitors: pa.Table, hosts: pa.Table) -> pa.Table:
-        """One row per match that the visitors of a cell find within their reach."""
-        rows, matches = self._matches(visitors, hosts, np.asarray(visitors["reach"]))
+        """One row per match that the visitors of a cell find within their reach.
+
+        ``effort`` is the share of its reach that the visitor needed to get to the cell.
+        """
+        reach = np.asarray(visitors["reach"])
+        rows, matches = self._matches(visitors, hosts, reach)
+        queries, points = to_matrix(visitors["inputs"])[rows], to_matrix(hosts["inputs"])
+        with np.errstate(over="ignore", invalid="ignore"):
+            way = np.square(queries - queries.clip(points.min(axis=0), points.max(axis=0))).sum(1)
+            effort = np.nan_to_num(way / reach[rows])
         keys = {"set_no": pa.repeat(hosts["set_no"][0], len(rows)), "id": visitors["id"].take(rows)}
-        return pa.table(keys | {field.name: matches.field(field.name) for field in matches.type})
+        return pa.table({**keys, **dict(zip(_MATCH_TYPES, matches.flatten())), "effort": effort})
 
 
-def _candidate_matches(
-    points: DataFrame, set_sizes: dict[int, int], width: int, search: _CellSearch, care: float
-) -> DataFrame:
-    """Matches from each point's own cell and from the other cells in its reach."""
-    spark = points.sparkSession
-    n_tasks = settings.task_count(spark, sum(set_sizes.values()))
-    cells = Cells(set_sizes, width, max(settings.cell_rows(spark), 4 * search.k), n_tasks)
+def _home_matches(points: DataFrame, cells: Cells, search: _CellSearch) -> DataFrame:
+    """The points with their ``cell``, their ``matches`` in it and the ``reach`` those leave."""
 
     def at_home(cell: pa.Table) -> pa.Table:
         return search.at_home(cell)
 
-    placed = cells.assign(points).repartition(n_tasks, "cell")
+    placed = cells.assign(points).repartition(cells.n_tasks, "cell")
     added = f"matches array<struct<{_MATCH}>>, lower array<double>, upper array<double>"
     home = placed.groupBy("cell").applyInArrow(at_home, f"{ddl(dict(placed.dtypes))}, {added}")
-    if not cells.level_sizes:
-        return home.selectExpr("set_no", "id", "inline(matches)")
-
-    home = materialize(home)
     farthest = F.coalesce(F.get("matches", search.k - 1)["closeness"], F.lit(np.inf))
-    reach = (farthest + search.tie_width) * (1 + _FLOAT_ERROR) * care**2
-    visits = cells.visits(home.withColumn("reach", reach), home.where(F.isnotnull("lower")))
-    away = cogroup_evenly(
-        visits.withColumn("reach", F.col("reach") / care**2),
+    return home.withColumn("reach", (farthest + search.tie_width) * (1 + _FLOAT_ERROR))
+
+
+def _away_matches(visits: DataFrame, home: DataFrame, cells: Cells, search: _CellSearch) -> DataFrame:
+    return cogroup_evenly(
+        visits,
         home.select("cell", "set_no", "id", "inputs"),
         "cell",
         search.on_visit,
-        f"set_no int, id bigint, {_MATCH}",
-        most_per_key=max(set_sizes.values()),
-        n_tasks=n_tasks,
+        f"set_no int, id bigint, {_MATCH}, effort double",
+        most_per_key=max(cells.set_sizes.values()),
+        n_tasks=cells.n_tasks,
     )
-    return home.selectExpr("set_no", "id", "inline(matches)").unionByName(away)
+
+
+def _best(home: DataFrame, away: DataFrame | None, k: int) -> DataFrame:
+    matches = home.selectExpr("set_no", "id", "inline(matches)", "0d as effort")
+    if away is not None:
+        matches = matches.unionByName(away)
+    return top_per_group(matches, ["id", "set_no"], ["closeness", "neighbour"], k, "neighbour_no")
+
+
+def _effort_needed(home: DataFrame, cells: Cells, search: _CellSearch, miss_share: float) -> float:
+    """The share of their reach within which trial points find enough of their true neighbours."""
+    in_trial = uniform(["id"], "trial") < _TRIAL_POINTS / sum(cells.set_sizes.values())
+    trial = materialize(home.where(in_trial))
+    visits = materialize(cells.visits(trial, home))
+    hosts = join_lookup(home, visits.select("cell").distinct(), ["cell"], piece=F.lit(0))
+    exact = _best(trial, _away_matches(visits, hosts, cells, search), search.k)
+    return exact.agg(F.percentile("effort", 1 - miss_share)).first()[0] * (1 + _FLOAT_ERROR)
+
+
+def _search(points: DataFrame, cells: Cells, search: _CellSearch, miss_share: float) -> DataFrame:
+    home = _home_matches(points, cells, search)
+    if not cells.level_sizes:
+        return _best(home, None, search.k)
+    home, effort = materialize(home), 1.0
+    if miss_share and sum(cells.set_sizes.values()) > settings.group_rows(points.sparkSession):
+        effort = _effort_needed(home, cells, search, miss_share)
+    away = _away_matches(cells.visits(home, home, effort), home, cells, search)
+    return _best(home, away, search.k)
 
 
 def _neighbours_of_copies(points: DataFrame, thinned: DataFrame, k: int) -> DataFrame:
@@ -140,7 +172,7 @@ def _neighbours_of_copies(points: DataFrame, thinned: DataFrame, k: int) -> Data
 
 
 def nearest_neighbours(
-    points: DataFrame, width: int, k: int, decimals: int | None = None, care: float = 1.0
+    points: DataFrame, width: int, k: int, decimals: int | None = None, miss_share: float = 0.0
 ) -> DataFrame:
     """For each point, the ``k`` nearest other points of its set by Euclidean distance.
 
@@ -149,8 +181,9 @@ def nearest_neighbours(
     ``neighbour`` and ``distance``. Ties go to the smaller id; with ``decimals``, squared distances
     are rounded before comparing.
 
-    A ``care`` below 1 visits only the cells within that share of a point's distance bound. Far
-    fewer cells are visited, and no neighbour is more than ``1 / care`` times too far away.
+    ``miss_share`` allows about that share of the true neighbours to be replaced by slightly
+    farther ones, which spares the visits to the most distant cells. How many can be spared is
+    measured on a sample. Inputs too small for that to pay are searched exactly.
     """
     points = points.select("set_no", "id", "inputs")
     # A point's first k + 1 copies are all that any search can need. One more is kept as a sign
@@ -163,14 +196,11 @@ def nearest_neighbours(
     if not sets:
         return thinned.selectExpr("set_no", "id", "1 neighbour_no", "id neighbour", "0d distance")
 
-    matches = _candidate_matches(
-        thinned.where(is_searched).drop("copy_no"),
-        {set_no: size for set_no, size, _ in sets},
-        width,
-        _CellSearch(k, decimals),
-        care,
-    )
-    best = top_per_group(matches, ["id", "set_no"], ["closeness", "neighbour"], k, "neighbour_no")
+    spark, set_sizes = points.sparkSession, {set_no: size for set_no, size, _ in sets}
+    n_tasks = settings.task_count(spark, sum(set_sizes.values()))
+    cells = Cells(set_sizes, width, max(settings.cell_rows(spark), 4 * k), n_tasks)
+    searched = thinned.where(is_searched).drop("copy_no")
+    best = _search(searched, cells, _CellSearch(k, decimals), miss_share)
     nearest = best.select("set_no", "id", "neighbour_no", "neighbour", "distance")
     if all(all_searched for _, _, all_searched in sets):
         return nearest

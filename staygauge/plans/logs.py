@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from staygauge.session import run_together
 from staygauge.sources.csv_lines import LINE_KEY
-from staygauge.sources.feedback_log import read_messages
+from staygauge.sources.feedback_log import feedback_entry, read_messages
 from staygauge.sources.prediction_log import parse_entries, whole_entries
 from staygauge.sources.storage import materialize
 from staygauge.sources.tables import LogTable, Table
@@ -32,3 +32,8 @@ def load_feedback(lines: DataFrame, path: str) -> DataFrame:
     messages = materialize(read_messages(lines))
     LogTable(lines.sparkSession, path, LINE_KEY, "written_at").append_new(messages)
     return messages
+
+
+def append_feedback(messages: DataFrame, folder: str) -> None:
+    """Add rows of ``written_at`` and ``message`` to a folder of feedback text logs."""
+    messages.select(feedback_entry()).write.mode("append").text(folder)

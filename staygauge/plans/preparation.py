@@ -1,9 +1,9 @@
 """Data preparation in three stages (ingest, validate, transform) that can resume after a stop."""
 
-import hashlib
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from staygauge.plans import ingestion, transformation, validation
 from staygauge.plans.transformation import FeatureSets
 from staygauge.schema import DECLARED
 from staygauge.sources.catalog import small_table
+from staygauge.sources.csv_lines import LINE_KEY
 from staygauge.sources.tables import Table, VersionedFolder, write_table
 
 _log = logging.getLogger(__name__)
@@ -55,11 +56,11 @@ class Preparation:
 
     def ingest(self) -> str:
         """Keep the records that meet all declared rules and split them; return the folder."""
-        source = "\n".join([self.split.__name__, *sorted(self.lines.inputFiles())])
+        n_lines, checksum = self.lines.agg(F.count("*"), F.sum(F.hash(*LINE_KEY, "line"))).first()
         return self._stage(
             "ingest",
-            hashlib.sha256(source.encode()).hexdigest(),
-            lambda path: ingestion.ingest(self.lines, path, strict=True, split=self.split),
+            f"{n_lines} lines with checksum {checksum}, {self.split.__name__}",
+            partial(ingestion.ingest, self.lines, strict=True, split=self.split),
         )
 
     def validate(self, ingested: str) -> str:
@@ -74,9 +75,8 @@ class Preparation:
 
     def transform(self, ingested: str) -> str:
         """Write the feature tables and the preprocessor; return the folder."""
-        return self._stage(
-            "transform", ingested, lambda path: transformation.transform(*self._sets(ingested), path)
-        )
+        build = partial(transformation.transform, *self._sets(ingested))
+        return self._stage("transform", ingested, build)
 
     def run(self) -> tuple[FeatureSets, dict[str, str]]:
         """Go through all stages; return the feature sets and the folder of each stage."""

@@ -5,3 +5,35 @@ an ``output_dir``; without one they write to a new folder inside ``spark.checkpo
 
 The ``*_sql`` modules state the same results in DuckDB's SQL, for the tests to compare with.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+TOPICS = (
+    "exports",
+    "quality",
+    "drift",
+    "features",
+    "sampling",
+    "fitting",
+    "training",
+    "evaluation",
+    "history",
+    "explanations",
+    "serving",
+    "logs",
+)
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of the topic modules, by name."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -36,6 +36,11 @@ def run_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("run_id", "gap", "overfit_label", "lift_label", "issues", "is_strong")
 
 
+def run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finished run's overfit warning, lift status and conclusion as sentences."""
+    return history.in_words(load(spark, data_dir, "tracked_runs"))
+
+
 def top_features_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most important features of every finished run."""
     return history.top_features(load(spark, data_dir, "tracked_runs"))

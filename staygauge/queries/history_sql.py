@@ -3,6 +3,8 @@
 from staygauge.operators.history import METRICS
 from staygauge.queries.shared_sql import for_each, real
 
+_HALF_UP = "round(try_cast($::varchar as decimal(38, 24)), {})"
+
 _RUNS = f"""
 runs as (
     select * replace ({for_each(METRICS, real("$") + " as $")}),
@@ -71,6 +73,18 @@ select run_id, abs(train_accuracy - test_accuracy) as gap,
 from finished
 """
 
+RUN_SUMMARIES = f"""
+select run_id,
+    printf('Train accuracy %.4f, test accuracy %.4f, gap %.4f (%s)',
+           {for_each(["train_accuracy", "test_accuracy", "gap"], _HALF_UP.format(4))},
+           overfit_label) as overfit_warning,
+    printf('Top-decile lift %.3f (%s)', {for_each(["lift_score"], _HALF_UP.format(3))}, lift_label)
+        as lift_status,
+    stage || ' ' || model || if(is_strong, ' is strong and generalises well',
+        ' shows ' || replace(array_to_string(issues, ', '), '_', ' ')) as conclusion
+from ({RUN_VERDICTS}) join tracked_runs using (run_id)
+"""
+
 TOP_FEATURES_BY_RUN = f"""
 with {_RUNS}
 select run_id,

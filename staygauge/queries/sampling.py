@@ -12,8 +12,8 @@ from staygauge.sources.catalog import load
 from staygauge.sources.storage import new_folder
 from staygauge.sources.tables import write_table
 
-# The quick search visits only cells within this share of a point's distance bound.
-_QUICK_SEARCH_CARE = 0.5
+# The share of the true neighbours that the quick search may miss.
+_MISS_SHARE = 0.04
 
 
 def stable_hash_split(
@@ -53,7 +53,7 @@ def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five near neighbours of each customer of the rarer class, from a narrower search."""
     examples, preprocessor = saved_examples(spark, data_dir)
-    near = balancing.minority_neighbours(examples, preprocessor.width, _QUICK_SEARCH_CARE)
+    near = balancing.minority_neighbours(examples, preprocessor.width, _MISS_SHARE)
     return near.drop("set_no")
 
 

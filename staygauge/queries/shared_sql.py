@@ -154,7 +154,8 @@ def scored(source: str, coded: bool = True) -> str:
 
 def _logged(path: str, kind: str) -> str:
     types = "'BIGINT', 'UBIGINT'" + (", 'DOUBLE'" if kind == "double" else "")
-    return f"if(json_type(j, '{path}') in ({types}), try_cast(j ->> '{path}' as {kind}), null)"
+    value = f"try_cast(j ->> '{path}' as {kind})"
+    return f"if(json_type(j, '{path}') in ({types}) and isfinite({value}), {value}, null)"
 
 
 _FRACTIONAL = ("creditscore", "age", "balance", "estimatedsalary")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from staygauge.functions.parsing import parse_json_object
 from staygauge.functions.times import format_utc, parse_utc
+from staygauge.functions.values import all_finite
 from staygauge.operators.layout import computed_once
 from staygauge.schema import FEATURES, REQUEST_TYPES
 from staygauge.sources.catalog import ddl
@@ -33,9 +34,9 @@ def parse_entries(lines: DataFrame) -> DataFrame:
         F.substr("line", F.lit(len(_STAMP_FORMAT + _MARKER) + 1)),
     )
     members = announced.select("*", F.inline(F.array(parse_json_object(payload, _ENTRY_SCHEMA))))
-    required = [*_ENTRY_COLUMNS, *[f"input.{name}" for name in FEATURES]]
+    numbers = ["prediction", "churn_probability", *[f"input.{name}" for name in FEATURES]]
     checked = members.withColumn("predicted_at", parse_utc(F.col("timestamp"))).withColumn(
-        "is_whole", F.expr(" and ".join(f"{name} is not null" for name in required))
+        "is_whole", F.isnotnull("predicted_at") & all_finite(numbers)
     )
     return computed_once(checked).select(
         *LINE_KEY, *_ENTRY_COLUMNS, "is_whole", F.expr("if(is_whole, null, line) as line")

@@ -1,15 +1,19 @@
 """Helpers for comparing results with each other and with SQL."""
 
+import io
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from staygauge.sources.catalog import SCHEMAS, table_path
+from staygauge.sources.catalog import SCHEMAS, small_table, table_path
+from staygauge.sources.tables import Table
 
 # Limits so low that a few hundred rows take the paths meant for very large tables.
 TINY_LIMITS = {
@@ -36,6 +40,38 @@ def configured(spark: SparkSession, config: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def table_of(spark: SparkSession, name: str, rows: list) -> DataFrame:
+    """Some rows with the schema of the named input table."""
+    return small_table(spark, rows, SCHEMAS[name])
+
+
+def read(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of an output table."""
+    return Table(spark, path).read()
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def assert_scalable_plan(rows: DataFrame) -> None:
+    """The plan pairs no table with all of another and calls no Python function per row."""
+    plan = plan_of(rows)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan
+
+
+def auc(actual, p) -> float:
+    """ROC AUC from mid-ranks, over the rows labelled 0 or 1."""
+    rows = pd.DataFrame({"actual": np.asarray(actual), "p": np.asarray(p)})
+    rows = rows[rows.actual.isin([0, 1])]
+    ranks = rows.p.rank()[rows.actual == 1]
+    return (ranks.mean() - (len(ranks) + 1) / 2) / (len(rows) - len(ranks))
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run SQL in DuckDB over the input tables of a folder."""
     with duckdb.connect() as connection:
