@@ -22,8 +22,8 @@ def _train(args: argparse.Namespace) -> int:
     lines = text_files.read_lines(spark, args.exports)
     write_table(text_files.list_files(spark, args.exports), f"{args.output}/files")
     result = run_training(lines, args.output, args.resume)
-    summary = {name: getattr(result, name) for name in ("status", "failure", "best_model", "roc_auc")}
-    print(json.dumps(summary | {"locations": result.locations}, indent=2))
+    shown = ("status", "failure", "best_model", "roc_auc", "locations")
+    print(json.dumps({name: getattr(result, name) for name in shown}, indent=2))
     return 1 if result.failure else 0
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygauge import settings
+from staygauge.functions.hashing import uniform
 from staygauge.functions.matrices import to_matrix
 from staygauge.models.boosted_trees import BinnedRows, Binning, Ensemble, Step
 from staygauge.models.candidates import SEED, Boosted
@@ -34,7 +35,7 @@ ModelKey = tuple[int, int]
 PartialSums = Iterable[tuple[ModelKey, np.ndarray]]
 Item = TypeVar("Item")
 
-# Bin edges are placed by this many rows; all rows are then binned and used.
+# Bin edges are placed by about this many rows; all rows are then binned and used.
 _ROWS_FOR_EDGES = 20_000
 # Rows times models below which a further task costs more than it saves.
 _FEWEST_ROW_FITS_PER_TASK = 20_000
@@ -192,8 +193,9 @@ def fit_boosted(
 ) -> dict[tuple[Boosted, int], Model]:
     """Fit every candidate to every named set, all in the same passes over the data."""
     rows = sets.rows.where(F.col("set_no").isin(*set_nos))
-    draws = rows.select(F.xxhash64("set_no", "row_key").alias("draw"), "inputs")
-    binning = Binning(to_matrix(draws.orderBy("draw").limit(_ROWS_FOR_EDGES).toArrow()["inputs"]))
+    n_rows = sum(sum(sets.classes(set_no)) for set_no in set_nos)
+    sample = rows.where(uniform(["set_no", "row_key"], "edges") < _ROWS_FOR_EDGES / n_rows)
+    binning = Binning(to_matrix(sample.select("inputs").toArrow()["inputs"]))
     biases = {set_no: log_odds(*sets.classes(set_no)) for set_no in set_nos}
     ensembles = {
         (set_no, index): Ensemble(candidate, bias, binning, SEED)
@@ -201,7 +203,7 @@ def fit_boosted(
         for index, candidate in enumerate(candidates)
     }
 
-    n_row_fits = sets.class_sizes.total() * len(candidates)
+    n_row_fits = n_rows * len(candidates)
     n_tasks = settings.task_count(rows.sparkSession, n_row_fits, _FEWEST_ROW_FITS_PER_TASK)
     first_blocks = (
         rows.repartitionByRange(n_tasks, "set_no", "row_key")

@@ -29,19 +29,27 @@ _SAMPLE_POINTS = 64 * FAN_OUT
 _BOX_SIZE_PER_INPUT = 0.25
 # Cutting stops once no cell is estimated to hold more than this many times its share of points.
 _OVERFILL = 3
+_FEWEST_POINTS = 8
 _POINTS_AT_ONCE = 1024
 
 _BOX_SCHEMA = "parent bigint, cell bigint, lower array<double>, upper array<double>"
 
 
 def _best_cut(points: np.ndarray) -> tuple[int, float] | None:
-    """The input that varies most and the value that halves the points best; None if all equal."""
-    varies = (points != points[0]).any(axis=0)
-    if not varies.any():
+    """An input and the value that best halves the points by it; None if they are all equal.
+
+    The input that varies most is taken, unless it would split off only a few points. Those would
+    find too few neighbours at home to rule out any other cell.
+    """
+    ordered = np.sort(points, axis=0)
+    n_low = np.arange(1, len(points))[:, None]
+    smaller_side = np.minimum(n_low, len(points) - n_low) * (ordered[1:] > ordered[:-1])
+    if not smaller_side.any():
         return None
-    slot = int(np.where(varies, points.var(axis=0), -1).argmax())
-    values, counts = np.unique(points[:, slot], return_counts=True)
-    return slot, values[1 + np.abs(2 * counts.cumsum()[:-1] - len(points)).argmin()]
+    enough = np.minimum(smaller_side.max(axis=0), _FEWEST_POINTS)
+    with np.errstate(over="ignore", invalid="ignore"):
+        slot = np.lexsort((points.var(axis=0), enough))[-1]
+    return slot, ordered[1 + smaller_side[:, slot].argmax(), slot]
 
 
 def _cut_cell(sample: pa.Table, cell_rows: int) -> pa.Table:
@@ -174,7 +182,7 @@ class Cells:
 
         while fullest > _OVERFILL * cell_rows:
             if self.level_sizes:
-                placed = materialize(placed)
+                placed = materialize(placed.sortWithinPartitions("cell"))
             samples = placed.where(uniform(["id"], "cells") < F.col("rate")).groupBy("cell")
             boxes = samples.applyInArrow(cut, f"{_BOX_SCHEMA}, n_points double, rate double")
             boxes = materialize(boxes)

@@ -1,7 +1,6 @@
 """Small adjustments to a plan that leave its rows as they are."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def computed_once(rows: DataFrame) -> DataFrame:

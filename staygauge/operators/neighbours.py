@@ -116,7 +116,9 @@ def _home_matches(points: DataFrame, cells: Cells, search: _CellSearch) -> DataF
     return home.withColumn("reach", (farthest + search.tie_width) * (1 + _FLOAT_ERROR))
 
 
-def _away_matches(visits: DataFrame, home: DataFrame, cells: Cells, search: _CellSearch) -> DataFrame:
+def _away_matches(
+    visits: DataFrame, home: DataFrame, cells: Cells, search: _CellSearch
+) -> DataFrame:
     return cogroup_evenly(
         visits,
         home.select("cell", "set_no", "id", "inputs"),
@@ -158,13 +160,15 @@ def _search(points: DataFrame, cells: Cells, search: _CellSearch, miss_share: fl
 
 def _neighbours_of_copies(points: DataFrame, thinned: DataFrame, k: int) -> DataFrame:
     """The copies left out of the search get the first ``k`` copies of their point."""
+    point = ["set_no", "inputs"]
+    crowded = thinned.where(F.col("copy_no") > k + 1).select(*point)
     crowds = (
-        thinned.groupBy("set_no", "inputs")
+        join_lookup(thinned, crowded, point, piece=F.lit(0))
+        .groupBy(*point)
         .agg(F.sort_array(F.collect_list("id")).alias("first_ids"))
-        .where(F.array_size("first_ids") > k + 1)
     )
     return (
-        join_lookup(points, crowds, ["set_no", "inputs"], hashed_piece("id"))
+        join_lookup(points, crowds, point, hashed_piece("id"))
         .where(F.col("id") > F.get("first_ids", k))
         .select("set_no", "id", F.posexplode(F.slice("first_ids", 1, k)))
         .selectExpr("set_no", "id", "pos + 1 as neighbour_no", "col as neighbour", "0d as distance")

@@ -17,8 +17,6 @@ from staygauge.functions.hashing import digest_number, key_digest
 from staygauge.sources.catalog import ddl, small_table
 from staygauge.sources.storage import materialize
 
-_BANDS_PER_SHUFFLE_PARTITION = 4
-
 
 def _up_to_here(partition: Sequence[str], *order: str) -> WindowSpec:
     ordered = Window.partitionBy(*partition).orderBy(*order)
@@ -55,24 +53,25 @@ def running_totals(
 
     Sums run within ``group``, whose columns must not be null, along the numeric column ``order``,
     which must be distinct within a group. Aggregate ties first; that also defuses hot values.
+    The rows are counted, and a table no larger than one band is not cut.
     """
     rows = materialize(rows)
-    n_bands = settings.group_count(rows.sparkSession, rows.count())
-    if n_bands == 1:
+    spark, n_rows = rows.sparkSession, rows.count()
+    if n_rows <= settings.group_rows(spark):
         return totals_in_one_window(rows, group, order, counts)
 
     band = [*group, "_band"]
-    banded = _with_bands(rows, order, n_bands)
+    banded = _with_bands(rows, order, settings.band_count(spark, n_rows))
     per_band = banded.groupBy(*band).agg(*[F.sum(name).alias(name) for name in counts])
-    offsets = totals_in_one_window(per_band, group, "_band", counts).select(
+    before = {name: f"_{name}_before" for name in counts}
+    offsets = totals_in_one_window(per_band, group, "_band", counts).selectExpr(
         *band,
-        *[(F.col(f"{name}_upto") - F.col(name)).alias(f"_{name}_before") for name in counts],
+        *[f"{name}_upto - {name} as {before[name]}" for name in counts],
         *[f"{name}_all" for name in counts],
     )
     within = _up_to_here(band, order)
-    totals = {f"{name}_upto": F.col(f"_{name}_before") + F.sum(name).over(within) for name in counts}
-    helpers = ["_band", *[f"_{name}_before" for name in counts]]
-    return banded.join(offsets, band).withColumns(totals).drop(*helpers)
+    totals = {f"{name}_upto": F.col(before[name]) + F.sum(name).over(within) for name in counts}
+    return banded.join(offsets, band).withColumns(totals).drop("_band", *before.values())
 
 
 def shuffled_places(
@@ -84,7 +83,7 @@ def shuffled_places(
     ``within`` restarts the numbering for each of a fixed handful of groups, such as folds.
     """
     spark = rows.sparkSession
-    n_bands = _BANDS_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_bands = settings.band_count(spark)
     band = [*within, "_band"]
     banded = rows.withColumn("_digest", key_digest(keys, seed)).withColumn(
         "_band", F.shiftright(digest_number(F.col("_digest")) * n_bands, 32)

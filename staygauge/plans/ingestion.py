@@ -65,7 +65,8 @@ def ingest(
         "quarantine": csv_quality.quarantined(checked),
         "refused_files": csv_quality.refused_files(lines, DECLARED),
     }
-    sets, rest = run_together(lines.sparkSession, [write_sets, lambda: write_tables(folder, others)])
+    writes = [write_sets, lambda: write_tables(folder, others)]
+    sets, rest = run_together(lines.sparkSession, writes)
     return Ingested(**sets, **rest)
 
 

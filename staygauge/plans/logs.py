@@ -5,24 +5,20 @@ from pyspark.sql import DataFrame
 from staygauge.session import run_together
 from staygauge.sources.csv_lines import LINE_KEY
 from staygauge.sources.feedback_log import feedback_entry, read_messages
-from staygauge.sources.prediction_log import parse_entries, whole_entries
+from staygauge.sources.prediction_log import broken_entries, parse_entries, whole_entries
 from staygauge.sources.storage import materialize
-from staygauge.sources.tables import LogTable, Table
+from staygauge.sources.tables import LogTable
 
 
 def load_predictions(lines: DataFrame, folder: str) -> DataFrame:
     """Add a log's predictions to ``predictions``, by day, and broken entries to ``quarantine``."""
     spark = lines.sparkSession
     entries = materialize(parse_entries(lines))
-    predictions = whole_entries(entries)
-    broken = entries.where("not is_whole").select(*LINE_KEY, "line")
+    predictions, broken = whole_entries(entries), broken_entries(entries)
     by_day = LogTable(spark, f"{folder}/predictions", LINE_KEY, "predicted_at", period="day")
+    quarantine = LogTable(spark, f"{folder}/quarantine", LINE_KEY, "logged_at")
     run_together(
-        spark,
-        [
-            lambda: by_day.append_new(predictions),
-            lambda: Table(spark, f"{folder}/quarantine").upsert(broken, broken.select(*LINE_KEY)),
-        ],
+        spark, [lambda: by_day.append_new(predictions), lambda: quarantine.append_new(broken)]
     )
     return predictions
 

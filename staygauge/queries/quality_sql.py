@@ -42,7 +42,8 @@ checks as (
         list_sort(coalesce(found, [])) as offenders
     from faults
     union all
-    select dataset, 'column_count', len([n for n in names if n != 'rownumber']) = 11, [] from stored)
+    select dataset, 'column_count', len([n for n in names if n != 'rownumber']) = 11, []
+    from stored)
 select * from checks union all select 'both', 'overall', bool_and(ok), [] from checks
 """
 

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 _PREFIX = "spark.staygauge."
 _MOST_TASKS = 50_000
 _GROUPS_PER_TASK = 8
+_BANDS_PER_SHUFFLE_PARTITION = 8
 _FEWEST_ROWS_PER_TASK = 2_000
 
 
@@ -30,6 +31,12 @@ def group_count(spark: SparkSession, n_rows: int) -> int:
     return min(max(math.ceil(n_rows / group_rows(spark)), 1), _MOST_TASKS)
 
 
+def band_count(spark: SparkSession, n_rows: int = 0) -> int:
+    """Bands to cut a sort order into: enough to be small, and to fill a shuffle evenly."""
+    even = _BANDS_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(min(even, _MOST_TASKS), group_count(spark, n_rows))
+
+
 def task_count(spark: SparkSession, n_rows: int, fewest_rows: int = _FEWEST_ROWS_PER_TASK) -> int:
     """Partitions for ``n_rows``: all cores if each gets ``fewest_rows``, more for large inputs."""
     busy = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / fewest_rows))

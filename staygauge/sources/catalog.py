@@ -9,6 +9,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from staygauge.schema import DECLARED_TYPES, REQUEST_TYPES
+from staygauge.sources import storage
+from staygauge.sources.text_files import read_lines
 
 
 def ddl(types: Mapping[str, str]) -> str:
@@ -48,6 +50,14 @@ SCHEMAS = {
     ),
 }
 
+# The tables of lines, and the column that takes a file's time if they are read from text files.
+_TEXT_TIMES = {
+    "export_lines": "delivered_at",
+    "upload_lines": "received_at",
+    "prediction_log": "modified_at",
+    "feedback_log": "modified_at",
+}
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder of input tables keeps the named one."""
@@ -55,8 +65,15 @@ def table_path(folder: str, name: str) -> str:
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read an input table by its declared schema. An absent table is an error."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read an input table by its declared schema. An absent table is an error.
+
+    In place of a table of lines there may be a folder of that name with the CSV or log files.
+    """
+    path, text_folder = table_path(folder, name), f"{folder}/{name}"
+    if name in _TEXT_TIMES and not storage.exists(spark, path):
+        lines = read_lines(spark, text_folder, _TEXT_TIMES[name])
+        return lines.select(*StructType.fromDDL(SCHEMAS[name]).names)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def load_sets_as_stored(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

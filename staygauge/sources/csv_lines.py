@@ -41,9 +41,11 @@ def stretch(lines: DataFrame) -> Column:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """``file_id`` and header ``names`` of every file; no names if line 1 is absent or broken."""
+    """Per file, whether it ``has_header``, and its ``names``: none unless line 1 can be read."""
     candidates = lines.select("file_id", F.when(is_header(), F.col("line")).alias("line"))
-    return candidates.distinct().groupBy("file_id").agg(header_names(F.max("line")).alias("names"))
+    first_lines = candidates.distinct().groupBy("file_id").agg(F.max("line").alias("line"))
+    names = header_names(F.col("line")).alias("names")
+    return first_lines.select("file_id", F.isnotnull("line").alias("has_header"), names)
 
 
 def not_named_once(columns: Iterable[str]) -> Column:

@@ -48,6 +48,13 @@ def whole_entries(entries: DataFrame) -> DataFrame:
     return entries.where("is_whole").select(*LINE_KEY, *_ENTRY_COLUMNS)
 
 
+def broken_entries(entries: DataFrame) -> DataFrame:
+    """The other rows as raw text, with the time that starts the line, or else the epoch."""
+    stamp = parse_utc(F.expr("replace(left(line, 19), ' ', 'T')"))
+    logged_at = F.coalesce(stamp, F.timestamp_seconds(F.lit(0))).alias("logged_at")
+    return entries.where("not is_whole").select(*LINE_KEY, logged_at, "line")
+
+
 def read_predictions(lines: DataFrame) -> DataFrame:
     """The typed predictions in a log; warnings, traces and broken entries are skipped."""
     return whole_entries(parse_entries(lines))

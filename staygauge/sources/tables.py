@@ -183,5 +183,6 @@ class LogTable:
         if n_rows:
             # Ranges keep a period in few files and still split one that is very large.
             n_tasks = settings.task_count(self.spark, n_rows)
-            laid_out = fresh.repartitionByRange(n_tasks, self.period, *self.keys)
+            order = [self.period, *self.keys]
+            laid_out = fresh.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
             laid_out.write.mode("append").partitionBy(self.period).parquet(self.path)

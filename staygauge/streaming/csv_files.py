@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,6 +32,11 @@ from staygauge.sources.text_files import number_lines
 from staygauge.streaming import micro_batches
 
 
+def _near_files_of(lines: DataFrame) -> Column:
+    """A cheap first filter for the logs. They are sorted by file, so Parquet can skip the rest."""
+    return F.col("file_id").between(*lines.agg(F.min("file_id"), F.max("file_id")).first())
+
+
 @dataclass(frozen=True)
 class CsvStream(ABC):
     """Sorts arriving records into ``accepted``, ``quarantine`` and ``headless``, once each."""
@@ -90,11 +95,13 @@ class CsvStream(ABC):
         headers = self._log("headers")
         if not (headers.exists() and self.headless.exists()):
             return batch
+        nearby = _near_files_of(batch)
         files = batch.select("file_id").distinct()
         newly_headed = batch.where(is_header()).select("file_id").distinct()
-        released = join_lookup(self.headless.read(), newly_headed, ["file_id"], stretch(batch))
-        earlier = headers.read().join(files, "file_id", "left_semi").unionByName(released)
-        return batch.unionByName(materialize(earlier))
+        known = headers.read().where(nearby).join(files, "file_id", "left_semi")
+        waiting = self.headless.read().where(nearby)
+        released = join_lookup(waiting, newly_headed, ["file_id"], stretch(batch))
+        return batch.unionByName(materialize(known.unionByName(released)))
 
     @abstractmethod
     def _accept(self, records: DataFrame) -> DataFrame:
@@ -148,16 +155,13 @@ class ExportStream(CsvStream):
     def _update_files(self, lines: DataFrame) -> None:
         """Recount from the stored records; unlike adding, that is safe to repeat."""
         header_ok = (F.array_size(not_named_once(DECLARED)) == 0).alias("header_ok")
-        headed = lines.groupBy("file_id").agg(F.bool_or(is_header()).alias("has_header"))
-        files = materialize(file_headers(lines).select("file_id", header_ok).join(headed, "file_id"))
-        # The logs are sorted by file, so Parquet statistics skip the data of older files.
-        lowest, highest = files.agg(F.min("file_id"), F.max("file_id")).first()
+        files = materialize(file_headers(lines).select("file_id", "has_header", header_ok))
         outcomes = (
             self.accepted.read()
             .selectExpr("file_id", "'valid' as outcome", LABEL)
             .union(self.quarantine.read().selectExpr("file_id", "'invalid'", "0"))
             .union(self.headless.read().selectExpr("file_id", "'headless'", "0"))
-            .where(F.col("file_id").between(lowest, highest))
+            .where(_near_files_of(files))
         )
         counts = outcomes.groupBy("file_id").agg(
             F.expr("count_if(outcome = 'valid') as n_valid"),

@@ -45,7 +45,8 @@ def upload_line(**changes) -> str:
 
 def request(request_id: int, days: float = 0, customerid: int | None = 1, **changes) -> dict:
     """A row of ``score_requests``."""
-    return {"request_id": request_id, "sent_at": at(days), "customerid": customerid} | CODED | changes
+    sender = {"request_id": request_id, "sent_at": at(days), "customerid": customerid}
+    return sender | CODED | changes
 
 
 def file_rows(file_id: int, lines: list[str], days: float = 0, first: int = 1) -> list[tuple]:
@@ -184,8 +185,8 @@ def _tracked_runs() -> list[dict]:
     weights = [("b", -0.5), ("a", 0.5), ("a", 0.5), (None, 1.0), ("n", nan), ("i", -inf), None]
     weights += [(f"é{index}", 0.0) for index in range(9)]
     params = ['{"C": 1, "c": 2e-3, "C": 0.5}', '{"a": 1, "a": "x"}', '{"a": "1", "b": null}', "[1]"]
-    params += ['{"a": {"b": 1}, "c.d": -7, "t": true}', '{"a": 1', '{"a": 1} x', "{'a': 1}", "7", ""]
-    params += ['{"a": 1, "b": {"c": tru}}', '{"a": 1, "b": [1,, 2]}']
+    params += ['{"a": {"b": 1}, "c.d": -7, "t": true}', '{"a": 1', '{"a": 1} x', "{'a': 1}"]
+    params += ['{"a": 1, "b": {"c": tru}}', '{"a": 1, "b": [1,, 2]}', "7", ""]
     full_session = [
         {"stage": stage, "model": model}
         for stage in ("Baseline", "Tuned")

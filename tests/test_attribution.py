@@ -32,7 +32,8 @@ def by_definition(model: Model, row: np.ndarray) -> tuple[np.ndarray, float]:
     values = []
     for bit in 2 ** np.arange(len(row)):
         without = subsets[subsets & bit == 0]
-        values.append(weights[np.bitwise_count(without)] @ (worths[without | bit] - worths[without]))
+        added = worths[without | bit] - worths[without]
+        values.append(weights[np.bitwise_count(without)] @ added)
     return np.array(values), worths[0]
 
 

@@ -41,7 +41,7 @@ def awkward_points(seed: int) -> np.ndarray:
 @pytest.mark.parametrize("k", [1, 5])
 def test_neighbours_equal_brute_force_in_each_set(spark, any_limits, k):
     sets = {-1: awkward_points(1), 0: awkward_points(2)[:200], 3: np.eye(3), 4: np.ones((1, 3))}
-    rows = [(no, n, point.tolist()) for no, points in sets.items() for n, point in enumerate(points)]
+    rows = [(no, *point) for no, points in sets.items() for point in enumerate(points.tolist())]
     points = small_table(spark, rows, "set_no int, id bigint, inputs array<double>")
     result = nearest_neighbours(points, width=3, k=k)
     assert_scalable_plan(result)

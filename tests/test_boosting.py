@@ -68,12 +68,11 @@ def test_nodes_form_proper_trees_whose_splits_beat_gamma(models):
 
 
 def test_each_stump_takes_the_best_of_all_splits(models, data):
-    inputs = data[0]
+    all_splits = [column < cut for column in data[0].T for cut in range(-5, 7)]
     for leaves, gradients, hessians in replay(models[STUMPS], *data):
-        sides = [leaves == leaves[0]] + [column < cut for column in inputs.T for cut in range(-5, 7)]
         worths = [
             sum(gradients[rows].sum() ** 2 / (hessians[rows].sum() + 1) for rows in (side, ~side))
-            for side in sides
+            for side in [leaves == leaves[0], *all_splits]
         ]
         assert worths[0] == pytest.approx(max(worths), rel=1e-3)
 

@@ -91,7 +91,8 @@ def test_the_estimated_drift_is_within_its_bound(spark):
         if name == "void":
             assert d_stat is None
             continue
-        steps = [one.searchsorted(np.r_[base, current], "right") / len(one) for one in (base, current)]
+        grid = np.r_[base, current]
+        steps = [one.searchsorted(grid, "right") / len(one) for one in (base, current)]
         assert d_stat == pytest.approx(np.abs(steps[0] - steps[1]).max(), abs=0.0015)
 
 

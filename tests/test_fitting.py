@@ -54,8 +54,8 @@ def held_out(spark, medium_dir, bundle) -> pd.DataFrame:
 
 @pytest.fixture(scope="module")
 def saved_auc(bundle, held_out) -> dict[str, float]:
-    inputs = np.stack(held_out.inputs)
-    return {name: auc(held_out.exited, one.probability(inputs)) for name, one in bundle.models.items()}
+    inputs, labels = np.stack(held_out.inputs), held_out.exited
+    return {name: auc(labels, one.probability(inputs)) for name, one in bundle.models.items()}
 
 
 def test_logistic_coefficients_are_the_exact_minimiser(spark, small_dir, bundle, examples):
@@ -76,7 +76,9 @@ def test_the_penalty_search_counts_as_the_exact_minimisers_do(spark, small_dir,
     assert set(found.c[found.is_best]) == {found.groupby("c").f1.mean().idxmax()}
 
 
-@pytest.mark.parametrize("query", [fitting.fit_logistic_regression, fitting.logistic_penalty_search])
+@pytest.mark.parametrize(
+    "query", [fitting.fit_logistic_regression, fitting.logistic_penalty_search]
+)
 def test_one_class_gives_no_logistic_model(spark, tables_of, query):
     stayers = tables_of(train_customers=[CUSTOMER | {"rownumber": number} for number in range(9)])
     assert query(spark, stayers).collect() == []
@@ -94,7 +96,7 @@ def test_a_leaf_predicts_the_churn_share_of_its_rows(spark, medium_dir, saved_au
     ("query", "family", "cut"),
     [(fitting.fit_random_forest, "forest", 0.5), (fitting.fit_boosted_trees, "boosted", 0.3)],
 )
-def test_ensembles_rank_and_calibrate_well(spark, medium_dir, held_out, saved_auc, query, family, cut):
+def test_ensembles_rank_and_calibrate(spark, medium_dir, held_out, saved_auc, query, family, cut):
     found = query(spark, medium_dir).toPandas()
     assert auc(found.actual, found.p) > saved_auc[family] - 0.04
     assert found.p.mean() == pytest.approx(held_out.exited.mean(), abs=0.05)
@@ -153,7 +155,8 @@ def test_the_search_table_marks_the_best_mean_f1(spark, small_dir, examples):
     assert (len(found), found.params.nunique()) == (50, 10)
     for params in map(json.loads, found.params):
         assert all(params[name] in values for name, values in candidates.GRIDS[Boosted].items())
-    assert set(found.groupby("candidate").n_churners.sum()) == {examples.where("exited = 1").count()}
+    n_churners = examples.where("exited = 1").count()
+    assert set(found.groupby("candidate").n_churners.sum()) == {n_churners}
     means = found.groupby("candidate").f1.mean()
     assert set(found.candidate[found.is_best]) == {means.idxmax()} and means.max() > 0.35
 

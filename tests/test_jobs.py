@@ -74,14 +74,15 @@ def test_whole_files_are_routed_by_their_verdict(spark, exports, folder):
 
 
 def test_similar_complete_sets_are_valid(spark, folder):
-    result = validation.validate(customers(spark, range(40)), customers(spark, range(1, 41)), folder)
-    assert result.passed
+    train, test = customers(spark, range(40)), customers(spark, range(1, 41))
+    assert validation.validate(train, test, folder).passed
     assert read(spark, f"{folder}/valid/train").count() == 40
     assert not Table(spark, f"{folder}/invalid/train").exists()
 
 
 def test_drift_makes_both_sets_invalid_but_is_no_defect(spark, folder):
-    result = validation.validate(customers(spark, range(40)), customers(spark, range(30, 70)), folder)
+    train, test = customers(spark, range(40)), customers(spark, range(30, 70))
+    result = validation.validate(train, test, folder)
     assert (result.passed, result.defects) == (False, [])
     assert read(spark, f"{folder}/invalid/test").count() == 40
     assert read(spark, f"{folder}/drift_report").where("drifted").first().column_name == "age"
@@ -91,8 +92,8 @@ def test_drift_makes_both_sets_invalid_but_is_no_defect(spark, folder):
 def test_wrong_columns_and_gaps_are_defects(spark, folder):
     train = customers(spark, [30, None]).withColumnRenamed("tenure", "years")
     test = customers(spark, [30]).withColumn("surname", F.lit("Quill"))
-    checks = validation.validate(train, test, folder).checks
-    assert {(check.dataset, check.check_name): check.offenders for check in checks if not check.ok} == {
+    failed = [check for check in validation.validate(train, test, folder).checks if not check.ok]
+    assert {(check.dataset, check.check_name): check.offenders for check in failed} == {
         ("train", "required_columns"): ("tenure",),
         ("train", "missing_values"): ("age",),
         ("test", "column_count"): (),
@@ -149,7 +150,7 @@ def test_logs_can_be_loaded_again(spark, odd_dir, folder):
     assert_same(spark.read.parquet(f"{folder}/predictions").drop("day"), predictions)
     assert_same(spark.read.parquet(f"{folder}/feedback").drop("month"), messages)
     assert (Path(folder) / "predictions" / "day=2025-01-31").is_dir()
-    broken = read(spark, f"{folder}/quarantine")
+    broken = spark.read.parquet(f"{folder}/quarantine")
     assert broken.where(F.col("line").endswith(" and more")).count() == 1
 
 

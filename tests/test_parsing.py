@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from staygauge.functions.parsing import header_names
 from staygauge.plans.logs import append_feedback
+from staygauge.queries.exports import ingest_exports
+from staygauge.queries.logs import load_feedback_log
 from staygauge.sources import text_files
 from staygauge.sources.catalog import small_table
 from staygauge.sources.csv_lines import read_records
-from staygauge.sources.feedback_log import read_messages
 from tests.odd_rows import at, file_rows
 from tests.support import assert_same, configured, table_of
 
@@ -73,7 +74,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, any_lim
 
 def test_an_absent_source_is_an_error(spark, folder):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        text_files.read_lines(spark, folder)
+        ingest_exports(spark, folder)
 
 
 def test_written_feedback_is_read_back(spark, folder):
@@ -81,6 +82,5 @@ def test_written_feedback_is_read_back(spark, folder):
     texts = ["works - mostly", "", "first line\n\nthird line", " größer 🙂 "]
     rows = [(at(day / 7), text) for day, text in enumerate(texts)]
     messages = small_table(spark, rows, "written_at timestamp, message string")
-    append_feedback(messages, folder)
-    read_back = read_messages(text_files.read_lines(spark, folder))
-    assert_same(read_back.select("written_at", "message"), messages)
+    append_feedback(messages, f"{folder}/feedback_log")
+    assert_same(load_feedback_log(spark, folder).select("written_at", "message"), messages)

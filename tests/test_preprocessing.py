@@ -27,7 +27,8 @@ def test_exact_median_population_deviation_and_smallest_mode(spark):
     rows = [("b", 1, None), ("a", 2, None), ("B ", 3, None), ("a", 10, None), (None, None, None)]
     table = small_table(spark, rows, "plan string, calls int, unused double")
     a, b, calls = Preprocessor.fit(table, *columns_by_kind(table)).slots
-    assert (a.feature, a.fill_value, b.feature, b.fill_value) == ("cat__plan_a", 1, "cat__plan_b", 0)
+    assert (a.feature, a.fill_value) == ("cat__plan_a", 1)
+    assert (b.feature, b.fill_value) == ("cat__plan_b", 0)
     assert (calls.fill_value, calls.center) == pytest.approx((2.5, 3.7))
     assert calls.spread**2 == pytest.approx((2.7**2 + 1.7**2 + 0.7**2 + 6.3**2 + 1.2**2) / 5)
 

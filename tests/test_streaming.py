@@ -78,7 +78,10 @@ def test_files_dropped_into_a_folder_are_scored(spark, bundle, tmp_path, folder)
     drop.mkdir()
     job = UploadStream(spark, folder, bundle.scorer())
     # The first file is garbage made up for the test.
-    files = {"a.csv": b'\xff\x00"\n\xfe', "b.csv": f"{UPLOAD_HEADER}\n{upload_line(age=55)}".encode()}
+    files = {
+        "a.csv": b'\xff\x00"\n\xfe',
+        "b.csv": f"{UPLOAD_HEADER}\n{upload_line(age=55)}".encode(),
+    }
     for name, content in files.items():
         (drop / name).write_bytes(content)
         lines = text_files.watch_folder(spark, str(drop), job.time_column)

@@ -41,7 +41,8 @@ def test_a_table_that_was_never_finished_cannot_be_read(spark, folder):
 
 
 def test_an_empty_partitioned_table_keeps_its_schema(spark, folder):
-    assert Table(spark, folder).replace(events(spark), ["note"]).read().columns == ["id", "at", "note"]
+    table = Table(spark, folder).replace(events(spark), partition_by=["note"])
+    assert table.read().columns == ["id", "at", "note"]
 
 
 def test_upsert_replaces_all_rows_of_the_given_keys(spark, folder):

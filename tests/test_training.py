@@ -11,6 +11,7 @@ from staygauge import cli
 from staygauge.models.bundle import Bundle
 from staygauge.models.candidates import Logistic, Tree
 from staygauge.models.model import FAMILIES
+from staygauge.models.training_sets import labelled_examples
 from staygauge.plans import transformation
 from staygauge.plans.preparation import Preparation, UnfitData
 from staygauge.plans.training import train
@@ -68,7 +69,7 @@ def test_a_run_without_valid_records_reports_failure(spark, exports, folder):
 
 def test_the_best_setting_wins_and_test_labels_play_no_part(spark, small_dir, bundle):
     train_set, test_set = (
-        bundle.preprocessor.encode(load(spark, small_dir, name)).select("rownumber", "inputs", "exited")
+        labelled_examples(load(spark, small_dir, name), bundle.preprocessor)
         for name in ("train_customers", "test_customers")
     )
     stages = {"Tuned": [Tree(0), Tree(4), Logistic()]}
@@ -89,8 +90,9 @@ def test_baseline_training_copes_with_odd_rows(spark, odd_dir, folder):
         name: 2 * (rows.actual[rows.p > 0.5]).sum() / ((rows.p > 0.5).sum() + rows.actual.sum())
         for name, rows in scores.groupby("model")
     }
-    assert set(scores.model[scores.is_best]) == {max(f1, key=f1.get)}
-    assert list(Bundle.load(spark, f"{folder}/models/baseline/best").models) == [max(f1, key=f1.get)]
+    best = max(f1, key=f1.get)
+    assert set(scores.model[scores.is_best]) == {best}
+    assert list(Bundle.load(spark, f"{folder}/models/baseline/best").models) == [best]
 
 
 def run_command(capsys, *arguments) -> str:
