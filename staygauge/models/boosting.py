@@ -38,7 +38,7 @@ Item = TypeVar("Item")
 # Bin edges are placed by about this many rows; all rows are then binned and used.
 _ROWS_FOR_EDGES = 20_000
 # Rows times models below which a further task costs more than it saves.
-_FEWEST_ROW_FITS_PER_TASK = 20_000
+_FEWEST_ROW_FITS_PER_TASK = 40_000
 # Margins are stored again after this many passes; in between, tasks add the newest trees.
 _PASSES_PER_STORE = 20
 # At most this many partial sums of one model are merged in one place.

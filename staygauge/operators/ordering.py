@@ -89,6 +89,7 @@ def shuffled_places(
         "_band", F.shiftright(digest_number(F.col("_digest")) * n_bands, 32)
     )
 
+    # There is one count per band and group, whatever the size of the table.
     sizes, starts = Counter(), []
     for *group, band_no, count in sorted(banded.groupBy(*band).count().collect()):
         starts.append((tuple(group), band_no, sizes[tuple(group)]))

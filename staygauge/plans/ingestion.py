@@ -1,6 +1,5 @@
 """Taking in customer exports: typing and splitting them, and sorting good data from bad."""
 
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,15 +7,13 @@ from pyspark.sql import functions as F
 
 from staygauge.operators import csv_quality
 from staygauge.operators.joins import join_lookup
-from staygauge.operators.splits import exact_split
+from staygauge.operators.splits import EXACT_SPLIT, SplitRule
 from staygauge.schema import DECLARED, DECLARED_TYPES
 from staygauge.session import run_together
 from staygauge.sources.csv_lines import LINE_KEY, read_records, stretch
 from staygauge.sources.storage import materialize
 from staygauge.sources.tables import Table, write_table, write_tables
 
-Split = Callable[[DataFrame, Sequence[str]], DataFrame]
-
 _FILE_MESSAGES = {
     "column_count": f"The file does not have {len(DECLARED)} columns besides its identifiers.",
     "required_columns": "The header does not name each declared column exactly once.",
@@ -46,7 +43,7 @@ def _typed(checked: DataFrame) -> DataFrame:
 
 
 def ingest(
-    lines: DataFrame, folder: str, strict: bool = False, split: Split = exact_split
+    lines: DataFrame, folder: str, strict: bool = False, split: SplitRule = EXACT_SPLIT
 ) -> Ingested:
     """Type the records of CSV exports, drop their identifiers and split them into train and test.
 
@@ -56,7 +53,7 @@ def ingest(
     checked = _checked_records(lines, strict)
 
     def write_sets() -> dict[str, Table]:
-        sets = write_table(split(_typed(checked), LINE_KEY), f"{folder}/sets", ["split"])
+        sets = write_table(split.apply(_typed(checked), LINE_KEY), f"{folder}/sets", ["split"])
         sizes = sets.read().groupBy("split").agg(F.count("*").alias("n_rows"))
         return {"sets": sets, "set_sizes": write_table(sizes, f"{folder}/set_sizes")}
 

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staygauge.operators.splits import exact_split
+from staygauge.operators.splits import EXACT_SPLIT, SplitRule
 from staygauge.plans import ingestion, transformation, validation
 from staygauge.plans.transformation import FeatureSets
 from staygauge.schema import DECLARED
@@ -34,7 +34,7 @@ class Preparation:
 
     lines: DataFrame
     folder: str
-    split: ingestion.Split = exact_split
+    split: SplitRule = EXACT_SPLIT
     resume: bool = False
     outcomes: dict[str, str] = field(default_factory=dict, init=False)
 
@@ -59,7 +59,7 @@ class Preparation:
         n_lines, checksum = self.lines.agg(F.count("*"), F.sum(F.hash(*LINE_KEY, "line"))).first()
         return self._stage(
             "ingest",
-            f"{n_lines} lines with checksum {checksum}, {self.split.__name__}",
+            f"{n_lines} lines with checksum {checksum}, {self.split}",
             partial(ingestion.ingest, self.lines, strict=True, split=self.split),
         )
 

@@ -59,12 +59,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if it does not exist."""
-    file_system, path = _locate(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(path)]
+def names_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The file or folder names that match a glob, last first, fetched only as they are needed."""
+    file_system, path = _locate(spark, pattern)
+    for status in reversed(file_system.globStatus(path) or []):
+        yield status.getPath().getName()
 
 
 def write_note(spark: SparkSession, location: str, content: dict) -> None:

@@ -5,14 +5,14 @@ half-way leaves the previous result readable, and a table can be rebuilt from it
 A ``LogTable`` only grows, and skips rows that it already holds. Neither deletes anything.
 """
 
-import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,7 @@ from staygauge.functions.times import utc_day, utc_month
 from staygauge.session import run_together
 from staygauge.sources import storage
 
+_VERSION_DIGITS = 8
 _FINISHED_NOTE = "_finished.json"
 _SCHEMA_NOTE = "_schema.json"
 _FORMAT_OPTIONS = {
@@ -28,7 +29,6 @@ _FORMAT_OPTIONS = {
     "csv": {"header": "true", "escape": '"'},
     "json": {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
 }
-_PERIODS = {"day": utc_day, "month": utc_month}
 
 
 class Version(NamedTuple):
@@ -40,21 +40,21 @@ class Version(NamedTuple):
 
 @dataclass(frozen=True)
 class VersionedFolder:
-    """Folders ``v000001``, ``v000002``, ... of which the newest finished one counts."""
+    """Folders ``v00000001``, ``v00000002``, ... of which the newest finished one counts."""
 
     spark: SparkSession
     path: str
 
-    def _numbers(self) -> list[int]:
-        names = storage.list_names(self.spark, self.path)
-        return sorted(int(name[1:]) for name in names if re.fullmatch(r"v[0-9]{6,}", name))
+    def _numbers_backwards(self) -> Iterator[int]:
+        names = storage.names_backwards(self.spark, f"{self.path}/v" + "[0-9]" * _VERSION_DIGITS)
+        return (int(name[1:]) for name in names)
 
     def _folder(self, number: int) -> str:
-        return f"{self.path}/v{number:06d}"
+        return f"{self.path}/v{number:0{_VERSION_DIGITS}d}"
 
     def current(self) -> Version | None:
         """The newest finished version, if there is one."""
-        for folder in map(self._folder, reversed(self._numbers())):
+        for folder in map(self._folder, self._numbers_backwards()):
             notes = storage.read_note(self.spark, f"{folder}/{_FINISHED_NOTE}")
             if notes is not None:
                 return Version(folder, notes)
@@ -63,7 +63,7 @@ class VersionedFolder:
     @contextmanager
     def publish(self, **notes: object) -> Iterator[str]:
         """Yield the next version folder, and mark it finished if the block succeeds."""
-        folder = self._folder(max(self._numbers(), default=0) + 1)
+        folder = self._folder(next(self._numbers_backwards(), 0) + 1)
         yield folder
         storage.write_note(self.spark, f"{folder}/{_FINISHED_NOTE}", notes)
 
@@ -136,53 +136,65 @@ class LogTable:
     """An append-only Parquet table with one row per key and a folder per day or month.
 
     Rows with equal keys must have equal times. A new row is then compared only with the stored
-    rows of its own period, so appending does not get slower as the history grows.
+    rows of its own day, so appending does not get slower as the history grows. Within a month's
+    folder, Parquet statistics on the ``day`` column skip the other days.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     time_column: str
-    period: str = "month"
-
-    @property
-    def _period_start(self) -> Column:
-        return _PERIODS[self.period](self.time_column)
+    period: Literal["day", "month"] = "month"
 
     def exists(self) -> bool:
         """Whether anything, even an empty batch, was ever appended."""
         return storage.exists(self.spark, f"{self.path}/{_SCHEMA_NOTE}")
 
-    def read(self, periods_of: DataFrame | None = None) -> DataFrame:
-        """All rows, or only those of the periods that occur in ``periods_of``."""
+    def extent(self, rows: DataFrame) -> tuple[int, list[date]]:
+        """The number of rows in a batch, and the days that they fall on."""
+        return tuple(rows.agg(F.count("*"), F.collect_set(utc_day(self.time_column))).first())
+
+    def read(self, days: Sequence[date] | None = None) -> DataFrame:
+        """All rows, or only those of some days."""
         schema = storage.read_note(self.spark, f"{self.path}/{_SCHEMA_NOTE}")
         if schema is None:
             raise FileNotFoundError(f"No log table at {self.path}")
         stored = self.spark.read.schema(StructType.fromJson(schema)).parquet(self.path)
-        if periods_of is not None:
-            periods = periods_of.agg(F.collect_set(self._period_start)).first()[0]
-            stored = stored.where(F.col(self.period).isin(periods))
-        return stored.drop(self.period)
+        if days is not None:
+            months = {day.replace(day=1) for day in days}
+            stored = stored.where(_is_among("month", months)).where(_is_among("day", days))
+        return stored.drop("month", "day")
+
+    def _unseen(self, rows: DataFrame, n_rows: int, days: Sequence[date]) -> DataFrame:
+        keys, stored = list(self.keys), self.read(days)
+        if n_rows <= settings.broadcast_rows(self.spark):
+            # A small batch is taken to the stored keys, which then need no shuffle.
+            stored = stored.join(F.broadcast(rows.select(*keys)), keys, "left_semi")
+        return rows.join(stored, keys, "left_anti").select(*rows.columns)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not stored yet."""
-        if not self.exists():
-            return rows
-        stored = self.read(periods_of=rows)
-        return rows.join(stored, list(self.keys), "left_anti").select(*rows.columns)
+        return self._unseen(rows, *self.extent(rows)) if self.exists() else rows
 
     def append_new(self, rows: DataFrame) -> None:
         """Append the unseen ones among ``rows``, which must have distinct keys.
 
         The rows are read more than once, so materialize them if they are costly to compute.
         """
-        n_rows = rows.count()
-        fresh = (self.unseen(rows) if n_rows else rows).withColumn(self.period, self._period_start)
-        if not self.exists():
-            storage.write_note(self.spark, f"{self.path}/{_SCHEMA_NOTE}", fresh.schema.jsonValue())
+        (n_rows, days), is_first = self.extent(rows), not self.exists()
+        fresh = rows if is_first else self._unseen(rows, n_rows, days)
+        calendar = {"month": utc_month(self.time_column), "day": utc_day(self.time_column)}
+        dated = fresh.withColumns(calendar)
+        if is_first:
+            storage.write_note(self.spark, f"{self.path}/{_SCHEMA_NOTE}", dated.schema.jsonValue())
         if n_rows:
-            # Ranges keep a period in few files and still split one that is very large.
-            n_tasks = settings.task_count(self.spark, n_rows)
-            order = [self.period, *self.keys]
-            laid_out = fresh.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
-            laid_out.write.mode("append").partitionBy(self.period).parquet(self.path)
+            # Ranges keep a day in few files and still split one that is very large.
+            n_tasks, order = settings.task_count(self.spark, n_rows), ["day", *self.keys]
+            ranges = dated.repartitionByRange(n_tasks, *order)
+            writer = ranges.sortWithinPartitions(self.period, *order).write.mode("append")
+            writer.partitionBy(self.period).parquet(self.path)
+
+
+def _is_among(name: str, dates: Collection[date]) -> str:
+    literals = ", ".join(f"date '{one}'" for one in sorted(dates))
+    return f"{name} in ({literals})" if dates else "false"

@@ -11,6 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staygauge.sources.catalog import SCHEMAS
 
+# Each batch adds files, so a running stream does not start them back to back.
+_BATCH_INTERVAL = "30 seconds"
+
 
 def watch_table(spark: SparkSession, folder: str, name: str, max_files: int = 1000) -> DataFrame:
     """A stream of the Parquet files that land in ``folder``, by the named table's schema."""
@@ -22,7 +25,6 @@ def start(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame], None], drain: bool
 ) -> StreamingQuery:
     """Start or resume the stream kept in ``folder``. With ``drain`` it ends once caught up."""
-    writer = stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
-    if drain:
-        writer = writer.trigger(availableNow=True)
+    trigger = {"availableNow": True} if drain else {"processingTime": _BATCH_INTERVAL}
+    writer = stream.writeStream.foreachBatch(lambda batch, _: handle(batch)).trigger(**trigger)
     return writer.option("checkpointLocation", f"{folder}/stream_checkpoint").start()

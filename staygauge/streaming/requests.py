@@ -67,5 +67,6 @@ class HourlyRiskStream(RequestStream):
         """Recount the batch's hours from the log; unlike adding, that is safe to repeat."""
         complete = self._record(batch)
         hours = complete.select(utc_hour("sent_at").alias("hour_start")).distinct()
-        recounted = hourly_counts(self.log.read(periods_of=complete))
+        _, days = self.log.extent(complete)
+        recounted = hourly_counts(self.log.read(days))
         self.counts.upsert(recounted.join(hours, "hour_start", "left_semi"), hours)

@@ -147,8 +147,8 @@ def test_logs_can_be_loaded_again(spark, odd_dir, folder):
     for _ in range(2):
         predictions = logs.load_predictions(load(spark, odd_dir, "prediction_log"), folder)
         messages = logs.load_feedback(load(spark, odd_dir, "feedback_log"), f"{folder}/feedback")
-    assert_same(spark.read.parquet(f"{folder}/predictions").drop("day"), predictions)
-    assert_same(spark.read.parquet(f"{folder}/feedback").drop("month"), messages)
+    assert_same(spark.read.parquet(f"{folder}/predictions").drop("month", "day"), predictions)
+    assert_same(spark.read.parquet(f"{folder}/feedback").drop("month", "day"), messages)
     assert (Path(folder) / "predictions" / "day=2025-01-31").is_dir()
     broken = spark.read.parquet(f"{folder}/quarantine")
     assert broken.where(F.col("line").endswith(" and more")).count() == 1

@@ -1,5 +1,6 @@
 """Output tables and the shared folder."""
 
+import re
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -35,7 +36,7 @@ def test_a_failed_write_leaves_the_previous_content(spark, folder):
 
 
 def test_a_table_that_was_never_finished_cannot_be_read(spark, folder):
-    spark.range(3).write.parquet(f"{folder}/v000001")
+    spark.range(3).write.parquet(f"{folder}/v00000001")
     with pytest.raises(FileNotFoundError):
         Table(spark, folder).read()
 
@@ -59,11 +60,18 @@ def test_a_log_appends_each_key_once_however_late_it_comes(spark, folder, any_li
     assert_same(log.read(), events(spark, *rows))
 
 
-def test_a_log_reads_only_the_periods_of_a_batch(spark, folder):
-    log = LogTable(spark, folder, ["id"], "at", period="day")
+@pytest.mark.parametrize(
+    ("period", "subfolder", "pruning"),
+    [
+        ("day", "day=2025-01-02", r"PartitionFilters: .*= 2025-01-02"),
+        ("month", "month=2025-01-01", r"PushedFilters: .*EqualTo\(day,2025-01-02\)"),
+    ],
+)
+def test_a_log_reads_only_the_days_of_a_batch(spark, folder, period, subfolder, pruning):
+    log = LogTable(spark, folder, ["id"], "at", period)
     log.append_new(events(spark, (1, at(0), "x"), (2, at(1.9), "x")))
-    assert (Path(folder) / "day=2025-01-02").is_dir()
-    assert "= 2025-01-02)]" in plan_of(log.unseen(events(spark, (3, at(1), "x"))))
+    assert Path(folder, subfolder).is_dir()
+    assert re.search(pruning, plan_of(log.unseen(events(spark, (3, at(1), "x")))))
 
 
 def test_the_shared_folder_comes_from_the_session(spark, tmp_path):

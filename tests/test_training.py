@@ -30,7 +30,7 @@ def exports(spark, odd_dir):
 
 def test_a_restart_reuses_finished_stages_only(spark, exports, folder, monkeypatch):
     def stop_half_way(train_set, _, path):
-        train_set.write.parquet(f"{path}/train/v000001")
+        train_set.write.parquet(f"{path}/train/v00000001")
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
