@@ -25,8 +25,8 @@ from staygauge.functions.hashing import uniform
 from staygauge.functions.matrices import to_matrix
 from staygauge.models.boosted_trees import BinnedRows, Binning, Ensemble, Step
 from staygauge.models.candidates import SEED, Boosted
-from staygauge.models.model import Model, log_odds
-from staygauge.models.training_sets import TrainingSets
+from staygauge.models.model import log_odds
+from staygauge.models.training_sets import Fits, TrainingSets
 from staygauge.schema import LABEL
 from staygauge.sources.storage import scratch_folder
 
@@ -37,8 +37,8 @@ Item = TypeVar("Item")
 
 # Bin edges are placed by about this many rows; all rows are then binned and used.
 _ROWS_FOR_EDGES = 20_000
-# Rows times models below which a further task costs more than it saves.
-_FEWEST_ROW_FITS_PER_TASK = 40_000
+# Starting a task costs about as much as this many rows times models.
+_TASK_OVERHEAD = 30_000
 # Margins are stored again after this many passes; in between, tasks add the newest trees.
 _PASSES_PER_STORE = 20
 # At most this many partial sums of one model are merged in one place.
@@ -188,9 +188,7 @@ def _leaf_covers(starts: np.ndarray, grown: dict[ModelKey, Ensemble], block: Blo
         yield (block.set_no, index), np.concatenate(covers).astype(float)
 
 
-def fit_boosted(
-    sets: TrainingSets, set_nos: Sequence[int], candidates: Sequence[Boosted]
-) -> dict[tuple[Boosted, int], Model]:
+def fit_boosted(sets: TrainingSets, set_nos: Sequence[int], candidates: Sequence[Boosted]) -> Fits:
     """Fit every candidate to every named set, all in the same passes over the data."""
     rows = sets.rows.where(F.col("set_no").isin(*set_nos))
     n_rows = sum(sum(sets.classes(set_no)) for set_no in set_nos)
@@ -204,7 +202,8 @@ def fit_boosted(
     }
 
     n_row_fits = n_rows * len(candidates)
-    n_tasks = settings.task_count(rows.sparkSession, n_row_fits, _FEWEST_ROW_FITS_PER_TASK)
+    worth_a_task = math.isqrt(n_row_fits * _TASK_OVERHEAD)
+    n_tasks = settings.task_count(rows.sparkSession, n_row_fits, worth_a_task)
     first_blocks = (
         rows.repartitionByRange(n_tasks, "set_no", "row_key")
         .sortWithinPartitions("set_no")

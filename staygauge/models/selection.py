@@ -14,49 +14,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygauge.functions.decisions import DEFAULT_CUT
-from staygauge.models import spark_ml
 from staygauge.models.boosting import fit_boosted
-from staygauge.models.candidates import Boosted, Candidate, Forest, Logistic, Tree
+from staygauge.models.candidates import Boosted, Candidate
 from staygauge.models.columns import probabilities
 from staygauge.models.model import Model
-from staygauge.models.training_sets import FOLDS, WHOLE, TrainingSets
+from staygauge.models.spark_ml import fit_with_spark_ml
+from staygauge.models.training_sets import FOLDS, WHOLE, Fits, TrainingSets
 from staygauge.schema import LABEL
-from staygauge.session import run_together
+from staygauge.session import ACTIONS_AT_ONCE, run_together
 
-# Fitted models by their candidate and the training set that they were fitted to.
-Fits = dict[tuple[Candidate, int], Model]
+# Boosting is a long chain of short jobs, and each would queue behind all other fits.
+_FITS_BESIDE_BOOSTING = 2
 
 
-def fit_all(sets: TrainingSets, candidates: Iterable[Candidate]) -> Fits:
-    """Fit every candidate to every training set, running independent fits side by side."""
-    spark = sets.rows.sparkSession
-    candidates = list(dict.fromkeys(candidates))
-    forests, trees, logistic, boosted = (
-        [candidate for candidate in candidates if isinstance(candidate, kind)]
-        for kind in (Forest, Tree, Logistic, Boosted)
-    )
+def fit_all(sets: TrainingSets, candidates: Sequence[Candidate]) -> Fits:
+    """Fit every candidate to every training set. A set that lacks a class gives constant models."""
     learnable = list(filter(sets.can_learn, sets.set_nos))
-    for_spark_ml = learnable if forests or trees or logistic else []
-    preparations = [partial(spark_ml.vector_rows, sets, set_no) for set_no in for_spark_ml]
-    vectors = dict(zip(for_spark_ml, run_together(spark, preparations)))
-
-    def fit_trees(sizes: list, set_no: int) -> Fits:
-        models = spark_ml.fit_trees(vectors[set_no], sizes)
-        return {(candidate, set_no): model for candidate, model in zip(sizes, models)}
-
-    def fit_logistic(candidate: Logistic, set_no: int) -> Fits:
-        n_rows = sum(sets.classes(set_no))
-        return {(candidate, set_no): spark_ml.fit_logistic(vectors[set_no], n_rows, candidate)}
-
-    work = [partial(fit_boosted, sets, learnable, boosted)] if boosted and learnable else []
-    work += [partial(fit_trees, sizes, no) for sizes in (forests, trees) if sizes for no in vectors]
-    work += [partial(fit_logistic, candidate, no) for candidate in logistic for no in vectors]
     fits = {
         (candidate, set_no): Model.constant(candidate.family, sets.width, *sets.classes(set_no))
         for candidate in candidates
         for set_no in set(sets.set_nos) - set(learnable)
     }
-    for fitted in run_together(spark, work):
+    boosted = [candidate for candidate in candidates if isinstance(candidate, Boosted)]
+    others = [candidate for candidate in candidates if candidate not in boosted]
+    work = []
+    if learnable and boosted:
+        work.append(partial(fit_boosted, sets, learnable, boosted))
+    if learnable and others:
+        at_once = _FITS_BESIDE_BOOSTING if boosted else ACTIONS_AT_ONCE
+        work.append(partial(fit_with_spark_ml, sets, learnable, others, at_once))
+    for fitted in run_together(sets.rows.sparkSession, work):
         fits.update(fitted)
     return fits
 

@@ -1,5 +1,6 @@
 """Forests, single trees and logistic models, fitted by Spark ML."""
 
+from collections import ChainMap
 from collections.abc import Sequence
 from functools import partial
 
@@ -11,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staygauge import settings
-from staygauge.models.candidates import SEED, Forest, Logistic, Tree
+from staygauge.models.candidates import SEED, Candidate, Forest, Logistic, Tree
 from staygauge.models.model import NODE, Model
-from staygauge.models.training_sets import TrainingSets
+from staygauge.models.training_sets import Fits, TrainingSets
 from staygauge.schema import LABEL
 from staygauge.session import run_together
 from staygauge.sources.storage import materialize, scratch_folder
@@ -23,10 +24,11 @@ _FEWEST_ROWS_PER_TASK = 40_000
 # Spark ML handles the nodes of one fit in one thread, so a forest is grown in several at once.
 _TREES_PER_FIT = 25
 _MOST_ITERATIONS = 1_000
-_TOLERANCE = 1e-10
+# Weights come out right to about six digits; tighter, and the line search fails on float noise.
+_TOLERANCE = 1e-7
 
 
-def vector_rows(sets: TrainingSets, set_no: int) -> DataFrame:
+def _vector_rows(sets: TrainingSets, set_no: int) -> DataFrame:
     """One training set as ``features`` and ``label``.
 
     Spark ML draws by partition and position, so the rows are laid out by key to make fits repeat.
@@ -41,7 +43,7 @@ def vector_rows(sets: TrainingSets, set_no: int) -> DataFrame:
     )
 
 
-def fit_logistic(rows: DataFrame, n_rows: int, candidate: Logistic) -> Model:
+def _fit_logistic(rows: DataFrame, n_rows: int, candidate: Logistic) -> Model:
     """Fit to convergence. Spark penalises the mean loss, hence the division by the row count."""
     fitted = LogisticRegression(
         regParam=1 / (candidate.C * n_rows),
@@ -77,7 +79,7 @@ def _node_table(spark: SparkSession, fitted: RandomForestRegressionModel) -> np.
     return nodes[np.lexsort((nodes["node_no"], nodes["tree_no"]))]
 
 
-def fit_trees(rows: DataFrame, candidates: Sequence[Forest] | Sequence[Tree]) -> list[Model]:
+def _fit_trees(rows: DataFrame, candidates: Sequence[Forest] | Sequence[Tree]) -> list[Model]:
     """Fit forests, or single trees, of several sizes for the price of the largest.
 
     A tree's upper levels do not depend on how deep it grows, nor a forest's trees on each other,
@@ -104,3 +106,28 @@ def fit_trees(rows: DataFrame, candidates: Sequence[Forest] | Sequence[Tree]) ->
     parts = [partial(grow, first_tree) for first_tree in range(0, n_trees, _TREES_PER_FIT)]
     largest = Model(family, nodes=np.concatenate(run_together(spark, parts)))
     return [largest.cut_down(one.n_estimators, one.max_depth) for one in candidates]
+
+
+def fit_with_spark_ml(
+    sets: TrainingSets, set_nos: Sequence[int], candidates: Sequence[Candidate], at_once: int
+) -> Fits:
+    """Fit every candidate to every named set, ``at_once`` fits at a time."""
+    spark = sets.rows.sparkSession
+    forests, trees, logistic = (
+        [candidate for candidate in candidates if isinstance(candidate, kind)]
+        for kind in (Forest, Tree, Logistic)
+    )
+    preparations = [partial(_vector_rows, sets, set_no) for set_no in set_nos]
+    vectors = dict(zip(set_nos, run_together(spark, preparations)))
+
+    def fit_trees(sizes: list, set_no: int) -> Fits:
+        models = _fit_trees(vectors[set_no], sizes)
+        return {(candidate, set_no): model for candidate, model in zip(sizes, models)}
+
+    def fit_logistic(candidate: Logistic, set_no: int) -> Fits:
+        n_rows = sum(sets.classes(set_no))
+        return {(candidate, set_no): _fit_logistic(vectors[set_no], n_rows, candidate)}
+
+    work = [partial(fit_trees, sizes, no) for sizes in (forests, trees) if sizes for no in set_nos]
+    work += [partial(fit_logistic, candidate, no) for candidate in logistic for no in set_nos]
+    return dict(ChainMap(*run_together(spark, work, at_once)))

@@ -21,7 +21,7 @@ RECOMMENDED_CONFIG = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_MOST_ACTIONS_AT_ONCE = 8
+ACTIONS_AT_ONCE = 8
 
 
 def build_session(
@@ -34,8 +34,10 @@ def build_session(
     return builder.config(map={**RECOMMENDED_CONFIG, **(config or {})}).getOrCreate()
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+def run_together(
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = ACTIONS_AT_ONCE
+) -> list[Result]:
     """Run the actions concurrently, in the caller's job group, and return results in order."""
-    with ThreadPoolExecutor(_MOST_ACTIONS_AT_ONCE) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -2,11 +2,13 @@
 
 import importlib
 import importlib.util
+from functools import partial
 
 import pytest
 
 from staygauge.queries import all_queries
-from tests.support import TINY_LIMITS, assert_same, assert_scalable_plan, configured, run_sql
+from staygauge.session import run_together
+from tests.support import TINY_LIMITS, assert_same, assert_scalable_plan, run_sql
 
 
 def _sql_of(query) -> str | None:
@@ -16,26 +18,31 @@ def _sql_of(query) -> str | None:
     return getattr(importlib.import_module(module), query.__name__.upper(), None)
 
 
-each_query = pytest.mark.parametrize(
-    "query", [pytest.param(one, id=name) for name, one in all_queries().items() if _sql_of(one)]
-)
-
-
-@each_query
-def test_odd_rows(spark, odd_dir, query):
-    result = query(spark, odd_dir)
-    assert_scalable_plan(result)
-    assert_same(result, run_sql(_sql_of(query), odd_dir))
+@pytest.fixture(scope="module")
+def strained(spark):
+    """A session in another time zone that takes the paths for huge tables on small ones."""
+    session = spark.newSession()
+    for key, value in (TINY_LIMITS | {"spark.sql.session.timeZone": "America/St_Johns"}).items():
+        session.conf.set(key, value)
+    return session
 
 
-@each_query
-def test_paths_for_large_tables_in_another_time_zone(spark, small_dir, query):
-    with configured(spark, TINY_LIMITS | {"spark.sql.session.timeZone": "America/St_Johns"}):
-        result = query(spark, small_dir)
-        assert_scalable_plan(result)
-        assert_same(result, run_sql(_sql_of(query), small_dir))
-
-
-@each_query
-def test_empty_tables(spark, empty_dir, query):
-    assert_same(query(spark, empty_dir), run_sql(_sql_of(query), empty_dir))
+@pytest.mark.parametrize(
+    "query", [pytest.param(one, id=name) for name, one in all_queries().items() if _sql_of(one)]
+)
+def test_query_matches_sql(spark, strained, small_dir, odd_dir, empty_dir, query):
+    def compare(case: str, session, data_dir: str) -> None:
+        try:
+            result = query(session, data_dir)
+            assert_scalable_plan(result)
+            assert_same(result, run_sql(_sql_of(query), data_dir))
+        except Exception as error:
+            error.add_note(f"Case: {case}")
+            raise
+
+    cases = [
+        ("odd rows", spark, odd_dir),
+        ("empty tables", spark, empty_dir),
+        ("tiny limits", strained, small_dir),
+    ]
+    run_together(spark, [partial(compare, *case) for case in cases])
