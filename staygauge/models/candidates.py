@@ -9,6 +9,8 @@ from typing import ClassVar
 
 SEED = 42
 N_DRAWS = 10
+# Boosting keeps sums for every node that a tree could have.
+DEEPEST_BOOSTED = 10
 
 
 @dataclass(frozen=True)
@@ -68,6 +70,10 @@ class Boosted(Candidate):
     reg_alpha: float = 0
     reg_lambda: float = 1
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.max_depth <= DEEPEST_BOOSTED:
+            raise ValueError(f"The depth of boosted trees must be from 1 to {DEEPEST_BOOSTED}")
+
 
 # The values that tuning tries for each setting.
 GRIDS = {

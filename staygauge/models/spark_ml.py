@@ -24,8 +24,9 @@ _FEWEST_ROWS_PER_TASK = 40_000
 # Spark ML handles the nodes of one fit in one thread, so a forest is grown in several at once.
 _TREES_PER_FIT = 25
 _MOST_ITERATIONS = 1_000
-# Weights come out right to about six digits; tighter, and the line search fails on float noise.
-_TOLERANCE = 1e-7
+# One extreme outlier flattens the objective enough to end a laxer fit early. At this tolerance the
+# optimiser may log a failed line search, which only means that doubles can get no closer.
+_TOLERANCE = 1e-12
 
 
 def _vector_rows(sets: TrainingSets, set_no: int) -> DataFrame:

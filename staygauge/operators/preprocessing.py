@@ -22,6 +22,10 @@ from staygauge.sources.catalog import SCHEMAS, load, small_table
 # More inputs than this mean that a category column holds free text; fitting refuses it.
 MOST_INPUTS = 10_000
 
+# Sketched quantiles are off by at most 0.001 of the rows, so these two enclose the median.
+_MEDIAN_BRACKET = (0.495, 0.505)
+_BRACKET_ACCURACY = 1_000
+
 
 class Slot(NamedTuple):
     """One model input. ``category`` is empty for a numeric one."""
@@ -67,44 +71,59 @@ def _category_slots(train: DataFrame, columns: Sequence[str]) -> list[Slot]:
     return slots
 
 
-def _numeric_slot(summary: Row) -> Slot:
-    """Derive the moments after filling from those before, which saves a pass over the data."""
-    name, n_present, n_gaps = summary.column_name, summary.n_present, summary.n_gaps
-    median = summary.lower_middle / 2 + summary.upper_middle / 2
-    if summary.n_values == 1:
-        return Slot(f"num__{name}", name, "", median, median)
-    n_rows = n_present + n_gaps
-    shift = median - summary.mean
-    squares = summary.squares + shift * shift * n_present * n_gaps / n_rows
-    center = summary.mean + shift * n_gaps / n_rows
-    return Slot(f"num__{name}", name, "", median, center, math.sqrt(squares / n_rows) or 1.0)
+def _summaries(train: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
+    """Counts, moments and a sure bracket around the median, for the columns that have values."""
+    summaries = (
+        numeric_values(train, columns)
+        .groupBy("column_name")
+        .agg(
+            F.expr("count(*) as n_rows"),
+            F.expr("count(value) as n_present"),
+            F.expr("min(value) = max(value) as is_constant"),
+            F.expr("avg(value) as mean"),
+            F.expr("var_pop(value) as variance"),
+            F.percentile_approx("value", _MEDIAN_BRACKET, _BRACKET_ACCURACY).alias("bracket"),
+        )
+    )
+    return {row.column_name: row for row in summaries.where("n_present > 0").collect()}
 
 
-def _numeric_slots(train: DataFrame, columns: Sequence[str]) -> list[Slot]:
-    if not columns:
-        return []
-    counts = (
-        numeric_values(train, columns)
-        .groupBy("column_name", "value")
-        .agg(F.expr("count(value) as n"), F.expr("count_if(value is null) as gaps"))
-        .withColumn("mass", F.expr("n * value"))
+def _exact_medians(train: DataFrame, summaries: dict[str, Row]) -> dict[str, float]:
+    """Moving outer values to the ends of the bracket keeps the median and leaves few to sort."""
+    brackets = {name: map(F.lit, summary.bracket) for name, summary in summaries.items()}
+    clamped = train.withColumns(
+        {
+            name: F.when(F.isnotnull(finite(name)), F.least(F.greatest(name, low), high))
+            for name, (low, high) in brackets.items()
+        }
     )
-    summaries = (
-        running_totals(counts, ["column_name"], "value", ["n", "mass"])
+    values = numeric_values(clamped, list(brackets)).dropna()
+    counts = values.groupBy("column_name", "value").count()
+    middles = (
+        running_totals(counts, ["column_name"], "value", ["count"])
         .groupBy("column_name")
         .agg(
-            F.expr("sum(n) as n_present"),
-            F.expr("sum(gaps) as n_gaps"),
-            F.expr("count(value) as n_values"),
-            F.expr("min(if(2 * n_upto >= n_all, value, null)) as lower_middle"),
-            F.expr("min(if(2 * n_upto > n_all, value, null)) as upper_middle"),
-            F.expr("max(try_divide(mass_all, n_all)) as mean"),
-            F.expr("sum(n * pow(value - try_divide(mass_all, n_all), 2)) as squares"),
+            F.expr("min(if(2 * count_upto >= count_all, value, null))"),
+            F.expr("min(if(2 * count_upto > count_all, value, null))"),
         )
-        .where("n_present > 0")
-        .collect()
     )
-    return sorted(map(_numeric_slot, summaries), key=lambda slot: columns.index(slot.source_column))
+    return {name: lower / 2 + upper / 2 for name, lower, upper in middles.collect()}
+
+
+def _numeric_slot(name: str, summary: Row, median: float) -> Slot:
+    """Derive the moments after filling from those before, which saves a pass over the data."""
+    if summary.is_constant:
+        return Slot(f"num__{name}", name, "", median, median)
+    kept, shift = summary.n_present / summary.n_rows, median - summary.mean
+    center = summary.mean + (1 - kept) * shift
+    variance = kept * (summary.variance + (1 - kept) * shift * shift)
+    return Slot(f"num__{name}", name, "", median, center, math.sqrt(variance) or 1.0)
+
+
+def _numeric_slots(train: DataFrame, columns: Sequence[str]) -> list[Slot]:
+    summaries = _summaries(train, columns) if columns else {}
+    medians = _exact_medians(train, summaries) if summaries else {}
+    return [_numeric_slot(one, summaries[one], medians[one]) for one in columns if one in medians]
 
 
 @dataclass(frozen=True)

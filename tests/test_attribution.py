@@ -62,6 +62,12 @@ def test_contributions_equal_the_definition(bundle, family, n_rows):
     np.testing.assert_allclose(found.sum(axis=1) + base_value, model.output(inputs), atol=1e-12)
 
 
+def test_contributions_do_not_depend_on_the_batch(bundle):
+    groups, inputs = leaf_groups(bundle.model()), np.random.default_rng(8).normal(size=(900, 13))
+    alone, among_many = shapley_values(groups, inputs[:1]), shapley_values(groups, inputs)
+    np.testing.assert_array_equal(alone[0], among_many[0])
+
+
 def test_a_model_without_splits_attributes_nothing():
     model = Model.constant("boosted", 3, n_churners=1, n_stayers=4)
     assert not shapley_values(leaf_groups(model), np.ones((2, 3))).any()

@@ -96,3 +96,13 @@ def test_a_model_depends_neither_on_partitions_nor_on_its_companions(
     with configured(spark, {"spark.staygauge.groupRows": "40"}):
         (alone,) = fit_models(examples.repartition(3), 4, [HALF_THE_ROWS])
     np.testing.assert_array_equal(alone.nodes, models[HALF_THE_ROWS].nodes)
+
+
+def test_losing_all_cached_blocks_changes_nothing(spark, examples, models, monkeypatch):
+    def with_lost_cache(blocks, sums_of, sum_by_model=boosting._StoredBlocks.sum_by_model):
+        spark.catalog.clearCache()
+        return sum_by_model(blocks, sums_of)
+
+    monkeypatch.setattr(boosting._StoredBlocks, "sum_by_model", with_lost_cache)
+    monkeypatch.setattr(boosting, "_PASSES_PER_STORE", 2)
+    np.testing.assert_array_equal(fit_models(examples, 4, [STUMPS])[0].nodes, models[STUMPS].nodes)

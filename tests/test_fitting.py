@@ -64,6 +64,15 @@ def test_logistic_coefficients_are_the_exact_minimiser(spark, small_dir, bundle,
     assert found == pytest.approx(expected, abs=1e-4)
 
 
+def test_an_extreme_outlier_does_not_end_the_logistic_fit_early(spark, examples):
+    ordinary = examples.drop("fold")
+    expected = newton(ordinary.toPandas())
+    # A churner this far along the slope of age has no loss, and so leaves the optimum as it is.
+    outlier = spark.createDataFrame([(-1, (np.eye(13)[6] * 1e7).tolist(), 1)], ordinary.schema)
+    (model,) = fit_models(ordinary.union(outlier), 13, [Logistic()])
+    np.testing.assert_allclose([*model.weights, model.bias], expected, atol=1e-3)
+
+
 def test_the_penalty_search_counts_as_the_exact_minimisers_do(spark, small_dir, examples):
     found, rows = fitting.logistic_penalty_search(spark, small_dir).toPandas(), examples.toPandas()
     assert len(found) == 20
@@ -183,6 +192,20 @@ def test_one_class_gives_constant_models(examples):
         assert model.probability(np.eye(13)).max() < 0.01
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        fitting.fit_decision_tree,
+        fitting.balancing_effect,
+        fitting.cross_validate_forest,
+        fitting.threshold_from_validation,
+        training.train_tuned_models,
+    ],
+)
+def test_no_customers_give_no_scores(spark, empty_dir, query):
+    assert query(spark, empty_dir).collect() == []
+
+
 def test_a_reloaded_model_serves_coded_requests(spark, medium_dir, bundle):
     found = training.train_save_and_serve(spark, medium_dir).toPandas().set_index("request_id")
     served = bundle.scorer().score(load_requests(spark, medium_dir)).toPandas()

@@ -1,5 +1,7 @@
 """Learning and applying the preprocessing."""
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from staygauge.operators import preprocessing
@@ -33,6 +35,16 @@ def test_exact_median_population_deviation_and_smallest_mode(spark):
     assert calls.spread**2 == pytest.approx((2.7**2 + 1.7**2 + 0.7**2 + 6.3**2 + 1.2**2) / 5)
 
 
+@pytest.mark.parametrize("n_rows", [202, 999, 1000, 30_000])
+def test_medians_are_exact_beyond_the_accuracy_of_the_sketch(spark, tiny_limits, n_rows):
+    values = np.random.default_rng(n_rows).lognormal(size=n_rows)
+    rows = pd.DataFrame({"smooth": values, "rising": np.sort(values), "tied": values.round()})
+    rows["two_camps"] = values + 1e6 * (rows.index % 2)
+    slots = Preprocessor.fit(spark.createDataFrame(rows), [], list(rows)).slots
+    assert [slot.fill_value for slot in slots] == list(rows.median())
+    assert [slot.spread for slot in slots] == pytest.approx(list(rows.std(ddof=0)))
+
+
 def test_codes_and_spelled_categories_give_the_same_inputs(spark, bundle):
     def inputs(rows, **options):
         return bundle.preprocessor.encode(rows, **options).first().inputs
