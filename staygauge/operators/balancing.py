@@ -21,7 +21,8 @@ from staygauge.sources.storage import materialize
 N_NEIGHBOURS = 5
 SEED = 42
 
-# When looking for links, squared distances that agree to this many decimals are a tie.
+# Among real rows, squared distances that agree to this many decimals are a tie. Synthetic rows can
+# lie so close together that vast numbers would tie, so with them nothing is rounded.
 _LINK_DECIMALS = 9
 
 
@@ -101,9 +102,9 @@ def oversample(examples: DataFrame, width: int, seed: int = SEED) -> DataFrame:
     )
 
 
-def _links(points: DataFrame, width: int) -> DataFrame:
+def _links(points: DataFrame, width: int, decimals: int | None = None) -> DataFrame:
     """Each point proposes its nearest as the other end; a link is a pair proposed by both."""
-    nearest = nearest_neighbours(points, width, k=1, decimals=_LINK_DECIMALS)
+    nearest = nearest_neighbours(points, width, k=1, decimals=decimals)
     return (
         nearest.join(points.select("set_no", "id", LABEL), ["id", "set_no"])
         .groupBy(
@@ -119,7 +120,7 @@ def _links(points: DataFrame, width: int) -> DataFrame:
 
 def tomek_links(examples: DataFrame, width: int) -> DataFrame:
     """The pairs of a ``stayer`` and a ``churner`` that are each other's nearest neighbour."""
-    return _links(_in_sets(examples), width)
+    return _links(_in_sets(examples), width, _LINK_DECIMALS)
 
 
 def link_ends(links: DataFrame, name: str) -> DataFrame:

@@ -5,9 +5,9 @@ Cells nest. Each set of points starts as one cell, and a cell that is too full i
 can be as many cells as the data needs.
 """
 
-import heapq
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -52,31 +52,41 @@ def _best_cut(points: np.ndarray) -> tuple[int, float] | None:
     return slot, ordered[1 + smaller_side[:, slot].argmax(), slot]
 
 
+class _Part(NamedTuple):
+    """Sampled points and the box, ends included, that was cut out around them."""
+
+    points: np.ndarray
+    lower: np.ndarray
+    upper: np.ndarray
+
+    def halves(self, slot: int, value: float) -> list["_Part"]:
+        """The part below the value and the part from it up."""
+        is_low = self.points[:, slot] < value
+        low = _Part(self.points[is_low], self.lower, self.upper.copy())
+        high = _Part(self.points[~is_low], self.lower.copy(), self.upper)
+        low.upper[slot], high.lower[slot] = np.nextafter(value, -np.inf), value
+        return [low, high]
+
+
 def _cut_cell(sample: pa.Table, cell_rows: int) -> pa.Table:
     """Halve the fullest part of a sampled cell until all are small enough or there are enough."""
     cell, rate = sample["cell"][0].as_py(), sample["rate"][0].as_py()
     points = to_matrix(sample.sort_by("id")["inputs"])
     unbounded = np.full(points.shape[1], np.inf)
-    parts = [(-len(points), 0, points, -unbounded, unbounded)]
-    while len(parts) < FAN_OUT:
-        _, number, points, lower, upper = parts[0]
-        if len(points) <= cell_rows * rate or (cut := _best_cut(points)) is None:
+    parts = [_Part(points, -unbounded, unbounded)]
+    while len(parts) < FAN_OUT and len(parts[-1].points) > cell_rows * rate:
+        cut = _best_cut(parts[-1].points)
+        if cut is None:
             break
-        slot, value = cut
-        low, high = points[points[:, slot] < value], points[points[:, slot] >= value]
-        low_upper, high_lower = upper.copy(), lower.copy()
-        low_upper[slot], high_lower[slot] = np.nextafter(value, -np.inf), value
-        heapq.heapreplace(parts, (-len(low), number, low, lower, low_upper))
-        heapq.heappush(parts, (-len(high), len(parts), high, high_lower, upper))
-
-    _, numbers, members, lowers, uppers = zip(*parts)
-    sizes = np.array([len(points) for points in members])
+        parts = sorted(parts[:-1] + parts[-1].halves(*cut), key=lambda part: len(part.points))
+
+    sizes = np.array([len(part.points) for part in parts])
     return pa.table(
         {
             "parent": np.full(len(parts), cell),
-            "cell": cell * FAN_OUT + np.array(numbers),
-            "lower": to_arrays(np.array(lowers)),
-            "upper": to_arrays(np.array(uppers)),
+            "cell": cell * FAN_OUT + np.arange(len(parts)),
+            "lower": to_arrays(np.array([part.lower for part in parts])),
+            "upper": to_arrays(np.array([part.upper for part in parts])),
             "n_points": sizes / rate,
             # The rate never falls, so the points sampled here are sampled again and no part
             # can come up empty on the next level.
@@ -86,7 +96,10 @@ def _cut_cell(sample: pa.Table, cell_rows: int) -> pa.Table:
 
 
 class _Router:
-    """Moves points from their cell into those of its child cells that lie within their reach."""
+    """Moves points from their cell into those of its child cells that lie within their reach.
+
+    A moved point takes the child's number and, while cells are still being cut, its sampling rate.
+    """
 
     def __init__(self, boxes: pa.Table, effort: float):
         boxes = boxes.sort_by("parent")
@@ -147,6 +160,16 @@ class Cells:
     n_tasks: int
     level_sizes: list[int] = field(default_factory=list, init=False)
 
+    @property
+    def n_points(self) -> int:
+        """The number of points in all sets together."""
+        return sum(self.set_sizes.values())
+
+    @property
+    def largest_set(self) -> int:
+        """The number of points in the largest set, and so the most that can come to one cell."""
+        return max(self.set_sizes.values())
+
     def _descend(
         self, points: DataFrame, boxes: DataFrame, n_boxes: int, effort: float = 1.0
     ) -> DataFrame:
@@ -159,8 +182,8 @@ class Cells:
                 "parent",
                 lambda group, children: _Router(children, effort)(group.select(columns)),
                 schema,
-                max(self.set_sizes.values()),
-                self.n_tasks,
+                most_per_key=self.largest_set,
+                n_tasks=self.n_tasks,
             )
         router = _Router(boxes.toArrow(), effort)
 
@@ -175,7 +198,7 @@ class Cells:
         rates = [min(_SAMPLE_POINTS / size, 1.0) for size in self.set_sizes.values()]
         rate = F.map_from_arrays(F.lit(list(self.set_sizes)), F.lit(rates))[F.col("set_no")]
         placed = points.withColumn("rate", rate).selectExpr("*", "bigint(set_no) cell", "0d reach")
-        cell_rows, fullest = self.cell_rows, max(self.set_sizes.values())
+        cell_rows, fullest = self.cell_rows, self.largest_set
 
         def cut(sample: pa.Table) -> pa.Table:
             return _cut_cell(sample, cell_rows)

@@ -46,7 +46,11 @@ class _CellSearch:
         return 0.0 if self.decimals is None else 10.0**-self.decimals
 
     def _shortlist(self, queries: np.ndarray, points: np.ndarray) -> Iterator[tuple]:
-        """Yield index pairs that include each query's ``k + 1`` nearest points and their ties."""
+        """Yield index pairs that include each query's ``k + 1`` nearest points and their ties.
+
+        One matrix product gives all squared distances, but only roughly; they serve to pick the
+        few pairs that are then measured exactly.
+        """
         centre = np.median(points, axis=0)
         points, queries = points - centre, queries - centre
         norms = np.square(points).sum(axis=1)
@@ -75,6 +79,7 @@ class _CellSearch:
                 ids, squared = point_ids[columns], np.square(queries[rows] - points[columns]).sum(1)
                 closeness = squared if self.decimals is None else squared.round(self.decimals)
                 kept = np.flatnonzero((ids != query_ids[rows]) & (squared <= reach[rows]))
+                # Order each visitor's matches from best to worst, and keep its first k.
                 kept = kept[np.lexsort((ids[kept], closeness[kept], rows[kept]))]
                 kept = kept[np.arange(len(kept)) - rows[kept].searchsorted(rows[kept]) < self.k]
                 found.append((rows[kept], ids[kept], closeness[kept], np.sqrt(squared[kept])))
@@ -125,7 +130,7 @@ def _away_matches(
         "cell",
         search.on_visit,
         f"set_no int, id bigint, {_MATCH}, effort double",
-        most_per_key=max(cells.set_sizes.values()),
+        most_per_key=cells.largest_set,
         n_tasks=cells.n_tasks,
     )
 
@@ -139,7 +144,7 @@ def _best(home: DataFrame, away: DataFrame | None, k: int) -> DataFrame:
 
 def _effort_needed(home: DataFrame, cells: Cells, search: _CellSearch, miss_share: float) -> float:
     """The share of their reach within which trial points find enough of their true neighbours."""
-    in_trial = uniform(["id"], "trial") < _TRIAL_POINTS / sum(cells.set_sizes.values())
+    in_trial = uniform(["id"], "trial") < _TRIAL_POINTS / cells.n_points
     trial = materialize(home.where(in_trial))
     visits = materialize(cells.visits(trial, home))
     hosts = join_lookup(home, visits.select("cell").distinct(), ["cell"], piece=F.lit(0))
@@ -152,7 +157,7 @@ def _search(points: DataFrame, cells: Cells, search: _CellSearch, miss_share: fl
     if not cells.level_sizes:
         return _best(home, None, search.k)
     home, effort = materialize(home), 1.0
-    if miss_share and sum(cells.set_sizes.values()) > settings.group_rows(points.sparkSession):
+    if miss_share and cells.n_points > settings.group_rows(points.sparkSession):
         effort = _effort_needed(home, cells, search, miss_share)
     away = _away_matches(cells.visits(home, home, effort), home, cells, search)
     return _best(home, away, search.k)

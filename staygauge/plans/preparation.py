@@ -29,7 +29,8 @@ class Preparation:
 
     Each stage writes to a new version folder, which is marked finished only after its last table.
     With ``resume``, a stage is skipped if it has a finished folder built from the same input.
-    ``outcomes`` tells for each stage so far whether it ``ran`` or was ``reused``.
+    For each stage so far, ``outcomes`` tells whether it ``ran``, was ``reused`` or ``stopped``,
+    and ``folders`` where its output is.
     """
 
     lines: DataFrame
@@ -37,18 +38,20 @@ class Preparation:
     split: SplitRule = EXACT_SPLIT
     resume: bool = False
     outcomes: dict[str, str] = field(default_factory=dict, init=False)
+    folders: dict[str, str] = field(default_factory=dict, init=False)
 
     def _stage(self, name: str, built_from: str, build: Callable[[str], object]) -> str:
         versions = VersionedFolder(self.lines.sparkSession, f"{self.folder}/{name}")
         finished = versions.current() if self.resume else None
         if finished and finished.notes["built_from"] == built_from:
-            self.outcomes[name], path = "reused", finished.path
+            self.outcomes[name], self.folders[name] = "reused", finished.path
         else:
             with versions.publish(built_from=built_from) as path:
+                self.outcomes[name], self.folders[name] = "stopped", path
                 build(path)
             self.outcomes[name] = "ran"
-        _log.info("Stage %s %s: %s", name, self.outcomes[name], path)
-        return path
+        _log.info("Stage %s %s: %s", name, self.outcomes[name], self.folders[name])
+        return self.folders[name]
 
     def _sets(self, ingested: str) -> list[DataFrame]:
         rows = Table(self.lines.sparkSession, f"{ingested}/sets").read()
@@ -78,16 +81,13 @@ class Preparation:
         build = partial(transformation.transform, *self._sets(ingested))
         return self._stage("transform", ingested, build)
 
-    def run(self) -> tuple[FeatureSets, dict[str, str]]:
-        """Go through all stages; return the feature sets and the folder of each stage."""
+    def run(self) -> FeatureSets:
+        """Go through all stages, write ``stage_report`` and return the feature sets."""
         spark = self.lines.sparkSession
         ingested = self.ingest()
-        folders = {
-            "ingest": ingested,
-            "validate": self.validate(ingested),
-            "transform": self.transform(ingested),
-        }
-        rows = [(name, self.outcomes[name], path) for name, path in folders.items()]
+        self.validate(ingested)
+        transformed = self.transform(ingested)
+        rows = [(name, self.outcomes[name], path) for name, path in self.folders.items()]
         report = small_table(spark, rows, "stage string, outcome string, folder string")
         write_table(report, f"{self.folder}/stage_report")
-        return FeatureSets.load(spark, folders["transform"]), folders
+        return FeatureSets.load(spark, transformed)

@@ -11,7 +11,7 @@ from staygauge.operators.quality import missing_ratios
 from staygauge.schema import DECLARED, NUMERIC_DECLARED, absent_columns, normalize_columns
 from staygauge.session import run_together
 from staygauge.sources.catalog import small_table
-from staygauge.sources.tables import write_table, write_tables
+from staygauge.sources.tables import Table, write_table, write_tables
 
 _STATUS_SCHEMA = (
     "dataset string, check_name string, ok boolean, offenders array<string>, message string"
@@ -87,6 +87,16 @@ def _drift_checks(train: DataFrame, test: DataFrame, report_path: str) -> list[C
     return [Check.of("both", "drift", [row.column_name for row in drifted.collect()])]
 
 
+def _routed(sets: dict[str, DataFrame], passed: bool, folder: str) -> dict[str, DataFrame]:
+    """The sets under their verdict. What an earlier run left under the other one is emptied."""
+    route, other = ("valid", "invalid") if passed else ("invalid", "valid")
+    tables = {f"{route}/{dataset}": customers for dataset, customers in sets.items()}
+    for dataset, customers in sets.items():
+        if Table(customers.sparkSession, f"{folder}/{other}/{dataset}").exists():
+            tables[f"{other}/{dataset}"] = customers.limit(0)
+    return tables
+
+
 def validate(train: DataFrame, test: DataFrame, folder: str) -> Validation:
     """Check columns, missing values and drift.
 
@@ -100,8 +110,6 @@ def validate(train: DataFrame, test: DataFrame, folder: str) -> Validation:
     passed = all(check.ok for check in checks)
     checks.append(Check("both", "overall", passed))
 
-    route = "valid" if passed else "invalid"
     status = small_table(spark, [(*check, check.message) for check in checks], _STATUS_SCHEMA)
-    routed = {f"{route}/{dataset}": customers for dataset, customers in sets.items()}
-    written = write_tables(folder, {"status": status, **routed})
+    written = write_tables(folder, {"status": status, **_routed(sets, passed, folder)})
     return Validation(tuple(checks), written["status"].read())

@@ -33,7 +33,7 @@ from staygauge.streaming import micro_batches
 
 
 def _near_files_of(lines: DataFrame) -> Column:
-    """A cheap first filter for the logs. They are sorted by file, so Parquet can skip the rest."""
+    """A first filter that Parquet statistics can answer, as each day's log is sorted by file."""
     return F.col("file_id").between(*lines.agg(F.min("file_id"), F.max("file_id")).first())
 
 
@@ -53,7 +53,7 @@ class CsvStream(ABC):
 
     @property
     def accepted(self) -> LogTable:
-        """What is kept of the good records, stored in order of file and line."""
+        """What is kept of the good records, stored by day, file and line."""
         return self._log("accepted")
 
     @property

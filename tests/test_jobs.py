@@ -82,9 +82,11 @@ def test_similar_complete_sets_are_valid(spark, folder):
 
 def test_drift_makes_both_sets_invalid_but_is_no_defect(spark, folder):
     train, test = customers(spark, range(40)), customers(spark, range(30, 70))
+    validation.validate(train, train, folder)
     result = validation.validate(train, test, folder)
     assert (result.passed, result.defects) == (False, [])
     assert read(spark, f"{folder}/invalid/test").count() == 40
+    assert read(spark, f"{folder}/valid/test").isEmpty()
     assert read(spark, f"{folder}/drift_report").where("drifted").first().column_name == "age"
     assert "age" in read(spark, f"{folder}/status").where("check_name = 'drift'").first().message
 

@@ -36,11 +36,11 @@ def test_a_restart_reuses_finished_stages_only(spark, exports, folder, monkeypat
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(transformation, "transform", stop_half_way)
         Preparation(exports, folder).run()
-    resumed, _ = Preparation(exports, folder, resume=True).run()
+    resumed = Preparation(exports, folder, resume=True).run()
 
     report = dict(read(spark, f"{folder}/stage_report").select("stage", "outcome").collect())
     assert report == {"ingest": "reused", "validate": "reused", "transform": "ran"}
-    unbroken, _ = Preparation(exports, f"{folder}-unbroken").run()
+    unbroken = Preparation(exports, f"{folder}-unbroken").run()
     assert_same(resumed.train, unbroken.train)
     assert_same(resumed.test, unbroken.test)
 
@@ -58,6 +58,8 @@ def test_gaps_stop_the_preparation(spark, exports, folder):
     sets.replace(sets.read().withColumn("age", F.nullif("age", F.lit(70))))
     with pytest.raises(UnfitData, match="missing values in age"):
         preparation.validate(ingested)
+    assert preparation.outcomes == {"ingest": "ran", "validate": "stopped"}
+    assert not read(spark, f"{preparation.folders['validate']}/status").where("not ok").isEmpty()
 
 
 def test_a_run_without_valid_records_reports_failure(spark, exports, folder):
