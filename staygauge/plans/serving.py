@@ -63,9 +63,9 @@ def log_predictions(scored: DataFrame, channel: str, folder: str) -> None:
         "churn_probability",
         "prediction",
         "risk_tier",
-        prediction_line("sent_at").alias("line"),
     )
-    prediction_log(scored.sparkSession, folder).append_new(entries)
+    log = prediction_log(scored.sparkSession, folder)
+    log.append_new(entries, lambda unseen: unseen.withColumn("line", prediction_line("sent_at")))
 
 
 def _answer_if(accepted: str) -> list[str]:

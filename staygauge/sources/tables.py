@@ -5,7 +5,7 @@ half-way leaves the previous result readable, and a table can be rebuilt from it
 A ``LogTable`` only grows, and skips rows that it already holds. Neither deletes anything.
 """
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -176,23 +176,28 @@ class LogTable:
         """The rows whose key is not stored yet."""
         return self._unseen(rows, *self.extent(rows)) if self.exists() else rows
 
-    def append_new(self, rows: DataFrame) -> None:
+    def append_new(
+        self, rows: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
         """Append the unseen ones among ``rows``, which must have distinct keys.
 
-        The rows are read more than once, so materialize them if they are costly to compute.
+        The rows are read more than once. Materialize them if they are costly to compute, or leave
+        the costly columns to ``finish``, which is applied once, and only to the unseen rows.
         """
         (n_rows, days), is_first = self.extent(rows), not self.exists()
-        fresh = rows if is_first else self._unseen(rows, n_rows, days)
-        calendar = {"month": utc_month(self.time_column), "day": utc_day(self.time_column)}
-        dated = fresh.withColumns(calendar)
+        day, month = utc_day(self.time_column), utc_month(self.time_column)
+        # Ranges keep a day in few files and still split one that is very large.
+        fresh = (
+            (rows if is_first else self._unseen(rows, n_rows, days))
+            .repartitionByRange(settings.task_count(self.spark, n_rows), day, *self.keys)
+            .transform(finish)
+            .withColumns({"month": month, "day": day})
+            .sortWithinPartitions(self.period, "day", *self.keys)
+        )
         if is_first:
-            storage.write_note(self.spark, f"{self.path}/{_SCHEMA_NOTE}", dated.schema.jsonValue())
+            storage.write_note(self.spark, f"{self.path}/{_SCHEMA_NOTE}", fresh.schema.jsonValue())
         if n_rows:
-            # Ranges keep a day in few files and still split one that is very large.
-            n_tasks, order = settings.task_count(self.spark, n_rows), ["day", *self.keys]
-            ranges = dated.repartitionByRange(n_tasks, *order)
-            writer = ranges.sortWithinPartitions(self.period, *order).write.mode("append")
-            writer.partitionBy(self.period).parquet(self.path)
+            fresh.write.mode("append").partitionBy(self.period).parquet(self.path)
 
 
 def _is_among(name: str, dates: Collection[date]) -> str:

@@ -82,7 +82,7 @@ class CsvStream(ABC):
         run_together(
             self.spark,
             [
-                lambda: self.accepted.append_new(self._accept(good)),
+                lambda: self.accepted.append_new(good, self._accept),
                 lambda: self.quarantine.append_new(bad),
                 lambda: self.headless.append_new(headless),
                 lambda: self._log("headers").append_new(batch.where(is_header()).distinct()),
