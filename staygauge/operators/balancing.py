@@ -70,7 +70,7 @@ def _draws(points: DataFrame, imbalance: _Imbalance, seed: int) -> DataFrame:
         F.lit(imbalance.set_no).alias("set_no"),
         F.col("id").alias("synthetic_no"),
         F.expr(f"(id - 1) % {max(imbalance.n_minority, 1)} + 1 as shuffle_no"),
-        (F.floor(uniform(["id"], "neighbour", seed) * n_choices) + 1).alias("neighbour_no"),
+        (uniform(["id"], "neighbour", seed) * n_choices).cast("int").alias("choice"),
         uniform(["id"], "gap", seed).alias("gap"),
     )
 
@@ -85,10 +85,16 @@ def oversample(examples: DataFrame, width: int, seed: int = SEED) -> DataFrame:
     minority = materialize(minority)
     draws = reduce(DataFrame.union, [_draws(minority, one, seed) for one in imbalances])
     bases = shuffled_places(minority, ["id"], seed, within=["set_no"])
+    choices = (
+        nearest_neighbours(minority, width, N_NEIGHBOURS)
+        .groupBy("id", "set_no")
+        .agg(F.sort_array(F.collect_list("neighbour")).alias("neighbours"))
+    )
     partners = minority.selectExpr("set_no", "id as neighbour", "inputs as far_inputs")
     return (
-        draws.join(bases, ["set_no", "shuffle_no"])
-        .join(nearest_neighbours(minority, width, N_NEIGHBOURS), ["set_no", "id", "neighbour_no"])
+        bases.join(choices, ["id", "set_no"])
+        .join(draws, ["set_no", "shuffle_no"])
+        .withColumn("neighbour", F.get("neighbours", "choice"))
         .join(partners, ["set_no", "neighbour"])
         .selectExpr(
             "set_no",

@@ -24,7 +24,10 @@ def load_predictions(lines: DataFrame, folder: str) -> DataFrame:
 
 
 def load_feedback(lines: DataFrame, path: str) -> DataFrame:
-    """Add a log's messages to the feedback table, and return them."""
+    """Add a log's messages to the feedback table, and return them.
+
+    A message is stored as it first appears, so load a file only once all its lines are there.
+    """
     messages = materialize(read_messages(lines))
     LogTable(lines.sparkSession, path, LINE_KEY, "written_at").append_new(messages)
     return messages

@@ -5,6 +5,7 @@ half-way leaves the previous result readable, and a table can be rebuilt from it
 A ``LogTable`` only grows, and skips rows that it already holds. Neither deletes anything.
 """
 
+import secrets
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -24,6 +25,7 @@ from staygauge.sources import storage
 _VERSION_DIGITS = 8
 _FINISHED_NOTE = "_finished.json"
 _SCHEMA_NOTE = "_schema.json"
+_ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
 _FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {"header": "true", "escape": '"'},
@@ -197,7 +199,9 @@ class LogTable:
         if is_first:
             storage.write_note(self.spark, f"{self.path}/{_SCHEMA_NOTE}", fresh.schema.jsonValue())
         if n_rows:
-            fresh.write.mode("append").partitionBy(self.period).parquet(self.path)
+            # Under the usual attempt number, Hadoop would also commit what a killed job left.
+            writer = fresh.write.option(_ATTEMPT_OPTION, secrets.randbits(31))
+            writer.mode("append").partitionBy(self.period).parquet(self.path)
 
 
 def _is_among(name: str, dates: Collection[date]) -> str:

@@ -38,6 +38,7 @@ def read_lines(spark: SparkSession, path: str, time_column: str = "delivered_at"
     """The lines of the files at ``path``. An absent path is an error.
 
     ``file_id`` is a hash of the file's path, and ``time_column`` holds its modification time.
+    Jobs recognise a line that they have seen by path and number, so do not rename or reuse paths.
     """
     return number_lines(_with_origin(spark.read.text(path), time_column))
 

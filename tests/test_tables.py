@@ -60,6 +60,14 @@ def test_a_log_appends_each_key_once_however_late_it_comes(spark, folder, any_li
     assert_same(log.read(), events(spark, *rows))
 
 
+def test_what_a_killed_append_left_behind_is_never_committed(spark, folder):
+    log, rows = LogTable(spark, folder, ["id"], "at"), events(spark, (1, at(0), "x"))
+    finished_task = f"{folder}/_temporary/0/task_20250101_0001_m_000000/month=2025-01-01"
+    rows.write.parquet(finished_task)
+    log.append_new(rows)
+    assert_same(log.read(), rows)
+
+
 @pytest.mark.parametrize(
     ("period", "subfolder", "pruning"),
     [
