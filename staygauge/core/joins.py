@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staygauge import settings
-from staygauge.sources.storage import materialize
+from staygauge.core.storage import materialize
 
 _HASH_PIECES = 4096
 

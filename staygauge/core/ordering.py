@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from staygauge import settings
+from staygauge.core.frames import ddl, small_table
+from staygauge.core.storage import materialize
 from staygauge.functions.hashing import digest_number, key_digest
-from staygauge.sources.catalog import ddl, small_table
-from staygauge.sources.storage import materialize
 
 
 def _up_to_here(partition: Sequence[str], *order: str) -> WindowSpec:

@@ -1 +1 @@
-"""Fitting, choosing, storing and explaining churn classifiers."""
+"""Fitting, choosing, storing, applying and explaining churn classifiers."""

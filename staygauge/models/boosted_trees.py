@@ -77,14 +77,15 @@ class BinnedRows:
 class Step(NamedTuple):
     """What a task must know of one ensemble to sum gradients for its next splits."""
 
-    settings: Boosted
+    depth: int
+    subsample: float
     newly_finished: np.ndarray
     growing: np.ndarray
     levels: np.ndarray
 
     def current_margins(self, rows: BinnedRows, margins: np.ndarray) -> np.ndarray:
         """The rows' stored log odds plus the trees finished since."""
-        leaves = rows.positions(self.newly_finished, self.settings.max_depth)
+        leaves = rows.positions(self.newly_finished, self.depth)
         return sum(map(np.take, self.newly_finished["leaf_value"], leaves), margins)
 
     def gradient_sums(
@@ -96,11 +97,11 @@ class Step(NamedTuple):
         # As the parts of one complex number, both sums are made in a single sweep.
         pairs = np.empty(len(p), complex)
         pairs.real, pairs.imag = np.rint((p - labels) * _UNIT), np.floor(p * (1 - p) * _UNIT) + 1
-        sums = np.zeros(2**self.settings.max_depth * n_bins, complex)
+        sums = np.zeros(2**self.depth * n_bins, complex)
         for tree, level in zip(self.growing[:, None], self.levels):
             drawn = pairs
-            if self.settings.subsample < 1:
-                drawn = pairs * (keys * tree["row_draw"] < int(self.settings.subsample * 2**32))
+            if self.subsample < 1:
+                drawn = pairs * (keys * tree["row_draw"] < int(self.subsample * 2**32))
             nodes = np.arange(2**level, 2 ** (level + 1))
             node_starts = (nodes * n_bins).take(rows.positions(tree, level)[0])
             for slot in tree["drawn_slots"][0]:
@@ -139,9 +140,9 @@ class Ensemble:
 
     def step(self, pass_no: int, stored_at: int) -> Step:
         """The work of a pass, given the pass before which the rows' margins were stored."""
-        levels, lag = self._levels(pass_no), self.settings.max_depth - 1
-        finished = self.trees[max(stored_at - lag, 0) : max(pass_no - lag, 0)]
-        return Step(self.settings, finished, self.trees[pass_no - levels], levels)
+        levels, depth = self._levels(pass_no), self.settings.max_depth
+        finished = self.trees[max(stored_at - depth + 1, 0) : max(pass_no - depth + 1, 0)]
+        return Step(depth, self.settings.subsample, finished, self.trees[pass_no - levels], levels)
 
     def _newton_step(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The best leaf value for sums of gradient and hessian, and how much it is worth."""

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygauge import settings
+from staygauge.core.storage import scratch_folder
 from staygauge.functions.hashing import uniform
 from staygauge.functions.matrices import to_matrix
 from staygauge.models.boosted_trees import BinnedRows, Binning, Ensemble, Step
@@ -28,7 +29,6 @@ from staygauge.models.candidates import SEED, Boosted
 from staygauge.models.model import log_odds
 from staygauge.models.training_sets import Fits, TrainingSets
 from staygauge.schema import LABEL
-from staygauge.sources.storage import scratch_folder
 
 # A model under construction is known by its training set and its place among the candidates.
 ModelKey = tuple[int, int]

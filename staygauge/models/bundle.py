@@ -7,12 +7,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from staygauge.core import storage
 from staygauge.functions.decisions import SERVING_THRESHOLD
-from staygauge.models.model import FAMILIES, NODE, Model
+from staygauge.models.model import NODE, Model
+from staygauge.models.scoring import Scorer
 from staygauge.operators.preprocessing import Preprocessor
-from staygauge.operators.scoring import Scorer
+from staygauge.schema import FAMILIES
 from staygauge.session import run_together
-from staygauge.sources import storage
 from staygauge.sources.catalog import load, table_path
 from staygauge.sources.tables import VersionedFolder
 

@@ -10,9 +10,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-FAMILIES = ("forest", "tree", "logistic", "boosted")
-TREE_FAMILIES = ("forest", "tree", "boosted")
-
 # A node sends a row to ``low`` if its input at ``slot`` is below ``threshold``, else to ``high``.
 # ``cover`` counts the training rows that reached it; ``gain`` is what its split was worth.
 NODE = np.dtype(

@@ -5,17 +5,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staygauge.core.frames import computed_once, small_table
+from staygauge.core.joins import latest_per_key, top_per_group
 from staygauge.functions import decisions
 from staygauge.functions.times import utc_hour
 from staygauge.functions.values import decoded, is_complete, is_labelled
 from staygauge.models.columns import probability
 from staygauge.models.model import Model
-from staygauge.operators.joins import latest_per_key, top_per_group
-from staygauge.operators.layout import computed_once
 from staygauge.operators.preprocessing import Preprocessor
 from staygauge.schema import FEATURES, LABEL, UPLOAD_TYPES
-from staygauge.sources.catalog import small_table
-from staygauge.sources.csv_lines import file_headers, not_named_once, read_records
+from staygauge.sources.csv_lines import LINE_KEY, file_headers, not_named_once, read_records
 
 OUTREACH_SIZE = 100
 # Of two requests of one customer, the later in these columns counts.
@@ -117,3 +116,23 @@ def outreach_list(requests: DataFrame, scorer: Scorer, size: int = OUTREACH_SIZE
     order = [F.desc("churn_probability"), F.desc("balance"), "customerid"]
     ranked = top_per_group(scored.where("prediction = 1"), ["country"], order, size, "rank_no")
     return ranked.select("country", "rank_no", *listed)
+
+
+def replay(predictions: DataFrame, scorer: Scorer) -> DataFrame:
+    """Score the inputs of logged predictions again, and say which decisions would change."""
+    logged = predictions.selectExpr(
+        *LINE_KEY, "churn_probability logged_probability", "prediction logged_prediction", "input.*"
+    )
+    outcome = (
+        F.when(F.col("prediction") == F.col("logged_prediction"), "same")
+        .when(F.col("prediction") == 1, "newly_flagged")
+        .otherwise("cleared")
+    )
+    return scorer.score(logged).select(
+        *LINE_KEY,
+        "logged_probability",
+        "logged_prediction",
+        "churn_probability",
+        "prediction",
+        outcome.alias("outcome"),
+    )

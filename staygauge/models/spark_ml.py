@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staygauge import settings
+from staygauge.core.storage import materialize, scratch_folder
 from staygauge.models.candidates import SEED, Candidate, Forest, Logistic, Tree
 from staygauge.models.model import NODE, Model
 from staygauge.models.training_sets import Fits, TrainingSets
 from staygauge.schema import LABEL
 from staygauge.session import run_together
-from staygauge.sources.storage import materialize, scratch_folder
 
 # Each partition sends statistics for every tree node, so small ones cost more than they save.
 _FEWEST_ROWS_PER_TASK = 40_000

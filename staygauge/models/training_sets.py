@@ -7,15 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staygauge.core.frames import use_all_cores
+from staygauge.core.storage import materialize, new_folder
 from staygauge.functions.values import is_labelled
 from staygauge.models.candidates import Candidate
 from staygauge.models.model import Model
 from staygauge.operators.balancing import balance
-from staygauge.operators.layout import use_all_cores
 from staygauge.operators.preprocessing import Preprocessor
 from staygauge.operators.splits import N_FOLDS, stratified_folds
 from staygauge.schema import LABEL
-from staygauge.sources.storage import materialize, new_folder
 from staygauge.sources.tables import write_table
 
 # A set is named after the fold that it leaves out; this one leaves out none.

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygauge import settings
+from staygauge.core.ordering import shuffled_places
+from staygauge.core.storage import materialize
 from staygauge.functions.hashing import uniform
 from staygauge.operators.neighbours import nearest_neighbours
-from staygauge.operators.ordering import shuffled_places
 from staygauge.schema import LABEL
-from staygauge.sources.storage import materialize
 
 # The neighbours that a synthetic row may lean towards, and the seed of the draws.
 N_NEIGHBOURS = 5

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygauge import settings
+from staygauge.core.frames import ddl
+from staygauge.core.joins import cogroup_evenly
+from staygauge.core.storage import materialize
 from staygauge.functions.hashing import uniform
 from staygauge.functions.matrices import to_arrays, to_matrix
-from staygauge.operators.joins import cogroup_evenly
-from staygauge.sources.catalog import ddl
-from staygauge.sources.storage import materialize
 
 FAN_OUT = 64
 

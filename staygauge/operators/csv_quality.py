@@ -5,9 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staygauge.core.frames import computed_once
 from staygauge.functions.parsing import field_text, parse_number, split_fields
 from staygauge.functions.values import finite, names_where
-from staygauge.operators.layout import computed_once
 from staygauge.schema import ALLOWED_VALUES, CATEGORIES, DECLARED, IDENTIFIERS, NUMERIC_DECLARED
 from staygauge.sources.csv_lines import (
     LINE_KEY,

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staygauge.core.ordering import running_totals
 from staygauge.functions.values import category_of_code, finite, folded
-from staygauge.operators.ordering import running_totals
 from staygauge.schema import CATEGORIES, NUMERIC_DECLARED
 
 # Columns drift if their p-value is below this level.

@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staygauge.core.ordering import running_totals
 from staygauge.functions.decisions import DEFAULT_CUT, SERVING_THRESHOLD
 from staygauge.functions.metrics import churn_metrics, f1_score, ratio
 from staygauge.functions.values import is_labelled
 from staygauge.operators.deciles import lift_table
-from staygauge.operators.ordering import running_totals
 
 BY_MODEL = ("model",)
 

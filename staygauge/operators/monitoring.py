@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staygauge.core.storage import materialize
 from staygauge.functions import decisions
 from staygauge.functions.times import utc_day, utc_month
 from staygauge.functions.values import decoded
 from staygauge.operators.drift import compare_samples
-from staygauge.operators.scoring import Scorer
 from staygauge.sources.csv_lines import LINE_KEY
-from staygauge.sources.storage import materialize
 
 
 def daily_summary(
@@ -49,23 +48,3 @@ def in_words(predictions: DataFrame) -> DataFrame:
         decisions.gauge_percent(F.col("churn_probability")).alias("gauge_percent"),
         decisions.outlook(F.col("prediction")).alias("outlook"),
     )
-
-
-def replay(predictions: DataFrame, scorer: Scorer) -> DataFrame:
-    """Score the logged inputs again, and say which decisions would change."""
-    logged = predictions.selectExpr(
-        *LINE_KEY, "churn_probability logged_probability", "prediction logged_prediction", "input.*"
-    )
-    outcome = (
-        F.when(F.col("prediction") == F.col("logged_prediction"), "same")
-        .when(F.col("prediction") == 1, "newly_flagged")
-        .otherwise("cleared")
-    )
-    return scorer.score(logged).select(
-        *LINE_KEY,
-        "logged_probability",
-        "logged_prediction",
-        "churn_probability",
-        "prediction",
-        outcome.alias("outcome"),
-    )

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygauge import settings
+from staygauge.core.frames import ddl
+from staygauge.core.joins import cogroup_evenly, hashed_piece, join_lookup, top_per_group
+from staygauge.core.storage import materialize
 from staygauge.functions.hashing import uniform
 from staygauge.functions.matrices import to_matrix
 from staygauge.operators.cells import Cells, box_around
-from staygauge.operators.joins import cogroup_evenly, hashed_piece, join_lookup, top_per_group
-from staygauge.sources.catalog import ddl
-from staygauge.sources.storage import materialize
 
 _PAIRS_AT_ONCE = 2**18
 # Points are dealt into this many piles to find a cheap bound on the k-th distance.

@@ -12,12 +12,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from staygauge.core.frames import small_table
+from staygauge.core.ordering import running_totals
 from staygauge.functions.values import category_of_code, decoded, finite, folded, present
 from staygauge.operators.drift import numeric_values
-from staygauge.operators.ordering import running_totals
 from staygauge.schema import CATEGORIES, FEATURES, NUMERIC_FEATURES, require_columns
 from staygauge.session import run_together
-from staygauge.sources.catalog import SCHEMAS, load, small_table
+from staygauge.sources.catalog import SCHEMAS, load
 
 # More inputs than this mean that a category column holds free text; fitting refuses it.
 MOST_INPUTS = 10_000

@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staygauge.core.joins import hashed_piece, join_lookup
+from staygauge.core.ordering import totals_in_one_window
 from staygauge.operators.deciles import N_BINS
 from staygauge.operators.drift import gap_at_value, numeric_values, values_of_every_column
 from staygauge.operators.evaluation import BY_MODEL, auc_from_totals
-from staygauge.operators.joins import hashed_piece, join_lookup
-from staygauge.operators.ordering import totals_in_one_window
 
 # A sketched quantile is off by at most 1 / _ACCURACY of the rows.
 _ACCURACY = 4_000

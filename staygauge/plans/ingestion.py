@@ -5,13 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staygauge.core.joins import join_lookup
+from staygauge.core.storage import materialize
 from staygauge.operators import csv_quality
-from staygauge.operators.joins import join_lookup
 from staygauge.operators.splits import EXACT_SPLIT, SplitRule
 from staygauge.schema import DECLARED, DECLARED_TYPES
 from staygauge.session import run_together
 from staygauge.sources.csv_lines import LINE_KEY, read_records, stretch
-from staygauge.sources.storage import materialize
 from staygauge.sources.tables import Table, write_table, write_tables
 
 _FILE_MESSAGES = {

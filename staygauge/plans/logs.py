@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from staygauge.core.storage import materialize
 from staygauge.session import run_together
 from staygauge.sources.csv_lines import LINE_KEY
 from staygauge.sources.feedback_log import feedback_entry, read_messages
 from staygauge.sources.prediction_log import broken_entries, parse_entries, whole_entries
-from staygauge.sources.storage import materialize
 from staygauge.sources.tables import LogTable
 
 

@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staygauge.core.storage import materialize
 from staygauge.functions.values import folded
-from staygauge.operators.scoring import Scorer, known_customer_requests
+from staygauge.models.scoring import Scorer, known_customer_requests
 from staygauge.schema import CATEGORIES, DECLARED, DECLARED_TYPES
 from staygauge.sources.catalog import without_retries
 from staygauge.sources.csv_lines import LINE_KEY, read_records
-from staygauge.sources.storage import materialize
 from staygauge.sources.tables import LogTable, Table, VersionedFolder, write_tables
 
 _CUSTOMER_ID = r"\A[0-9]{1,18}\z"

@@ -8,11 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staygauge.core.frames import small_table
 from staygauge.operators.splits import EXACT_SPLIT, SplitRule
 from staygauge.plans import ingestion, transformation, validation
 from staygauge.plans.transformation import FeatureSets
 from staygauge.schema import DECLARED
-from staygauge.sources.catalog import small_table
 from staygauge.sources.csv_lines import LINE_KEY
 from staygauge.sources.tables import Table, VersionedFolder, write_table
 

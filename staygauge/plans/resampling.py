@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staygauge.core.storage import materialize
 from staygauge.operators import balancing
 from staygauge.schema import LABEL
-from staygauge.sources.storage import materialize
 from staygauge.sources.tables import write_table, write_tables
 
 

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staygauge import settings
+from staygauge.core.storage import materialize
 from staygauge.functions.values import is_complete
+from staygauge.models.scoring import Scorer, receipts
 from staygauge.operators import csv_quality
-from staygauge.operators.scoring import Scorer, receipts
 from staygauge.schema import FEATURES, UPLOAD_TYPES
 from staygauge.session import run_together
 from staygauge.sources.catalog import without_retries
 from staygauge.sources.csv_lines import LINE_KEY, read_records, stretch
 from staygauge.sources.forms import parse_forms
 from staygauge.sources.prediction_log import prediction_line
-from staygauge.sources.storage import materialize
 from staygauge.sources.tables import LogTable, write_table, write_tables
 
 _ANSWER = ("prediction", "churn_percent", "risk_tier")

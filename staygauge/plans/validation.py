@@ -6,11 +6,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from staygauge.core.frames import small_table
 from staygauge.operators.drift import compare_tables
 from staygauge.operators.quality import missing_ratios
 from staygauge.schema import DECLARED, NUMERIC_DECLARED, absent_columns, normalize_columns
 from staygauge.session import run_together
-from staygauge.sources.catalog import small_table
 from staygauge.sources.tables import Table, write_table, write_tables
 
 _STATUS_SCHEMA = (

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staygauge.core.storage import new_folder
 from staygauge.functions.times import utc_month
 from staygauge.functions.values import folded
 from staygauge.operators import drift, monitoring, sketches
@@ -10,7 +11,6 @@ from staygauge.schema import DECLARED, DECLARED_TYPES, NUMERIC_DECLARED, NUMERIC
 from staygauge.sources.catalog import load, load_requests
 from staygauge.sources.csv_lines import file_headers, is_header, not_named_once, read_records
 from staygauge.sources.prediction_log import read_predictions
-from staygauge.sources.storage import new_folder
 from staygauge.sources.tables import write_table
 
 

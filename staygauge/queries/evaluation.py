@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staygauge.models.model import FAMILIES
+from staygauge.core.storage import new_folder
 from staygauge.operators import comparison, deciles, evaluation, sketches, thresholds
 from staygauge.operators.evaluation import BY_MODEL, ranked_scores
 from staygauge.operators.history import STAGE_SUFFIXES
-from staygauge.schema import FEATURES, LABEL
+from staygauge.schema import FAMILIES, FEATURES, LABEL
 from staygauge.sources.catalog import load
-from staygauge.sources.storage import new_folder
 from staygauge.sources.tables import write_table
 
 

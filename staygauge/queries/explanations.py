@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staygauge.core.frames import use_all_cores
+from staygauge.core.storage import new_folder
+from staygauge.models import attribution
 from staygauge.models.bundle import Bundle
-from staygauge.models.model import TREE_FAMILIES
-from staygauge.operators import attribution
-from staygauge.operators.layout import use_all_cores
+from staygauge.schema import TREE_FAMILIES
 from staygauge.sources.catalog import load
-from staygauge.sources.storage import new_folder
 from staygauge.sources.tables import write_table
 
 

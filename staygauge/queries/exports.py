@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staygauge.core.storage import new_folder
 from staygauge.operators import csv_quality
 from staygauge.plans import ingestion, masters
 from staygauge.schema import DECLARED, DECLARED_TYPES
 from staygauge.sources.catalog import load
 from staygauge.sources.csv_lines import LINE_KEY, read_records
-from staygauge.sources.storage import new_folder
 
 
 def check_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staygauge.core.storage import new_folder
 from staygauge.operators import sketches
 from staygauge.operators.preprocessing import Preprocessor
 from staygauge.plans.transformation import transform
@@ -13,7 +14,6 @@ from staygauge.sources.catalog import (
     load_sets_as_stored,
     stack_datasets,
 )
-from staygauge.sources.storage import new_folder
 from staygauge.sources.tables import write_table
 
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staygauge.core.storage import new_folder
 from staygauge.operators import history
 from staygauge.plans import tracking
 from staygauge.sources.catalog import load
-from staygauge.sources.storage import new_folder
 
 
 def compare_training_runs(

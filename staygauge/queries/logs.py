@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staygauge.core.storage import new_folder
+from staygauge.models import scoring
 from staygauge.models.bundle import Bundle
 from staygauge.operators import monitoring
 from staygauge.plans import logs
 from staygauge.sources.catalog import load
 from staygauge.sources.prediction_log import read_predictions
-from staygauge.sources.storage import new_folder
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,4 +43,4 @@ def readable_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged inputs scored by the current model, and the decisions that would change."""
-    return monitoring.replay(_predictions(spark, data_dir), Bundle.load(spark, data_dir).scorer())
+    return scoring.replay(_predictions(spark, data_dir), Bundle.load(spark, data_dir).scorer())

@@ -4,10 +4,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staygauge.core.storage import new_folder
 from staygauge.operators import quality
 from staygauge.plans.validation import validate
 from staygauge.sources.catalog import load, load_customers, load_sets_as_stored, stack_datasets
-from staygauge.sources.storage import new_folder
 
 
 def _for_both_sets(

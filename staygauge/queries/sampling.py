@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staygauge.core.storage import new_folder
 from staygauge.functions.values import is_labelled
 from staygauge.operators import balancing, splits
 from staygauge.operators.preprocessing import Preprocessor
@@ -9,7 +10,6 @@ from staygauge.plans import resampling
 from staygauge.queries.inputs import saved_examples
 from staygauge.schema import LABEL
 from staygauge.sources.catalog import load
-from staygauge.sources.storage import new_folder
 from staygauge.sources.tables import write_table
 
 # The share of the true neighbours that the quick search may miss.

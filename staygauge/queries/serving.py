@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staygauge.core.storage import new_folder
 from staygauge.functions.decisions import SERVING_THRESHOLD
+from staygauge.models import scoring
 from staygauge.models.bundle import Bundle
 from staygauge.models.columns import probability
-from staygauge.models.model import FAMILIES
-from staygauge.operators import scoring
 from staygauge.plans import masters, serving
-from staygauge.schema import LABEL
+from staygauge.schema import FAMILIES, LABEL
 from staygauge.sources.catalog import load
-from staygauge.sources.storage import new_folder
 
 
 def score_uploads(

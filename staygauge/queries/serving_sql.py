@@ -1,6 +1,5 @@
 """The results of ``queries.serving`` in DuckDB's SQL."""
 
-from staygauge.models.model import FAMILIES
 from staygauge.queries.shared_sql import (
     REQUESTS,
     UPLOADED,
@@ -10,7 +9,7 @@ from staygauge.queries.shared_sql import (
     probabilities,
     scored,
 )
-from staygauge.schema import FEATURES, FORM_NAMES
+from staygauge.schema import FAMILIES, FEATURES, FORM_NAMES
 
 _LATEST = f"""{REQUESTS},
 latest as (

@@ -84,6 +84,10 @@ FORM_RANGES = {
     "estimatedsalary": (11, 200000),
 }
 
+# The kinds of classifier, as tables of scores, runs and saved models name them.
+FAMILIES = ("forest", "tree", "logistic", "boosted")
+TREE_FAMILIES = ("forest", "tree", "boosted")
+
 
 def normalize_columns(table: DataFrame) -> DataFrame:
     """Trim and lower-case the column names. Names that then coincide are an error."""

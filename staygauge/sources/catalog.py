@@ -1,23 +1,14 @@
 """The input tables and their declared schemas. Stored timestamps are read as UTC."""
 
-from collections.abc import Iterable, Mapping, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from staygauge.core import storage
+from staygauge.core.frames import ddl
 from staygauge.schema import DECLARED_TYPES, REQUEST_TYPES
-from staygauge.sources import storage
 from staygauge.sources.text_files import read_lines
 
-
-def ddl(types: Mapping[str, str]) -> str:
-    """Column names and types as a schema string."""
-    return ", ".join(f"{name} {kind}" for name, kind in types.items())
-
-
 _CUSTOMERS = f"rownumber bigint, {ddl(DECLARED_TYPES)}"
 _LOG_LINES = "file_id bigint, line_no bigint, line string"
 
@@ -106,10 +97,3 @@ def load_customers(spark: SparkSession, folder: str) -> DataFrame:
     return stack_datasets(
         load(spark, folder, "train_customers"), load(spark, folder, "test_customers")
     )
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: str) -> DataFrame:
-    """A few local rows as a DataFrame. Going through Arrow keeps Python workers out of its plan."""
-    struct = StructType.fromDDL(schema)
-    records = [row if isinstance(row, Mapping) else dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staygauge import settings
+from staygauge.core.frames import computed_once
+from staygauge.core.joins import join_lookup
 from staygauge.functions.parsing import (
     field_text,
     header_names,
@@ -19,8 +21,6 @@ from staygauge.functions.parsing import (
     whole_number,
 )
 from staygauge.functions.values import finite
-from staygauge.operators.joins import join_lookup
-from staygauge.operators.layout import computed_once
 
 LINE_KEY = ("file_id", "line_no")
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staygauge.core.frames import computed_once
 from staygauge.functions.values import names_where
-from staygauge.operators.layout import computed_once
 from staygauge.schema import FEATURES, FORM_NAMES, REQUEST_TYPES
 from staygauge.sources.csv_lines import with_typed_fields
 

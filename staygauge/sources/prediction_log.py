@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staygauge.core.frames import computed_once, ddl
 from staygauge.functions.parsing import parse_json_object
 from staygauge.functions.times import format_utc, parse_utc
 from staygauge.functions.values import all_finite
-from staygauge.operators.layout import computed_once
 from staygauge.schema import FEATURES, REQUEST_TYPES
-from staygauge.sources.catalog import ddl
 from staygauge.sources.csv_lines import LINE_KEY
 
 # A prediction line is a time stamp, this marker and one JSON object.

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staygauge import settings
+from staygauge.core import storage
 from staygauge.functions.times import utc_day, utc_month
 from staygauge.session import run_together
-from staygauge.sources import storage
 
 _VERSION_DIGITS = 8
 _FINISHED_NOTE = "_finished.json"

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staygauge.operators.joins import join_lookup
-from staygauge.sources.storage import materialize
+from staygauge.core.joins import join_lookup
+from staygauge.core.storage import materialize
 
 
 def _with_origin(text: DataFrame, time_column: str) -> DataFrame:

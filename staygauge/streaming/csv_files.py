@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from staygauge.core.joins import join_lookup
+from staygauge.core.storage import materialize
+from staygauge.models.scoring import Scorer
 from staygauge.operators import csv_quality
-from staygauge.operators.joins import join_lookup
-from staygauge.operators.scoring import Scorer
 from staygauge.schema import DECLARED, DECLARED_TYPES, FEATURES, LABEL, UPLOAD_TYPES
 from staygauge.session import run_together
 from staygauge.sources.csv_lines import (
@@ -26,7 +27,6 @@ from staygauge.sources.csv_lines import (
     read_records,
     stretch,
 )
-from staygauge.sources.storage import materialize
 from staygauge.sources.tables import LogTable, Table
 from staygauge.sources.text_files import number_lines
 from staygauge.streaming import micro_batches

@@ -5,13 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from staygauge.core.storage import materialize
 from staygauge.functions.times import utc_hour
 from staygauge.functions.values import is_complete
-from staygauge.operators.scoring import Scorer, hourly_counts
+from staygauge.models.scoring import Scorer, hourly_counts
 from staygauge.plans.serving import log_predictions, prediction_log
 from staygauge.session import run_together
 from staygauge.sources.catalog import without_retries
-from staygauge.sources.storage import materialize
 from staygauge.sources.tables import LogTable, Table
 from staygauge.streaming import micro_batches
 

@@ -9,9 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from staygauge.core.frames import small_table
 from staygauge.models.bundle import Bundle
 from staygauge.session import build_session
-from staygauge.sources.catalog import SCHEMAS, small_table, table_path
+from staygauge.sources.catalog import SCHEMAS, table_path
 from tests import odd_rows
 from tests.support import TINY_LIMITS, configured
 

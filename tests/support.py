@@ -12,7 +12,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from staygauge.sources.catalog import SCHEMAS, small_table, table_path
+from staygauge.core.frames import small_table
+from staygauge.sources.catalog import SCHEMAS, table_path
 from staygauge.sources.tables import Table
 
 # Limits so low that a few hundred rows take the paths meant for very large tables.

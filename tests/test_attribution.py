@@ -6,9 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from staygauge.models.model import LEAF, TREE_FAMILIES, Model
+from staygauge.models.model import LEAF, Model
 from staygauge.models.shapley import leaf_groups, shapley_values
 from staygauge.queries import explanations
+from staygauge.schema import TREE_FAMILIES
 from staygauge.sources.catalog import load
 
 

@@ -4,11 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from staygauge.core.frames import small_table
 from staygauge.operators import balancing
 from staygauge.operators.neighbours import nearest_neighbours
 from staygauge.queries import sampling
 from staygauge.queries.inputs import saved_examples
-from staygauge.sources.catalog import small_table
 from tests.support import assert_same, assert_scalable_plan, configured, read
 
 SMALL_CELLS = {"spark.staygauge.cellRows": "32"}

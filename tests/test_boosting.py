@@ -3,11 +3,11 @@
 import numpy as np
 import pytest
 
+from staygauge.core.frames import small_table
 from staygauge.models import boosting
 from staygauge.models.candidates import Boosted
 from staygauge.models.model import LEAF, sigmoid
 from staygauge.models.selection import fit_models
-from staygauge.sources.catalog import small_table
 from tests.support import configured
 
 PENALISED = Boosted(23, max_depth=3, gamma=1.5, min_child_weight=4, reg_alpha=0.7, reg_lambda=2)

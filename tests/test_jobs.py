@@ -7,10 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from staygauge.core import storage
 from staygauge.models.bundle import Bundle
 from staygauge.plans import ingestion, logs, masters, serving, tracking, validation
 from staygauge.schema import FEATURES
-from staygauge.sources import storage
 from staygauge.sources.catalog import load
 from staygauge.sources.prediction_log import read_predictions
 from staygauge.sources.tables import Table

@@ -9,9 +9,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from staygauge.core.joins import cogroup_evenly, hashed_piece, join_lookup, latest_per_key
+from staygauge.core.ordering import running_totals, shuffled_places
 from staygauge.operators import splits
-from staygauge.operators.joins import cogroup_evenly, hashed_piece, join_lookup, latest_per_key
-from staygauge.operators.ordering import running_totals, shuffled_places
 from tests.support import assert_same, plan_of
 
 

@@ -8,12 +8,12 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from staygauge.core.frames import small_table
 from staygauge.functions.parsing import header_names
 from staygauge.plans.logs import append_feedback
 from staygauge.queries.exports import ingest_exports
 from staygauge.queries.logs import load_feedback_log
 from staygauge.sources import text_files
-from staygauge.sources.catalog import small_table
 from staygauge.sources.csv_lines import read_records
 from tests.odd_rows import at, file_rows
 from tests.support import assert_same, configured, table_of

@@ -4,11 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from staygauge.core.frames import small_table
 from staygauge.operators import preprocessing
 from staygauge.operators.preprocessing import Preprocessor
 from staygauge.plans.transformation import FeatureSets, transform
 from staygauge.schema import columns_by_kind
-from staygauge.sources.catalog import small_table
 from tests.odd_rows import CUSTOMER, request
 from tests.support import read, table_of
 

@@ -3,7 +3,7 @@
 import pytest
 
 from staygauge import schema
-from staygauge.sources.catalog import small_table
+from staygauge.core.frames import small_table
 from tests.odd_rows import CUSTOMER
 from tests.support import table_of
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from staygauge.functions.values import is_complete
-from staygauge.operators.scoring import hourly_counts
+from staygauge.models.scoring import hourly_counts
 from staygauge.plans import ingestion, serving
 from staygauge.sources import text_files
 from staygauge.sources.catalog import load, load_requests

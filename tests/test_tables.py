@@ -8,8 +8,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from staygauge.sources import storage
-from staygauge.sources.catalog import small_table
+from staygauge.core import storage
+from staygauge.core.frames import small_table
 from staygauge.sources.tables import LogTable, Table
 from tests.odd_rows import at
 from tests.support import assert_same, plan_of, sorted_rows

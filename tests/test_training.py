@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from staygauge import cli
 from staygauge.models.bundle import Bundle
 from staygauge.models.candidates import Logistic, Tree
-from staygauge.models.model import FAMILIES
 from staygauge.models.training_sets import labelled_examples
 from staygauge.plans import transformation
 from staygauge.plans.preparation import Preparation, UnfitData
@@ -18,6 +17,7 @@ from staygauge.plans.training import train
 from staygauge.plans.training_run import run_training
 from staygauge.plans.transformation import FeatureSets
 from staygauge.queries import all_queries, training
+from staygauge.schema import FAMILIES
 from staygauge.sources.catalog import load
 from staygauge.sources.tables import Table
 from tests.support import assert_same, auc, read, sorted_rows
