@@ -1,8 +1,8 @@
 """Fitting many boosted models together, as a sequence of Spark aggregations.
 
-Spark ML's boosted trees have no hessians, leaf penalties or per-tree input draws, so half of the
-settings that tuning searches do not exist there. They also scan the data once per tree level
-and model: tens of thousands of scans for a search that takes about 300 here.
+Spark ML's boosted trees have no hessians, leaf penalties or per-tree input draws, so several of the
+settings that tuning searches do not exist there. They also scan the data once per tree level and
+model: tens of thousands of scans for a search that takes about 300 here.
 
 Rows are binned once and packed into blocks. A pass sums gradients by model, node and bin within
 each partition and merges the partial sums, whose size does not depend on the number of rows.

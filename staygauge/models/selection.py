@@ -24,7 +24,7 @@ from staygauge.schema import LABEL
 from staygauge.session import ACTIONS_AT_ONCE, run_together
 
 # Boosting is a long chain of short jobs, and each would queue behind all other fits.
-_FITS_BESIDE_BOOSTING = 2
+_FITS_BESIDE_BOOSTING = 3
 
 
 def fit_all(sets: TrainingSets, candidates: Sequence[Candidate]) -> Fits:
