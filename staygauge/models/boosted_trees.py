@@ -6,6 +6,7 @@ as complete binary trees. The node at ``position`` of a level has the number
 ``position + 2**level``. A node that is not worth splitting sends all of its rows low.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -13,8 +14,6 @@ import numpy as np
 from staygauge.models.candidates import Boosted
 from staygauge.models.model import LEAF, NODE, Model, sigmoid
 
-MOST_BINS = 32
-
 # A split after the very last bin, which no row is above.
 _NO_SPLIT = -1
 # Gradients are counted in whole multiples of 1 / _UNIT. Their sums are then exact, and a model
@@ -25,22 +24,13 @@ _UNIT = 2.0**16
 class Binning:
     """Cuts each input into a few bins, laid side by side in one histogram row."""
 
-    def __init__(self, sample: np.ndarray):
-        self.cuts = [self._cuts(values) for values in sample.T]
+    def __init__(self, cuts_by_slot: Sequence[np.ndarray]):
+        self.cuts = cuts_by_slot
         sizes = [len(cuts) + 1 for cuts in self.cuts]
         self.starts = np.cumsum([0, *sizes])
         self.slot_of_bin = np.repeat(np.arange(len(sizes)), sizes)
         self.upper_edges = np.concatenate([[*cuts, np.inf] for cuts in self.cuts])
 
-    @staticmethod
-    def _cuts(values: np.ndarray) -> np.ndarray:
-        distinct = np.unique(values)
-        midpoints = distinct[:-1] / 2 + distinct[1:] / 2
-        if len(distinct) <= MOST_BINS:
-            return midpoints
-        quantiles = np.quantile(values, np.arange(1, MOST_BINS) / MOST_BINS, method="lower")
-        return np.unique(midpoints.take(np.searchsorted(distinct, quantiles), mode="clip"))
-
     def apply(self, inputs: np.ndarray) -> np.ndarray:
         """The bin numbers of a matrix of inputs, by input and row."""
         bins = [cuts.searchsorted(values, "right") for cuts, values in zip(self.cuts, inputs.T)]
@@ -62,64 +52,73 @@ class BinnedRows:
         ]
         self._above = np.concatenate(above)
 
-    def positions(self, trees: np.ndarray, level: int) -> np.ndarray:
+    def positions(self, last_low_bins: np.ndarray, level: int) -> np.ndarray:
         """The position of the node that is reached at a level, by tree and row."""
-        n_rows = self.bins.shape[1]
-        reached = np.full((len(trees), 1, self._above.shape[1]), 255, np.uint8)
-        positions = np.zeros((len(trees), n_rows), np.min_scalar_type(2**level))
+        n_trees, n_rows = len(last_low_bins), self.bins.shape[1]
+        reached = np.full((n_trees, 1, self._above.shape[1]), 255, np.uint8)
+        positions = np.zeros((n_trees, n_rows), np.min_scalar_type(2**level))
         for width in 2 ** np.arange(level, dtype=positions.dtype):
-            high = reached & self._above[trees["last_low_bin"][:, width : 2 * width]]
+            high = reached & self._above[last_low_bins[:, width : 2 * width]]
             reached = np.concatenate([reached ^ high, high], axis=1)
             positions += np.unpackbits(np.bitwise_or.reduce(high, 1), axis=1, count=n_rows) * width
         return positions
 
 
 class Step(NamedTuple):
-    """What a task must know of one ensemble to sum gradients for its next splits."""
+    """What a task must know of one ensemble to sum gradients for the level that it is growing.
+
+    ``last_low_bins`` has the splits of the trees that the rows' stored margins lack, whose
+    ``leaf_values`` follow, and then those of the growing tree.
+    """
 
     depth: int
-    subsample: float
-    newly_finished: np.ndarray
-    growing: np.ndarray
-    levels: np.ndarray
+    last_low_bins: np.ndarray
+    leaf_values: np.ndarray
+    level: int = 0
+    summed_positions: Sequence[int] = ()
+    drawn_slots: Sequence[int] = ()
+    row_draw: int = 1
+    subsample: float = 1.0
 
     def current_margins(self, rows: BinnedRows, margins: np.ndarray) -> np.ndarray:
         """The rows' stored log odds plus the trees finished since."""
-        leaves = rows.positions(self.newly_finished, self.depth)
-        return sum(map(np.take, self.newly_finished["leaf_value"], leaves), margins)
+        reached = rows.positions(self.last_low_bins, self.depth)
+        return sum(map(np.take, self.leaf_values, reached), margins)
 
     def gradient_sums(
         self, rows: BinnedRows, labels: np.ndarray, keys: np.ndarray, margins: np.ndarray
     ) -> np.ndarray:
-        """Sums of gradient and hessian, in pairs, by node number and bin."""
-        n_bins = rows.bin_starts[-1]
-        p = sigmoid(self.current_margins(rows, margins))
+        """Sums of gradient and hessian, in pairs, by summed node and bin."""
+        reached, n_bins = rows.positions(self.last_low_bins, self.depth), rows.bin_starts[-1]
+        node_starts = np.full(2**self.level, -1)
+        node_starts[self.summed_positions] = np.arange(len(self.summed_positions)) * n_bins
+        is_summed = (node_starts >= 0).take(reached[-1])
+        if self.subsample < 1:
+            is_summed &= keys * np.uint32(self.row_draw) < int(self.subsample * 2**32)
+        summed = np.flatnonzero(is_summed)
+
+        reached = reached.take(summed, axis=1)
+        p = sigmoid(sum(map(np.take, self.leaf_values, reached), margins.take(summed)))
         # As the parts of one complex number, both sums are made in a single sweep.
         pairs = np.empty(len(p), complex)
-        pairs.real, pairs.imag = np.rint((p - labels) * _UNIT), np.floor(p * (1 - p) * _UNIT) + 1
-        sums = np.zeros(2**self.depth * n_bins, complex)
-        for tree, level in zip(self.growing[:, None], self.levels):
-            drawn = pairs
-            if self.subsample < 1:
-                drawn = pairs * (keys * tree["row_draw"] < int(self.subsample * 2**32))
-            nodes = np.arange(2**level, 2 ** (level + 1))
-            node_starts = (nodes * n_bins).take(rows.positions(tree, level)[0])
-            for slot in tree["drawn_slots"][0]:
-                np.add.at(sums[rows.bin_starts[slot] :], node_starts + rows.bins[slot], drawn)
+        pairs.real = np.rint((p - labels.take(summed)) * _UNIT)
+        pairs.imag = np.floor(p * (1 - p) * _UNIT) + 1
+        sums = np.zeros(len(self.summed_positions) * n_bins, complex)
+        cells = node_starts.take(reached[-1])
+        for slot in self.drawn_slots:
+            np.add.at(sums[rows.bin_starts[slot] :], cells + rows.bins[slot].take(summed), pairs)
         return sums.view(float)
 
 
 class Ensemble:
-    """A boosted model while it grows.
+    """A boosted model while it grows, tree after tree and a level of that tree per pass.
 
-    Trees overlap: in pass ``n`` tree ``t`` gets its splits of level ``n - t``, so each pass over
-    the data finishes one tree, not one level. A tree's upper splits are thus chosen a few trees
-    early, but its last splits and its leaf values see the gradients left by all trees before it.
+    Every split is chosen on the gradients left by all earlier trees. Of two sibling nodes only
+    the lighter is summed; the other's sums are their parent's minus those.
     """
 
     def __init__(self, settings: Boosted, bias: float, binning: Binning, seed: int):
         self.settings, self.bias, self.binning = settings, bias, binning
-        self.n_passes = settings.n_estimators + settings.max_depth - 1
         n_trees, size, width = settings.n_estimators, 2**settings.max_depth, len(binning.cuts)
         n_drawn = max(int(width * settings.colsample_bytree), 1)
         fields = [
@@ -133,16 +132,39 @@ class Ensemble:
         self.trees = np.zeros(n_trees, fields)
         self.trees["row_draw"] = 2 * random.integers(2**31, size=n_trees) + 1
         self.trees["drawn_slots"] = random.random((n_trees, width)).argsort()[:, :n_drawn]
-
-    def _levels(self, pass_no: int) -> np.ndarray:
-        lowest = max(pass_no - self.settings.n_estimators + 1, 0)
-        return np.arange(lowest, min(pass_no + 1, self.settings.max_depth))
-
-    def step(self, pass_no: int, stored_at: int) -> Step:
-        """The work of a pass, given the pass before which the rows' margins were stored."""
-        levels, depth = self._levels(pass_no), self.settings.max_depth
-        finished = self.trees[max(stored_at - depth + 1, 0) : max(pass_no - depth + 1, 0)]
-        return Step(depth, self.settings.subsample, finished, self.trees[pass_no - levels], levels)
+        self.trees["last_low_bin"] = _NO_SPLIT
+        self._n_handed_over = 0
+        self._start_tree(0)
+
+    def _start_tree(self, tree_no: int) -> None:
+        self._tree_no, self._level = tree_no, 0
+        self._summed, self._parent_sums = np.zeros(1, int), None
+
+    @property
+    def is_finished(self) -> bool:
+        """Whether all trees are grown."""
+        return self._tree_no == len(self.trees)
+
+    def _newer_trees(self) -> Step:
+        newer = self.trees[self._n_handed_over : self._tree_no + 1]
+        finished = newer[: self._tree_no - self._n_handed_over]
+        return Step(self.settings.max_depth, newer["last_low_bin"], finished["leaf_value"])
+
+    def hand_over_trees(self) -> Step:
+        """The step that adds the finished trees to the stored margins. Later ones omit them."""
+        step, self._n_handed_over = self._newer_trees(), self._tree_no
+        return step
+
+    def step(self) -> Step:
+        """The work of the next pass."""
+        tree = self.trees[self._tree_no]
+        return self._newer_trees()._replace(
+            level=self._level,
+            summed_positions=self._summed.tolist(),
+            drawn_slots=tree["drawn_slots"].tolist(),
+            row_draw=int(tree["row_draw"]),
+            subsample=self.settings.subsample,
+        )
 
     def _newton_step(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The best leaf value for sums of gradient and hessian, and how much it is worth."""
@@ -151,15 +173,22 @@ class Ensemble:
         value = pull / np.maximum(hessian + self.settings.reg_lambda, 1 / _UNIT)
         return value, pull * value
 
-    def grow(self, pass_no: int, gradient_sums: np.ndarray) -> None:
-        """Split the nodes that a pass has summed gradients for."""
-        settings, binning, levels = self.settings, self.binning, self._levels(pass_no)
-        nodes = np.arange(2 ** levels[0], 2 ** (levels[-1] + 1))
-        by_bin = gradient_sums.reshape(-1, binning.starts[-1], 2)[nodes]
+    def _with_siblings(self, gradient_sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the level's open nodes, and their sums by kind, node and bin."""
+        by_bin = gradient_sums.reshape(-1, self.binning.starts[-1], 2)
         sums = np.ascontiguousarray(np.moveaxis(by_bin, 2, 0)) / _UNIT
+        if not self._level:
+            return self._summed, sums
+        positions = np.concatenate([self._summed, self._summed ^ 2 ** (self._level - 1)])
+        return positions, np.concatenate([sums, self._parent_sums - sums], axis=1)
+
+    def grow(self, gradient_sums: np.ndarray) -> None:
+        """Split the level that a pass has summed gradients for."""
+        settings, binning, tree = self.settings, self.binning, self.trees[self._tree_no]
+        (positions, sums), width = self._with_siblings(gradient_sums), 2**self._level
         running = sums.cumsum(axis=2)
         low = running - (running - sums)[:, :, binning.starts[binning.slot_of_bin]]
-        whole = running[:, :, -1:] / self.trees["drawn_slots"].shape[1]
+        whole = running[:, :, -1:] / len(tree["drawn_slots"])
         high = whole - low
 
         (low_value, low_worth), (high_value, high_worth), (own_value, own_worth) = map(
@@ -167,17 +196,19 @@ class Ensemble:
         )
         allowed = np.minimum(low[1], high[1]) >= max(settings.min_child_weight, 1 / _UNIT)
         gains = np.where(allowed, low_worth + high_worth - own_worth, 0)
-        best_bin = gains.argmax(axis=1)
-        best = (np.arange(len(nodes)), best_bin)
-        splits = gains[best] > settings.gamma
-
-        at = (pass_no - np.repeat(levels, 2**levels), nodes)
-        self.trees["last_low_bin"][at] = np.where(splits, best_bin, _NO_SPLIT)
-        self.trees["gain"][at] = gains[best]
-        if levels[-1] == settings.max_depth - 1:
-            values = np.where(splits, [low_value[best], high_value[best]], own_value[:, 0])
-            leaves = values[:, nodes >= 2 ** levels[-1]].ravel()
-            self.trees["leaf_value"][pass_no - levels[-1]] = settings.learning_rate * leaves
+        nodes = np.flatnonzero(gains.max(axis=1) > settings.gamma)
+        best, split = (nodes, gains[nodes].argmax(axis=1)), positions[nodes]
+
+        tree["last_low_bin"][width + split], tree["gain"][width + split] = best[1], gains[best]
+        tree["leaf_value"][positions] = settings.learning_rate * own_value[:, 0]
+        tree["leaf_value"][split] = settings.learning_rate * low_value[best]
+        tree["leaf_value"][width + split] = settings.learning_rate * high_value[best]
+        if self._level + 1 == settings.max_depth or not len(nodes):
+            self._start_tree(self._tree_no + 1)
+        else:
+            self._level += 1
+            self._summed = split + width * (high[1][best] < low[1][best])
+            self._parent_sums = sums[:, nodes]
 
     def to_model(self, leaf_covers: np.ndarray) -> Model:
         """The finished model, given the number of rows in each leaf of each tree."""
@@ -190,7 +221,7 @@ class Ensemble:
         inner["gain"] = trees["gain"]
         leaves["slot"] = leaves["low"] = leaves["high"] = LEAF
         leaves["leaf_value"] = trees["leaf_value"]
-        leaves["cover"] = leaf_covers.reshape(leaves.shape)
+        leaves["cover"] = leaf_covers
 
         numbers = np.arange(nodes.shape[1]) - 1
         for width in 2 ** np.arange(depth)[::-1]:

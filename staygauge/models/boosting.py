@@ -1,28 +1,27 @@
 """Fitting many boosted models together, as a sequence of Spark aggregations.
 
 Spark ML's boosted trees have no hessians, leaf penalties or per-tree input draws, so several of the
-settings that tuning searches do not exist there. They also scan the data once per tree level and
-model: tens of thousands of scans for a search that takes about 300 here.
+settings that tuning searches do not exist there, and they place their bin edges by a sample. They
+also scan the data once per tree level and model, where one scan here serves a level of all models.
 
-Rows are binned once and packed into blocks. A pass sums gradients by model, node and bin within
-each partition and merges the partial sums, whose size does not depend on the number of rows.
+Rows are binned once and cached as blocks of arrays. A pass sums gradients by model, node and bin
+in each partition and reduces the sums, whose size does not depend on the number of rows. The blocks
+are an RDD, as in Spark ML, because planning a query for each pass would cost more than running it.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import ExitStack, closing
 from functools import partial
 from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from staygauge import settings
-from staygauge.core.storage import scratch_folder
-from staygauge.functions.hashing import uniform
+from staygauge.core.ordering import running_totals
 from staygauge.functions.matrices import to_matrix
 from staygauge.models.boosted_trees import BinnedRows, Binning, Ensemble, Step
 from staygauge.models.candidates import SEED, Boosted
@@ -32,20 +31,20 @@ from staygauge.schema import LABEL
 
 # A model under construction is known by its training set and its place among the candidates.
 ModelKey = tuple[int, int]
-PartialSums = Iterable[tuple[ModelKey, np.ndarray]]
+Sums = dict[ModelKey, np.ndarray]
 Item = TypeVar("Item")
 
-# Bin edges are placed by about this many rows; all rows are then binned and used.
-_ROWS_FOR_EDGES = 20_000
+N_BINS = 32
 # Starting a task costs about as much as this many rows times models.
 _TASK_OVERHEAD = 30_000
-# Margins are stored again after this many passes; in between, tasks add the newest trees.
-_PASSES_PER_STORE = 20
-# At most this many partial sums of one model are merged in one place.
-_MERGE_FAN_IN = 32
+# The cached margins are renewed after this many passes; in between, tasks add the newest trees.
+_PASSES_PER_UPDATE = 50
+# A lost block is rebuilt from the last checkpoint by at most this many updates.
+_UPDATES_PER_CHECKPOINT = 8
+# At most this many partial sums are merged in one place.
+_MERGE_FAN_IN = 16
 
-_BLOCK_SCHEMA = "set_no bigint, bins binary, labels binary, keys binary, margins binary"
-_SUMS_SCHEMA = "set_no bigint, candidate_no bigint, sums binary"
+_BLOCK_SCHEMA = "set_no bigint, bins binary, labels binary, keys binary"
 
 
 class Block(NamedTuple):
@@ -55,145 +54,139 @@ class Block(NamedTuple):
     bins: np.ndarray
     labels: np.ndarray
     keys: np.ndarray
-    margins: np.ndarray
-
-    def to_batch(self) -> pa.RecordBatch:
-        """The block as one row."""
-        packed = [[array.tobytes()] for array in self[1:]]
-        return pa.record_batch([[self.set_no], *packed], list(self._fields))
-
-
-def _read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-    for batch in batches:
-        for set_no, *packed in zip(*batch.columns):
-            bins, labels, keys, margins = (
-                np.frombuffer(value.as_py(), kind)
-                for value, kind in zip(packed, ("u1", "u1", "u4", "f4"))
-            )
-            shape = (-1, len(labels))
-            yield Block(set_no.as_py(), bins.reshape(shape), labels, keys, margins.reshape(shape))
-
-
-def _add_up(parts: PartialSums) -> dict[ModelKey, np.ndarray]:
-    totals = defaultdict(float)
-    for key, sums in parts:
-        totals[key] += sums
-    return totals
-
-
-def _pack_sums(parts: PartialSums) -> Iterator[pa.RecordBatch]:
-    for (set_no, candidate_no), sums in _add_up(parts).items():
-        yield pa.record_batch(
-            {"set_no": [set_no], "candidate_no": [candidate_no], "sums": [sums.tobytes()]}
+    margins: dict[int, np.ndarray]
+
+
+def bin_cuts(rows: DataFrame, width: int) -> list[np.ndarray]:
+    """For each input, where its bins meet: at exact quantiles of all rows.
+
+    A value that fills a bin gets one of its own, as does every value of an input that has few.
+    """
+    values = rows.select(F.posexplode("inputs").alias("slot", "value"))
+    counts = values.groupBy("slot", "value").agg(F.count("*").alias("n"), F.lit(1).alias("kinds"))
+    marks = (
+        running_totals(counts, ["slot"], "value", ["n", "kinds"])
+        .withColumn("alone", F.expr(f"n * {N_BINS} >= n_all"))
+        .where(
+            f"kinds_all <= {N_BINS} or "
+            f"n_upto * {N_BINS} div n_all > (n_upto - n) * {N_BINS} div n_all"
         )
+        .collect()
+    )
 
+    def cuts(of_slot: list[Row]) -> np.ndarray:
+        ends = np.array([mark.value for mark in of_slot])
+        if of_slot[0].kinds_all <= N_BINS:
+            return np.maximum(ends[:-1] / 2 + ends[1:] / 2, np.nextafter(ends[:-1], np.inf))
+        starts = [mark.value for mark in of_slot if mark.alone and mark.kinds_upto > 1]
+        return np.union1d(starts, np.nextafter(ends[:-1], np.inf))
 
-def _unpack_sums(table: pa.Table) -> PartialSums:
-    for set_no, candidate_no, sums in zip(table["set_no"], table["candidate_no"], table["sums"]):
-        yield (set_no.as_py(), candidate_no.as_py()), np.frombuffer(sums.as_buffer())
+    by_slot = [[] for _ in range(width)]
+    for mark in sorted(marks, key=lambda mark: mark.value):
+        by_slot[mark.slot].append(mark)
+    return list(map(cuts, by_slot))
 
 
-class _StoredBlocks:
-    """The blocks as a cached table in the shared folder, from which a lost executor recovers."""
+def _binned(binning: Binning, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        set_nos = np.asarray(batch["set_no"])
+        for set_no in np.unique(set_nos).tolist():
+            rows = batch.filter(set_nos == set_no)
+            yield pa.record_batch(
+                {
+                    "set_no": [set_no],
+                    "bins": [binning.apply(to_matrix(rows["inputs"])).tobytes()],
+                    "labels": [np.asarray(rows[LABEL]).astype("u1").tobytes()],
+                    "keys": [np.asarray(rows["row_key"]).astype("u4").tobytes()],
+                }
+            )
 
-    def __init__(self, blocks: DataFrame):
-        self._resources = ExitStack()
-        self._store(blocks)
 
-    def _store(self, blocks: DataFrame) -> None:
-        spark = blocks.sparkSession
-        with ExitStack() as resources:
-            path = f"{resources.enter_context(scratch_folder(spark, 'boosting'))}/blocks"
-            blocks.write.option("parquet.enable.dictionary", "false").parquet(path)
-            self._blocks = spark.read.schema(_BLOCK_SCHEMA).parquet(path).persist()
-            resources.callback(self._blocks.unpersist)
-            self._n_partitions = self._blocks.rdd.getNumPartitions()
-            self.close()
-            self._resources = resources.pop_all()
+def _first_block(biases: dict[int, float], n_candidates: int, row: Row) -> Block:
+    labels, keys = np.frombuffer(row["labels"], "u1"), np.frombuffer(row["keys"], "u4")
+    bins = np.frombuffer(row["bins"], "u1").reshape(-1, len(labels))
+    margins = dict.fromkeys(range(n_candidates), np.full(len(labels), biases[row.set_no], "f4"))
+    return Block(row.set_no, bins, labels, keys, margins)
 
-    def close(self) -> None:
-        """Release the cache and the files."""
-        self._resources.close()
 
-    def update(self, change: Callable[[Block], Block]) -> None:
-        """Replace every block."""
+def _of_set(by_model: dict[ModelKey, Item], block: Block) -> list[tuple[int, Item]]:
+    return [(index, item) for (set_no, index), item in by_model.items() if set_no == block.set_no]
 
-        def change_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (change(block).to_batch() for block in _read_blocks(batches))
 
-        self._store(self._blocks.mapInArrow(change_all, _BLOCK_SCHEMA))
+def _gradient_sums(starts: np.ndarray, steps: dict[ModelKey, Step], block: Block) -> Sums:
+    rows, labels, keys = BinnedRows(block.bins, starts), block.labels, block.keys
+    return {
+        (block.set_no, index): step.gradient_sums(rows, labels, keys, block.margins[index])
+        for index, step in _of_set(steps, block)
+    }
 
-    def sum_by_model(self, sums_of: Callable[[Block], PartialSums]) -> dict[ModelKey, np.ndarray]:
-        """Add up what ``sums_of`` yields over all blocks, merging in a tree if there are many."""
 
-        def sum_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _pack_sums(part for block in _read_blocks(batches) for part in sums_of(block))
+def _with_current_margins(starts: np.ndarray, steps: dict[ModelKey, Step], block: Block) -> Block:
+    """The margins of the models that are still growing; those of finished ones are let go."""
+    rows = BinnedRows(block.bins, starts)
+    margins = {
+        index: step.current_margins(rows, block.margins[index])
+        for index, step in _of_set(steps, block)
+    }
+    return block._replace(margins=margins)
 
-        def merge(parts: pa.Table) -> pa.Table:
-            merged = pa.Table.from_batches(_pack_sums(_unpack_sums(parts)))
-            return merged.append_column("part", parts["part"][:1])
 
-        sums, n_parts = self._blocks.mapInArrow(sum_partition, _SUMS_SCHEMA), self._n_partitions
-        part = "spark_partition_id()"
-        while n_parts > _MERGE_FAN_IN:
-            sums = (
-                sums.withColumn("part", F.expr(f"{part} div {_MERGE_FAN_IN}"))
-                .groupBy("set_no", "candidate_no", "part")
-                .applyInArrow(merge, f"{_SUMS_SCHEMA}, part bigint")
-            )
-            part, n_parts = "part", math.ceil(n_parts / _MERGE_FAN_IN)
-        return _add_up(_unpack_sums(sums.toArrow()))
+def _leaf_covers(starts: np.ndarray, grown: dict[ModelKey, Ensemble], block: Block) -> Sums:
+    rows, covers = BinnedRows(block.bins, starts), {}
+    for index, ensemble in _of_set(grown, block):
+        depth = ensemble.settings.max_depth
+        reached = rows.positions(ensemble.trees["last_low_bin"], depth)
+        per_tree = [np.bincount(leaves, minlength=2**depth) for leaves in reached]
+        covers[block.set_no, index] = np.stack(per_tree)
+    return covers
 
 
-def _first_blocks(
-    binning: Binning, biases: dict[int, float], n_candidates: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        set_nos = np.asarray(batch["set_no"])
-        for set_no in np.unique(set_nos).tolist():
-            rows = batch.filter(set_nos == set_no)
-            yield Block(
-                set_no,
-                binning.apply(to_matrix(rows["inputs"])),
-                np.asarray(rows[LABEL]).astype("u1"),
-                np.asarray(rows["row_key"]).astype("u4"),
-                np.full((n_candidates, len(rows)), biases[set_no], "f4"),
-            ).to_batch()
+def _add(left: Sums, right: Sums) -> Sums:
+    return left | {key: left[key] + sums if key in left else sums for key, sums in right.items()}
 
 
-def _of_set(by_model: dict[ModelKey, Item], block: Block) -> list[tuple[int, Item]]:
-    return [(index, item) for (set_no, index), item in by_model.items() if set_no == block.set_no]
+def _sum_blocks(blocks: RDD, sums_of: Callable[[Block], Sums]) -> Sums:
+    depth = max(math.ceil(math.log(blocks.getNumPartitions(), _MERGE_FAN_IN)), 1)
+    return blocks.map(lambda block: sums_of(Block(*block))).treeReduce(_add, depth)
 
 
-def _gradient_sums(starts: np.ndarray, steps: dict[ModelKey, Step], block: Block) -> PartialSums:
-    rows = BinnedRows(block.bins, starts)
-    for index, step in _of_set(steps, block):
-        sums = step.gradient_sums(rows, block.labels, block.keys, block.margins[index])
-        yield (block.set_no, index), sums
+def _cached(source: RDD, make_block: Callable, checkpoint: bool) -> RDD:
+    """Blocks are cached as plain tuples, which spares each of them a copy of their class."""
+    blocks = source.map(lambda item: tuple(make_block(item))).persist(StorageLevel.MEMORY_AND_DISK)
+    if checkpoint:
+        blocks.checkpoint()
+    return blocks
 
 
-def _with_current_margins(starts: np.ndarray, steps: dict[ModelKey, Step], block: Block) -> Block:
-    rows, margins = BinnedRows(block.bins, starts), block.margins.copy()
-    for index, step in _of_set(steps, block):
-        margins[index] = step.current_margins(rows, margins[index])
-    return block._replace(margins=margins)
+def _updated(blocks: RDD, change: Callable[[Block], Block], checkpoint: bool) -> RDD:
+    return _cached(blocks, lambda block: change(Block(*block)), checkpoint)
 
 
-def _leaf_covers(starts: np.ndarray, grown: dict[ModelKey, Ensemble], block: Block) -> PartialSums:
-    rows = BinnedRows(block.bins, starts)
-    for index, ensemble in _of_set(grown, block):
-        depth = ensemble.settings.max_depth
-        reached = rows.positions(ensemble.trees, depth)
-        covers = [np.bincount(leaves, minlength=2**depth) for leaves in reached]
-        yield (block.set_no, index), np.concatenate(covers).astype(float)
+def _grow_all(blocks: RDD, starts: np.ndarray, ensembles: dict[ModelKey, Ensemble]) -> Sums:
+    """Grow the ensembles a level per pass, release the blocks and return the leaves' row counts."""
+    n_passes, older = 0, blocks
+    try:
+        while steps := {key: one.step() for key, one in ensembles.items() if not one.is_finished}:
+            for key, sums in _sum_blocks(blocks, partial(_gradient_sums, starts, steps)).items():
+                ensembles[key].grow(sums)
+            if older is not blocks:
+                older.unpersist()
+            n_passes, older = n_passes + 1, blocks
+            n_updates, since_update = divmod(n_passes, _PASSES_PER_UPDATE)
+            if not since_update:
+                steps = {key: ensembles[key].hand_over_trees() for key in steps}
+                change = partial(_with_current_margins, starts, steps)
+                blocks = _updated(blocks, change, n_updates % _UPDATES_PER_CHECKPOINT == 0)
+        return _sum_blocks(blocks, partial(_leaf_covers, starts, ensembles))
+    finally:
+        older.unpersist()
+        blocks.unpersist()
 
 
 def fit_boosted(sets: TrainingSets, set_nos: Sequence[int], candidates: Sequence[Boosted]) -> Fits:
     """Fit every candidate to every named set, all in the same passes over the data."""
     rows = sets.rows.where(F.col("set_no").isin(*set_nos))
-    n_rows = sum(sum(sets.classes(set_no)) for set_no in set_nos)
-    sample = rows.where(uniform(["set_no", "row_key"], "edges") < _ROWS_FOR_EDGES / n_rows)
-    binning = Binning(to_matrix(sample.select("inputs").toArrow()["inputs"]))
+    binning = Binning(bin_cuts(rows, sets.width))
     biases = {set_no: log_odds(*sets.classes(set_no)) for set_no in set_nos}
     ensembles = {
         (set_no, index): Ensemble(candidate, bias, binning, SEED)
@@ -201,30 +194,16 @@ def fit_boosted(sets: TrainingSets, set_nos: Sequence[int], candidates: Sequence
         for index, candidate in enumerate(candidates)
     }
 
-    n_row_fits = n_rows * len(candidates)
+    n_row_fits = sum(sum(sets.classes(set_no)) for set_no in set_nos) * len(candidates)
     worth_a_task = math.isqrt(n_row_fits * _TASK_OVERHEAD)
     n_tasks = settings.task_count(rows.sparkSession, n_row_fits, worth_a_task)
-    first_blocks = (
+    binned = (
         rows.repartitionByRange(n_tasks, "set_no", "row_key")
         .sortWithinPartitions("set_no")
-        .mapInArrow(partial(_first_blocks, binning, biases, len(candidates)), _BLOCK_SCHEMA)
+        .mapInArrow(partial(_binned, binning), _BLOCK_SCHEMA)
     )
-
-    def for_pass(task: Callable, pass_no: int, stored_at: int) -> Callable:
-        unfinished = {key: one for key, one in ensembles.items() if pass_no < one.n_passes}
-        steps = {key: one.step(pass_no, stored_at) for key, one in unfinished.items()}
-        return partial(task, binning.starts, steps)
-
-    with closing(_StoredBlocks(first_blocks)) as blocks:
-        stored_at = 0
-        for pass_no in range(max(ensemble.n_passes for ensemble in ensembles.values())):
-            if pass_no - stored_at == _PASSES_PER_STORE:
-                blocks.update(for_pass(_with_current_margins, pass_no, stored_at))
-                stored_at = pass_no
-            totals = blocks.sum_by_model(for_pass(_gradient_sums, pass_no, stored_at))
-            for key, sums in totals.items():
-                ensembles[key].grow(pass_no, sums)
-        covers = blocks.sum_by_model(partial(_leaf_covers, binning.starts, ensembles))
+    blocks = _cached(binned.rdd, partial(_first_block, biases, len(candidates)), checkpoint=True)
+    covers = _grow_all(blocks, binning.starts, ensembles)
     return {
         (candidates[index], set_no): ensemble.to_model(covers[set_no, index])
         for (set_no, index), ensemble in ensembles.items()

@@ -77,6 +77,53 @@ def test_each_stump_takes_the_best_of_all_splits(models, data):
         assert worths[0] == pytest.approx(max(worths), rel=1e-3)
 
 
+def test_every_split_of_a_deep_tree_is_the_best_for_its_round(models, data):
+    model, inputs = models[PENALISED], data[0]
+    links, nodes = model.links(), model.nodes
+    all_splits = [column < cut for column in inputs.T for cut in range(-5, 7)]
+
+    def gain(rows, low, gradients, hessians):
+        sides = [rows & low, rows & ~low]
+        if min(hessians[side].sum() for side in sides) < PENALISED.min_child_weight:
+            return 0
+        worths = [
+            max(abs(gradients[side].sum()) - PENALISED.reg_alpha, 0) ** 2
+            / (hessians[side].sum() + PENALISED.reg_lambda)
+            for side in (*sides, rows)
+        ]
+        return worths[0] + worths[1] - worths[2]
+
+    for root, (_, *slopes) in zip(links.roots, replay(model, *data), strict=True):
+        waiting = [(root, np.ones(len(inputs), bool), 0)]
+        for at, rows, depth in waiting:
+            best = max(gain(rows, low, *slopes) for low in all_splits)
+            if nodes["slot"][at] == LEAF:
+                assert depth == PENALISED.max_depth or best <= PENALISED.gamma + 1e-3
+                continue
+            low = inputs[:, nodes["slot"][at]] < nodes["threshold"][at]
+            found = [gain(rows, low, *slopes), nodes["gain"][at]]
+            assert found == pytest.approx([best, best], rel=1e-3)
+            waiting.append((links.low[at], rows & low, depth + 1))
+            waiting.append((links.high[at], rows & ~low, depth + 1))
+
+
+def test_rare_indicators_are_used_however_many_rows_there_are(spark):
+    marks = ", ".join(f"double(id div 12 = {slot})" for slot in range(10))
+    examples = spark.range(400_000).selectExpr(
+        "id as rownumber", f"array({marks}) as inputs", "int(id < 120 or id % 5 = 0) as exited"
+    )
+    (model,) = fit_models(examples, 10, [Boosted(6, max_depth=4)])
+    assert set(model.nodes["slot"]) == {LEAF, *range(10)}
+
+
+def test_bins_are_exact_quantiles_and_frequent_values_stand_alone(spark, any_limits):
+    inputs = "array(double(id), if(id < 40, id - 20d, 0d), 7d) as inputs"
+    even, mostly_zero, constant = boosting.bin_cuts(spark.range(3200).selectExpr(inputs), 3)
+    np.testing.assert_allclose(even, np.arange(99, 3199, 100))
+    assert list(mostly_zero.searchsorted([-1, 0, 1], "right")) == [0, 1, 2]
+    assert not len(constant)
+
+
 def test_each_tree_draws_its_own_inputs(models):
     splits = models[FEW_INPUTS].nodes[models[FEW_INPUTS].nodes["slot"] != LEAF]
     used = [frozenset(splits["slot"][splits["tree_no"] == tree]) for tree in range(12)]
@@ -92,17 +139,18 @@ def test_a_model_depends_neither_on_partitions_nor_on_its_companions(
     spark, examples, models, monkeypatch
 ):
     monkeypatch.setattr(boosting, "_MERGE_FAN_IN", 2)
-    monkeypatch.setattr(boosting, "_PASSES_PER_STORE", 2)
+    monkeypatch.setattr(boosting, "_PASSES_PER_UPDATE", 2)
     with configured(spark, {"spark.staygauge.groupRows": "40"}):
         (alone,) = fit_models(examples.repartition(3), 4, [HALF_THE_ROWS])
     np.testing.assert_array_equal(alone.nodes, models[HALF_THE_ROWS].nodes)
 
 
 def test_losing_all_cached_blocks_changes_nothing(spark, examples, models, monkeypatch):
-    def with_lost_cache(blocks, sums_of, sum_by_model=boosting._StoredBlocks.sum_by_model):
-        spark.catalog.clearCache()
-        return sum_by_model(blocks, sums_of)
+    def with_lost_cache(blocks, sums_of, sum_blocks=boosting._sum_blocks):
+        spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(blocks.id(), True)
+        return sum_blocks(blocks, sums_of)
 
-    monkeypatch.setattr(boosting._StoredBlocks, "sum_by_model", with_lost_cache)
-    monkeypatch.setattr(boosting, "_PASSES_PER_STORE", 2)
+    monkeypatch.setattr(boosting, "_sum_blocks", with_lost_cache)
+    monkeypatch.setattr(boosting, "_PASSES_PER_UPDATE", 2)
+    monkeypatch.setattr(boosting, "_UPDATES_PER_CHECKPOINT", 2)
     np.testing.assert_array_equal(fit_models(examples, 4, [STUMPS])[0].nodes, models[STUMPS].nodes)
