@@ -1,5 +1,6 @@
 """What counts as a present, complete or labelled value, and how codes become categories."""
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -53,3 +54,8 @@ def category_of_code(name: str) -> Column:
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The array of those names whose condition holds, in the order given."""
     return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
+
+
+def constant_array(values: Iterable[float | str], kind: str = "double") -> Column:
+    """An array of constants as one literal, where ``lit`` would make an expression of each."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")

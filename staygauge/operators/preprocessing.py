@@ -5,8 +5,9 @@ on: its imputer estimates the median, and its scaler divides by the sample devia
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -14,14 +15,22 @@ from pyspark.sql import functions as F
 
 from staygauge.core.frames import small_table
 from staygauge.core.ordering import running_totals
-from staygauge.functions.values import category_of_code, decoded, finite, folded, present
+from staygauge.core.storage import materialize
+from staygauge.functions.values import (
+    category_of_code,
+    constant_array,
+    decoded,
+    finite,
+    folded,
+    present,
+)
 from staygauge.operators.drift import numeric_values
 from staygauge.schema import CATEGORIES, FEATURES, NUMERIC_FEATURES, require_columns
 from staygauge.session import run_together
 from staygauge.sources.catalog import SCHEMAS, load
 
-# More inputs than this mean that a category column holds free text; fitting refuses it.
-MOST_INPUTS = 10_000
+# Tables give each input a column of its own up to this many, and hold the array beyond that.
+MOST_NAMED_COLUMNS = 1_000
 
 # Sketched quantiles are off by at most 0.001 of the rows, so these two enclose the median.
 _MEDIAN_BRACKET = (0.495, 0.505)
@@ -38,38 +47,54 @@ class Slot(NamedTuple):
     center: float = 0.0
     spread: float = 1.0
 
-    def raw(self, cleaned: Column) -> Column:
-        """The input before scaling, from its source column with null for a missing value."""
-        value = (cleaned == self.category).cast("double") if self.category else cleaned
-        return F.coalesce(value, F.lit(self.fill_value))
-
-    def scaled(self, cleaned: Column) -> Column:
+    def scaled(self, raw: Column | float) -> Column | float:
         """The input as a model sees it."""
-        if (self.center, self.spread) == (0, 1):
-            return self.raw(cleaned)
-        return (self.raw(cleaned) - self.center) / self.spread
-
-
-def _category_slots(train: DataFrame, columns: Sequence[str]) -> list[Slot]:
-    if not columns:
-        return []
-    counts = (
-        train.select(*[folded(name).alias(name) for name in columns])
-        .unpivot([], list(columns), "column_name", "category")
-        .groupBy("column_name", "category")
-        .agg(F.count("category").alias("n"))
-        .where("n > 0")
-        .orderBy("category")
-        .take(MOST_INPUTS + 1)
+        return raw if (self.center, self.spread) == (0, 1) else (raw - self.center) / self.spread
+
+
+def _indicators(slots: Sequence[Slot], category: Column) -> Column:
+    """The inputs of one column's categories. The expression is the same size for any number."""
+    off, on = (constant_array(slot.scaled(raw) for slot in slots) for raw in (0.0, 1.0))
+    filled = constant_array(slot.scaled(slot.fill_value) for slot in slots)
+    names = constant_array((slot.category for slot in slots), "string")
+    place = F.array_position(names, category).cast("int")
+    known = F.concat(
+        F.slice(off, 1, place - 1), F.slice(on, place, 1), F.slice(off, place + 1, len(slots))
+    )
+    return F.when(F.isnull(category), filled).when(place > 0, known).otherwise(off)
+
+
+def _category_counts(train: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How often each ``category`` occurs in the column at ``column_no``."""
+    values = F.array(*map(folded, columns)).cast("array<string>")
+    found = train.select(F.posexplode(values).alias("column_no", "category")).dropna()
+    return found.groupBy("column_no", "category").count()
+
+
+def _modes(counts: DataFrame, n_columns: int) -> list[str | None]:
+    """Each column's most frequent category, with ties to the smallest."""
+    mode = F.min(F.struct(-F.col("count"), "category"))["category"]
+    found = dict(counts.groupBy("column_no").agg(mode).collect())
+    return [found.get(column_no) for column_no in range(n_columns)]
+
+
+def _category_parameters(train: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A row of parameters per category, with a ``position`` that rises in the order of slots."""
+    in_order = _category_counts(train, columns).orderBy("column_no", "category")
+    counts = materialize(in_order.withColumn("position", F.monotonically_increasing_id()))
+    column, mode = (
+        F.get(constant_array(values, "string"), "column_no")
+        for values in (columns, _modes(counts, len(columns)))
+    )
+    return counts.select(
+        F.concat(F.lit("cat__"), column, F.lit("_"), "category").alias("feature"),
+        column.alias("source_column"),
+        "category",
+        (F.col("category") == mode).cast("double").alias("fill_value"),
+        F.lit(0.0).alias("center"),
+        F.lit(1.0).alias("spread"),
+        "position",
     )
-    if len(counts) > MOST_INPUTS:
-        raise ValueError(f"More than {MOST_INPUTS} categories in {', '.join(columns)}")
-    slots = []
-    for name in columns:
-        found = {row.category: row.n for row in counts if row.column_name == name}
-        mode = max(found, key=found.get, default=None)
-        slots += [Slot(f"cat__{name}_{one}", name, one, float(one == mode)) for one in found]
-    return slots
 
 
 def _summaries(train: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
@@ -127,6 +152,47 @@ def _numeric_slots(train: DataFrame, columns: Sequence[str]) -> list[Slot]:
     return [_numeric_slot(one, summaries[one], medians[one]) for one in columns if one in medians]
 
 
+def _learn(
+    train: DataFrame, categories: Sequence[str], numbers: Sequence[str]
+) -> tuple[DataFrame, list[Slot]]:
+    require_columns(train, [*categories, *numbers])
+    work = [lambda: _category_parameters(train, categories), lambda: _numeric_slots(train, numbers)]
+    return tuple(run_together(train.sparkSession, work))
+
+
+def parameter_table(
+    train: DataFrame,
+    categories: Sequence[str] = CATEGORIES,
+    numbers: Sequence[str] = NUMERIC_FEATURES,
+) -> DataFrame:
+    """The table of ``Preprocessor.fit``, made without gathering the categories in one place."""
+    indicators, scaled = _learn(train, categories, numbers)
+    counted = running_totals(indicators.withColumn("one", F.lit(1)), ["one"], "position", ["one"])
+    first = indicators.count()
+    rows = [{"slot": slot_no, **slot._asdict()} for slot_no, slot in enumerate(scaled, first)]
+    numeric = small_table(train.sparkSession, rows, SCHEMAS["saved_features"])
+    numbered = counted.withColumn("slot", F.expr("int(one_upto - 1)"))
+    return numbered.select(*numeric.columns).union(numeric)
+
+
+def impute(customers: DataFrame, train: DataFrame) -> DataFrame:
+    """Fill the ten features with the modes and medians of ``train``; ``n_missing`` counts gaps."""
+    modes, scaled = run_together(
+        train.sparkSession,
+        [
+            lambda: _modes(_category_counts(train, CATEGORIES), len(CATEGORIES)),
+            lambda: _numeric_slots(train, NUMERIC_FEATURES),
+        ],
+    )
+    fills = dict(zip(CATEGORIES, modes)) | {slot.source_column: slot.fill_value for slot in scaled}
+    n_missing = " + ".join(f"int({name} is null)" for name in FEATURES)
+    return (
+        customers.withColumns({name: present(name) for name in FEATURES})
+        .withColumn("n_missing", F.expr(n_missing))
+        .withColumns({name: F.coalesce(name, F.lit(fill)) for name, fill in fills.items()})
+    )
+
+
 @dataclass(frozen=True)
 class Preprocessor:
     """The inputs of a model, in order, and how each is made from a customer's columns."""
@@ -145,20 +211,15 @@ class Preprocessor:
         Ties for the most frequent category go to the smallest. A column without any value gives
         no input. ``schema.columns_by_kind`` picks the columns of any other table by their types.
         """
-        require_columns(train, [*categories, *numbers])
-        indicators, scaled = run_together(
-            train.sparkSession,
-            [lambda: _category_slots(train, categories), lambda: _numeric_slots(train, numbers)],
-        )
-        return cls((*indicators, *scaled))
+        indicators, scaled = _learn(train, categories, numbers)
+        learned = cls.from_table(indicators.withColumnRenamed("position", "slot"))
+        return cls((*learned.slots, *scaled))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Preprocessor":
-        """Load a preprocessor from the rows of ``to_table``."""
-        rows = table.orderBy("slot").select(*Slot._fields).take(MOST_INPUTS + 1)
-        if len(rows) > MOST_INPUTS:
-            raise ValueError(f"A saved preprocessor cannot have more than {MOST_INPUTS} inputs")
-        return cls(tuple(Slot(*row) for row in rows))
+        """Load a preprocessor from the rows of ``to_table``: as many as one encoded row is wide."""
+        rows = sorted(table.select("slot", *Slot._fields).collect())
+        return cls(tuple(Slot(*row[1:]) for row in rows))
 
     @classmethod
     def saved(cls, spark: SparkSession, folder: str) -> "Preprocessor":
@@ -180,9 +241,7 @@ class Preprocessor:
         """The number of inputs."""
         return len(self.slots)
 
-    def _with_array(
-        self, rows: DataFrame, name: str, entry: Callable[[Slot, Column], Column], text_codes: bool
-    ) -> DataFrame:
+    def _with_array(self, rows: DataFrame, name: str, text_codes: bool) -> DataFrame:
         is_category = {slot.source_column: bool(slot.category) for slot in self.slots}
         require_columns(rows, is_category)
         kinds = {column.lower(): kind for column, kind in rows.dtypes}
@@ -194,9 +253,15 @@ class Preprocessor:
                 return category_of_code(column)
             return F.coalesce(decoded(column), folded(column)) if text_codes else folded(column)
 
+        def number(slot: Slot) -> Column:
+            return slot.scaled(F.coalesce(f"_{slot.source_column}", F.lit(slot.fill_value)))
+
         helpers = {f"_{column}": cleaned(column) for column in is_category}
-        entries = [entry(slot, F.expr(f"_{slot.source_column}")) for slot in self.slots]
-        array = F.array(*entries) if entries else F.array().cast("array<double>")
+        parts = [
+            _indicators(list(run), F.col(f"_{column}")) if column else F.array(*map(number, run))
+            for column, run in groupby(self.slots, lambda one: one.category and one.source_column)
+        ]
+        array = F.concat(*parts) if parts else F.array().cast("array<double>")
         return rows.withColumns(helpers).withColumn(name, array).drop(*helpers)
 
     def encode(self, rows: DataFrame, text_codes: bool = False) -> DataFrame:
@@ -204,31 +269,23 @@ class Preprocessor:
 
         Category columns of a numeric type hold codes. With ``text_codes``, so do digits in text.
         """
-        return self._with_array(rows, "inputs", Slot.scaled, text_codes)
+        return self._with_array(rows, "inputs", text_codes)
 
     def with_raw_inputs(self, rows: DataFrame) -> DataFrame:
         """Add the array ``raw_inputs``: the inputs after filling and before scaling."""
-        return self._with_array(rows, "raw_inputs", Slot.raw, text_codes=False)
-
-    def named_inputs(self) -> list[Column]:
-        """The elements of ``inputs`` as one named column each."""
-        return [F.expr(f"inputs[{slot}]").alias(name) for slot, name in enumerate(self.features)]
-
-    def gathered_inputs(self) -> Column:
-        """The columns of ``named_inputs`` as the array ``inputs`` again."""
+        unscaled = Preprocessor(tuple(slot._replace(center=0, spread=1) for slot in self.slots))
+        return unscaled._with_array(rows, "raw_inputs", text_codes=False)
+
+    def named_inputs(self, array: str = "inputs") -> list[Column]:
+        """An array with an element per input as one named column each, if they are not too many."""
+        if self.width > MOST_NAMED_COLUMNS:
+            return [F.col(array)]
+        return [F.expr(f"{array}[{slot}]").alias(name) for slot, name in enumerate(self.features)]
+
+    def gather_inputs(self, table: DataFrame) -> DataFrame:
+        """Turn the columns of ``named_inputs`` into the array ``inputs`` again."""
+        if self.width > MOST_NAMED_COLUMNS:
+            return table
         quoted = ["`" + name.replace("`", "``") + "`" for name in self.features]
-        return F.array(*quoted).cast("array<double>").alias("inputs")
-
-    def impute(self, customers: DataFrame) -> DataFrame:
-        """Fill the ten features in place, unscaled, and count the gaps in ``n_missing``."""
-        fills = {
-            slot.source_column: slot.category or slot.fill_value
-            for slot in self.slots
-            if slot.fill_value or not slot.category
-        }
-        n_missing = " + ".join(f"int({name} is null)" for name in FEATURES)
-        return (
-            customers.withColumns({name: present(name) for name in FEATURES})
-            .withColumn("n_missing", F.expr(n_missing))
-            .withColumns({name: F.coalesce(name, F.lit(fill)) for name, fill in fills.items()})
-        )
+        inputs = F.array(*quoted).cast("array<double>")
+        return table.withColumn("inputs", inputs).drop(*self.features)

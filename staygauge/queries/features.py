@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staygauge.core.storage import new_folder
 from staygauge.operators import sketches
-from staygauge.operators.preprocessing import Preprocessor
+from staygauge.operators.preprocessing import Preprocessor, impute, parameter_table
 from staygauge.plans.transformation import transform
 from staygauge.schema import LABEL, NUMERIC_FEATURES
 from staygauge.sources.catalog import (
@@ -31,14 +31,13 @@ def fit_preprocessor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn fill values, categories, means and deviations, and save them as a table."""
-    parameters = Preprocessor.fit(load(spark, data_dir, "train_customers")).to_table(spark)
+    parameters = parameter_table(load(spark, data_dir, "train_customers"))
     return write_table(parameters, output_dir or new_folder(spark, "preprocessor")).read()
 
 
 def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sets with their gaps filled by the train set's medians and most frequent categories."""
-    preprocessor = Preprocessor.fit(load(spark, data_dir, "train_customers"))
-    return preprocessor.impute(load_customers(spark, data_dir))
+    return impute(load_customers(spark, data_dir), load(spark, data_dir, "train_customers"))
 
 
 def apply_saved_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,12 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from staygauge.core.frames import small_table
-from staygauge.operators import preprocessing
 from staygauge.operators.preprocessing import Preprocessor
 from staygauge.plans.transformation import FeatureSets, transform
+from staygauge.queries import features
 from staygauge.schema import columns_by_kind
 from tests.odd_rows import CUSTOMER, request
 from tests.support import read, table_of
@@ -55,10 +56,20 @@ def test_codes_and_spelled_categories_give_the_same_inputs(spark, bundle):
     assert inputs(customers(spark, {"geography": "1"}))[:3] == [0, 0, 0]
 
 
-def test_free_text_in_a_category_column_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(preprocessing, "MOST_INPUTS", 5)
-    with pytest.raises(ValueError, match="categories"):
-        Preprocessor.fit(customers(spark, *[{"geography": f"place {n}"} for n in range(9)]))
+def test_every_row_survives_any_number_of_categories(spark, tables_of):
+    places = [f"place {number:05}" for number in range(10_050)]
+    spellings = [*places, "place 00007", None]
+    train = [CUSTOMER | {"rownumber": n, "geography": one} for n, one in enumerate(spellings)]
+    folder = tables_of(train_customers=train, test_customers=[CUSTOMER | {"rownumber": 0}])
+
+    parameters = features.fit_preprocessor(spark, folder).orderBy("slot").toPandas()
+    assert list(parameters.slot) == list(range(len(places) + 9))
+    assert list(parameters.category[: len(places)]) == places
+    filled = features.impute_missing_values(spark, folder).where("n_missing > 0")
+    assert [row.geography for row in filled.collect()] == ["place 00007"]
+    encoded = features.transform_features(spark, folder).orderBy(F.desc("dataset"), "rownumber")
+    first_one = encoded.select(F.array_position("features", 1.0) - 1).toPandas().iloc[:, 0]
+    assert list(first_one) == [*range(len(places)), 7, 7, len(places)]
 
 
 def test_feature_tables_have_named_columns_and_a_loadable_preprocessor(spark, folder):
