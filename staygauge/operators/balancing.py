@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygauge import settings
+from staygauge.core.joins import hashed_piece, join_lookup
 from staygauge.core.ordering import shuffled_places
 from staygauge.core.storage import materialize
 from staygauge.functions.hashing import uniform
@@ -91,20 +92,19 @@ def oversample(examples: DataFrame, width: int, seed: int = SEED) -> DataFrame:
         .agg(F.sort_array(F.collect_list("neighbour")).alias("neighbours"))
     )
     partners = minority.selectExpr("set_no", "id as neighbour", "inputs as far_inputs")
-    return (
-        bases.join(choices, ["id", "set_no"])
-        .join(draws, ["set_no", "shuffle_no"])
-        .withColumn("neighbour", F.get("neighbours", "choice"))
-        .join(partners, ["set_no", "neighbour"])
-        .selectExpr(
-            "set_no",
-            "synthetic_no",
-            "id as base_row",
-            "neighbour",
-            "gap",
-            "zip_with(inputs, far_inputs, (near, far) -> near + gap * (far - near)) as inputs",
-            LABEL,
-        )
+    # A tiny minority, or many copies of one point, sends a large share of the draws to few keys.
+    piece = hashed_piece("synthetic_no")
+    choosers = bases.join(choices, ["id", "set_no"])
+    based = join_lookup(draws, choosers, ["set_no", "shuffle_no"], piece)
+    aimed = based.withColumn("neighbour", F.get("neighbours", "choice"))
+    return join_lookup(aimed, partners, ["set_no", "neighbour"], piece).selectExpr(
+        "set_no",
+        "synthetic_no",
+        "id as base_row",
+        "neighbour",
+        "gap",
+        "zip_with(inputs, far_inputs, (near, far) -> near + gap * (far - near)) as inputs",
+        LABEL,
     )
 
 

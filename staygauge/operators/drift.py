@@ -4,11 +4,13 @@ Samples are long tables of group columns and a ``value``. A null value counts fo
 makes its group appear in the report.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staygauge.core.joins import hashed_piece, join_lookup
 from staygauge.core.ordering import running_totals
 from staygauge.functions.values import category_of_code, finite, folded
 from staygauge.schema import CATEGORIES, NUMERIC_DECLARED
@@ -126,23 +128,22 @@ def compare_with_baseline(
     grid = (
         base.selectExpr("column_name", "value", "int(value is not null) as base")
         .union(steps.selectExpr("column_name", "value", "0"))
-        .groupBy(F.col("column_name").alias("base_column"), F.col("value").alias("base_value"))
+        .groupBy("column_name", "value")
         .agg(F.sum("base").alias("base"), F.max("base").alias("occurs"))
     )
-    base_steps = running_totals(grid, ["base_column"], "base_value", ["base", "occurs"])
+    base_steps = running_totals(grid, ["column_name"], "value", ["base", "occurs"])
+    # A common value has a row from nearly every sample, so the join is salted by sample.
+    sides = (side.fillna(-math.inf, "value") for side in (steps, base_steps))
+    paired = join_lookup(*sides, ["column_name", "value"], hashed_piece(*by))
     gap_before_value = F.expr(
         "abs(try_divide(base_upto - base, base_all) - try_divide(cur_upto - cur, cur_all))"
     )
-    gaps = (
-        steps.join(base_steps, F.expr("column_name = base_column and value <=> base_value"))
-        .groupBy(*group)
-        .agg(
-            F.expr("max(base_all) as n_base"),
-            F.expr("sum(cur) as n_cur"),
-            F.expr("max(occurs_all) as base_values"),
-            F.expr("count_if(cur > 0) as cur_values"),
-            F.max(F.greatest(gap_at_value(), gap_before_value)).alias("gap"),
-        )
+    gaps = paired.groupBy(*group).agg(
+        F.expr("max(base_all) as n_base"),
+        F.expr("sum(cur) as n_cur"),
+        F.expr("max(occurs_all) as base_values"),
+        F.expr("count_if(cur > 0) as cur_values"),
+        F.max(F.greatest(gap_at_value(), gap_before_value)).alias("gap"),
     )
     return _verdicts(gaps, group, significance)
 

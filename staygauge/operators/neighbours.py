@@ -156,9 +156,8 @@ def _search(points: DataFrame, cells: Cells, search: _CellSearch, miss_share: fl
     home = _home_matches(points, cells, search)
     if not cells.level_sizes:
         return _best(home, None, search.k)
-    home, effort = materialize(home), 1.0
-    if miss_share and cells.n_points > settings.group_rows(points.sparkSession):
-        effort = _effort_needed(home, cells, search, miss_share)
+    home = materialize(home)
+    effort = _effort_needed(home, cells, search, miss_share) if miss_share else 1.0
     away = _away_matches(cells.visits(home, home, effort), home, cells, search)
     return _best(home, away, search.k)
 
@@ -192,9 +191,9 @@ def nearest_neighbours(
 
     ``miss_share`` allows about that share of the true neighbours to be replaced by slightly
     farther ones, which spares the visits to the most distant cells. How many can be spared is
-    measured on a sample. Inputs too small for that to pay are searched exactly.
+    measured on a sample, in the same way at every size.
     """
-    points = points.select("set_no", "id", "inputs")
+    points = points.select("set_no", "id", F.col("inputs").cast("array<double>"))
     # A point's first k + 1 copies are all that any search can need. One more is kept as a sign
     # that there are others. The hash only spares the sort from comparing whole arrays.
     hashed = points.withColumn("hash", F.xxhash64("set_no", "inputs"))

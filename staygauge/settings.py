@@ -1,11 +1,13 @@
 """Size limits that decide how work is split. Each can be set in the Spark configuration."""
 
+import logging
 import math
 
 from pyspark.sql import SparkSession
 
+_log = logging.getLogger(__name__)
+
 _PREFIX = "spark.staygauge."
-_MOST_TASKS = 50_000
 _GROUPS_PER_TASK = 8
 _BANDS_PER_SHUFFLE_PARTITION = 8
 _FEWEST_ROWS_PER_TASK = 2_000
@@ -26,15 +28,23 @@ def cell_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(_PREFIX + "cellRows", "2048"))
 
 
+def most_tasks(spark: SparkSession) -> int:
+    """Pieces that one step is cut into at most. Beyond that many, pieces outgrow ``group_rows``."""
+    return int(spark.conf.get(_PREFIX + "mostTasks", "50000"))
+
+
 def group_count(spark: SparkSession, n_rows: int) -> int:
     """Number of pieces to cut ``n_rows`` into so that each is of a comfortable size."""
-    return min(max(math.ceil(n_rows / group_rows(spark)), 1), _MOST_TASKS)
+    wanted, most = max(math.ceil(n_rows / group_rows(spark)), 1), most_tasks(spark)
+    if wanted > most:
+        _log.warning("%d rows call for %d pieces; raise %smostTasks", n_rows, wanted, _PREFIX)
+    return min(wanted, most)
 
 
 def band_count(spark: SparkSession, n_rows: int = 0) -> int:
     """Bands to cut a sort order into: enough to be small, and to fill a shuffle evenly."""
     even = _BANDS_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(min(even, _MOST_TASKS), group_count(spark, n_rows))
+    return max(min(even, most_tasks(spark)), group_count(spark, n_rows))
 
 
 def task_count(spark: SparkSession, n_rows: int, fewest_rows: int = _FEWEST_ROWS_PER_TASK) -> int:

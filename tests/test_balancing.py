@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from staygauge.core.frames import small_table
 from staygauge.operators import balancing
@@ -132,3 +133,27 @@ def test_the_quick_search_misses_few_and_the_exact_none(spark, medium_dir, query
     assert len(found) == 5 * len(minority)
     misses = (found.distance > found.rownumber.map(fifth) + 1e-12).mean()
     assert allowed_misses / 2 <= misses <= allowed_misses
+
+
+def test_the_quick_search_is_one_method_whatever_the_size_settings(spark, medium_dir):
+    results = []
+    for group_rows in ("1000", "250000"):
+        with configured(spark, SMALL_CELLS | {"spark.staygauge.groupRows": group_rows}):
+            results.append(sampling.approx_minority_neighbours(spark, medium_dir).toArrow())
+    assert_same(*results)
+
+
+def test_a_third_of_the_minority_on_one_point_is_spread_without_adaptive_help(spark):
+    examples = spark.range(40_000).selectExpr(
+        "id as rownumber", "array(if(id % 3 = 0, 0d, id)) as inputs", "int(id < 3000) as exited"
+    )
+    unhelped = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.staygauge.broadcastRows": "0",
+    }
+    with configured(spark, unhelped):
+        synthetic = balancing.oversample(examples, 1)
+        sizes = synthetic.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert sizes.sum() == 34_000 and sizes.max() < 1.5 * sizes.mean()
