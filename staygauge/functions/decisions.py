@@ -18,6 +18,11 @@ def flagged(p: Column, threshold: float = SERVING_THRESHOLD) -> Column:
     return (p >= threshold).cast("int")
 
 
+def decision_change(before: Column, after: Column) -> Column:
+    """How a prediction differs from an earlier one: 'same', 'newly_flagged' or 'cleared'."""
+    return F.when(after == before, "same").when(after == 1, "newly_flagged").otherwise("cleared")
+
+
 def churn_probability(p: Column) -> Column:
     """The probability as it is logged and exported: four decimals."""
     return F.round(p, 4)

@@ -123,11 +123,7 @@ def replay(predictions: DataFrame, scorer: Scorer) -> DataFrame:
     logged = predictions.selectExpr(
         *LINE_KEY, "churn_probability logged_probability", "prediction logged_prediction", "input.*"
     )
-    outcome = (
-        F.when(F.col("prediction") == F.col("logged_prediction"), "same")
-        .when(F.col("prediction") == 1, "newly_flagged")
-        .otherwise("cleared")
-    )
+    outcome = decisions.decision_change(F.col("logged_prediction"), F.col("prediction"))
     return scorer.score(logged).select(
         *LINE_KEY,
         "logged_probability",

@@ -1,13 +1,13 @@
 """Loading the service's text logs into tables. Loading the same lines again adds nothing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from staygauge.core.storage import materialize
 from staygauge.session import run_together
 from staygauge.sources.csv_lines import LINE_KEY
 from staygauge.sources.feedback_log import feedback_entry, read_messages
 from staygauge.sources.prediction_log import broken_entries, parse_entries, whole_entries
-from staygauge.sources.tables import LogTable
+from staygauge.sources.tables import LayeredTable, LogTable
 
 
 def load_predictions(lines: DataFrame, folder: str) -> DataFrame:
@@ -23,13 +23,27 @@ def load_predictions(lines: DataFrame, folder: str) -> DataFrame:
     return predictions
 
 
-def load_feedback(lines: DataFrame, path: str) -> DataFrame:
-    """Add a log's messages to the feedback table, and return them.
+def feedback_table(spark: SparkSession, folder: str) -> LayeredTable:
+    """The newest revision of each message that was loaded into a folder."""
+    return LayeredTable(spark, f"{folder}/messages", LINE_KEY)
 
-    A message is stored as it first appears, so load a file only once all its lines are there.
+
+def load_feedback(lines: DataFrame, folder: str) -> DataFrame:
+    """Add a log's lines to the feedback table, and return all messages of their files.
+
+    The raw lines are kept, and a message that late lines change is appended again as a new
+    revision. Any batching of the lines thus leaves the same table as one load.
     """
-    messages = materialize(read_messages(lines))
-    LogTable(lines.sparkSession, path, LINE_KEY, "written_at").append_new(messages)
+    spark, lines = lines.sparkSession, materialize(lines.select(*LINE_KEY, "line").distinct())
+    raw, table = LayeredTable(spark, f"{folder}/lines", LINE_KEY), feedback_table(spark, folder)
+    files = lines.select("file_id")
+
+    def add_unknown(rows: DataFrame, stored: LayeredTable) -> None:
+        stored.add(rows.subtract(stored.read(among=files)) if stored.exists() else rows)
+
+    add_unknown(lines, raw)
+    messages = materialize(read_messages(raw.read(among=files)))
+    add_unknown(messages, table)
     return messages
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staygauge.core.storage import materialize
@@ -12,8 +12,10 @@ from staygauge.models.scoring import Scorer, known_customer_requests
 from staygauge.schema import CATEGORIES, DECLARED, DECLARED_TYPES
 from staygauge.sources.catalog import without_retries
 from staygauge.sources.csv_lines import LINE_KEY, read_records
-from staygauge.sources.tables import LogTable, Table, VersionedFolder, write_tables
+from staygauge.sources.tables import LayeredTable, LogTable, Table, version_name
 
+# The columns that an export must name to be merged by customer, and the form of a customer id.
+MASTER_TYPES = {"customerid": "string", **DECLARED_TYPES}
 _CUSTOMER_ID = r"\A[0-9]{1,18}\z"
 
 
@@ -32,46 +34,42 @@ class LatestTable:
     count_column: str
 
     @property
-    def _versions(self) -> VersionedFolder:
-        return VersionedFolder(self.spark, self.folder)
+    def _order(self) -> list[str]:
+        return [self.time_column, *self.identity]
 
-    def _part(self, name: str) -> DataFrame:
-        version = self._versions.current()
-        if version is None:
-            raise FileNotFoundError(f"Nothing has been merged into {self.folder}")
-        return Table(self.spark, f"{version.path}/{name}").read()
+    @property
+    def _latest(self) -> LayeredTable:
+        return LayeredTable(self.spark, f"{self.folder}/latest", ["customerid"], self._per_customer)
+
+    def _per_customer(self, rows: DataFrame) -> DataFrame:
+        others = rows.drop("customerid", self.count_column).columns
+        newest = rows.groupBy("customerid").agg(
+            F.max_by(F.struct(*others), F.struct(*self._order)).alias("newest"),
+            F.sum(self.count_column).alias(self.count_column),
+        )
+        return newest.select("customerid", "newest.*", self.count_column)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._part("latest")
+        return self._latest.read()
 
     def merge(self, batch: DataFrame) -> None:
         """Insert new customers and update known ones from a batch of distinct rows.
 
-        A version lists the rows that it merged, so both become visible together. They enter the
-        ledger at the start of the next merge; a stop at any point thus never counts a row twice.
+        Only the batch's customers are written, and no stored customer is read. A layer names the
+        rows that it merged, so both become visible together. They enter the ledger at the start of
+        the next merge; a stop at any point thus never counts a row twice.
         """
-        order = [self.time_column, *self.identity]
         ledger = LogTable(self.spark, f"{self.folder}/ledger", self.identity, self.time_column)
-        is_first = self._versions.current() is None
-        if not is_first:
-            ledger.append_new(self._part("merged"))
+        merged = Table(self.spark, f"{self.folder}/merged")
+        if notes := self._latest.notes:
+            reader = self.spark.read.schema(batch.select(*self._order).schema)
+            ledger.append_new(reader.parquet(f"{merged.path}/{notes['merged']}"))
             batch = ledger.unseen(materialize(batch))
         fresh = materialize(batch)
-
-        rows = fresh.withColumn(self.count_column, F.lit(1))
-        others = [name for name in batch.columns if name != "customerid"]
-        latest = (
-            (rows if is_first else rows.unionByName(self.read()))
-            .groupBy("customerid")
-            .agg(
-                F.max_by(F.struct(*others), F.struct(*order)).alias("newest"),
-                F.sum(self.count_column).alias(self.count_column),
-            )
-            .select("customerid", "newest.*", self.count_column)
-        )
-        with self._versions.publish() as path:
-            write_tables(path, {"latest": latest, "merged": fresh.select(*order)})
+        listing = version_name(merged.replace(fresh.select(*self._order)).location)
+        counted = fresh.withColumn(self.count_column, F.lit(1))
+        self._latest.add(self._per_customer(counted), merged=listing)
 
 
 def customer_master(spark: SparkSession, folder: str) -> LatestTable:
@@ -79,14 +77,22 @@ def customer_master(spark: SparkSession, folder: str) -> LatestTable:
     return LatestTable(spark, folder, "delivered_at", LINE_KEY, "n_versions")
 
 
+def has_customer_id() -> Column:
+    """Whether a parsed record's customer id is a number. Never null."""
+    return F.coalesce(F.col("customerid").rlike(_CUSTOMER_ID), F.lit(False))
+
+
+def as_master_rows(records: DataFrame) -> DataFrame:
+    """Parsed records with a customer id, in the form that the master keeps."""
+    return records.withColumns({name: folded(name) for name in CATEGORIES}).select(
+        F.col("customerid").try_cast("bigint"), *DECLARED, *LINE_KEY, "delivered_at"
+    )
+
+
 def customer_records(lines: DataFrame) -> DataFrame:
     """The well-typed records of exports that have a numeric customer id."""
-    return (
-        read_records(lines, {"customerid": "string", **DECLARED_TYPES})
-        .where(F.col("well_typed") & F.col("customerid").rlike(_CUSTOMER_ID))
-        .withColumns({name: folded(name) for name in CATEGORIES})
-        .select(F.col("customerid").try_cast("bigint"), *DECLARED, *LINE_KEY, "delivered_at")
-    )
+    records = read_records(lines, MASTER_TYPES)
+    return as_master_rows(records.where(F.col("well_typed") & has_customer_id()))
 
 
 def latest_scores(spark: SparkSession, folder: str) -> LatestTable:

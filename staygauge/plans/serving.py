@@ -1,30 +1,103 @@
 """Scoring uploaded files, API requests and form posts, and recording the results."""
 
+import logging
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staygauge import settings
+from staygauge.core.joins import join_lookup
 from staygauge.core.storage import materialize
-from staygauge.functions.values import is_complete
+from staygauge.functions.decisions import SERVING_THRESHOLD
+from staygauge.functions.values import is_complete, is_labelled
 from staygauge.models.scoring import Scorer, receipts
-from staygauge.operators import csv_quality
-from staygauge.schema import FEATURES, UPLOAD_TYPES
+from staygauge.operators import csv_quality, thresholds
+from staygauge.schema import FEATURES, LABEL, UPLOAD_TYPES
 from staygauge.session import run_together
 from staygauge.sources.catalog import without_retries
 from staygauge.sources.csv_lines import LINE_KEY, read_records, stretch
 from staygauge.sources.forms import parse_forms
 from staygauge.sources.prediction_log import prediction_line
-from staygauge.sources.tables import LogTable, write_table, write_tables
-
-_ANSWER = ("prediction", "churn_percent", "risk_tier")
+from staygauge.sources.tables import (
+    LayeredTable,
+    LogTable,
+    Table,
+    VersionedFolder,
+    version_name,
+    write_table,
+)
+
+_log = logging.getLogger(__name__)
+
+_ANSWER = ("prediction", "churn_percent", "risk_tier", "p")
+
+
+@dataclass(frozen=True)
+class ScoredUploads:
+    """Everything that ``score_uploads`` has written to a folder. An upload's last scoring counts."""
+
+    spark: SparkSession
+    folder: str
+
+    @property
+    def _receipts(self) -> LayeredTable:
+        return LayeredTable(self.spark, f"{self.folder}/receipts", ["file_id"])
+
+    @property
+    def _batches(self) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.folder}/batches")
+
+    def receipts(self) -> DataFrame:
+        """Each upload's status and counts, and the ``result_folder`` with its CSV if accepted."""
+        folder = F.concat(F.lit(f"{self.folder}/"), "results", F.lit("/file_id="), "file_id")
+        located = F.when(F.col("status") == "accepted", folder)
+        return self._receipts.read().withColumn("result_folder", located).drop("batch", "results")
+
+    def _current(self, name: str) -> DataFrame:
+        tables = [
+            Table(self.spark, f"{path}/{name}").read().withColumn("batch", F.lit(version_name(path)))
+            for path, _ in self._batches.finished()
+        ]
+        rows, last = reduce(DataFrame.union, tables), self._receipts.read()
+        on = ["file_id", "batch"]
+        return join_lookup(rows, last.select(on), on, stretch(rows)).drop("batch")
+
+    def results(self) -> DataFrame:
+        """The scored records of all uploads."""
+        return self._current("results")
+
+    def quarantine(self) -> DataFrame:
+        """The records of all uploads that could not be scored, as raw text."""
+        return self._current("quarantine")
+
+    def _write_results(self, results: DataFrame, per_upload: DataFrame, path: str) -> str:
+        """One CSV file per accepted upload, and more only for one too long for a task."""
+        n_tasks = settings.task_count(self.spark, results.count())
+        by_upload = results.repartition(n_tasks, "file_id", stretch(results))
+        in_order = by_upload.sortWithinPartitions(*LINE_KEY)
+        location = write_table(in_order, path, ["file_id"], file_format="csv").location
+        # Spark writes no file for no rows, so there the header is written as the only row.
+        header = [F.lit(name).alias(name) for name in results.drop("file_id").columns]
+        empty = per_upload.where("status = 'accepted' and num_predictions = 0")
+        empty.select("file_id", *header).write.partitionBy("file_id").csv(location, mode="append")
+        return location
+
+    def add(self, results: DataFrame, quarantine: DataFrame, per_upload: DataFrame) -> None:
+        """Store a batch. Its receipts come last, so a batch that stops half-way is never seen."""
+        with self._batches.publish() as path:
+            writes = [
+                lambda: self._write_results(results, per_upload, f"{path}/results"),
+                lambda: write_table(quarantine, f"{path}/quarantine"),
+            ]
+            location, _ = run_together(self.spark, writes)
+        places = {"batch": version_name(path), "results": location.removeprefix(f"{self.folder}/")}
+        self._receipts.add(per_upload.withColumns({name: F.lit(at) for name, at in places.items()}))
 
 
 def score_uploads(lines: DataFrame, scorer: Scorer, folder: str) -> DataFrame:
-    """Score the records of uploaded CSV files and return them.
-
-    Writes ``results`` as CSV with a folder per upload, ``receipts`` with each upload's status and
-    counts, and ``quarantine`` with the records that could not be scored.
-    """
+    """Score the records of uploaded CSV files, add them to ``ScoredUploads`` and return them."""
     records = read_records(lines.select(*LINE_KEY, "line"), UPLOAD_TYPES)
     scored = scorer.score(csv_quality.with_violations(records, strict=False), text_codes=True)
     columns = [*LINE_KEY, *FEATURES, "churn_probability", "prediction"]
@@ -34,17 +107,26 @@ def score_uploads(lines: DataFrame, scorer: Scorer, folder: str) -> DataFrame:
         )
     )
     results = checked.where(csv_quality.is_clean()).select(*columns)
+    stored = ScoredUploads(lines.sparkSession, folder)
+    stored.add(results, csv_quality.quarantined(checked), materialize(receipts(lines, checked)))
+    return results
 
-    def write_results() -> None:
-        # One file per upload, and more only for an upload too long for one task.
-        n_tasks = settings.task_count(lines.sparkSession, results.count())
-        by_upload = results.repartition(n_tasks, "file_id", stretch(lines))
-        in_order = by_upload.sortWithinPartitions(*LINE_KEY)
-        write_table(in_order, f"{folder}/results", ["file_id"], file_format="csv")
 
-    others = {"receipts": receipts(lines, checked), "quarantine": csv_quality.quarantined(checked)}
-    run_together(lines.sparkSession, [write_results, lambda: write_tables(folder, others)])
-    return results
+def saved_threshold(spark: SparkSession, folder: str) -> float:
+    """The threshold that ``tune_threshold`` last saved in a serving folder, or the default."""
+    setting = VersionedFolder(spark, f"{folder}/threshold").current()
+    return setting.notes["threshold"] if setting else SERVING_THRESHOLD
+
+
+def tune_threshold(customers: DataFrame, scorer: Scorer, folder: str) -> None:
+    """Save the threshold with the best F1 on the labelled customers, or else the default."""
+    scores = scorer.score(customers.where(is_labelled())).withColumnRenamed(LABEL, "actual")
+    swept = thresholds.sweep(scores.withColumn("model", F.lit(scorer.model.family)))
+    best = thresholds.best_by_f1(swept).first()
+    threshold, f1 = (best.threshold_pct / 100, best.f1) if best else (SERVING_THRESHOLD, None)
+    versions = VersionedFolder(customers.sparkSession, f"{folder}/threshold")
+    with versions.publish(threshold=threshold, f1=f1):
+        _log.info("The serving threshold is now %s, with F1 %s", threshold, f1)
 
 
 def prediction_log(spark: SparkSession, folder: str) -> LogTable:

@@ -1,15 +1,21 @@
 """Queries that score customers with the saved preprocessor and models."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staygauge.core.storage import new_folder
-from staygauge.functions.decisions import SERVING_THRESHOLD
+from staygauge.functions.decisions import SERVING_THRESHOLD, decision_change, flagged
+from staygauge.functions.values import is_complete, is_labelled
 from staygauge.models import scoring
 from staygauge.models.bundle import Bundle
 from staygauge.models.columns import probability
+from staygauge.models.scoring import Scorer
+from staygauge.operators import outcomes
 from staygauge.plans import masters, serving
 from staygauge.schema import FAMILIES, LABEL
-from staygauge.sources.catalog import load
+from staygauge.sources.catalog import load, load_requests
 
 
 def score_uploads(
@@ -30,22 +36,72 @@ def upload_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.receipts_only(lines, Bundle.load(spark, data_dir).scorer())
 
 
+def _scorer(spark: SparkSession, data_dir: str, folder: str, threshold: float | None) -> Scorer:
+    threshold = serving.saved_threshold(spark, folder) if threshold is None else threshold
+    return Bundle.load(spark, data_dir).scorer(threshold)
+
+
 def score_api_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    threshold: float | None = None,
 ) -> DataFrame:
-    """Answer each request with prediction, percent and risk tier, and log the prediction."""
-    scorer = Bundle.load(spark, data_dir).scorer()
+    """Answer each request with prediction, percent and risk tier, and log the prediction.
+
+    Without a ``threshold``, the one saved in ``output_dir`` or else the default applies.
+    """
+    folder = output_dir or new_folder(spark, "requests")
+    scorer = _scorer(spark, data_dir, folder, threshold)
     requests = load(spark, data_dir, "score_requests")
-    return serving.answer_requests(requests, scorer, output_dir or new_folder(spark, "requests"))
+    return serving.answer_requests(requests, scorer, folder).drop("p")
 
 
 def score_form_posts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    threshold: float | None = None,
+) -> DataFrame:
+    """Name the bad fields of each form post, and score and log the good posts.
+
+    Without a ``threshold``, the one saved in ``output_dir`` or else the default applies.
+    """
+    folder = output_dir or new_folder(spark, "forms")
+    scorer = _scorer(spark, data_dir, folder, threshold)
+    return serving.answer_forms(load(spark, data_dir, "form_posts"), scorer, folder).drop("p")
+
+
+def retune_serving_threshold(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Name the bad fields of each form post, and score and log the good posts."""
-    scorer = Bundle.load(spark, data_dir).scorer()
-    posts = load(spark, data_dir, "form_posts")
-    return serving.answer_forms(posts, scorer, output_dir or new_folder(spark, "forms"))
+    """Tune and save the threshold, and answer requests and forms under it beside the default."""
+    folder = output_dir or new_folder(spark, "retuned")
+    usual = Bundle.load(spark, data_dir).scorer()
+    serving.tune_threshold(load(spark, data_dir, "test_customers"), usual, folder)
+    scorer = replace(usual, threshold=serving.saved_threshold(spark, folder))
+
+    by_api = serving.answer_requests(load(spark, data_dir, "score_requests"), scorer, folder)
+    by_form = serving.answer_forms(load(spark, data_dir, "form_posts"), scorer, folder)
+    answers = by_api.selectExpr("'api' as channel", "request_id as item_id", "*").unionByName(
+        by_form.selectExpr("'form' as channel", "post_id as item_id", "*"), allowMissingColumns=True
+    )
+    return answers.where(F.isnotnull("p")).select(
+        "channel",
+        "item_id",
+        F.lit(round(scorer.threshold * 100)).alias("threshold_pct"),
+        "prediction",
+        decision_change(flagged(F.col("p")), F.col("prediction")).alias("outcome"),
+        "churn_percent",
+        "risk_tier",
+    )
+
+
+def prediction_outcomes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how the served decisions compare with the labels that were delivered later."""
+    requests = load_requests(spark, data_dir).where(is_complete())
+    labels = masters.customer_records(load(spark, data_dir, "export_lines")).where(is_labelled())
+    return outcomes.by_month(Bundle.load(spark, data_dir).scorer().score(requests), labels)
 
 
 def upsert_latest_scores(

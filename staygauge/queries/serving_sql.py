@@ -1,10 +1,12 @@
 """The results of ``queries.serving`` in DuckDB's SQL."""
 
 from staygauge.queries.shared_sql import (
+    EXPORTED,
     REQUESTS,
     UPLOADED,
     encoded,
     for_each,
+    names_once,
     number_in,
     probabilities,
     scored,
@@ -41,8 +43,8 @@ select request_id, if(requests.complete, 'ok', 'rejected') as status, prediction
 from requests left join scored using (request_id)
 """
 
-SCORE_FORM_POSTS = f"""
-with posts as (select distinct post_id, string_split(body, '&') as pieces from form_posts),
+_FORMS = f"""
+posts as (select distinct post_id, string_split(body, '&') as pieces from form_posts),
 fields as (
     select post_id, name,
         [piece[len(name) + 2:] for piece in pieces if split_part(piece, '=', 1) = name][-1] as raw,
@@ -56,8 +58,10 @@ parsed as (
     from fields group by post_id),
 good as (
     select * replace (geography::int as geography, gender::int as gender)
-    from parsed where bad_fields = []),
-{scored("good")}
+    from parsed where bad_fields = [])"""
+
+SCORE_FORM_POSTS = f"""
+with {_FORMS}, {scored("good")}
 select post_id, parsed.bad_fields, prediction, churn_percent, risk_tier
 from parsed left join scored using (post_id)
 """
@@ -91,3 +95,50 @@ select risk_tier, count(p) as n_customers, count(*) filter (exited = 1) as n_chu
 from (values ('High'), ('Medium'), ('Low')) tiers (risk_tier) left join scored using (risk_tier)
 group by risk_tier
 """
+
+RETUNE_SERVING_THRESHOLD = f"""
+with {REQUESTS}, {_FORMS},
+on_test as (
+    with {scored("(select * from test_customers where exited in (0, 1))", coded=False)}
+    select exited, p, unnest(range(10, 91)) as k from scored),
+best as (
+    select k from on_test group by k
+    order by 2 * count(*) filter (exited = 1 and p >= k / 100)
+        / greatest(count(*) filter (p >= k / 100) + sum(exited), 1) desc, k
+    limit 1),
+items as (
+    select 'api' as channel, request_id as item_id, {for_each(FEATURES, "$")}
+    from requests where complete
+    union all select 'form', post_id, {for_each(FEATURES, "$")} from good),
+{scored("items")},
+decided as (select *, coalesce((select k from best), 30)::int as threshold_pct from scored)
+select channel, item_id, threshold_pct, (p >= threshold_pct / 100)::int as prediction,
+    case (p >= threshold_pct / 100)::int - (p >= 0.3)::int
+        when 0 then 'same' when 1 then 'newly_flagged' else 'cleared' end as outcome,
+    churn_percent, risk_tier
+from decided
+"""
+
+PREDICTION_OUTCOMES_BY_MONTH = f"""
+with {EXPORTED}, {REQUESTS}, {scored("(select * from requests where complete)")},
+labels as materialized (
+    select try_cast(text as bigint) as customerid, delivered_at, file_id, line_no, exited
+    from exported join records using (file_id, line_no) join cells using (file_id, line_no)
+    where exported.typed and {names_once(["customerid"])} and name = 'customerid'
+        and regexp_full_match(text, '[0-9]{{1,18}}') and exited in (0, 1)),
+followed as (
+    select sent_at, prediction, exited
+    from scored left join labels on scored.customerid = labels.customerid and delivered_at > sent_at
+    qualify row_number() over (
+        partition by request_id order by delivered_at, file_id desc, line_no desc) = 1)
+select date_trunc('month', sent_at)::date as month_start,
+    count(*) as n_requests, count(exited) as n_known,
+    count(*) filter (prediction = 1 and exited = 1) as tp,
+    count(*) filter (prediction = 1 and exited = 0) as fp,
+    count(*) filter (prediction = 0 and exited = 1) as fn,
+    count(*) filter (prediction = 0 and exited = 0) as tn,
+    if(n_known > 0, tp / greatest(tp + fp, 1), null) as precision_pos,
+    if(n_known > 0, tp / greatest(tp + fn, 1), null) as recall_pos,
+    if(n_known > 0, 2 * tp / greatest(2 * tp + fp + fn, 1), null) as f1
+from followed group by month_start
+"""

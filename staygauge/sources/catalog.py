@@ -1,5 +1,7 @@
 """The input tables and their declared schemas. Stored timestamps are read as UTC."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,7 +9,7 @@ from pyspark.sql.types import StructType
 from staygauge.core import storage
 from staygauge.core.frames import ddl
 from staygauge.schema import DECLARED_TYPES, REQUEST_TYPES
-from staygauge.sources.text_files import read_lines
+from staygauge.sources.text_files import read_lines, read_log_lines
 
 _CUSTOMERS = f"rownumber bigint, {ddl(DECLARED_TYPES)}"
 _LOG_LINES = "file_id bigint, line_no bigint, line string"
@@ -41,12 +43,12 @@ SCHEMAS = {
     ),
 }
 
-# The tables of lines, and the column that takes a file's time if they are read from text files.
-_TEXT_TIMES = {
-    "export_lines": "delivered_at",
-    "upload_lines": "received_at",
-    "prediction_log": "modified_at",
-    "feedback_log": "modified_at",
+# The tables of lines, and how each is read from a folder of text files.
+_TEXT_READERS = {
+    "export_lines": partial(read_lines, time_column="delivered_at"),
+    "upload_lines": partial(read_lines, time_column="received_at"),
+    "prediction_log": read_log_lines,
+    "feedback_log": read_log_lines,
 }
 
 
@@ -61,8 +63,8 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     In place of a table of lines there may be a folder of that name with the CSV or log files.
     """
     path, text_folder = table_path(folder, name), f"{folder}/{name}"
-    if name in _TEXT_TIMES and not storage.exists(spark, path):
-        lines = read_lines(spark, text_folder, _TEXT_TIMES[name])
+    if name in _TEXT_READERS and not storage.exists(spark, path):
+        lines = _TEXT_READERS[name](spark, text_folder)
         return lines.select(*StructType.fromDDL(SCHEMAS[name]).names)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 

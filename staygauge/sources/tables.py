@@ -2,11 +2,12 @@
 
 A ``Table`` is replaced by writing a new version folder beside the old one, so a job that dies
 half-way leaves the previous result readable, and a table can be rebuilt from its own rows.
-A ``LogTable`` only grows, and skips rows that it already holds. Neither deletes anything.
+A ``LayeredTable`` is updated by key at the cost of the update. A ``LogTable`` only grows, and skips
+rows that it already holds. None of them deletes anything.
 """
 
 import secrets
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -19,12 +20,15 @@ from pyspark.sql.types import StructType
 
 from staygauge import settings
 from staygauge.core import storage
+from staygauge.core.joins import latest_per_key
 from staygauge.functions.times import utc_day, utc_month
 from staygauge.session import run_together
 
 _VERSION_DIGITS = 8
 _FINISHED_NOTE = "_finished.json"
 _SCHEMA_NOTE = "_schema.json"
+_LAYERS_PER_FOLD = 8
+_MOST_LISTED_KEYS = 100
 _ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -54,18 +58,25 @@ class VersionedFolder:
     def _folder(self, number: int) -> str:
         return f"{self.path}/v{number:0{_VERSION_DIGITS}d}"
 
-    def current(self) -> Version | None:
-        """The newest finished version, if there is one."""
+    def finished(self) -> Iterator[Version]:
+        """The finished versions, newest first."""
         for folder in map(self._folder, self._numbers_backwards()):
             notes = storage.read_note(self.spark, f"{folder}/{_FINISHED_NOTE}")
             if notes is not None:
-                return Version(folder, notes)
-        return None
+                yield Version(folder, notes)
+
+    def current(self) -> Version | None:
+        """The newest finished version, if there is one."""
+        return next(self.finished(), None)
+
+    def next_folder(self) -> str:
+        """The folder that ``publish`` will yield."""
+        return self._folder(next(self._numbers_backwards(), 0) + 1)
 
     @contextmanager
     def publish(self, **notes: object) -> Iterator[str]:
         """Yield the next version folder, and mark it finished if the block succeeds."""
-        folder = self._folder(next(self._numbers_backwards(), 0) + 1)
+        folder = self.next_folder()
         yield folder
         storage.write_note(self.spark, f"{folder}/{_FINISHED_NOTE}", notes)
 
@@ -133,6 +144,86 @@ def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, Tabl
     return dict(zip(tables, run_together(spark, writes)))
 
 
+def version_name(folder: str) -> str:
+    """The last part of a version folder's path. Later versions have greater names."""
+    return folder.rpartition("/")[2]
+
+
+def with_keys_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match a row of ``keys``. Few keys are pushed into the scan and broadcast."""
+    keys, leading = storage.materialize(keys.distinct()), F.col(keys.columns[0])
+    n_keys, first, last = keys.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+    if n_keys <= _MOST_LISTED_KEYS:
+        rows = rows.where(leading.isin([key[0] for key in keys.collect()]))
+    if n_keys <= settings.broadcast_rows(rows.sparkSession):
+        keys = F.broadcast(keys)
+    return rows.where(leading.between(first, last)).join(keys, keys.columns, "left_semi")
+
+
+@dataclass(frozen=True)
+class LayeredTable:
+    """A table with one row per key, to which each batch adds a layer with its own rows only.
+
+    Reading combines the layers: the newest row of a key counts, unless ``combine`` aggregates them
+    some other associative way. A run of layers is folded into one when none of them makes up half
+    of it, so a large layer is not rewritten for the sake of small ones.
+    """
+
+    spark: SparkSession
+    path: str
+    keys: Sequence[str]
+    combine: Callable[[DataFrame], DataFrame] | None = None
+
+    @property
+    def notes(self) -> dict:
+        """What was recorded with the last batch; nothing if there was none."""
+        version = VersionedFolder(self.spark, self.path).current()
+        return version.notes if version else {}
+
+    def exists(self) -> bool:
+        """Whether a batch, even an empty one, was ever added."""
+        return bool(self.notes)
+
+    def _stored(self, layers: Iterable[str], notes: dict) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(notes["schema"]))
+        return reader.parquet(*(f"{self.path}/{layer}" for layer in layers))
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        columns = rows.drop("_layer").columns
+        if self.combine:
+            return self.combine(rows.select(columns)).select(columns)
+        return latest_per_key(rows, self.keys, ["_layer"]).select(columns)
+
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those whose leading key columns match a row of ``among``."""
+        if not (notes := self.notes):
+            raise FileNotFoundError(f"No finished table at {self.path}")
+        rows = self._stored(notes["layers"], notes)
+        if among is not None:
+            rows = with_keys_among(rows, among).select(rows.columns)
+        return self._combined(rows) if len(notes["layers"]) > 1 else rows.drop("_layer")
+
+    def _first_to_fold(self, layers: Sequence[str]) -> int:
+        sizes = [storage.stored_bytes(self.spark, f"{self.path}/{layer}") for layer in layers]
+        starts = range(len(layers) - _LAYERS_PER_FOLD + 1)
+        return next((at for at in starts if 2 * max(sizes[at:]) <= sum(sizes[at:])), len(layers))
+
+    def add(self, rows: DataFrame, **notes: object) -> None:
+        """Add a batch with one row per key. It and its ``notes`` appear whole or not at all."""
+        before = self.notes
+        layers = before.get("layers", [])
+        cut = self._first_to_fold(layers)
+        versions = VersionedFolder(self.spark, self.path)
+        name = version_name(versions.next_folder())
+        rows = rows.withColumn("_layer", F.lit(name))
+        if layers[cut:]:
+            folded = self._combined(rows.unionByName(self._stored(layers[cut:], before)))
+            rows = folded.withColumn("_layer", F.lit(name))
+        schema = rows.schema.jsonValue()
+        with versions.publish(layers=[*layers[:cut], name], schema=schema, **notes) as folder:
+            rows.sortWithinPartitions(*self.keys).write.parquet(folder)
+
+
 @dataclass(frozen=True)
 class LogTable:
     """An append-only Parquet table with one row per key and a folder per day or month.

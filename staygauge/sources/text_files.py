@@ -1,15 +1,22 @@
 """Reading folders of CSV or log files as numbered lines, the form that all text jobs take."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staygauge.core.joins import join_lookup
 from staygauge.core.storage import materialize
+from staygauge.sources.csv_lines import LINE_KEY, stretch
+
+_TIME_STAMPED = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
+
+
+def _file_id() -> Column:
+    return F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("file_id")
 
 
 def _with_origin(text: DataFrame, time_column: str) -> DataFrame:
     return text.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
+        _file_id(),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("_metadata.file_modification_time").alias(time_column),
         F.col("value").alias("line"),
@@ -37,12 +44,25 @@ def number_lines(text: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, path: str, time_column: str = "delivered_at") -> DataFrame:
     """The lines of the files at ``path``. An absent path is an error.
 
-    ``file_id`` is a hash of the file's path, and ``time_column`` holds its modification time.
-    Jobs recognise a line that they have seen by path and number, so do not rename or reuse paths.
+    ``time_column`` holds a file's modification time, and ``file_id`` is a hash of that and its
+    path. A new file under a used path is thus a new delivery. For logs, see ``read_log_lines``.
     """
     return number_lines(_with_origin(spark.read.text(path), time_column))
 
 
+def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of log files, which grow and are renamed when the log is rotated.
+
+    ``file_id`` is a hash of the file's first time-stamped line, which neither of those changes.
+    A file without one holds no entry yet and is left out.
+    """
+    lines = read_lines(spark, path).select(*LINE_KEY, "line")
+    first_entry = F.xxhash64(F.min(F.struct("line_no", "line"))).alias("log_id")
+    logs = lines.where(F.col("line").rlike(_TIME_STAMPED)).groupBy("file_id").agg(first_entry)
+    named = join_lookup(lines, logs, ["file_id"], stretch(lines))
+    return named.select(F.col("log_id").alias("file_id"), "line_no", "line")
+
+
 def watch_folder(spark: SparkSession, folder: str, time_column: str = "delivered_at") -> DataFrame:
     """A stream of the lines of files dropped into ``folder``; number each batch of it."""
     return _with_origin(spark.readStream.text(folder), time_column)
@@ -51,4 +71,4 @@ def watch_folder(spark: SparkSession, folder: str, time_column: str = "delivered
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_id`` and ``file_path`` of the files at ``path``, to trace results back to them."""
     files = spark.read.format("binaryFile").load(path)
-    return files.select(F.xxhash64("_metadata.file_path").alias("file_id"), "_metadata.file_path")
+    return files.select(_file_id(), "_metadata.file_path")

@@ -5,16 +5,17 @@ any order, so a record that arrives before its header waits for it.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from typing import ClassVar
+from datetime import date
+from typing import ClassVar, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staygauge.core.joins import join_lookup
 from staygauge.core.storage import materialize
+from staygauge.functions.times import utc_day
 from staygauge.models.scoring import Scorer
 from staygauge.operators import csv_quality
 from staygauge.schema import DECLARED, DECLARED_TYPES, FEATURES, LABEL, UPLOAD_TYPES
@@ -25,21 +26,39 @@ from staygauge.sources.csv_lines import (
     is_header,
     not_named_once,
     read_records,
-    stretch,
 )
-from staygauge.sources.tables import LogTable, Table
+from staygauge.sources.tables import LayeredTable, LogTable, with_keys_among
 from staygauge.sources.text_files import number_lines
 from staygauge.streaming import micro_batches
 
 
-def _near_files_of(lines: DataFrame) -> Column:
-    """A first filter that Parquet statistics can answer, as each day's log is sorted by file."""
-    return F.col("file_id").between(*lines.agg(F.min("file_id"), F.max("file_id")).first())
+def _per_file(parts: DataFrame) -> DataFrame:
+    days = F.array_distinct(F.flatten(F.collect_set("days")))
+    return parts.groupBy("file_id").agg(F.max("header").alias("header"), days.alias("days"))
+
+
+def _days_of(files: DataFrame) -> list[date]:
+    return files.select(F.explode("days").alias("day")).agg(F.collect_set("day")).first()[0]
+
+
+def _header_lines(files: DataFrame) -> DataFrame:
+    """A line per file: its header, or a line 0 that stands in for one that has not come."""
+    return files.selectExpr("file_id", "bigint(header is not null) as line_no", "header as line")
+
+
+class View(NamedTuple):
+    """A table that is worked out from stored ones whenever it is read."""
+
+    read: Callable[[], DataFrame]
 
 
 @dataclass(frozen=True)
 class CsvStream(ABC):
-    """Sorts arriving records into ``accepted``, ``quarantine`` and ``headless``, once each."""
+    """Sorts arriving records into ``accepted`` and ``quarantine``; each is in exactly one.
+
+    A table with a row per file holds its header and the days of its lines. A batch looks up its
+    own files there, and reads stored records of those days only.
+    """
 
     types: ClassVar[Mapping[str, str]]
     strict: ClassVar[bool]
@@ -51,20 +70,34 @@ class CsvStream(ABC):
     def _log(self, name: str) -> LogTable:
         return LogTable(self.spark, f"{self.folder}/{name}", LINE_KEY, self.time_column)
 
+    @property
+    def _files(self) -> LayeredTable:
+        return LayeredTable(self.spark, f"{self.folder}/files", ["file_id"], _per_file)
+
     @property
     def accepted(self) -> LogTable:
         """What is kept of the good records, stored by day, file and line."""
         return self._log("accepted")
 
     @property
-    def quarantine(self) -> LogTable:
-        """The bad records and those of refused files, with their violations."""
-        return self._log("quarantine")
+    def headless(self) -> View:
+        """The records whose header has not come. They leave this table when it does."""
+
+        def read() -> DataFrame:
+            waiting = self._files.read().where("header is null").select("file_id")
+            return with_keys_among(self._log("early").read(), waiting)
+
+        return View(read)
 
     @property
-    def headless(self) -> LogTable:
-        """The records that came without a header. They are read again if it follows."""
-        return self._log("headless")
+    def quarantine(self) -> View:
+        """All records that are not accepted, with their violations, the ``headless`` among them."""
+
+        def read() -> DataFrame:
+            waiting = self.headless.read().withColumn("violations", F.lit(["header"]))
+            return self._log("rejected").read().unionByName(waiting)
+
+        return View(read)
 
     def start(self, lines: DataFrame, drain: bool = False) -> StreamingQuery:
         """Start on a stream of lines, or resume where an earlier start stopped."""
@@ -72,45 +105,45 @@ class CsvStream(ABC):
 
     def process(self, batch: DataFrame) -> None:
         """Handle one batch. Handling it again changes nothing."""
+        self._sort_records(batch)
+
+    def _sort_records(self, batch: DataFrame) -> DataFrame:
+        """Store the batch's records, and return all that is now known of its files."""
         batch = materialize(batch) if "line_no" in batch.columns else number_lines(batch)
-        lines = self._with_earlier_lines(batch)
+        files, early = self._register(batch), self._log("early")
+        headers = _header_lines(files).where(is_header())
+        lines = batch.unionByName(headers, allowMissingColumns=True)
+        if early.exists():
+            newly_headed = batch.where(is_header()).select("file_id")
+            released = with_keys_among(early.read(_days_of(files)), newly_headed)
+            lines = lines.unionByName(materialize(released))
+
         records = read_records(lines, self.types)
         checked = materialize(csv_quality.with_violations(records, self.strict))
         good = checked.where(csv_quality.is_clean())
         bad = csv_quality.quarantined(checked.where("has_header"), self.time_column)
-        headless = checked.where("not has_header").select(*batch.columns)
         run_together(
             self.spark,
             [
                 lambda: self.accepted.append_new(good, self._accept),
-                lambda: self.quarantine.append_new(bad),
-                lambda: self.headless.append_new(headless),
-                lambda: self._log("headers").append_new(batch.where(is_header()).distinct()),
+                lambda: self._log("rejected").append_new(bad),
+                lambda: early.append_new(checked.where("not has_header").select(*batch.columns)),
             ],
         )
-        self._update_files(lines)
-
-    def _with_earlier_lines(self, batch: DataFrame) -> DataFrame:
-        """Add the stored headers of the batch's files, and the records waiting for its headers."""
-        headers = self._log("headers")
-        if not (headers.exists() and self.headless.exists()):
-            return batch
-        nearby = _near_files_of(batch)
-        files = batch.select("file_id").distinct()
-        newly_headed = batch.where(is_header()).select("file_id").distinct()
-        known = headers.read().where(nearby).join(files, "file_id", "left_semi")
-        waiting = self.headless.read().where(nearby)
-        released = join_lookup(waiting, newly_headed, ["file_id"], stretch(batch))
-        return batch.unionByName(materialize(known.unionByName(released)))
+        return files
+
+    def _register(self, batch: DataFrame) -> DataFrame:
+        seen = batch.groupBy("file_id").agg(
+            F.get(F.collect_set(F.when(is_header(), F.col("line"))), 0).alias("header"),
+            F.collect_set(utc_day(self.time_column)).alias("days"),
+        )
+        self._files.add(seen)
+        return materialize(self._files.read(among=batch.select("file_id")))
 
     @abstractmethod
     def _accept(self, records: DataFrame) -> DataFrame:
         """The rows to store for some good records."""
 
-    @abstractmethod
-    def _update_files(self, lines: DataFrame) -> None:
-        """Bring the per-file table up to date for the files that these lines belong to."""
-
 
 @dataclass(frozen=True)
 class UploadStream(CsvStream):
@@ -123,19 +156,15 @@ class UploadStream(CsvStream):
     scorer: Scorer
 
     @property
-    def refused_files(self) -> Table:
+    def refused_files(self) -> View:
         """The files whose header is unusable or has not come, with the columns at fault."""
-        return Table(self.spark, f"{self.folder}/refused_files")
+        return View(lambda: csv_quality.refused_files(_header_lines(self._files.read()), FEATURES))
 
     def _accept(self, records: DataFrame) -> DataFrame:
         return self.scorer.score(records, text_codes=True).select(
             *LINE_KEY, self.time_column, *FEATURES, "churn_probability", "prediction", "risk_tier"
         )
 
-    def _update_files(self, lines: DataFrame) -> None:
-        refused = csv_quality.refused_files(lines, FEATURES)
-        self.refused_files.upsert(refused, lines.select("file_id"))
-
 
 class ExportStream(CsvStream):
     """Adds the valid records of exports to the training table, and tallies each file's quality."""
@@ -145,33 +174,31 @@ class ExportStream(CsvStream):
     time_column = "delivered_at"
 
     @property
-    def tally(self) -> Table:
+    def tally(self) -> LayeredTable:
         """Per file: ``header_ok``, ``n_valid``, ``n_invalid`` and ``n_churners``."""
-        return Table(self.spark, f"{self.folder}/tally")
+        return LayeredTable(self.spark, f"{self.folder}/tally", ["file_id"])
 
     def _accept(self, records: DataFrame) -> DataFrame:
         return records.select(*LINE_KEY, self.time_column, *DECLARED)
 
-    def _update_files(self, lines: DataFrame) -> None:
-        """Recount from the stored records; unlike adding, that is safe to repeat."""
-        header_ok = (F.array_size(not_named_once(DECLARED)) == 0).alias("header_ok")
-        files = materialize(file_headers(lines).select("file_id", "has_header", header_ok))
+    def process(self, batch: DataFrame) -> None:
+        """Handle one batch and recount its files; unlike adding, that is safe to repeat."""
+        files = self._sort_records(batch)
+        days = _days_of(files)
         outcomes = (
-            self.accepted.read()
+            self.accepted.read(days)
             .selectExpr("file_id", "'valid' as outcome", LABEL)
-            .union(self.quarantine.read().selectExpr("file_id", "'invalid'", "0"))
-            .union(self.headless.read().selectExpr("file_id", "'headless'", "0"))
-            .where(_near_files_of(files))
+            .union(self._log("rejected").read(days).selectExpr("file_id", "'rejected'", "0"))
+            .union(self._log("early").read(days).selectExpr("file_id", "'early'", "0"))
         )
-        counts = outcomes.groupBy("file_id").agg(
+        of_files = with_keys_among(outcomes, files.select("file_id"))
+        counts = of_files.groupBy("file_id").agg(
             F.expr("count_if(outcome = 'valid') as n_valid"),
-            F.expr("count_if(outcome = 'invalid') as n_quarantined"),
-            F.expr("count_if(outcome = 'headless') as n_headless"),
+            F.expr("count_if(outcome = 'rejected') as n_rejected"),
+            F.expr("count_if(outcome = 'early') as n_early"),
             F.sum(LABEL).alias("n_churners"),
         )
-        n_invalid = "if(has_header, n_quarantined, n_headless) as n_invalid"
-        tally = files.join(counts, "file_id", "left").fillna(0)
-        self.tally.upsert(
-            tally.selectExpr("file_id", "header_ok", "n_valid", n_invalid, "n_churners"),
-            files.select("file_id"),
-        )
+        header_ok = (F.array_size(not_named_once(DECLARED)) == 0).alias("header_ok")
+        n_invalid = F.expr("if(has_header, n_rejected, n_early) as n_invalid")
+        tally = file_headers(_header_lines(files)).join(counts, "file_id", "left").fillna(0)
+        self.tally.add(tally.select("file_id", header_ok, "n_valid", n_invalid, "n_churners"))

@@ -3,18 +3,21 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staygauge.core.storage import materialize
-from staygauge.functions.times import utc_hour
-from staygauge.functions.values import is_complete
+from staygauge.functions.times import utc_day, utc_hour
+from staygauge.functions.values import constant_array, is_complete
 from staygauge.models.scoring import Scorer, hourly_counts
 from staygauge.plans.serving import log_predictions, prediction_log
 from staygauge.session import run_together
 from staygauge.sources.catalog import without_retries
-from staygauge.sources.tables import LogTable, Table
+from staygauge.sources.tables import LayeredTable, LogTable
 from staygauge.streaming import micro_batches
 
+_HOUR_SECONDS = 3_600
+
 
 @dataclass(frozen=True)
 class RequestStream:
@@ -59,14 +62,22 @@ class HourlyRiskStream(RequestStream):
     """Also keeps a table of counts by clock hour and risk tier."""
 
     @property
-    def counts(self) -> Table:
+    def counts(self) -> LayeredTable:
         """The hourly counts."""
-        return Table(self.spark, f"{self.folder}/hourly_counts")
+        return LayeredTable(self.spark, f"{self.folder}/hourly_counts", ["hour_start", "risk_tier"])
 
     def process(self, batch: DataFrame) -> None:
-        """Recount the batch's hours from the log; unlike adding, that is safe to repeat."""
+        """Recount the batch's hours from the log; unlike adding, that is safe to repeat.
+
+        Only those hours are read from the log, and only their counts are written.
+        """
         complete = self._record(batch)
-        hours = complete.select(utc_hour("sent_at").alias("hour_start")).distinct()
-        _, days = self.log.extent(complete)
-        recounted = hourly_counts(self.log.read(days))
-        self.counts.upsert(recounted.join(hours, "hour_start", "left_semi"), hours)
+        hour = utc_hour("sent_at")
+        days, hours = complete.agg(
+            F.collect_set(utc_day("sent_at")), F.collect_set(F.unix_seconds(hour))
+        ).first()
+        start, end = min(hours, default=0), max(hours, default=0) + _HOUR_SECONDS
+        in_span = F.col("sent_at").between(*(F.timestamp_seconds(F.lit(at)) for at in (start, end)))
+        logged = self.log.read(days).where(in_span)
+        in_hours = F.array_contains(constant_array(hours, "bigint"), F.unix_seconds(hour))
+        self.counts.add(hourly_counts(logged.where(in_hours)))

@@ -5,6 +5,7 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -41,6 +42,20 @@ def configured(spark: SparkSession, config: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def unreadable(folder: Path) -> Iterator[None]:
+    """Overwrite a folder's Parquet files with zeros for a block, so that reading them fails."""
+    contents = {path: path.read_bytes() for path in folder.rglob("part-*.parquet")}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
 def table_of(spark: SparkSession, name: str, rows: list) -> DataFrame:
     """Some rows with the schema of the named input table."""
     return small_table(spark, rows, SCHEMAS[name])

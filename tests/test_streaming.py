@@ -13,8 +13,15 @@ from staygauge.sources.catalog import load, load_requests
 from staygauge.streaming import micro_batches
 from staygauge.streaming.csv_files import ExportStream, UploadStream
 from staygauge.streaming.requests import HourlyRiskStream
-from tests.odd_rows import UPLOAD_HEADER, upload_line
-from tests.support import assert_same, read, sorted_rows
+from tests.odd_rows import (
+    EXPORT_HEADER,
+    UPLOAD_HEADER,
+    export_line,
+    file_rows,
+    request,
+    upload_line,
+)
+from tests.support import assert_same, read, sorted_rows, table_of, unreadable
 
 
 def deliver(job, data_dir: str, table: str, *conditions: str) -> None:
@@ -46,6 +53,24 @@ def test_requests_are_logged_and_counted_exactly_once(spark, odd_dir, bundle, fo
     assert_same(job.counts.read(), hourly_counts(scored))
 
 
+def test_a_one_hour_batch_touches_no_other_hours(spark, bundle, folder):
+    job = HourlyRiskStream(spark, folder, bundle.scorer())
+    job.process(table_of(spark, "score_requests", [request(n, days=n) for n in range(5)]))
+    with unreadable(Path(folder)):
+        job.process(table_of(spark, "score_requests", [request(9, days=60)]))
+    assert spark.read.parquet(f"{job.counts.path}/v00000002").count() == 1
+    assert job.counts.read().count() == 6
+
+
+def test_a_batch_of_exports_reads_no_records_of_other_days(spark, folder):
+    job, lines = ExportStream(spark, folder), [EXPORT_HEADER, export_line(), "cut short"]
+    job.process(table_of(spark, "export_lines", file_rows(1, lines)))
+    with unreadable(Path(folder, "accepted")), unreadable(Path(folder, "rejected")):
+        job.process(table_of(spark, "export_lines", file_rows(2, lines, days=60)))
+    tally = job.tally.read().select("file_id", "n_valid", "n_invalid")
+    assert sorted_rows(tally) == [(1, 1, 1), (2, 1, 1)]
+
+
 def test_uploaded_records_wait_for_a_late_header(spark, odd_dir, bundle, folder):
     job = UploadStream(spark, folder, bundle.scorer())
     deliver(job, odd_dir, "upload_lines", "line_no between 2 and 20", "line_no < 5", "line_no > 9")
@@ -53,7 +78,8 @@ def test_uploaded_records_wait_for_a_late_header(spark, odd_dir, bundle, folder)
     lines = load(spark, odd_dir, "upload_lines")
     at_once = serving.score_uploads(lines, bundle.scorer(), f"{folder}-batch")
     assert_same(job.accepted.read().select(*at_once.columns), at_once)
-    rejected = read(spark, f"{folder}-batch/receipts").where("status = 'rejected'")
+    receipts = serving.ScoredUploads(spark, f"{folder}-batch").receipts()
+    rejected = receipts.where("status = 'rejected'")
     assert_same(job.refused_files.read().select("file_id"), rejected.select("file_id"))
 
 
@@ -64,8 +90,10 @@ def test_exports_are_tallied_as_in_one_batch(spark, odd_dir, folder):
     verdicts = ingestion.screen_records(load(spark, odd_dir, "export_lines"), f"{folder}-batch")
     clean, quarantine = (read(spark, f"{folder}-batch/{name}") for name in ("clean", "quarantine"))
     assert_same(job.accepted.read().drop("delivered_at"), clean)
-    assert_same(job.quarantine.read().drop("delivered_at"), quarantine.where("file_id != 2"))
+    assert_same(job.quarantine.read().drop("delivered_at"), quarantine)
+    assert sorted_rows(job.headless.read().select("file_id").distinct()) == [(2,)]
     tally = job.tally.read()
+    assert sum(row.n_invalid for row in tally.collect()) == job.quarantine.read().count()
     counts = verdicts.groupBy("file_id").pivot("verdict", ["valid", "invalid"]).count().fillna(0)
     found = tally.selectExpr("file_id", "n_valid as valid", "n_invalid as invalid")
     assert sorted_rows(found) == sorted([*sorted_rows(counts), (4, 0, 0)])

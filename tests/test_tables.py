@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from staygauge.core import storage
 from staygauge.core.frames import small_table
-from staygauge.sources.tables import LogTable, Table
+from staygauge.sources.tables import LayeredTable, LogTable, Table
 from tests.odd_rows import at
 from tests.support import assert_same, plan_of, sorted_rows
 
@@ -52,6 +52,17 @@ def test_upsert_replaces_all_rows_of_the_given_keys(spark, folder):
     assert sorted_rows(table.read().drop("at")) == [(0, "new"), (2, "old")]
 
 
+def test_small_layers_are_folded_and_a_large_one_is_left_alone(spark, folder):
+    table = LayeredTable(spark, folder, ["id"])
+    table.add(spark.range(50_000).withColumn("turn", F.lit(-1)))
+    for turn in range(12):
+        table.add(small_table(spark, [(turn % 3, turn)], "id bigint, turn int"))
+    layers = table.notes["layers"]
+    assert layers[0] == "v00000001" and len(layers) < 8
+    assert table.read().count() == 50_000
+    assert sorted_rows(table.read(among=spark.range(4))) == [(0, 9), (1, 10), (2, 11), (3, -1)]
+
+
 def test_a_log_appends_each_key_once_however_late_it_comes(spark, folder, any_limits):
     log = LogTable(spark, folder, ["id"], "at")
     rows = [(n, at(20 * n), "x") for n in range(6)]
