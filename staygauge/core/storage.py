@@ -94,7 +94,7 @@ def write_note(spark: SparkSession, location: str, content: dict) -> None:
     draft = path.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(json.dumps(content, indent=2).encode())
     finally:
         stream.close()
     if not file_system.rename(draft, path):
@@ -106,6 +106,9 @@ def read_note(spark: SparkSession, location: str) -> dict | None:
     file_system, path = _locate(spark, location)
     if not file_system.exists(path):
         return None
+    if file_system.getUri().getScheme() == "file":
+        # The checksum kept beside a local file would reject any edit made by hand.
+        file_system = file_system.getRawFileSystem()
     stream = file_system.open(path)
     try:
         return json.loads(bytes(stream.readAllBytes()))

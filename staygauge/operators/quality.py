@@ -30,7 +30,7 @@ def missing_ratios(
     return per_column.withColumns(
         {
             "ratio": F.try_divide("n_missing", "n_rows"),
-            "ok": F.col("n_missing") <= F.col("n_rows") * max_ratio,
+            "ok": F.zeroifnull(F.try_divide("n_missing", "n_rows")) <= max_ratio,
         }
     )
 

@@ -1,14 +1,15 @@
 """Validating a train and a test set, and routing both by the verdict."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from staygauge.core import storage
 from staygauge.core.frames import small_table
-from staygauge.operators.drift import compare_tables
-from staygauge.operators.quality import missing_ratios
+from staygauge.operators.drift import SIGNIFICANCE, compare_tables
+from staygauge.operators.quality import MAX_MISSING_RATIO, missing_ratios
 from staygauge.schema import DECLARED, NUMERIC_DECLARED, absent_columns, normalize_columns
 from staygauge.session import run_together
 from staygauge.sources.tables import Table, write_table, write_tables
@@ -17,7 +18,7 @@ _STATUS_SCHEMA = (
     "dataset string, check_name string, ok boolean, offenders array<string>, message string"
 )
 _FAILURES = {
-    "column_count": "The {dataset} set does not have exactly {n_declared} data columns.",
+    "column_count": "The {dataset} set does not have as many data columns as the schema.",
     "required_columns": "The {dataset} set lacks the columns {offenders}.",
     "missing_values": "The {dataset} set has missing values in {offenders}.",
     "drift": "The train and test sets differ in {offenders}.",
@@ -25,6 +26,37 @@ _FAILURES = {
 }
 
 
+@dataclass(frozen=True)
+class Rules:
+    """What validation demands. A schema file is a JSON object with these members."""
+
+    columns: tuple[str, ...] = DECLARED
+    max_missing_ratio: float = MAX_MISSING_RATIO
+    drift_level: float = SIGNIFICANCE
+
+    def __post_init__(self) -> None:
+        if not (0 <= self.max_missing_ratio <= 1 and 0 <= self.drift_level <= 1):
+            raise ValueError("max_missing_ratio and drift_level must lie between 0 and 1")
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "Rules":
+        """Read a schema file, which must list ``columns``. An absent or unfit file is an error."""
+        try:
+            content = storage.read_note(spark, path)
+            if content is None:
+                raise FileNotFoundError(f"No schema file at {path}")
+            if not isinstance(content["columns"], list):
+                raise TypeError("columns must be a list")
+            columns = tuple(name.strip().lower() for name in content["columns"])
+            return cls(**content | {"columns": columns})
+        except (AttributeError, KeyError, TypeError, ValueError) as error:
+            raise ValueError(f"The schema file {path} cannot be used: {error!r}") from error
+
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Create a schema file for people to edit."""
+        storage.write_note(spark, path, asdict(self))
+
+
 class Check(NamedTuple):
     """The outcome of one check, with the columns at fault."""
 
@@ -43,9 +75,8 @@ class Check(NamedTuple):
         """What went wrong, in words. Of the checks that pass, only the overall one says so."""
         if self.ok:
             return "Validation passed." if self.check_name == "overall" else None
-        return _FAILURES[self.check_name].format(
-            dataset=self.dataset, offenders=", ".join(self.offenders), n_declared=len(DECLARED)
-        )
+        offenders = ", ".join(self.offenders)
+        return _FAILURES[self.check_name].format(dataset=self.dataset, offenders=offenders)
 
 
 @dataclass(frozen=True)
@@ -65,25 +96,32 @@ class Validation:
         """The failures that make the sets unfit for training. Drift is not one of them."""
         return [check.message for check in self.checks if not check.ok and check.dataset != "both"]
 
+    @property
+    def column_defects(self) -> list[str]:
+        """The defects that filling gaps cannot mend."""
+        failed = (check for check in self.checks if not check.ok and check.dataset != "both")
+        return [check.message for check in failed if check.check_name != "missing_values"]
+
 
-def _set_checks(dataset: str, customers: DataFrame) -> list[Check]:
+def _set_checks(dataset: str, customers: DataFrame, rules: Rules) -> list[Check]:
     data_columns = [name for name in customers.columns if name != "rownumber"]
     declared = [name for name in DECLARED if name in data_columns]
-    gaps = missing_ratios(customers, declared).where("not ok").collect() if declared else []
+    ratios = declared and missing_ratios(customers, declared, rules.max_missing_ratio).collect()
     return [
-        Check(dataset, "column_count", len(data_columns) == len(DECLARED)),
-        Check.of(dataset, "required_columns", absent_columns(customers)),
-        Check.of(dataset, "missing_values", [row.column_name for row in gaps]),
+        Check(dataset, "column_count", len(data_columns) == len(rules.columns)),
+        Check.of(dataset, "required_columns", absent_columns(customers, rules.columns)),
+        Check.of(dataset, "missing_values", [row.column_name for row in ratios if not row.ok]),
     ]
 
 
-def _drift_checks(train: DataFrame, test: DataFrame, report_path: str) -> list[Check]:
+def _drift_checks(train: DataFrame, test: DataFrame, level: float, path: str) -> list[Check]:
     """A numeric column that a set lacks is tested as an empty one, and so is skipped."""
     base, current = (
         rows.selectExpr("*", *[f"null {name}" for name in absent_columns(rows, NUMERIC_DECLARED)])
         for rows in (train, test)
     )
-    drifted = write_table(compare_tables(base, current), report_path).read().where("drifted")
+    report = compare_tables(base, current, significance=level)
+    drifted = write_table(report, path).read().where("drifted")
     return [Check.of("both", "drift", [row.column_name for row in drifted.collect()])]
 
 
@@ -97,15 +135,18 @@ def _routed(sets: dict[str, DataFrame], passed: bool, folder: str) -> dict[str,
     return tables
 
 
-def validate(train: DataFrame, test: DataFrame, folder: str) -> Validation:
-    """Check columns, missing values and drift.
+def validate(
+    train: DataFrame, test: DataFrame, folder: str, schema_file: str | None = None
+) -> Validation:
+    """Check columns, missing values and drift, by the ``Rules`` in a file or the usual ones.
 
     Writes ``status`` and ``drift_report``, and both whole sets under ``valid`` or ``invalid``.
     """
     spark = train.sparkSession
+    rules = Rules.read(spark, schema_file) if schema_file else Rules()
     sets = {"train": normalize_columns(train), "test": normalize_columns(test)}
-    work = [partial(_set_checks, dataset, customers) for dataset, customers in sets.items()]
-    work.append(partial(_drift_checks, *sets.values(), f"{folder}/drift_report"))
+    work = [partial(_set_checks, dataset, customers, rules) for dataset, customers in sets.items()]
+    work.append(partial(_drift_checks, *sets.values(), rules.drift_level, f"{folder}/drift_report"))
     checks = [check for found in run_together(spark, work) for check in found]
     passed = all(check.ok for check in checks)
     checks.append(Check("both", "overall", passed))

@@ -19,7 +19,7 @@ def _values(columns: Sequence[str]) -> str:
     return f"unnest({list(columns)}) as column_name, unnest([{for_each(columns, real('$'))}]) as v"
 
 
-def _drift_test(group: str) -> str:
+def _drift_test(group: str, level: float = 0.05) -> str:
     """Continues a ``with`` clause that ends in ``samples`` of ``is_base`` and ``v`` per group."""
     return f""",
     steps as (
@@ -41,19 +41,24 @@ def _drift_test(group: str) -> str:
         select *, if(scaled < 0.2, 1, 2 * list_sum(
             [pow(-1, j - 1) * exp(-2 * pow(j * scaled, 2)) for j in range(1, 200)])) as p
         from gaps)
-    select {group}, n_base, n_cur, d_stat, round(p, 6) as pvalue, p < 0.05 as drifted,
+    select {group}, n_base, n_cur, d_stat, round(p, 6) as pvalue, p < {level} as drifted,
         coalesce(skipped, if(drifted, 'Drift Detected', 'No Drift')) as remarks
     from tested"""
 
 
-DRIFT_REPORT = f"""
+def drift_report(level: float) -> str:
+    """The test of each numeric column of the test set against the train set."""
+    return f"""
 with {CUSTOMERS},
 samples as (
     select dataset = 'train' as is_base, {_values(NUMERIC_DECLARED)} from customers
     union all select true, unnest({list(NUMERIC_DECLARED)}), null)
-{_drift_test("column_name")}
+{_drift_test("column_name", level)}
 """
 
+
+DRIFT_REPORT = drift_report(0.05)
+
 DRIFT_BY_GEOGRAPHY = f"""
 with {CUSTOMERS},
 samples as (

@@ -1,13 +1,28 @@
 """Quality queries over the typed train and test sets and the scoring requests."""
 
 from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staygauge.core.storage import new_folder
 from staygauge.operators import quality
-from staygauge.plans.validation import validate
+from staygauge.plans.validation import Rules, validate
+from staygauge.schema import DECLARED
+from staygauge.session import run_together
 from staygauge.sources.catalog import load, load_customers, load_sets_as_stored, stack_datasets
+from staygauge.sources.tables import VersionedFolder
+
+# Starting points for a schema file of one's own.
+EXAMPLE_SCHEMAS = {
+    "standard": Rules(),
+    "lenient": Rules(max_missing_ratio=0.05, drift_level=0),
+    "edited": Rules(
+        columns=(*(name for name in DECLARED if name != "tenure"), "branch", "region"),
+        max_missing_ratio=0.012,
+        drift_level=0.001,
+    ),
+}
 
 
 def _for_both_sets(
@@ -26,6 +41,24 @@ def validate_train_test(
     return validation.status.drop("message")
 
 
+def validate_by_schema_file(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write three editable schema files, and validate and route both sets by each of them."""
+    folder = output_dir or new_folder(spark, "validation")
+    train, test = load_sets_as_stored(spark, data_dir)
+    with VersionedFolder(spark, f"{folder}/schemas").publish() as schemas:
+        for name, rules in EXAMPLE_SCHEMAS.items():
+            rules.write(spark, f"{schemas}/{name}.json")
+
+    def checks(name: str) -> DataFrame:
+        status = validate(train, test, f"{folder}/{name}", f"{schemas}/{name}.json").status
+        return status.selectExpr(f"'{name}' as schema_name", "*").drop("message")
+
+    reports = run_together(spark, [partial(checks, name) for name in EXAMPLE_SCHEMAS])
+    return reduce(DataFrame.union, reports)
+
+
 def missing_value_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of missing values in each declared column of both sets."""
     return _for_both_sets(spark, data_dir, quality.missing_ratios)

@@ -1,6 +1,6 @@
 """The results of ``queries.quality`` in DuckDB's SQL."""
 
-from staygauge.queries.drift_sql import DRIFT_REPORT
+from staygauge.queries.drift_sql import drift_report
 from staygauge.queries.shared_sql import CUSTOMERS, fold, for_each, real
 from staygauge.schema import CATEGORIES, DECLARED, FORM_RANGES, NUMERIC_DECLARED
 
@@ -24,29 +24,41 @@ left join cells using (dataset, column_name)
 group by dataset, column_name
 """
 
-VALIDATE_TRAIN_TEST = f"""
+
+def _validation(columns: list[str], max_ratio: float, level: float) -> str:
+    return f"""
 with stored as (
     select 'train' as dataset, list(column_name) as names from (describe train_customers)
     union all select 'test', list(column_name) from (describe test_customers)),
 faults as (
     select dataset, 'required_columns' as check_name,
-        [c for c in {list(DECLARED)} if not list_contains(names, c)] as found
+        [c for c in {columns} if not list_contains(names, c)] as found
     from stored
     union all
-    select dataset, 'missing_values', list(column_name) filter (not ok)
+    select dataset, 'missing_values', list(column_name) filter (n_missing > n_rows * {max_ratio})
     from ({MISSING_VALUE_RATIOS}) group by dataset
     union all
-    select 'both', 'drift', list(column_name) filter (drifted) from ({DRIFT_REPORT})),
+    select 'both', 'drift', list(column_name) filter (drifted) from ({drift_report(level)})),
 checks as (
     select dataset, check_name, coalesce(found, []) = [] as ok,
         list_sort(coalesce(found, [])) as offenders
     from faults
     union all
-    select dataset, 'column_count', len([n for n in names if n != 'rownumber']) = 11, []
+    select dataset, 'column_count', len([n for n in names if n != 'rownumber']) = {len(columns)}, []
     from stored)
 select * from checks union all select 'both', 'overall', bool_and(ok), [] from checks
 """
 
+
+VALIDATE_TRAIN_TEST = _validation(list(DECLARED), 0, 0.05)
+
+_EDITED_COLUMNS = [name for name in DECLARED if name != "tenure"] + ["branch", "region"]
+VALIDATE_BY_SCHEMA_FILE = f"""
+select 'standard' as schema_name, * from ({VALIDATE_TRAIN_TEST})
+union all select 'lenient', * from ({_validation(list(DECLARED), 0.05, 0)})
+union all select 'edited', * from ({_validation(_EDITED_COLUMNS, 0.012, 0.001)})
+"""
+
 ALLOWED_VALUE_VIOLATIONS = f"""
 with {CUSTOMERS},
 cells as (

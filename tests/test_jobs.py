@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from staygauge.core import storage
 from staygauge.models.bundle import Bundle
 from staygauge.plans import ingestion, logs, masters, serving, tracking, validation
-from staygauge.schema import FEATURES
+from staygauge.queries import serving as serving_queries
+from staygauge.schema import DECLARED, FEATURES
 from staygauge.sources.catalog import load
 from staygauge.sources.prediction_log import read_predictions
 from staygauge.sources.tables import Table
+from staygauge.sources.text_files import read_lines
 from tests.odd_rows import (
     CUSTOMER,
     EXPORT_HEADER,
@@ -23,7 +25,7 @@ from tests.odd_rows import (
     request,
     upload_line,
 )
-from tests.support import assert_same, read, sorted_rows, table_of
+from tests.support import assert_same, read, sorted_rows, table_of, unreadable
 
 
 @pytest.fixture
@@ -103,25 +105,71 @@ def test_wrong_columns_and_gaps_are_defects(spark, folder):
     }
 
 
-def test_each_upload_gets_a_result_file_and_a_receipt(spark, bundle, folder):
-    rows = [
+def test_a_schema_file_changes_the_verdict(spark, folder, tmp_path):
+    train, test = customers(spark, [None, *range(49)]), customers(spark, range(50))
+    schema = tmp_path / "schema.json"
+    with pytest.raises(FileNotFoundError):
+        validation.validate(train, test, folder, str(schema))
+    for ratio, passes in ((0.02, True), (0.019, False)):
+        schema.write_text(json.dumps({"columns": DECLARED, "max_missing_ratio": ratio}))
+        assert validation.validate(train, test, folder, str(schema)).passed == passes
+
+
+@pytest.mark.parametrize("content", ["", "{", "[]", '{"columns": "age"}', '{"columns": [], "x": 1}'])
+def test_an_unreadable_schema_file_is_an_error(spark, tmp_path, content):
+    (tmp_path / "schema.json").write_text(content)
+    with pytest.raises(ValueError, match="cannot be used"):
+        validation.Rules.read(spark, str(tmp_path / "schema.json"))
+
+
+def test_a_written_schema_file_can_be_edited_in_place(spark, tmp_path):
+    schema = tmp_path / "schema.json"
+    validation.Rules().write(spark, str(schema))
+    schema.write_text(schema.read_text().replace("0.05", "0.25"))
+    assert validation.Rules.read(spark, str(schema)) == validation.Rules(drift_level=0.25)
+
+
+def test_each_upload_keeps_its_result_file_and_receipt(spark, bundle, folder):
+    first = [
         *file_rows(1, [UPLOAD_HEADER, upload_line(), upload_line(age="x"), upload_line(age=70)]),
         *file_rows(2, [UPLOAD_HEADER.replace("age,", ""), "1"]),
     ]
-    for _ in range(2):
+    second = [*file_rows(3, [UPLOAD_HEADER]), *file_rows(4, [UPLOAD_HEADER, upload_line()])]
+    for rows in (first, second, first):
         serving.score_uploads(table_of(spark, "upload_lines", rows), bundle.scorer(0.0), folder)
-    (result_file,) = Path(Table(spark, f"{folder}/results").location).glob("file_id=1/*.csv")
-    header, *records = csv.reader(result_file.read_text().splitlines())
-    assert header == ["line_no", *FEATURES, "churn_probability", "prediction"]
-    assert [(record[0], record[-1]) for record in records] == [("2", "1"), ("4", "1")]
-    assert sorted_rows(read(spark, f"{folder}/receipts")) == [
+    stored = serving.ScoredUploads(spark, folder)
+
+    folders = dict(stored.receipts().select("file_id", "result_folder").collect())
+    for file_id, expected in {1: [("2", "1"), ("4", "1")], 3: [], 4: [("2", "1")]}.items():
+        (result_file,) = Path(folders[file_id]).glob("*.csv")
+        header, *records = csv.reader(result_file.read_text().splitlines())
+        assert header == ["line_no", *FEATURES, "churn_probability", "prediction"]
+        assert [(record[0], record[-1]) for record in records] == expected
+    assert sorted_rows(stored.receipts().drop("result_folder")) == [
         (1, "accepted", (), 3, 2, 2),
         (2, "rejected", ("age",), 1, 0, 0),
+        (3, "accepted", (), 0, 0, 0),
+        (4, "accepted", (), 1, 1, 1),
     ]
-    quarantined = read(spark, f"{folder}/quarantine").select("file_id", "line")
+    assert sorted_rows(stored.results().select("file_id", "line_no")) == [(1, 2), (1, 4), (4, 2)]
+    quarantined = stored.quarantine().select("file_id", "line")
     assert sorted_rows(quarantined) == [(1, upload_line(age="x")), (2, "1")]
 
 
+def test_requests_and_forms_follow_the_threshold_setting(spark, small_dir, folder):
+    retuned = serving_queries.retune_serving_threshold(spark, small_dir, folder)
+    assert serving.saved_threshold(spark, folder) == retuned.first().threshold_pct / 100 != 0.3
+    logged = serving.prediction_log(spark, folder).read().withColumnRenamed("request_id", "item_id")
+    decided = ("channel", "item_id", "prediction")
+    assert_same(logged.select(*decided), retuned.select(*decided))
+
+    channels = {"api": serving_queries.score_api_requests, "form": serving_queries.score_form_posts}
+    for channel, query in channels.items():
+        n_flagged = retuned.where(f"channel = '{channel}' and prediction = 1").count()
+        assert query(spark, small_dir, folder).where("prediction = 1").count() == n_flagged
+        assert query(spark, small_dir, threshold=0).where("prediction = 0").isEmpty()
+
+
 def test_scoring_needs_both_the_preprocessor_and_the_model(spark, bundle, folder):
     with pytest.raises(FileNotFoundError, match="saved_features"):
         Bundle.load(spark, folder)
@@ -150,12 +198,47 @@ def test_logs_can_be_loaded_again(spark, odd_dir, folder):
         predictions = logs.load_predictions(load(spark, odd_dir, "prediction_log"), folder)
         messages = logs.load_feedback(load(spark, odd_dir, "feedback_log"), f"{folder}/feedback")
     assert_same(spark.read.parquet(f"{folder}/predictions").drop("month", "day"), predictions)
-    assert_same(spark.read.parquet(f"{folder}/feedback").drop("month", "day"), messages)
+    assert_same(logs.feedback_table(spark, f"{folder}/feedback").read(), messages)
+    assert spark.read.parquet(f"{folder}/feedback/messages/v*").count() == messages.count()
     assert (Path(folder) / "predictions" / "day=2025-01-31").is_dir()
     broken = spark.read.parquet(f"{folder}/quarantine")
     assert broken.where(F.col("line").endswith(" and more")).count() == 1
 
 
+def test_a_rotated_log_stores_every_prediction_once(spark, small_dir, folder, tmp_path):
+    source = load(spark, small_dir, "prediction_log")
+    whole = source.join(read_predictions(source), ["file_id", "line_no"]).select("line").distinct()
+    entries = [f"{row.line}\n" for row in whole.orderBy("line").take(6)]
+    current = tmp_path / "prediction_log" / "service.log"
+    current.parent.mkdir()
+
+    current.write_text("".join(["\n", *entries[:3]]))
+    logs.load_predictions(load(spark, str(tmp_path), "prediction_log"), folder)
+    current.with_suffix(".log.1").write_text("".join(["\n", *entries[:4]]))
+    current.write_text("".join(["\n", *entries[4:]]))
+    loaded = logs.load_predictions(load(spark, str(tmp_path), "prediction_log"), folder)
+    assert loaded.count() == 6
+    assert_same(spark.read.parquet(f"{folder}/predictions").drop("month", "day"), loaded)
+
+
+def test_a_new_file_under_a_used_path_is_a_new_upload(spark, bundle, folder, tmp_path):
+    for age in (30, 60):
+        (tmp_path / "upload.csv").write_text(f"{UPLOAD_HEADER}\n{upload_line(age=age)}")
+        serving.score_uploads(read_lines(spark, f"{tmp_path}/upload.csv"), bundle.scorer(), folder)
+    ages = serving.ScoredUploads(spark, folder).results().select("age")
+    assert sorted_rows(ages) == [(30.0,), (60.0,)]
+
+
+def test_late_feedback_lines_revise_the_stored_messages(spark, folder):
+    # The messages are made up for the test.
+    texts = ["2025-01-02T10:00:00 - one", "one more", "2025-03-04T11:00:00 - two", "two more"]
+    for line_nos in ([1, 4], [3], [2, 3]):
+        lines = [(7, line_no, texts[line_no - 1]) for line_no in line_nos]
+        logs.load_feedback(table_of(spark, "feedback_log", lines), folder)
+    stored = logs.feedback_table(spark, folder).read().select("line_no", "message", "n_lines")
+    assert sorted_rows(stored) == [(1, "one\none more", 2), (3, "two\ntwo more", 2)]
+
+
 def test_recording_a_session_again_replaces_only_its_records(spark, odd_dir, folder):
     runs = load(spark, odd_dir, "tracked_runs")
     corrected = runs.withColumn("roc_auc", F.when(F.col("session_id") != 1, F.col("roc_auc")))
@@ -189,6 +272,22 @@ def test_a_late_or_repeated_delivery_never_overwrites_a_newer_record(spark, fold
     assert sorted_rows(found) == [(7, 41, None, 1, 2), (8, 40, 3, 2, 1)]
 
 
+def test_a_one_customer_merge_neither_reads_nor_rewrites_the_others(spark, bundle, folder):
+    table = masters.latest_scores(spark, folder)
+
+    def merge(*requests):
+        batch = table_of(spark, "score_requests", requests)
+        table.merge(masters.customer_scores(batch, bundle.scorer()))
+
+    merge(*[request(number) | {"customerid": number} for number in range(50)])
+    with unreadable(Path(folder, "latest")):
+        merge(request(99, days=3) | {"customerid": 7})
+    assert spark.read.parquet(f"{folder}/latest/v00000002").count() == 1
+    assert table.read().count() == 50
+    changed = table.read().where("n_requests > 1").select("customerid", "request_id")
+    assert sorted_rows(changed) == [(7, 99)]
+
+
 def test_a_merge_that_stops_half_way_can_be_repeated(spark, bundle, folder, monkeypatch):
     table = masters.latest_scores(spark, folder)
 
@@ -197,7 +296,7 @@ def test_a_merge_that_stops_half_way_can_be_repeated(spark, bundle, folder, monk
         table.merge(masters.customer_scores(batch, bundle.scorer()))
 
     def stop_before_publishing(session, location, content, write_note=storage.write_note):
-        if Path(location).parent.parent == Path(folder) and "finished" in location:
+        if Path(location).parent.parent == Path(folder, "latest") and "finished" in location:
             raise OSError("stopped")
         write_note(session, location, content)
 

@@ -38,6 +38,7 @@ SQL_OF = {
     exports.validate_each_export: exports_sql.VALIDATE_EACH_EXPORT,
     exports.upsert_customer_master: exports_sql.UPSERT_CUSTOMER_MASTER,
     quality.validate_train_test: quality_sql.VALIDATE_TRAIN_TEST,
+    quality.validate_by_schema_file: quality_sql.VALIDATE_BY_SCHEMA_FILE,
     quality.missing_value_ratios: quality_sql.MISSING_VALUE_RATIOS,
     quality.allowed_value_violations: quality_sql.ALLOWED_VALUE_VIOLATIONS,
     quality.class_distribution: quality_sql.CLASS_DISTRIBUTION,
@@ -81,6 +82,8 @@ SQL_OF = {
     serving.upload_receipts: serving_sql.UPLOAD_RECEIPTS,
     serving.score_api_requests: serving_sql.SCORE_API_REQUESTS,
     serving.score_form_posts: serving_sql.SCORE_FORM_POSTS,
+    serving.retune_serving_threshold: serving_sql.RETUNE_SERVING_THRESHOLD,
+    serving.prediction_outcomes_by_month: serving_sql.PREDICTION_OUTCOMES_BY_MONTH,
     serving.upsert_latest_scores: serving_sql.UPSERT_LATEST_SCORES,
     serving.score_with_all_models: serving_sql.SCORE_WITH_ALL_MODELS,
     serving.risk_tier_outcomes: serving_sql.RISK_TIER_OUTCOMES,
