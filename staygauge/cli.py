@@ -10,10 +10,12 @@ from staygauge.functions.decisions import SERVING_THRESHOLD
 from staygauge.models.bundle import Bundle
 from staygauge.plans.serving import score_uploads
 from staygauge.plans.training_run import run_training
+from staygauge.plans.validation import validate
 from staygauge.queries import all_queries
 from staygauge.session import build_session
 from staygauge.sources import text_files
-from staygauge.sources.tables import Table, write_table
+from staygauge.sources.catalog import load_sets_as_stored
+from staygauge.sources.tables import LayeredTable, write_table
 from staygauge.streaming.csv_files import UploadStream
 
 
@@ -21,12 +23,20 @@ def _train(args: argparse.Namespace) -> int:
     spark = build_session(args.master)
     lines = text_files.read_lines(spark, args.exports)
     write_table(text_files.list_files(spark, args.exports), f"{args.output}/files")
-    result = run_training(lines, args.output, args.resume)
+    options = {"by_customer": args.by_customer, "schema_file": args.schema}
+    result = run_training(lines, args.output, args.resume, **options)
     shown = ("status", "failure", "best_model", "roc_auc", "locations")
     print(json.dumps({name: getattr(result, name) for name in shown}, indent=2))
     return 1 if result.failure else 0
 
 
+def _validate(args: argparse.Namespace) -> int:
+    sets = load_sets_as_stored(build_session(args.master), args.data)
+    result = validate(*sets, args.output, args.schema)
+    print("\n".join(check.message for check in result.checks if check.message))
+    return 0 if result.passed else 1
+
+
 def _score(args: argparse.Namespace) -> int:
     spark = build_session(args.master)
     scorer = Bundle.load(spark, args.model).scorer(args.threshold)
@@ -35,9 +45,9 @@ def _score(args: argparse.Namespace) -> int:
         UploadStream(spark, args.output, scorer).start(lines).awaitTermination()
         return 0
     results = score_uploads(text_files.read_lines(spark, args.uploads), scorer, args.output)
-    write_table(text_files.list_files(spark, args.uploads), f"{args.output}/files")
-    location = Table(spark, f"{args.output}/results").location
-    print(json.dumps({"num_predictions": results.count(), "results": location}, indent=2))
+    files = LayeredTable(spark, f"{args.output}/files", ["file_id"])
+    files.add(text_files.list_files(spark, args.uploads))
+    print(json.dumps({"num_predictions": results.count(), "results": args.output}, indent=2))
     return 0
 
 
@@ -68,8 +78,16 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--exports", required=True, help="CSV file or folder of labelled customers")
     train.add_argument("--output", required=True, help="folder for data, reports and models")
     train.add_argument("--resume", action="store_true", help="reuse finished preparation stages")
+    train.add_argument("--by-customer", action="store_true", help="use newest records only")
+    train.add_argument("--schema", help="JSON file with the rules of validation")
     train.set_defaults(run=_train)
 
+    check = commands.add_parser("validate", help="validate and route a train and a test set")
+    check.add_argument("--data", required=True, help="folder of input tables")
+    check.add_argument("--output", required=True, help="folder for the status and the sets")
+    check.add_argument("--schema", help="JSON file with the rules of validation")
+    check.set_defaults(run=_validate)
+
     score = commands.add_parser("score", help="score customers with a saved model")
     score.add_argument("--uploads", required=True, help="CSV file or folder of customers")
     score.add_argument("--model", required=True, help="folder of a saved model")

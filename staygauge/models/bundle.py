@@ -74,6 +74,10 @@ class Bundle:
             raise ValueError(f"The preprocessor in {folder} has no inputs")
         return cls(preprocessor, models, notes.get("served", SERVED_FAMILY))
 
+    def model_table(self, spark: SparkSession) -> DataFrame:
+        """The models in the form in which they are saved."""
+        return spark.createDataFrame(pa.concat_tables(map(_model_row, self.models.values())))
+
     def save(self, spark: SparkSession, folder: str, examples: DataFrame | None = None) -> None:
         """Publish the bundle and its input schema as a new version of ``folder``.
 
@@ -83,10 +87,9 @@ class Bundle:
             slot.source_column: "string" if slot.category else "double"
             for slot in self.preprocessor.slots
         }
-        model_rows = pa.concat_tables(map(_model_row, self.models.values()))
         tables = {
             "saved_features": self.preprocessor.to_table(spark),
-            "saved_models": spark.createDataFrame(model_rows),
+            "saved_models": self.model_table(spark),
         }
         if examples is not None:
             first = examples.orderBy("rownumber").limit(N_EXAMPLES)

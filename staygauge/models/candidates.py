@@ -9,6 +9,8 @@ from typing import ClassVar
 
 SEED = 42
 N_DRAWS = 10
+# The greatest depth that Spark ML allows.
+DEEPEST_TREE = 30
 # Boosting keeps sums for every node that a tree could have.
 DEEPEST_BOOSTED = 10
 
@@ -26,11 +28,11 @@ class Candidate:
 
 @dataclass(frozen=True)
 class Forest(Candidate):
-    """Trees on bootstrap draws with random inputs per split. Depth is what bounds their size."""
+    """Trees on bootstrap draws with random inputs per split."""
 
     family: ClassVar[str] = "forest"
     n_estimators: int = 100
-    max_depth: int = 10
+    max_depth: int = DEEPEST_TREE
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ class Tree(Candidate):
 
     family: ClassVar[str] = "tree"
     n_estimators: ClassVar[int] = 1
-    max_depth: int = 12
+    max_depth: int = DEEPEST_TREE
 
 
 @dataclass(frozen=True)

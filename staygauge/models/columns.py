@@ -1,59 +1,108 @@
 """Models as Spark columns over the array column ``inputs``.
 
-Tree ensembles are walked in Arrow batches. Written as one SQL expression, their thousands of nodes
-make a method too large for the JVM to compile, which runs about nine times slower.
+A logistic model is a plain expression. Tree ensembles are broadcast and walked in Arrow batches:
+written as one expression, their thousands of nodes make a method too large for the JVM to compile,
+which runs about nine times slower.
 """
 
+import pickle
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from staygauge.functions.matrices import to_arrays, to_matrix
+from staygauge.functions.values import constant_array
 from staygauge.models.model import Model
 from staygauge.models.shapley import leaf_groups, shapley_values
 
 
+class _WithItsCode:
+    """Unpickles as the value itself, on executors that do not have this package."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def _shared(value: object) -> Broadcast:
+    return SparkSession.active().sparkContext.broadcast(_WithItsCode(value))
+
+
+def _shared_models(models: Sequence[Model]) -> Broadcast:
+    for model in models:
+        model.links()
+    return _shared(list(models))
+
+
+def _logistic_probability(model: Model) -> Column:
+    terms = F.zip_with("inputs", constant_array(model.weights.tolist()), lambda x, w: x * w)
+    log_odds = F.aggregate(terms, F.lit(float(model.bias)), lambda total, term: total + term)
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def probability(model: Model) -> Column:
     """The model's churn probability."""
+    if model.family == "logistic":
+        return _logistic_probability(model)
+    shared = _shared_models([model])
 
     @F.arrow_udf("double")
     def churn_probability(inputs: pa.Array) -> pa.Array:
-        return pa.array(model.probability(to_matrix(inputs)))
+        return pa.array(shared.value[0].probability(to_matrix(inputs)))
 
     return churn_probability("inputs")
 
 
 def probabilities(models: Sequence[Model]) -> Column:
-    """An array with each model's churn probability."""
+    """An array with each model's churn probability. Tree models share one trip to Python."""
+    if all(model.family == "logistic" for model in models):
+        return F.array(*map(_logistic_probability, models))
+    shared = _shared_models(models)
 
     @F.arrow_udf("array<double>")
     def churn_probabilities(inputs: pa.Array) -> pa.Array:
         matrix = to_matrix(inputs)
-        return to_arrays(np.column_stack([model.probability(matrix) for model in models]))
+        return to_arrays(np.column_stack([model.probability(matrix) for model in shared.value]))
 
     return churn_probabilities("inputs")
 
 
 def leaf_reached(model: Model) -> Column:
     """The ``node_no`` of the leaf that a row reaches in the model's first tree."""
+    shared = _shared_models([model])
 
     @F.arrow_udf("bigint")
     def leaf(inputs: pa.Array) -> pa.Array:
-        reached = np.concatenate(list(model.walk(to_matrix(inputs))))[:, 0]
-        return pa.array(model.nodes["node_no"][reached], pa.int64())
+        (trees,) = shared.value
+        reached = np.concatenate(list(trees.walk(to_matrix(inputs))))[:, 0]
+        return pa.array(trees.nodes["node_no"][reached], pa.int64())
 
     return leaf("inputs")
 
 
 def contributions(model: Model) -> Column:
     """An array with each input's Shapley contribution to a tree model's output."""
-    groups = leaf_groups(model)
+    groups = _shared(leaf_groups(model))
 
     @F.arrow_udf("array<double>")
     def shapley_contributions(inputs: pa.Array) -> pa.Array:
-        return to_arrays(shapley_values(groups, to_matrix(inputs)))
+        return to_arrays(shapley_values(groups.value, to_matrix(inputs)))
 
     return shapley_contributions("inputs")
+
+
+def path_contributions(model: Model) -> Column:
+    """An array with each input's contribution along the row's own paths through a tree model."""
+    shared = _shared_models([model])
+
+    @F.arrow_udf("array<double>")
+    def contributions_on_paths(inputs: pa.Array) -> pa.Array:
+        return to_arrays(shared.value[0].path_contributions(to_matrix(inputs)))
+
+    return contributions_on_paths("inputs")

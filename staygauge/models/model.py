@@ -6,6 +6,7 @@ Whatever fitted a model, this is the form that is scored, explained and saved.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -90,7 +91,11 @@ class Model:
         return np.count_nonzero(self.nodes["node_no"] == 0) if self.is_averaged else 1
 
     def links(self) -> Links:
-        """How the nodes are connected."""
+        """How the nodes are connected. That is worked out once, and travels with the model."""
+        return self._links
+
+    @cached_property
+    def _links(self) -> Links:
         nodes = self.nodes
         tree_keys = nodes["tree_no"].astype(np.int64) << 32
         keys = tree_keys + nodes["node_no"]
@@ -102,8 +107,8 @@ class Model:
 
         return Links(order[nodes["node_no"][order] == 0], children("low"), children("high"))
 
-    def walk(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
-        """For successive chunks of rows, the position of the leaf reached, by row and tree."""
+    def _paths(self, inputs: np.ndarray) -> Iterator[list[np.ndarray]]:
+        """For successive chunks of rows and each depth, the node reached, by row and tree."""
         links = self.links()
         depth = len(links.levels()) - 1
         slots = np.maximum(self.nodes["slot"], 0).astype(np.intp)
@@ -112,11 +117,37 @@ class Model:
         n_chunks = math.ceil(len(inputs) * len(links.roots) / _WALKS_AT_ONCE)
         for chunk in np.array_split(inputs, max(n_chunks, 1)):
             row_starts = np.arange(len(chunk))[:, None] * chunk.shape[1]
-            at = np.tile(links.roots, (len(chunk), 1))
+            path = [np.tile(links.roots, (len(chunk), 1))]
             for _ in range(depth):
+                at = path[-1]
                 goes_high = chunk.take(row_starts + slots.take(at)) >= thresholds.take(at)
-                at = children.take(2 * at + goes_high)
-            yield at
+                path.append(children.take(2 * at + goes_high))
+            yield path
+
+    def walk(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
+        """For successive chunks of rows, the position of the leaf reached, by row and tree."""
+        return (path[-1] for path in self._paths(inputs))
+
+    @cached_property
+    def _node_means(self) -> np.ndarray:
+        links, cover, means = self.links(), self.nodes["cover"], self.nodes["leaf_value"].copy()
+        for level in reversed(links.levels()):
+            children = np.stack([links.low[level], links.high[level]])
+            means[level] = np.average(means[children], axis=0, weights=cover[children])
+        return means
+
+    def path_contributions(self, inputs: np.ndarray) -> np.ndarray:
+        """By row and input, how far the splits on the row's own paths move the expected output.
+
+        Like Shapley values they add up to the output minus ``expected_output``. They favour splits
+        near the leaves, but cost a step per level of a tree instead of one per leaf.
+        """
+        slots, width, parts = np.maximum(self.nodes["slot"], 0), inputs.shape[1], []
+        for path in map(np.stack, self._paths(inputs)):
+            n_rows, moves = path.shape[1], np.diff(self._node_means.take(path), axis=0)
+            cells = np.arange(n_rows)[:, None] * width + slots.take(path[:-1])
+            parts.append(np.bincount(cells.ravel(), moves.ravel(), n_rows * width))
+        return np.concatenate(parts).reshape(inputs.shape) / self.n_averaged
 
     def _from_tree_sums(self, sums: np.ndarray) -> np.ndarray:
         return sums / self.n_averaged if self.is_averaged else self.bias + sums

@@ -21,19 +21,19 @@ from staygauge.models.model import Model
 from staygauge.models.spark_ml import fit_with_spark_ml
 from staygauge.models.training_sets import FOLDS, WHOLE, Fits, TrainingSets
 from staygauge.schema import LABEL
-from staygauge.session import ACTIONS_AT_ONCE, run_together
+from staygauge.session import run_together
 
-# Boosting is a long chain of short jobs, and each would queue behind all other fits.
-_FITS_BESIDE_BOOSTING = 3
 
-
-def fit_all(sets: TrainingSets, candidates: Sequence[Candidate]) -> Fits:
-    """Fit every candidate to every training set. A set that lacks a class gives constant models."""
-    learnable = list(filter(sets.can_learn, sets.set_nos))
+def fit_all(
+    sets: TrainingSets, candidates: Sequence[Candidate], set_nos: Sequence[int] | None = None
+) -> Fits:
+    """Fit every candidate to all or some of the sets. One that lacks a class gives constants."""
+    set_nos = set_nos or sets.set_nos
+    learnable = list(filter(sets.can_learn, set_nos))
     fits = {
         (candidate, set_no): Model.constant(candidate.family, sets.width, *sets.classes(set_no))
         for candidate in candidates
-        for set_no in set(sets.set_nos) - set(learnable)
+        for set_no in set(set_nos) - set(learnable)
     }
     boosted = [candidate for candidate in candidates if isinstance(candidate, Boosted)]
     others = [candidate for candidate in candidates if candidate not in boosted]
@@ -41,8 +41,7 @@ def fit_all(sets: TrainingSets, candidates: Sequence[Candidate]) -> Fits:
     if learnable and boosted:
         work.append(partial(fit_boosted, sets, learnable, boosted))
     if learnable and others:
-        at_once = _FITS_BESIDE_BOOSTING if boosted else ACTIONS_AT_ONCE
-        work.append(partial(fit_with_spark_ml, sets, learnable, others, at_once))
+        work.append(partial(fit_with_spark_ml, sets, learnable, others))
     for fitted in run_together(sets.rows.sparkSession, work):
         fits.update(fitted)
     return fits
@@ -52,7 +51,8 @@ def fit_models(
     examples: DataFrame, width: int, candidates: Sequence[Candidate], balanced: bool = False
 ) -> list[Model]:
     """Fit each candidate to all the labelled examples."""
-    fits = fit_all(TrainingSets.build(examples, width, balanced=balanced), candidates)
+    with TrainingSets.build(examples, width, balanced=balanced) as sets:
+        fits = fit_all(sets, candidates)
     return [fits[candidate, WHOLE] for candidate in candidates]
 
 

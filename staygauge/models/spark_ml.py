@@ -1,5 +1,6 @@
 """Forests, single trees and logistic models, fitted by Spark ML."""
 
+import math
 from collections import ChainMap
 from collections.abc import Sequence
 from functools import partial
@@ -11,34 +12,40 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staygauge import settings
-from staygauge.core.storage import materialize, scratch_folder
+from staygauge.core.storage import scratch_folder
 from staygauge.models.candidates import SEED, Candidate, Forest, Logistic, Tree
 from staygauge.models.model import NODE, Model
 from staygauge.models.training_sets import Fits, TrainingSets
 from staygauge.schema import LABEL
-from staygauge.session import run_together
+from staygauge.session import ACTIONS_AT_ONCE, run_together
 
 # Each partition sends statistics for every tree node, so small ones cost more than they save.
-_FEWEST_ROWS_PER_TASK = 40_000
+_FEWEST_ROWS_PER_TASK = 50_000
+_MOST_ROWS_PER_TASK = 2_000_000
 # Spark ML handles the nodes of one fit in one thread, so a forest is grown in several at once.
 _TREES_PER_FIT = 25
+# Spark ML holds all nodes of a growing forest in the application's own JVM.
+_FORESTS_AT_ONCE = 2
 _MOST_ITERATIONS = 1_000
 # One extreme outlier flattens the objective enough to end a laxer fit early. At this tolerance the
 # optimiser may log a failed line search, which only means that doubles can get no closer.
 _TOLERANCE = 1e-12
 
 
+def _partition_count(n_rows: int) -> int:
+    """Partitions grow in number and in size with the rows, and depend on nothing else."""
+    return math.ceil(max(math.sqrt(n_rows / _FEWEST_ROWS_PER_TASK), n_rows / _MOST_ROWS_PER_TASK))
+
+
 def _vector_rows(sets: TrainingSets, set_no: int) -> DataFrame:
-    """One training set as ``features`` and ``label``.
+    """One stored training set as ``features`` and ``label``, which Spark ML caches as it fits.
 
-    Spark ML draws by partition and position, so the rows are laid out by key to make fits repeat.
+    Spark ML draws by partition and position, so the rows are laid out by key and count alone.
+    A fit then repeats on any cluster.
     """
-    n_rows = sum(sets.classes(set_no))
-    fewest_rows = _FEWEST_ROWS_PER_TASK * len(sets.set_nos)
-    return materialize(
+    return (
         sets.rows.where(F.col("set_no") == set_no)
-        .repartition(settings.task_count(sets.rows.sparkSession, n_rows, fewest_rows), "row_key")
+        .repartition(_partition_count(sum(sets.classes(set_no))), "row_key")
         .sortWithinPartitions("row_key")
         .select(array_to_vector("inputs").alias("features"), F.col(LABEL).alias("label"))
     )
@@ -110,16 +117,15 @@ def _fit_trees(rows: DataFrame, candidates: Sequence[Forest] | Sequence[Tree]) -
 
 
 def fit_with_spark_ml(
-    sets: TrainingSets, set_nos: Sequence[int], candidates: Sequence[Candidate], at_once: int
+    sets: TrainingSets, set_nos: Sequence[int], candidates: Sequence[Candidate]
 ) -> Fits:
-    """Fit every candidate to every named set, ``at_once`` fits at a time."""
+    """Fit every candidate to every named set."""
     spark = sets.rows.sparkSession
     forests, trees, logistic = (
         [candidate for candidate in candidates if isinstance(candidate, kind)]
         for kind in (Forest, Tree, Logistic)
     )
-    preparations = [partial(_vector_rows, sets, set_no) for set_no in set_nos]
-    vectors = dict(zip(set_nos, run_together(spark, preparations)))
+    vectors = {set_no: _vector_rows(sets, set_no) for set_no in set_nos}
 
     def fit_trees(sizes: list, set_no: int) -> Fits:
         models = _fit_trees(vectors[set_no], sizes)
@@ -131,4 +137,5 @@ def fit_with_spark_ml(
 
     work = [partial(fit_trees, sizes, no) for sizes in (forests, trees) if sizes for no in set_nos]
     work += [partial(fit_logistic, candidate, no) for candidate in logistic for no in set_nos]
+    at_once = _FORESTS_AT_ONCE if forests else ACTIONS_AT_ONCE
     return dict(ChainMap(*run_together(spark, work, at_once)))

@@ -1,14 +1,15 @@
 """The sets of rows that models are fitted to: all training rows, and all but one fold."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygauge.core.frames import use_all_cores
-from staygauge.core.storage import materialize, new_folder
+from staygauge.core.storage import materialize, scratch_folder
 from staygauge.functions.values import is_labelled
 from staygauge.models.candidates import Candidate
 from staygauge.models.model import Model
@@ -50,16 +51,18 @@ class TrainingSets:
     class_sizes: Counter
 
     @classmethod
+    @contextmanager
     def build(
         cls,
         examples: DataFrame,
         width: int,
         set_nos: Sequence[int] = (WHOLE,),
         balanced: bool = False,
-    ) -> "TrainingSets":
+    ) -> Iterator["TrainingSets"]:
         """Make the named sets of labelled examples, which need a ``fold`` for any but ``WHOLE``.
 
         Each set is balanced on its own, so no synthetic row is made from a row that is left out.
+        The sets are stored in the shared folder for the length of the block.
         """
         rows = examples.withColumn("set_no", F.explode(F.lit(list(set_nos))))
         if set(set_nos) != {WHOLE}:
@@ -69,12 +72,12 @@ class TrainingSets:
             rows = kept.withColumn("row_key", F.xxhash64("origin", "item_no"))
         else:
             rows = rows.withColumn("row_key", F.xxhash64("rownumber"))
-        folder = new_folder(examples.sparkSession, "training-sets")
-        columns = ["row_key", "inputs", LABEL, "set_no"]
-        stored = write_table(rows.select(*columns), folder, partition_by=["set_no"]).read()
-        counts = stored.groupBy("set_no", LABEL).count().collect()
-        class_sizes = Counter({(set_no, label): count for set_no, label, count in counts})
-        return cls(stored, tuple(set_nos), width, class_sizes)
+        rows = rows.select("row_key", "inputs", LABEL, "set_no")
+        with scratch_folder(examples.sparkSession, "training-sets") as folder:
+            stored = write_table(rows, folder, partition_by=["set_no"]).read()
+            counts = stored.groupBy("set_no", LABEL).count().collect()
+            class_sizes = Counter({(set_no, label): count for set_no, label, count in counts})
+            yield cls(stored, tuple(set_nos), width, class_sizes)
 
     def classes(self, set_no: int) -> tuple[int, int]:
         """The numbers of churners and of stayers in a set."""

@@ -5,10 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staygauge.core.joins import join_lookup
+from staygauge.core.joins import join_lookup, latest_per_key
 from staygauge.core.storage import materialize
+from staygauge.functions.values import is_labelled
 from staygauge.operators import csv_quality
 from staygauge.operators.splits import EXACT_SPLIT, SplitRule
+from staygauge.plans.masters import MASTER_TYPES, as_master_rows, has_customer_id
 from staygauge.schema import DECLARED, DECLARED_TYPES
 from staygauge.session import run_together
 from staygauge.sources.csv_lines import LINE_KEY, read_records, stretch
@@ -42,6 +44,21 @@ def _typed(checked: DataFrame) -> DataFrame:
     return checked.where(csv_quality.is_clean()).select(*LINE_KEY, *DECLARED)
 
 
+def _write_ingested(
+    cleaned: DataFrame, sets: DataFrame, checked: DataFrame, refused: DataFrame, folder: str
+) -> Ingested:
+    def write_sets() -> dict[str, Table]:
+        written = write_table(sets, f"{folder}/sets", ["split"])
+        sizes = written.read().groupBy("split").agg(F.count("*").alias("n_rows"))
+        return {"sets": written, "set_sizes": write_table(sizes, f"{folder}/set_sizes")}
+
+    quarantine = csv_quality.quarantined(checked)
+    others = {"cleaned": cleaned, "quarantine": quarantine, "refused_files": refused}
+    writes = [write_sets, lambda: write_tables(folder, others)]
+    split_tables, rest = run_together(cleaned.sparkSession, writes)
+    return Ingested(**split_tables, **rest)
+
+
 def ingest(
     lines: DataFrame, folder: str, strict: bool = False, split: SplitRule = EXACT_SPLIT
 ) -> Ingested:
@@ -51,20 +68,29 @@ def ingest(
     or disallowed value.
     """
     checked = _checked_records(lines, strict)
+    cleaned, refused = _typed(checked), csv_quality.refused_files(lines, DECLARED)
+    return _write_ingested(cleaned, split.apply(cleaned, LINE_KEY), checked, refused, folder)
 
-    def write_sets() -> dict[str, Table]:
-        sets = write_table(split.apply(_typed(checked), LINE_KEY), f"{folder}/sets", ["split"])
-        sizes = sets.read().groupBy("split").agg(F.count("*").alias("n_rows"))
-        return {"sets": sets, "set_sizes": write_table(sizes, f"{folder}/set_sizes")}
-
-    others = {
-        "cleaned": _typed(checked),
-        "quarantine": csv_quality.quarantined(checked),
-        "refused_files": csv_quality.refused_files(lines, DECLARED),
-    }
-    writes = [write_sets, lambda: write_tables(folder, others)]
-    sets, rest = run_together(lines.sparkSession, writes)
-    return Ingested(**sets, **rest)
+
+def ingest_customers(lines: DataFrame, folder: str, split: SplitRule = EXACT_SPLIT) -> Ingested:
+    """Split each customer's newest record, if it is labelled, so that no customer is in both sets.
+
+    Files and records without a usable customer id are refused too. Missing features are allowed.
+    """
+    records = read_records(lines, MASTER_TYPES)
+    # An id that is missing or not a number counts as a field of the wrong type.
+    with_id = records.withColumns(
+        {
+            "customerid": F.when(has_customer_id(), F.col("customerid")),
+            "text": F.col("text").withField("customerid", F.coalesce("customerid", F.lit(""))),
+        }
+    )
+    checked = materialize(csv_quality.with_violations(with_id, strict=False))
+    versions = as_master_rows(checked.where(csv_quality.is_clean()))
+    newest = latest_per_key(versions, ["customerid"], ["delivered_at", *LINE_KEY])
+    cleaned = materialize(newest.where(is_labelled()).drop("delivered_at"))
+    refused = csv_quality.refused_files(lines, MASTER_TYPES)
+    return _write_ingested(cleaned, split.apply(cleaned, ["customerid"]), checked, refused, folder)
 
 
 def screen_records(lines: DataFrame, folder: str) -> DataFrame:

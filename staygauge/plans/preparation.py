@@ -31,12 +31,17 @@ class Preparation:
     With ``resume``, a stage is skipped if it has a finished folder built from the same input.
     For each stage so far, ``outcomes`` tells whether it ``ran``, was ``reused`` or ``stopped``,
     and ``folders`` where its output is.
+
+    ``by_customer`` takes each customer's newest record, gaps and all, instead of all complete
+    records. ``schema_file`` holds the rules of validation.
     """
 
     lines: DataFrame
     folder: str
     split: SplitRule = EXACT_SPLIT
     resume: bool = False
+    by_customer: bool = False
+    schema_file: str | None = None
     outcomes: dict[str, str] = field(default_factory=dict, init=False)
     folders: dict[str, str] = field(default_factory=dict, init=False)
 
@@ -57,24 +62,38 @@ class Preparation:
         rows = Table(self.lines.sparkSession, f"{ingested}/sets").read()
         return [rows.where(F.col("split") == side) for side in ("train", "test")]
 
+    def _ingest(self, path: str) -> None:
+        if not self.by_customer:
+            ingestion.ingest(self.lines, path, strict=True, split=self.split)
+            return
+        ingestion.ingest_customers(self.lines, path, self.split)
+        train, test = self._sets(path)
+        if not train.join(test, "customerid", "left_semi").isEmpty():
+            raise UnfitData("Some customers are in both the train and the test set.")
+
     def ingest(self) -> str:
-        """Keep the records that meet all declared rules and split them; return the folder."""
-        n_lines, checksum = self.lines.agg(F.count("*"), F.sum(F.hash(*LINE_KEY, "line"))).first()
-        return self._stage(
-            "ingest",
-            f"{n_lines} lines with checksum {checksum}, {self.split}",
-            partial(ingestion.ingest, self.lines, strict=True, split=self.split),
-        )
+        """Keep the usable records and split them; return the folder."""
+        content = F.hash(*LINE_KEY, "line", *["delivered_at"] * self.by_customer)
+        n_lines, checksum = self.lines.agg(F.count("*"), F.sum(content)).first()
+        unit = "customer" if self.by_customer else "record"
+        built_from = f"{n_lines} lines with checksum {checksum}, {self.split} by {unit}"
+        return self._stage("ingest", built_from, self._ingest)
 
     def validate(self, ingested: str) -> str:
-        """Check both sets and return the folder. Bad columns or gaps raise; drift does not."""
+        """Check both sets and return the folder.
+
+        Bad columns raise, and so do gaps unless the sets are by customer. Drift never does.
+        """
+        spark, schema_file = self.lines.sparkSession, self.schema_file
+        rules = validation.Rules.read(spark, schema_file) if schema_file else validation.Rules()
 
         def build(path: str) -> None:
             train, test = (rows.select(*DECLARED) for rows in self._sets(ingested))
-            if defects := validation.validate(train, test, path).defects:
+            result = validation.validate(train, test, path, schema_file)
+            if defects := result.column_defects if self.by_customer else result.defects:
                 raise UnfitData(" ".join(defects))
 
-        return self._stage("validate", ingested, build)
+        return self._stage("validate", f"{ingested}, {rules}", build)
 
     def transform(self, ingested: str) -> str:
         """Write the feature tables and the preprocessor; return the folder."""

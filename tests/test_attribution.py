@@ -124,3 +124,14 @@ def test_dependence_summarises_the_top_input_by_raw_value(spark, odd_dir, bundle
 )
 def test_no_customers_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize("family", TREE_FAMILIES)
+def test_path_contributions_add_up_and_are_shapley_values_for_stumps(bundle, customers, family):
+    model, inputs = bundle.model(family), np.stack(customers.inputs)
+    totals = model.expected_output() + model.path_contributions(inputs).sum(axis=1)
+    np.testing.assert_allclose(totals, model.output(inputs), atol=1e-9)
+    stumps = model.cut_down(n_trees=20, max_depth=1)
+    stumps.nodes["leaf_value"] = np.arange(len(stumps.nodes))
+    exact = all_contributions(stumps, customers)
+    np.testing.assert_allclose(stumps.path_contributions(inputs), exact, atol=1e-9)

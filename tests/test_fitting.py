@@ -6,17 +6,19 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from staygauge.models import candidates
+from staygauge.core import storage
+from staygauge.models import candidates, spark_ml
 from staygauge.models.bundle import Bundle
 from staygauge.models.candidates import Boosted, Forest, Logistic, Tree
-from staygauge.models.model import sigmoid
+from staygauge.models.columns import probability
+from staygauge.models.model import LEAF, sigmoid
 from staygauge.models.selection import fit_models
 from staygauge.models.training_sets import FOLDS, TrainingSets, with_folds
 from staygauge.queries import fitting, training
 from staygauge.queries.inputs import saved_examples
 from staygauge.sources.catalog import load, load_requests
 from tests.odd_rows import CUSTOMER
-from tests.support import assert_same, auc
+from tests.support import TINY_LIMITS, assert_same, auc, configured, plan_of
 
 QUICK = [Forest(30, 4), Tree(3), Logistic(), Boosted(3, 2)]
 
@@ -121,8 +123,10 @@ def test_balancing_raises_recall_and_keeps_the_ranking(spark, medium_dir, held_o
     assert auc(found.actual, found.p_balanced) == pytest.approx(auc(found.actual, exact), abs=0.03)
 
 
-def test_the_threshold_is_the_best_on_the_validation_fold(spark, small_dir, examples):
-    found = fitting.threshold_from_validation(spark, small_dir).toPandas()
+def test_the_threshold_is_the_best_on_the_validation_fold(spark, medium_dir, saved_auc):
+    found = fitting.threshold_from_validation(spark, medium_dir).toPandas()
+    examples, test = with_folds(saved_examples(spark, medium_dir)[0]), found[found.dataset == "test"]
+    assert auc(test.actual, test.p) >= saved_auc["boosted"] - 0.1
     fold = found[found.dataset == "validation"]
     assert set(fold.rownumber) == set(examples.where("fold = 4").toPandas().rownumber)
     best = max(range(10, 91), key=lambda percent: f1(fold.actual, fold.p >= percent / 100))
@@ -154,13 +158,18 @@ def test_out_of_fold_scores_are_good_and_not_too_good(spark, medium_dir, bundle)
 
 
 def test_a_balanced_set_owes_nothing_to_the_fold_it_leaves_out(examples):
-    together = TrainingSets.build(examples, 13, FOLDS, balanced=True).rows.where("set_no = 2")
-    alone = TrainingSets.build(examples.where("fold != 2"), 13, balanced=True).rows
-    assert_same(together.drop("set_no"), alone.drop("set_no"))
-
-
-def test_the_search_table_marks_the_best_mean_f1(spark, small_dir, examples):
-    found = fitting.boosted_random_search(spark, small_dir).toPandas()
+    with (
+        TrainingSets.build(examples, 13, FOLDS, balanced=True) as together,
+        TrainingSets.build(examples.where("fold != 2"), 13, balanced=True) as alone,
+    ):
+        assert_same(together.rows.where("set_no = 2").drop("set_no"), alone.rows.drop("set_no"))
+        stored_file = alone.rows.inputFiles()[0]
+    assert not storage.exists(examples.sparkSession, stored_file)
+
+
+def test_the_search_table_marks_the_best_mean_f1(spark, medium_dir, bundle):
+    found = fitting.boosted_random_search(spark, medium_dir).toPandas()
+    examples = saved_examples(spark, medium_dir)[0]
     assert (len(found), found.params.nunique()) == (50, 10)
     for params in map(json.loads, found.params):
         assert all(params[name] in values for name, values in candidates.GRIDS[Boosted].items())
@@ -168,6 +177,9 @@ def test_the_search_table_marks_the_best_mean_f1(spark, small_dir, examples):
     assert set(found.groupby("candidate").n_churners.sum()) == {n_churners}
     means = found.groupby("candidate").f1.mean()
     assert set(found.candidate[found.is_best]) == {means.idxmax()} and means.max() > 0.35
+    rows = examples.toPandas()
+    served = bundle.model("boosted").probability(np.stack(rows.inputs))
+    assert means.max() >= f1(rows.exited, served >= 0.3) - 0.08
 
 
 def test_a_cut_down_tree_equals_one_grown_to_that_depth(examples):
@@ -187,6 +199,29 @@ def test_fits_repeat_in_any_row_order_and_survive_saving(spark, examples, bundle
         np.testing.assert_allclose(again.probability(inputs), saved.probability(inputs), atol=1e-9)
 
 
+def test_a_forest_does_not_depend_on_cores_or_size_settings(spark, examples, monkeypatch):
+    monkeypatch.setattr(spark_ml, "_FEWEST_ROWS_PER_TASK", 100)
+    (usual,) = fit_models(examples, 13, [Forest(5, 4)])
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    with configured(spark, TINY_LIMITS):
+        (cramped,) = fit_models(examples, 13, [Forest(5, 4)])
+    np.testing.assert_array_equal(cramped.nodes, usual.nodes)
+
+
+def test_a_default_tree_grows_until_its_leaves_are_pure(spark, medium_dir):
+    (model,) = fit_models(saved_examples(spark, medium_dir)[0], 13, [Tree()])
+    leaves = model.nodes[model.nodes["slot"] == LEAF]
+    assert len(model.links().levels()) > 13 and np.isin(leaves["leaf_value"], [0, 1]).mean() > 0.95
+
+
+def test_a_logistic_score_is_a_plain_expression(examples, bundle):
+    scored = examples.withColumn("p", probability(bundle.model("logistic")))
+    assert "Python" not in plan_of(scored)
+    rows = scored.toPandas()
+    expected = bundle.model("logistic").probability(np.stack(rows.inputs))
+    np.testing.assert_allclose(rows.p, expected, rtol=0, atol=1e-12)
+
+
 def test_one_class_gives_constant_models(examples):
     for model in fit_models(examples.where("exited = 0"), 13, QUICK):
         assert model.probability(np.eye(13)).max() < 0.01
@@ -211,3 +246,6 @@ def test_a_reloaded_model_serves_coded_requests(spark, medium_dir, bundle):
     served = bundle.scorer().score(load_requests(spark, medium_dir)).toPandas()
     assert (found.p == found.p_trained).all()
     assert found.p.corr(served.set_index("request_id").p) > 0.9
+    means = served.join(found, "request_id", "inner", rsuffix="_new").groupby("geography")
+    gaps = means[["p", "p_new"]].mean().loc[[0, 1]].diff().loc[1]
+    assert gaps.p_new >= gaps.p / 3 > 0

@@ -13,14 +13,16 @@ from staygauge.models.candidates import Logistic, Tree
 from staygauge.models.training_sets import labelled_examples
 from staygauge.plans import transformation
 from staygauge.plans.preparation import Preparation, UnfitData
+from staygauge.plans.serving import ScoredUploads
 from staygauge.plans.training import train
 from staygauge.plans.training_run import run_training
 from staygauge.plans.transformation import FeatureSets
 from staygauge.queries import all_queries, training
-from staygauge.schema import FAMILIES
+from staygauge.schema import DECLARED, FAMILIES
 from staygauge.sources.catalog import load
 from staygauge.sources.tables import Table
-from tests.support import assert_same, auc, read, sorted_rows
+from tests.odd_rows import EXPORT_HEADER, export_line, file_rows
+from tests.support import assert_same, auc, read, sorted_rows, table_of
 
 
 @pytest.fixture
@@ -69,6 +71,31 @@ def test_a_run_without_valid_records_reports_failure(spark, exports, folder):
     assert read(spark, f"{result.locations['ingest']}/refused_files").count() == 1
 
 
+def test_any_error_ends_as_a_recorded_failure(spark, exports, folder, monkeypatch):
+    def fail(*_):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(transformation, "transform", fail)
+    result = run_training(exports, folder)
+    assert (result.status, result.failure) == ("failure", "OSError: disk full")
+    metadata = read(spark, result.locations["metadata"]).select("status", "message")
+    assert sorted_rows(metadata) == [("failure", "OSError: disk full")]
+    assert {"ingest", "validate"} <= set(result.locations)
+
+
+def test_preparing_by_customer_takes_newest_records_with_their_gaps(spark, folder):
+    older = [export_line("1", age=30), export_line("2"), export_line("3", age=50)]
+    newer = [export_line("01", age=""), export_line("2", exited=""), export_line("x"), export_line("")]
+    rows = [*file_rows(2, [EXPORT_HEADER, *older]), *file_rows(1, [EXPORT_HEADER, *newer], days=9)]
+    preparation = Preparation(table_of(spark, "export_lines", rows), folder, by_customer=True)
+    preparation.run()
+    ingested = preparation.folders["ingest"]
+    kept = read(spark, f"{ingested}/sets").select("customerid", "age")
+    assert sorted_rows(kept) == [(1, None), (3, 50)]
+    refused = read(spark, f"{ingested}/quarantine").select("line_no", "violations")
+    assert sorted_rows(refused) == [(4, ("customerid:type",)), (5, ("customerid:type",))]
+
+
 def test_the_best_setting_wins_and_test_labels_play_no_part(spark, small_dir, bundle):
     train_set, test_set = (
         labelled_examples(load(spark, small_dir, name), bundle.preprocessor)
@@ -129,7 +156,8 @@ def test_from_csv_files_to_a_served_model(spark, small_dir, tmp_path, capsys):
 
     model, scored = locations["serving"], tmp_path / "scored"
     run_command(capsys, "score", "--uploads", source, "--model", model, "--output", scored)
-    served = read(spark, f"{scored}/results").toPandas().set_index("line_no").churn_probability
+    results = ScoredUploads(spark, str(scored)).results()
+    served = results.toPandas().set_index("line_no").churn_probability
     held_out = probabilities[f"{outcome['best_model']}_tuned_prob"]
     np.testing.assert_allclose(served[probabilities.line_no], held_out, atol=5.1e-5)
 
@@ -139,3 +167,11 @@ def test_queries_can_be_listed_and_run_by_name(spark, small_dir, folder, capsys)
     assert "shortfall" in run_command(capsys, "query", "class_distribution", "--data", small_dir)
     run_command(capsys, "query", "drift_report", "--data", small_dir, "--output", folder)
     assert_same(read(spark, f"{folder}/result"), read(spark, f"{folder}/tables"))
+
+
+def test_the_validate_command_follows_a_schema_file(spark, small_dir, folder, tmp_path, capsys):
+    schema = tmp_path / "schema.json"
+    schema.write_text(json.dumps({"columns": DECLARED, "max_missing_ratio": 1, "drift_level": 0}))
+    command = ["validate", "--data", small_dir, "--output", folder]
+    assert cli.main(command) == 1
+    assert "Validation passed." in run_command(capsys, *command, "--schema", schema)
