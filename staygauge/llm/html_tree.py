@@ -157,6 +157,8 @@ def build_tree(html: str) -> Element:
             builder.end(tag)
         elif tag:
             builder.start(tag, markup["attributes"])
+            if tag in ("pre", "textarea") and html.startswith("\n", done):
+                done += 1
             if tag in _RAW_TEXT:
                 raw = html[done : _RAW_TEXT_END[tag].search(html, done).start()]
                 builder.text(_decoded(raw) if tag == "textarea" else raw)

@@ -67,8 +67,8 @@ SENTENCES = {
     "NO_WARRANTY": "provided (?:by [a-z ]{1,60} )?as is|without (?:any )?warrant(?:y|ies)",
     "RIGHTS_RESERVED": "all rights reserved",
     "COPYRIGHT": "copyright (?:c )?[0-9]{4}",
-    "OTHER_GRANT": "(?:licensed|released|distributed) under(?= (?:[a-z0-9]+ )*$)"
-    "|spdx license identifier(?= [a-z0-9])",
+    "OTHER_GRANT": "licensed under(?= (?:[a-z0-9]+ )*+$)|spdx license identifier(?= [a-z0-9])"
+    "|(?:released|distributed|available) under(?: [a-z0-9]+){1,8} license",
 }
 
 # From the fewest limits on reuse to the most.
