@@ -1,28 +1,27 @@
 """Grouping near-duplicate documents by bottom-k MinHash.
 
 1. Equal texts collapse into one node, sketched by the ``k`` smallest values of one hash function.
-2. Inverted lists of those values bring nodes together. Similar sketches share most values, so a
-   node is listed only under its rarest ones, which keeps boilerplate out of the lists.
-3. A pair must pass a size bound and the estimate from the sketch of its union.
+2. Inverted lists of those values bring nodes together. No list is capped: the members of a crowded
+   one are listed again under the rarest of all their shingles, which loses no link.
+3. A pair must pass bounds on its sizes and the estimate from the sketch of its union.
 4. Exact Jaccard similarity on the full shingle sets decides.
 
 A list is never expanded into all its pairs. Its members first meet its head, which joins a group
 of near copies in linear time. After that only members of different components are compared, so no
-link that would change a component is skipped, and no list is capped.
+link that would change a component is skipped.
 """
 
 import math
-from dataclasses import dataclass
-from fractions import Fraction
-from itertools import accumulate, count
+from itertools import count
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygauge.core.storage import settle
+from staygauge.llm import inverted_lists
 from staygauge.llm.batches import per_text
 from staygauge.llm.components import connected_components
+from staygauge.llm.minhash import Similarity
 from staygauge.llm.rows import (
     sortable_id,
     spare_name,
@@ -31,62 +30,11 @@ from staygauge.llm.rows import (
     with_fields,
     with_keys,
 )
-from staygauge.llm.shingles import shingle_hashes
 from staygauge.llm.skew import join_spread
 
-_TILE_SIDE = 128
 _PAIRS_PER_POSTING = 32
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """When two documents are linked, and how they are sketched.
-
-    ``miss_chance`` bounds the chance that the sketches hide a pair that lies exactly on the
-    threshold; it falls steeply above the threshold. A pair below it is never linked.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    k: int = 64
-    miss_chance: float = 1e-6
-
-    def __post_init__(self) -> None:
-        if self.shingle_words < 1 or self.k < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("Sizes must be at least 1, and the threshold must lie in (0, 1]")
-
-    @property
-    def least_estimate(self) -> float:
-        """The lowest estimate that a pair on the threshold gives with more than ``miss_chance``."""
-        t, k = self.threshold, self.k
-        chances = (math.comb(k, n) * t**n * (1 - t) ** (k - n) for n in range(k + 1))
-        return max(sum(tail <= self.miss_chance for tail in accumulate(chances)), 1) / k
-
-    def reaches(self, shared: Column, total: Column) -> Column:
-        """Whether ``shared / total`` is at least the threshold, in whole numbers."""
-        ratio = Fraction(self.threshold).limit_denominator(10**6)
-        return shared.cast("bigint") * ratio.denominator >= total.cast("bigint") * ratio.numerator
-
-    def _words(self, text: str) -> tuple[list[bytes], int]:
-        words = text.encode().lower().split()
-        return words, min(self.shingle_words, len(words)) or 1
-
-    def sketch(self, text: str) -> tuple[int, np.ndarray]:
-        """The number of distinct shingles, and their ``k`` smallest hashes."""
-        hashes = np.sort(shingle_hashes(*self._words(text)))
-        distinct = np.delete(hashes, np.flatnonzero(hashes[1:] == hashes[:-1]))
-        return len(distinct), distinct[: self.k]
-
-    def overlap(self, *texts: str) -> tuple[int, int]:
-        """The sizes of the intersection and the union of two texts' shingles, as words."""
-        left, right = (
-            set(zip(*(words[offset:] for offset in range(size))))
-            for words, size in map(self._words, texts)
-        )
-        shared = len(left & right)
-        return shared, len(left) + len(right) - shared
-
-
 def _distinct_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """A numbered node for each distinct text. The checkpoint fixes the numbers."""
     sketch = per_text(similarity.sketch, "struct<n_shingles: bigint, sketch: array<bigint>>")
@@ -101,91 +49,40 @@ def _distinct_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return settle(nodes.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _postings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each node under its rarest values, enough of them that any plausible pair shares one.
-
-    Values that one node alone retains are the rarest. They use up its places and list nothing.
-    """
-    retained = nodes.selectExpr("node", "size(sketch) AS size", "explode(sketch) AS value")
-    shared = settle(retained.groupBy("value").count().where("count > 1"))
-    counted = join_spread(retained, shared, "value", "count", F.col("node"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "value")))["value"]
-    per_node = counted.groupBy("node", "size").agg(by_rarity.alias("values"))
-    needed = F.ceil(F.col("size") * similarity.least_estimate - 1e-9).cast("int")
-    listed = F.slice("values", 1, F.greatest(F.size("values") - needed + 1, F.lit(0)))
-    return settle(per_node.select("node", listed.alias("values")).where("size(values) > 0"))
-
-
 def _texts_of(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """One copy of the text of each listed node."""
-    wanted = listed.select(sortable_id().alias("doc"), "digest", "node")
+    wanted = listed.select(sortable_id().alias("doc"), "digest", "node", "n_shingles", "crowded")
     texts = docs.select(sortable_id().alias("doc"), text_digest().alias("digest"), "text")
     found = texts.join(wanted.hint("shuffle_hash"), ["doc", "digest"])
-    return settle(found.dropDuplicates(["doc", "digest"]).select("node", "text"))
-
-
-def _as_other(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.toDF(*(name if name in keys else f"other_{name}" for name in rows.columns))
-
-
-def _plausible(pairs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs across components whose sizes and union sketch allow a link."""
-    sizes = "n_shingles", "other_n_shingles"
-    union = F.slice(F.sort_array(F.array_union("sketch", "other_sketch")), 1, similarity.k)
-    in_both = F.array_intersect(union, F.array_intersect("sketch", "other_sketch"))
-    likely = F.size(in_both) >= F.size(union) * similarity.least_estimate - 1e-9
-    apart = F.col("root") != F.col("other_root")
-    close_in_size = similarity.reaches(F.least(*sizes), F.greatest(*sizes))
-    kept = pairs.where(F.when(apart & close_in_size, likely))
-    ends = "least(node, other_node) AS node", "greatest(node, other_node) AS other_node"
-    return kept.selectExpr(*ends).distinct()
+    return settle(found.dropDuplicates(["doc", "digest"]).drop("doc", "digest"))
 
 
-def _open_lists(postings: DataFrame, attempt: int) -> DataFrame:
-    """The lists that span several components.
+def _index(
+    docs: DataFrame, nodes: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The postings, and the sketches and the texts of the nodes that have any.
 
-    Each has a ``head``, its largest component ``main_root``, and the count of members outside it.
+    ``listed_again`` marks a sketch posting of a node that is also listed under its shingles.
     """
-    head = F.struct(F.xxhash64("node", F.lit(attempt)).alias("draw"), "node")
-    parts = postings.groupBy("value", "root").agg(
-        F.count("*").alias("n"), F.min(head).alias("head")
-    )
-    lists = parts.groupBy("value").agg(
-        F.sum("n").alias("n_members"),
-        (F.sum("n") - F.max("n")).alias("n_outside"),
-        F.max(F.struct("n", "root"))["root"].alias("main_root"),
-        F.min("head")["node"].alias("head"),
-    )
-    return settle(lists.where("n_outside > 0"))
-
-
-def _with_heads(postings: DataFrame, lists: DataFrame, members: DataFrame) -> DataFrame:
-    """Each member of a list beside the list's head."""
-    heads = lists.select("value", "n_members", F.col("head").alias("other_node"))
-    heads = heads.join(_as_other(members.drop("values")), "other_node")
-    return join_spread(postings, heads, "value", "n_members", F.col("node"))
-
-
-def _across_components(postings: DataFrame, lists: DataFrame) -> DataFrame:
-    """Each member outside a list's largest component beside the members of other components.
-
-    A long list is cut into square tiles, so its comparisons are spread over many tasks.
-    """
-    members = join_spread(postings, lists, "value", "n_members", F.col("node"))
-    rows, columns = (F.ceil(F.col(name) / _TILE_SIDE) for name in ("n_outside", "n_members"))
+    by_sketch = settle(inverted_lists.sketch_postings(nodes, similarity))
+    crowds = by_sketch.groupBy("node").agg(F.max("crowded").alias("crowded"))
+    listed = settle(nodes.join(crowds, "node"))
+    texts = _texts_of(docs, listed)
+    in_short_lists = by_sketch.where("NOT crowded").drop("crowded").join(crowds, "node")
+    by_shingle = inverted_lists.shingle_postings(texts.where("crowded"), similarity)
+    postings = in_short_lists.unionByName(by_shingle.withColumn("crowded", F.lit(False)))
+    sketches = listed.select("node", "n_shingles", "sketch")
+    return settle(postings.withColumnRenamed("crowded", "listed_again")), sketches, texts
 
-    def tiled(side: DataFrame, own: dict[str, Column], repeated: dict[str, Column]) -> DataFrame:
-        return side.select(
-            *postings.columns,
-            (F.col("root") == F.col("main_root")).alias("inside"),
-            *(F.pmod(F.hash("node"), n).alias(name) for name, n in own.items()),
-            *(F.explode(F.sequence(F.lit(0), n - 1)).alias(name) for name, n in repeated.items()),
-        )
 
-    tile = ["value", "row", "column"]
-    outside = tiled(members.where("root != main_root"), {"row": rows}, {"column": columns})
-    others = _as_other(tiled(members, {"column": columns}, {"row": rows}), *tile)
-    return outside.join(others, tile).where("other_inside OR other_root < root")
+def _plausible(pairs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The distinct pairs across components whose room and union sketch allow a link."""
+    shared = F.least("room", "other_room")
+    has_room = similarity.reaches(shared, F.expr("n_shingles + other_n_shingles") - shared)
+    is_open = F.expr("root != other_root AND NOT (listed_again AND other_listed_again)")
+    likely = similarity.is_likely(F.col("sketch"), F.col("other_sketch"))
+    ends = "least(node, other_node) AS node", "greatest(node, other_node) AS other_node"
+    return pairs.where(F.when(is_open & has_room, likely)).selectExpr(*ends).distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -193,26 +90,27 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
         lookup = side.join(pairs.groupBy(end).count(), end)
         return join_spread(rows, lookup, end, "count", F.col(other_end)).drop("count")
 
+    texts = texts.select("node", "text")
     one_text = with_text(pairs, texts, "node", "other_node")
-    both_texts = with_text(one_text, _as_other(texts), "other_node", "node")
+    both_texts = with_text(one_text, inverted_lists.as_other(texts), "other_node", "node")
     overlap = per_text(similarity.overlap, "struct<shared: bigint, total: bigint>")
     measured = with_fields(both_texts, overlap("text", "other_text"))
     links = measured.where(similarity.reaches(F.col("shared"), F.col("total")))
     return links.select("node", "other_node")
 
 
+def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
 def _roots(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The root of every node that is linked with a smaller one."""
-    listed = settle(nodes.join(_postings(nodes, similarity), "node"))
-    texts = _texts_of(docs, listed)
-    roots = listed.select("node", F.col("node").alias("root")).limit(0)
+    entries, sketches, texts = _index(docs, nodes, similarity)
+    roots = sketches.select("node", F.col("node").alias("root")).limit(0)
     open_before = math.inf
     for attempt in count():
-        members = listed.join(roots, "node", "left").select(
-            "node", F.coalesce("root", "node").alias("root"), "n_shingles", "sketch", "values"
-        )
-        postings = members.withColumn("value", F.explode("values")).drop("values")
-        lists = _open_lists(postings, attempt)
+        postings = entries.join(_with_roots(sketches, roots), "node")
+        lists = inverted_lists.open_lists(postings, attempt)
         open_pairs = F.sum(F.col("n_outside").cast("double") * F.col("n_members"))
         n_open, n_postings = lists.agg(open_pairs, F.sum("n_members")).first()
         if not n_open:
@@ -220,9 +118,9 @@ def _roots(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
         # New heads are drawn for as long as that pays; the order of work changes no result.
         by_heads = attempt == 0 or _PAIRS_PER_POSTING * n_postings < n_open < open_before / 2
         pairs = (
-            _with_heads(postings, lists, members)
+            inverted_lists.pairs_with_heads(postings, lists)
             if by_heads
-            else _across_components(postings, lists)
+            else inverted_lists.pairs_across_components(postings, lists)
         )
         links = _confirmed(settle(_plausible(pairs, similarity)), texts, similarity)
         roots = connected_components(links.union(roots))
@@ -234,8 +132,7 @@ def _roots(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
 def _grouped_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each distinct text with its smallest ``doc_id`` and the ``root`` that names its group."""
     nodes = _distinct_texts(docs, similarity)
-    rooted = nodes.drop("sketch").join(_roots(docs, nodes, similarity), "node", "left")
-    return settle(rooted.withColumn("root", F.coalesce("root", "node")))
+    return settle(_with_roots(nodes.drop("sketch"), _roots(docs, nodes, similarity)))
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -15,7 +15,8 @@ from staygauge.llm.decontamination import find_contamination
 from staygauge.llm.html_text import extract_text
 from staygauge.llm.language import fit_language_model, identify_language
 from staygauge.llm.licenses import scan_licenses
-from staygauge.llm.near_duplicates import Similarity, group_near_duplicates
+from staygauge.llm.minhash import Similarity
+from staygauge.llm.near_duplicates import group_near_duplicates
 from staygauge.llm.rows import whole_text
 from staygauge.llm.secrets import PATTERN_KINDS, find_secrets
 from staygauge.llm.sharding import assign_shards
