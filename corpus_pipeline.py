@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from staygauge.core.storage import new_folder
 from staygauge.llm import bpe, language
 from staygauge.llm.decontamination import drop_contaminated
-from staygauge.llm.near_duplicates import Similarity, drop_near_duplicates
+from staygauge.llm.minhash import Similarity
+from staygauge.llm.near_duplicates import drop_near_duplicates
 from staygauge.llm.queries import multilingual_vocabulary
 from staygauge.llm.rows import whole_text
 from staygauge.llm.secrets import redact_secrets
