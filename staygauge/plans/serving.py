@@ -36,7 +36,7 @@ _ANSWER = ("prediction", "churn_percent", "risk_tier", "p")
 
 @dataclass(frozen=True)
 class ScoredUploads:
-    """Everything that ``score_uploads`` has written to a folder. An upload's last scoring counts."""
+    """What ``score_uploads`` has written to a folder. An upload's last scoring counts."""
 
     spark: SparkSession
     folder: str
@@ -56,10 +56,11 @@ class ScoredUploads:
         return self._receipts.read().withColumn("result_folder", located).drop("batch", "results")
 
     def _current(self, name: str) -> DataFrame:
-        tables = [
-            Table(self.spark, f"{path}/{name}").read().withColumn("batch", F.lit(version_name(path)))
-            for path, _ in self._batches.finished()
-        ]
+        def of_batch(path: str) -> DataFrame:
+            rows = Table(self.spark, f"{path}/{name}").read()
+            return rows.withColumn("batch", F.lit(version_name(path)))
+
+        tables = [of_batch(batch.path) for batch in self._batches.finished()]
         rows, last = reduce(DataFrame.union, tables), self._receipts.read()
         on = ["file_id", "batch"]
         return join_lookup(rows, last.select(on), on, stretch(rows)).drop("batch")

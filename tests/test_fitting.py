@@ -125,7 +125,8 @@ def test_balancing_raises_recall_and_keeps_the_ranking(spark, medium_dir, held_o
 
 def test_the_threshold_is_the_best_on_the_validation_fold(spark, medium_dir, saved_auc):
     found = fitting.threshold_from_validation(spark, medium_dir).toPandas()
-    examples, test = with_folds(saved_examples(spark, medium_dir)[0]), found[found.dataset == "test"]
+    examples = with_folds(saved_examples(spark, medium_dir)[0])
+    test = found[found.dataset == "test"]
     assert auc(test.actual, test.p) >= saved_auc["boosted"] - 0.1
     fold = found[found.dataset == "validation"]
     assert set(fold.rownumber) == set(examples.where("fold = 4").toPandas().rownumber)

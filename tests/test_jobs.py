@@ -115,7 +115,9 @@ def test_a_schema_file_changes_the_verdict(spark, folder, tmp_path):
         assert validation.validate(train, test, folder, str(schema)).passed == passes
 
 
-@pytest.mark.parametrize("content", ["", "{", "[]", '{"columns": "age"}', '{"columns": [], "x": 1}'])
+@pytest.mark.parametrize(
+    "content", ["", "{", "[]", '{"columns": "age"}', '{"columns": [], "x": 1}']
+)
 def test_an_unreadable_schema_file_is_an_error(spark, tmp_path, content):
     (tmp_path / "schema.json").write_text(content)
     with pytest.raises(ValueError, match="cannot be used"):

@@ -85,7 +85,8 @@ def test_any_error_ends_as_a_recorded_failure(spark, exports, folder, monkeypatc
 
 def test_preparing_by_customer_takes_newest_records_with_their_gaps(spark, folder):
     older = [export_line("1", age=30), export_line("2"), export_line("3", age=50)]
-    newer = [export_line("01", age=""), export_line("2", exited=""), export_line("x"), export_line("")]
+    newer = [export_line("01", age=""), export_line("2", exited="")]
+    newer += [export_line("x"), export_line("")]
     rows = [*file_rows(2, [EXPORT_HEADER, *older]), *file_rows(1, [EXPORT_HEADER, *newer], days=9)]
     preparation = Preparation(table_of(spark, "export_lines", rows), folder, by_customer=True)
     preparation.run()
