@@ -2,6 +2,7 @@
 
 import json
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,13 +57,15 @@ def settle(rows: DataFrame) -> DataFrame:
     A job of many large steps then needs the scratch disk of its largest step, not of their sum.
     """
     conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP_SETTING)
-    conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        # A plan takes the setting when it is made.
-        return materialize(rows.select("*"))
-    finally:
-        conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    with _SETTING_LOCK:
+        before = conf.get(_SHUFFLE_CLEANUP_SETTING, "false")
+        conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            # A plan keeps the setting that it was made under.
+            tidy = rows.select("*")
+        finally:
+            conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return materialize(tidy)
 
 
 def _locate(spark: SparkSession, location: str):

@@ -1,6 +1,7 @@
 """Output tables and the shared folder."""
 
 import re
+import time
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -118,3 +119,18 @@ def test_a_scratch_folder_is_removed_and_nothing_else(spark):
         with storage.scratch_folder(spark, "inner") as inner:
             storage.write_note(spark, f"{inner}/note.json", {})
         assert storage.exists(spark, outer) and not storage.exists(spark, inner)
+
+
+def test_a_settled_step_leaves_no_shuffle_files(spark):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files() -> set[Path]:
+        return {file for top in disk.localDirsString() for file in Path(top).glob("*/shuffle_*")}
+
+    before = shuffle_files()
+    settled = storage.settle(spark.range(10_000).groupBy(F.col("id") % 100).count())
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - before
+    assert len(settled.collect()) == 100
