@@ -6,6 +6,7 @@ any ``m + 1`` must be present, so only each window's ``m + 1`` rarest shingles a
 exact containment. Rarity is counted over all documents, which keeps common phrases out of the join.
 """
 
+from itertools import filterfalse
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,13 +18,15 @@ from staygauge.llm.rows import attach, document_key, whole_text
 from staygauge.llm.skew import join_spread
 
 # A word is a run of anything but ASCII controls, spaces and punctuation.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(filterfalse(str.isalnum, map(chr, range(128))))
 _NARROW_ROW_BYTES = 64
 
 
 def _words() -> Column:
-    folded = F.translate(whole_text(), ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(folded, F.lit(_WORD), 0)
+    """Translating and splitting is several times faster than a regular expression."""
+    spaces = " " * len(_SEPARATORS)
+    folded = F.translate(whole_text(), ascii_uppercase + _SEPARATORS, ascii_lowercase + spaces)
+    return F.array_remove(F.split(folded, " "), "")
 
 
 def _shingle(words: str, position: Column, size: int) -> Column:
@@ -166,7 +169,7 @@ def find_contamination(
     without an id marks words but is not listed. Repeated documents get the same result.
     """
     occurrences = _occurrences(docs, benchmark, window_words, shingle_words, min_containment)
-    counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(_WORD)).cast("bigint"))
+    counted = docs.withColumn("n_words", F.size(_words()).cast("bigint"))
     return attach(counted, _merged_spans(occurrences), document_key()).withColumns(
         {
             "n_hit": F.coalesce("n_hit", F.lit(0)),
