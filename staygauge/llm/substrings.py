@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_128_digest
 
+from staygauge.core.storage import settle
 from staygauge.llm.batches import text_slices
 from staygauge.llm.rows import document_key
 from staygauge.llm.shingles import shingle_hashes
@@ -223,7 +224,7 @@ def _seeds(keyed: DataFrame, search: _Search) -> DataFrame:
     anchors = keyed.select("doc", "variant", "text").mapInArrow(search.anchors, _ANCHORS)
     shared = F.count("*").over(Window.partitionBy("key")) > 1
     seeds = anchors.withColumn("repeated", F.col("repeated") | shared).where("repeated")
-    return seeds.groupBy("doc", "variant").agg(F.collect_set("position").alias("found"))
+    return settle(seeds.groupBy("doc", "variant").agg(F.collect_set("position").alias("found")))
 
 
 def _extended(contexts: DataFrame, search: _Search) -> DataFrame:
