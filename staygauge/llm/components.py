@@ -5,7 +5,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staygauge.core.storage import settle
+from staygauge.core.storage import scratch_folder, settle
 from staygauge.llm.skew import join_spread
 
 
@@ -37,13 +37,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node that it reaches, for all nodes that are not roots.
 
     ``links`` has two columns of nodes. The number of steps grows with the logarithm of the largest
-    component, no step adds edges, and each is checkpointed. Loops and nulls link nothing.
+    component, and no step adds edges. Loops and nulls link nothing.
+
+    Each step is stored as a table in the shared folder. A checkpoint would carry over the planner's
+    size estimate, which every join squares, until planning took longer than the work.
     """
-    ends = links.toDF("a", "b").where("a != b")
-    edges = ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    for step in cycle([_large_star, _small_star]):
-        edges = settle(edges.distinct())
-        nodes = _neighbourhoods(edges)
-        if nodes.where("n_smaller > 0 AND n_smaller + n_larger > 1").isEmpty():
-            return edges.toDF("node", "root")
-        edges = step(edges, nodes)
+    spark, ends = links.sparkSession, links.toDF("a", "b").where("a != b")
+    edges = settle(ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+    with scratch_folder(spark, "components") as folder:
+        for number, step in enumerate(cycle([_large_star, _small_star])):
+            nodes = _neighbourhoods(edges)
+            if not nodes.where("n_smaller > 0 AND n_smaller + n_larger > 1").count():
+                return settle(edges.toDF("node", "root"))
+            step(edges, nodes).distinct().write.parquet(f"{folder}/{number}")
+            edges = spark.read.schema(edges.schema).parquet(f"{folder}/{number}")

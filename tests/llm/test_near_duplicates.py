@@ -93,6 +93,12 @@ def test_one_row_of_each_group_stays_despite_repeated_and_null_ids(spark):
     assert kept == [(1, a), (1, b), (3, ""), (4, None), (None, c)]
 
 
+def test_a_path_of_many_thousand_links_is_one_component(spark):
+    links = spark.range(20_000).selectExpr("xxhash64(id) AS a", "xxhash64(id + 1) AS b")
+    sizes = connected_components(links).groupBy("root").count().collect()
+    assert [size for _, size in sizes] == [20_000]
+
+
 def test_components_of_a_long_path_a_star_and_random_links(spark):
     draws = random.Random(3)
     path = draws.sample(range(200), 200)
