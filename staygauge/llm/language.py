@@ -16,16 +16,20 @@ from pyspark.sql import functions as F
 
 from staygauge.core.joins import top_per_group
 from staygauge.core.storage import settle
+from staygauge.functions.hashing import uniform
 from staygauge.llm.batches import text_slices
 from staygauge.llm.rows import spare_name, whole_text, with_fields
 
 UNDETERMINED = "und"
+# Each language adds 4 MB to the model that is broadcast.
+MOST_LANGUAGES = 256
 
 # N-grams are hashed. A text's number and an n-gram's hash share 32 bits, which sort quickly.
 _HASH_BITS = 20
 _TEXTS_AT_ONCE = 1 << 32 - _HASH_BITS
 _BYTES_AT_ONCE = 1 << 17
 _COLUMNS_AT_ONCE = 4096
+_SPARE_EXAMPLES = 50
 # An odd multiplier with well-mixed bits: 2**32 divided by the golden ratio.
 _MIXER = np.uint32(0x9E3779B1)
 # A lead of 1 over the other languages, as for a typical training text, gives a score near 1.
@@ -127,13 +131,21 @@ def has_letter() -> Column:
 
 
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """Each language's distinct texts with the lowest hashes. Only those texts are shuffled."""
+    """Each language's distinct texts with the lowest hashes.
+
+    A count of the texts tells how low those hashes lie, so little more than the sample is shuffled,
+    however many texts a language has.
+    """
     usable = labelled.where(F.col("lang").isNotNull() & has_letter())
-    drawn = usable.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("draw"))
-    draws = drawn.select("lang", "draw").distinct()
-    lowest = top_per_group(draws, ["lang"], ["draw"], per_language, "rank")
-    chosen = drawn.join(F.broadcast(lowest), ["lang", "draw"])
-    return settle(chosen.dropDuplicates(["lang", "draw"]))
+    draw = uniform(["text"], "language sample").alias("draw")
+    drawn = usable.select(F.col("lang").cast("string"), "text", draw)
+    cutoff = (2 * per_language + _SPARE_EXAMPLES) / F.approx_count_distinct("draw")
+    cutoffs = settle(drawn.groupBy("lang").agg(cutoff.alias("cutoff")))
+    if cutoffs.count() > MOST_LANGUAGES:
+        raise ValueError(f"The lang column has more than {MOST_LANGUAGES} different labels")
+    low = drawn.join(F.broadcast(cutoffs), "lang").where("draw < cutoff")
+    distinct = low.dropDuplicates(["lang", "draw"])
+    return settle(top_per_group(distinct, ["lang"], ["draw"], per_language, "rank"))
 
 
 def _normal_equations(
@@ -153,7 +165,7 @@ def _normal_equations(
         yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
 
     cores = sample.sparkSession.sparkContext.defaultParallelism
-    cells = sample.coalesce(cores).mapInArrow(partial_sums, "cell bigint, value double")
+    cells = sample.repartition(cores).mapInArrow(partial_sums, "cell bigint, value double")
     totals = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
     return totals["value"].to_numpy().reshape(shape)
 
