@@ -5,6 +5,7 @@ are compared) and returns the same rows with its results added. For all of them:
 
 - other columns pass through, and an input column named like a result is replaced by it;
 - an empty table gives an empty table with the same result columns;
+- where characters matter, bytes that are not UTF-8 are read as U+FFFD;
 - a null ``doc_id`` sorts after all others, and rows that share one are told apart by their text.
 
 Nothing else in the library imports this package.

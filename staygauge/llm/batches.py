@@ -31,7 +31,7 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 
 
 def per_text(function: Callable, result_type: str) -> Callable[..., Column]:
-    """An Arrow UDF that applies ``function`` to each row. Its first argument is the text."""
+    """An Arrow UDF that applies ``function`` to the texts of each row, mended to valid UTF-8."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -42,4 +42,4 @@ def per_text(function: Callable, result_type: str) -> Callable[..., Column]:
             results.append(pa.array(list(values), arrow_type))
         return pa.concat_arrays(results)
 
-    return F.arrow_udf(apply, spark_type)
+    return lambda *texts: F.arrow_udf(apply, spark_type)(*map(F.make_valid_utf8, texts))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from staygauge.llm.batches import offsets_of, stretches, text_slices
 from staygauge.llm.bpe_sql import CONTRACT_PAIRS, CREATE_MERGES, DECODE_SEQUENCES
-from staygauge.llm.rows import whole_text, with_fields
+from staygauge.llm.rows import decodable_text, with_fields
 
 # The split pattern that goes with the public 50k byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -193,7 +193,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for part in text_slices(texts, _TEXT_BYTES_AT_ONCE):
             yield {"token_ids": codec.encode(texts[part])}
 
-    return _with_codec(docs, vocabulary, whole_text(), step, "token_ids array<int>")
+    return _with_codec(docs, vocabulary, decodable_text(), step, "token_ids array<int>")
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -217,4 +217,5 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             ids = codec.encode(texts[part])
             yield {"token_ids": ids, "decoded": codec.decode(ids)}
 
-    return _with_codec(docs, vocabulary, whole_text(), step, "token_ids array<int>, decoded binary")
+    fields = "token_ids array<int>, decoded binary"
+    return _with_codec(docs, vocabulary, decodable_text(), step, fields)

@@ -14,7 +14,7 @@ JOIN vocabulary AS tail ON tail.bytes = cuts.bytes[cut + 1:]
 
 # A row is a token at bytes [start, stop) of its word, with the id of the token after it. Each step
 # finds every word's leftmost pair of lowest rank. The pair's left row goes, its right row becomes
-# the merged token, and the row before it learns of its new neighbour. A word without a pair is done.
+# the merged token, and the row before it learns its new neighbour. A word without a pair is done.
 CONTRACT_PAIRS = """
 WITH RECURSIVE tokens(word, start, stop, id, next_id, done) AS (
     SELECT word, start, start + 1, id, next_id, false FROM single_bytes

@@ -26,7 +26,7 @@ _MOST_ALIGNED_COLUMNS = 64
 
 
 class _Canvas:
-    """Lines being written, and the breaks, space and list markers that the next text must follow."""
+    """Lines being written, and the breaks, space and list markers due before the next text."""
 
     def __init__(self) -> None:
         self._parts: list[str] = []

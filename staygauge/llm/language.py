@@ -18,7 +18,7 @@ from staygauge.core.joins import top_per_group
 from staygauge.core.storage import settle
 from staygauge.functions.hashing import uniform
 from staygauge.llm.batches import text_slices
-from staygauge.llm.rows import spare_name, whole_text, with_fields
+from staygauge.llm.rows import decodable_text, spare_name, whole_text, with_fields
 
 UNDETERMINED = "und"
 # Each language adds 4 MB to the model that is broadcast.
@@ -144,7 +144,7 @@ def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
     if cutoffs.count() > MOST_LANGUAGES:
         raise ValueError(f"The lang column has more than {MOST_LANGUAGES} different labels")
     low = drawn.join(F.broadcast(cutoffs), "lang").where("draw < cutoff")
-    distinct = low.dropDuplicates(["lang", "draw"])
+    distinct = low.dropDuplicates(["lang", "draw"]).withColumn("text", decodable_text())
     return settle(top_per_group(distinct, ["lang"], ["draw"], per_language, "rank"))
 
 
@@ -219,7 +219,7 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
 
     # Marked so that Catalyst does not score each text again for a filter on the result.
     scorer = F.arrow_udf(predict, "lang_pred string, score double").asNondeterministic()
-    return F.when(has_letter(), scorer(whole_text())).otherwise(unknown)
+    return F.when(has_letter(), scorer(decodable_text())).otherwise(unknown)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

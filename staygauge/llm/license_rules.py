@@ -62,7 +62,8 @@ SENTENCES = {
     "CC_4": "(?<=(?:BY|NC|ND|SA) )(?:license )?4 0",
     "CC_3": "(?<=(?:BY|NC|ND|SA) )(?:license )?3 0",
     "CC_ZERO": "cc0|creative commons zero",
-    "UNLICENSE": f"free and unencumbered software released into the public domain|{_GRANT}unlicense",
+    "UNLICENSE": "free and unencumbered software released into the public domain"
+    f"|{_GRANT}unlicense",
     "PUBLIC_DOMAIN": "(?:is|are|placed|released|dedicated) (?:in|into|to) the public domain",
     "NO_WARRANTY": "provided (?:by [a-z ]{1,60} )?as is|without (?:any )?warrant(?:y|ies)",
     "RIGHTS_RESERVED": "all rights reserved",

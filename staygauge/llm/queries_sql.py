@@ -44,8 +44,9 @@ WITH texts AS (
     SELECT
         item_id,
         least(len(words), 10) AS size,
-        unnest([array_to_string(words[i + 1:i + 10], ' ') FOR i IN range(greatest(len(words) - 9, 1))])
-            AS content
+        unnest([
+            array_to_string(words[i + 1:i + 10], ' ') FOR i IN range(greatest(len(words) - 9, 1))
+        ]) AS content
     FROM items WHERE len(words) > 0
 ), sized AS (
     SELECT *, unnest((SELECT list(DISTINCT size) FROM item_windows)) AS size FROM texts
@@ -78,8 +79,9 @@ WITH RECURSIVE texts AS (
 ), shingles AS (
     SELECT DISTINCT
         doc_id,
-        unnest([array_to_string(words[i + 1:i + 3], ' ') FOR i IN range(greatest(len(words) - 2, 1))])
-            AS shingle
+        unnest([
+            array_to_string(words[i + 1:i + 3], ' ') FOR i IN range(greatest(len(words) - 2, 1))
+        ]) AS shingle
     FROM texts WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles

@@ -1,6 +1,6 @@
 """Naming documents, and adding results to them whatever other columns they have."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def decodable_text() -> Column:
+    """``whole_text`` for Python, which refuses bytes that are not UTF-8. Those become U+FFFD."""
+    return F.make_valid_utf8(whole_text())
+
+
 def sortable_id() -> Column:
     """The ``doc_id`` column, with null placed after all ids."""
     return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID))
@@ -25,7 +30,7 @@ def text_digest() -> Column:
 
 def document_key() -> dict[str, Column]:
     """Two narrow columns that name and order a document, even if its id is null or reused."""
-    return {"doc": sortable_id(), "variant": F.hash(whole_text())}
+    return {"doc": sortable_id(), "variant": F.xxhash64(whole_text())}
 
 
 def spare_name(rows: DataFrame, name: str) -> str:
@@ -60,6 +65,6 @@ def attach(
 ) -> DataFrame:
     """Join ``results``, which has a column for each of ``keys`` and at most one row per key."""
     keyed, names = with_keys(docs, keys)
-    added: Sequence[str] = [column for column in results.columns if column not in keys]
+    added = [column for column in results.columns if column not in keys]
     on = list(names.values())
     return keyed.drop(*added).join(results.withColumnsRenamed(names), on, how).drop(*on)

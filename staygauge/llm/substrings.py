@@ -35,7 +35,7 @@ _BATCH_BYTES = 8 << 20
 _FREQUENT_IN_BATCH = 4
 _WORD = re.compile(rb"\S+")
 
-_PLACE = "doc bigint, variant int"
+_PLACE = "doc bigint, variant bigint"
 _ANCHORS = f"{_PLACE}, position int, key bigint, repeated boolean"
 _CONTEXTS = (
     f"{_PLACE}, position int, lead int, words binary, anchor bigint, lane int, split boolean"
@@ -43,7 +43,7 @@ _CONTEXTS = (
 _WINDOWS = f"{_PLACE}, start int, stop int, digest binary"
 _CUT = pa.struct(
     [
-        ("kept_text", pa.string()),
+        ("kept_text", pa.binary()),
         ("n_words", pa.int64()),
         ("n_removed", pa.int64()),
         ("repeats", pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))),
@@ -283,6 +283,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, anchor_words: int = 8)
     matched = with_found(_matches(_extended(contexts, search)))
     schema = keyed.select("row", "text").schema.add("cut", from_arrow_type(_CUT))
     added = {field.name: F.col("cut")[field.name] for field in _CUT}
+    added["kept_text"] = added["kept_text"].cast("string")
     given = {name: F.col("row")[name] for name in docs.columns if name.lower() not in added}
     columns = given | {"text": F.col("text")} | added
     cut = matched.mapInArrow(_cut_all, schema)

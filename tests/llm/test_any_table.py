@@ -28,8 +28,8 @@ ROWS = [
 
 
 def contamination(docs):
-    items = small_table(docs.sparkSession, [(1, "ki ku", 0)], "item_id long, text string, doc_id int")
-    return find_contamination(docs, items)
+    items = small_table(docs.sparkSession, [(1, "ki ku")], "item_id bigint, text string")
+    return find_contamination(docs, with_clashing_columns(items, "doc_id"))
 
 
 OPERATORS = {
@@ -68,6 +68,14 @@ def test_an_empty_table_gives_an_empty_table(spark, name):
     assert set(result.columns) > set(docs.columns) and not result.collect()
 
 
+@pytest.mark.parametrize("name", OPERATORS)
+def test_bytes_that_are_not_utf8_stop_nothing(spark, name):
+    # The broken text is made up for the test.
+    docs = small_table(spark, ROWS, DOCUMENTS).withColumn("text", F.expr("string(X'6B61FF20C3')"))
+    result = OPERATORS[name](docs)
+    assert len(result.select(F.hash("*")).collect()) == len(ROWS)
+
+
 def test_a_key_with_a_third_of_the_rows_is_spread_without_adaptive_help(spark):
     rows = spark.range(30_000).withColumn("key", F.expr("if(id % 3 = 0, -1, id)"))
     plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}

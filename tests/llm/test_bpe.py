@@ -51,7 +51,8 @@ def test_the_leftmost_pair_of_lowest_rank_merges_first(spark):
 
 
 def test_decoding_reads_the_ids_alone_and_marks_unknown_ones(spark, vocabulary, expected_ids):
-    sequences = [expected_ids("héllo wörld"), [], None, [1, 10**6], [None], [vocabulary.ranks[b"\xff"]]]
+    stray_byte = vocabulary.ranks[b"\xff"]
+    sequences = [expected_ids("héllo wörld"), [], None, [1, 10**6], [None], [stray_byte]]
     docs = small_table(spark, enumerate(sequences), "doc_id bigint, token_ids array<int>")
     decoded = bpe.decode(docs, vocabulary)
     assert in_order(decoded, "decoded") == ["héllo wörld".encode(), b"", b"", None, None, b"\xff"]

@@ -47,7 +47,8 @@ def test_odd_items_and_texts(spark, any_limits):
     texts = [None, "", "SOLO, solo.", "é A", "É-A", leak.upper(), " ".join(leak.split()[:9])]
     texts.append(f"{prose(50_000, 2)} {leak.replace(' ', ' ,\n')}")
     docs, benchmark = numbered(spark, texts), benchmark_of(spark, items)
-    found = in_order(find_contamination(docs, benchmark), "n_words", "n_hit", "items", "contaminated")
+    result = find_contamination(docs, benchmark)
+    found = in_order(result, "n_words", "n_hit", "items", "contaminated")
     assert found == [brute_force(text, items, 10) for text in texts]
     assert in_order(drop_contaminated(docs, benchmark), "doc_id") == [0, 1, 3, 6]
 

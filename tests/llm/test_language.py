@@ -72,7 +72,8 @@ def test_without_labels_everything_is_undetermined(spark):
 
 
 def test_the_report_is_accurate_without_seeing_held_out_labels(spark, medium_dir, folder):
-    docs, report = load(spark, medium_dir, "documents"), queries.predicted_languages(spark, medium_dir)
+    docs = load(spark, medium_dir, "documents")
+    report = queries.predicted_languages(spark, medium_dir)
     rows = report.join(docs, "doc_id").toPandas()
     assert list(rows.held_out) == [zlib.crc32(str(one).encode()) % 5 == 0 for one in rows.doc_id]
     judged = rows[rows.held_out & (rows.lang_pred != "und")]

@@ -19,7 +19,8 @@ SQL_OF = {
 @pytest.fixture(scope="module")
 def odd_corpus_dir(spark, tmp_path_factory) -> str:
     folder, passage = tmp_path_factory.mktemp("corpus"), prose(40, 1)
-    texts = [None, "", "\x0b", passage, passage.upper(), f"É\xa0é {passage}", "a " * 50, "Hi!", "hi!"]
+    texts = [None, "", "\x0b", passage, passage.upper(), f"É\xa0é {passage}"]
+    texts += ["a " * 50, "Hi!", "hi!"]
     items = [(10, passage), (9, passage), (2, "HI"), (3, None), (4, "a a a")]
     tables = {
         "documents": small_table(spark, enumerate(texts), "doc_id bigint, text string"),

@@ -87,8 +87,9 @@ def test_redaction_masks_each_value_once_and_leaves_nothing_to_find(spark):
 
 
 def test_the_report_equals_a_plain_search_and_spares_clean_texts(spark, medium_dir):
+    names = "(?ai)(?:passw(?:or)?d|secret|token|api_?key)"
     forms = {
-        "assign": (r"(?ai)(?:passw(?:or)?d|secret|token|api_?key)[\"']? *[:=] *[\"']?([\w+/.=-]+)", 6),
+        "assign": (names + r"[\"']? *[:=] *[\"']?([\w+/.=-]+)", 6),
         "access": ("(AKIA[A-Z0-9]+)", 20),
         "hex": ("([0-9a-f]+)", 24),
     }

@@ -53,7 +53,7 @@ def test_a_repeat_whose_anchors_first_occur_apart(spark):
 
 def test_a_passage_in_most_documents_and_a_very_long_copy(spark):
     shared, long = prose(60, 0), prose(80_000, 1)
-    texts = [f"{prose(seed % 25, seed + 2)} {shared} {prose(9, -seed - 700)}" for seed in range(600)]
+    texts = [f"{prose(n % 25, n + 2)} {shared} {prose(9, n + 700)}" for n in range(600)]
     assert_exact(spark, [*texts, long, f"new {long}", None, "", " \n", "a\xa0b \x1c"], 20)
 
 
