@@ -10,6 +10,7 @@ from staygauge import settings
 from staygauge.core.storage import materialize
 
 _HASH_PIECES = 4096
+_NUMBERS_PER_NARROW_ROW = 8
 
 
 def hashed_piece(*row_keys: str) -> Column:
@@ -18,15 +19,22 @@ def hashed_piece(*row_keys: str) -> Column:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], piece: Column, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    piece: Column,
+    how: str = "inner",
+    width: int = 0,
 ) -> DataFrame:
-    """Inner or left join with a table of narrow rows that may or may not be small.
+    """Inner or left join with a table that may or may not be small.
 
     The lookup is counted and broadcast if it fits. Otherwise ``piece`` salts the rows of each key
     and the lookup is repeated for the pieces that occur, so no task receives a whole hot key.
+    Lookup rows must be narrow, but for an array of ``width`` numbers that makes them count as more.
     """
     lookup = materialize(lookup)
-    if lookup.count() <= settings.broadcast_rows(rows.sparkSession):
+    n_narrow_rows = lookup.count() * (1 + width // _NUMBERS_PER_NARROW_ROW)
+    if n_narrow_rows <= settings.broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(on), how)
     salted = rows.withColumn("_piece", piece)
     per_piece = salted.select(*on, "_piece").distinct().join(lookup, list(on))

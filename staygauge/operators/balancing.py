@@ -95,9 +95,9 @@ def oversample(examples: DataFrame, width: int, seed: int = SEED) -> DataFrame:
     # A tiny minority, or many copies of one point, sends a large share of the draws to few keys.
     piece = hashed_piece("synthetic_no")
     choosers = bases.join(choices, ["id", "set_no"])
-    based = join_lookup(draws, choosers, ["set_no", "shuffle_no"], piece)
+    based = join_lookup(draws, choosers, ["set_no", "shuffle_no"], piece, width=width)
     aimed = based.withColumn("neighbour", F.get("neighbours", "choice"))
-    return join_lookup(aimed, partners, ["set_no", "neighbour"], piece).selectExpr(
+    return join_lookup(aimed, partners, ["set_no", "neighbour"], piece, width=width).selectExpr(
         "set_no",
         "synthetic_no",
         "id as base_row",

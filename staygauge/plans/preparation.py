@@ -12,12 +12,15 @@ from staygauge.core.frames import small_table
 from staygauge.operators.splits import EXACT_SPLIT, SplitRule
 from staygauge.plans import ingestion, transformation, validation
 from staygauge.plans.transformation import FeatureSets
-from staygauge.schema import DECLARED
+from staygauge.schema import drop_identifiers
 from staygauge.sources.csv_lines import LINE_KEY
 from staygauge.sources.tables import Table, VersionedFolder, write_table
 
 _log = logging.getLogger(__name__)
 
+# The columns that say where a record came from and where the split put it.
+_PLACES = (*LINE_KEY, "bucket", "shuffle_no", "split")
+
 
 class UnfitData(ValueError):
     """The data cannot be trained on."""
@@ -88,7 +91,7 @@ class Preparation:
         rules = validation.Rules.read(spark, schema_file) if schema_file else validation.Rules()
 
         def build(path: str) -> None:
-            train, test = (rows.select(*DECLARED) for rows in self._sets(ingested))
+            train, test = (drop_identifiers(rows).drop(*_PLACES) for rows in self._sets(ingested))
             result = validation.validate(train, test, path, schema_file)
             if defects := result.column_defects if self.by_customer else result.defects:
                 raise UnfitData(" ".join(defects))

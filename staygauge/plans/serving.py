@@ -2,7 +2,6 @@
 
 import logging
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,14 +55,13 @@ class ScoredUploads:
         return self._receipts.read().withColumn("result_folder", located).drop("batch", "results")
 
     def _current(self, name: str) -> DataFrame:
-        def of_batch(path: str) -> DataFrame:
-            rows = Table(self.spark, f"{path}/{name}").read()
-            return rows.withColumn("batch", F.lit(version_name(path)))
-
-        tables = [of_batch(batch.path) for batch in self._batches.finished()]
-        rows, last = reduce(DataFrame.union, tables), self._receipts.read()
-        on = ["file_id", "batch"]
-        return join_lookup(rows, last.select(on), on, stretch(rows)).drop("batch")
+        newest = Table(self.spark, f"{self._batches.current().path}/{name}")
+        stored = newest.read_alike(f"{self._batches.path}/v*/{name}")
+        place = rf"/(v[0-9]+)/{name}/v[0-9]+/(?:file_id=(-?[0-9]+)/)?[^/]+$"
+        batch, file_id = (F.regexp_extract("file_path", place, group) for group in (1, 2))
+        keys = {"file_id": F.coalesce(file_id.try_cast("bigint"), "file_id"), "batch": batch}
+        rows, last = stored.withColumns(keys), self._receipts.read().select(*keys)
+        return join_lookup(rows, last, list(keys), stretch(rows)).drop("batch", "file_path")
 
     def results(self) -> DataFrame:
         """The scored records of all uploads."""

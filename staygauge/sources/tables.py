@@ -14,7 +14,7 @@ from datetime import date
 from functools import partial
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -110,8 +110,19 @@ class Table:
     def read(self) -> DataFrame:
         """The current rows. Partition columns come last."""
         path, notes = self._current()
+        return self._reader(notes).load(path)
+
+    def _reader(self, notes: dict) -> DataFrameReader:
         reader = self.spark.read.format(notes["format"]).options(**_FORMAT_OPTIONS[notes["format"]])
-        return reader.schema(StructType.fromJson(notes["schema"])).load(path)
+        return reader.schema(StructType.fromJson(notes["schema"]))
+
+    def read_alike(self, pattern: str) -> DataFrame:
+        """All files below the folders that match a glob, read like this table's in one scan.
+
+        Each row has its ``file_path``, and null for the partition columns, which that path holds.
+        """
+        reader = self._reader(self._current().notes).option("recursiveFileLookup", "true")
+        return reader.load(pattern).select("*", "_metadata.file_path")
 
     def replace(
         self, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
