@@ -56,7 +56,7 @@ class ScoredUploads:
 
     def _current(self, name: str) -> DataFrame:
         newest = Table(self.spark, f"{self._batches.current().path}/{name}")
-        stored = newest.read_alike(f"{self._batches.path}/v*/{name}")
+        stored = newest.read_alike(f"{self._batches.path}/v*/{name}", partition_by=["file_id"])
         place = rf"/(v[0-9]+)/{name}/v[0-9]+/(?:file_id=(-?[0-9]+)/)?[^/]+$"
         batch, file_id = (F.regexp_extract("file_path", place, group) for group in (1, 2))
         keys = {"file_id": F.coalesce(file_id.try_cast("bigint"), "file_id"), "batch": batch}

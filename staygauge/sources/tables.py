@@ -116,13 +116,17 @@ class Table:
         reader = self.spark.read.format(notes["format"]).options(**_FORMAT_OPTIONS[notes["format"]])
         return reader.schema(StructType.fromJson(notes["schema"]))
 
-    def read_alike(self, pattern: str) -> DataFrame:
+    def read_alike(self, pattern: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """All files below the folders that match a glob, read like this table's in one scan.
 
         Each row has its ``file_path``, and null for the partition columns, which that path holds.
         """
-        reader = self._reader(self._current().notes).option("recursiveFileLookup", "true")
-        return reader.load(pattern).select("*", "_metadata.file_path")
+        notes = self._current().notes
+        schema = StructType.fromJson(notes["schema"])
+        # CSV is read by position, so the columns that the files lack must come last.
+        in_files = StructType(sorted(schema, key=lambda field: field.name in partition_by))
+        reader = self._reader(notes).schema(in_files).option("recursiveFileLookup", "true")
+        return reader.load(pattern).select(*schema.names, "_metadata.file_path")
 
     def replace(
         self, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
