@@ -11,17 +11,20 @@ are an RDD, as in Spark ML, because planning a query for each pass would cost mo
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
+from itertools import islice
 from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from staygauge import settings
 from staygauge.core.ordering import running_totals
+from staygauge.core.workers import broadcast_function, freeze_imports
+from staygauge.functions.hashing import uniform
 from staygauge.functions.matrices import to_matrix
 from staygauge.models.boosted_trees import BinnedRows, Binning, Ensemble, Step
 from staygauge.models.candidates import SEED, Boosted
@@ -38,17 +41,19 @@ N_BINS = 32
 # Starting a task costs about as much as this many rows times models.
 _TASK_OVERHEAD = 30_000
 # The cached margins are renewed after this many passes; in between, tasks add the newest trees.
-_PASSES_PER_UPDATE = 50
+_PASSES_PER_UPDATE = 30
 # A lost block is rebuilt from the last checkpoint by at most this many updates.
-_UPDATES_PER_CHECKPOINT = 8
+_UPDATES_PER_CHECKPOINT = 10
 # At most this many partial sums are merged in one place.
 _MERGE_FAN_IN = 16
+# Arrow batches per block: enough rows to outweigh the cost of a NumPy call.
+_BATCHES_PER_BLOCK = 3
 
 _BLOCK_SCHEMA = "set_no bigint, bins binary, labels binary, keys binary"
 
 
 class Block(NamedTuple):
-    """A few thousand rows of one training set, with their log odds under each candidate."""
+    """Some thousands of rows of one training set, with their log odds under each candidate."""
 
     set_no: int
     bins: np.ndarray
@@ -87,8 +92,16 @@ def bin_cuts(rows: DataFrame, width: int) -> list[np.ndarray]:
     return list(map(cuts, by_slot))
 
 
-def _binned(binning: Binning, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+def _dealt(rows: DataFrame, set_nos: Sequence[int], n_tasks: int) -> DataFrame:
+    """The rows in equal partitions, each of which holds as few different sets as it can."""
+    place = F.array_position(F.lit(list(set_nos)), F.col("set_no")) - uniform(["row_key"], "task")
+    task_no = F.floor(place * n_tasks / len(set_nos)).cast("int")
+    return rows.repartitionById(n_tasks, task_no).sortWithinPartitions("set_no")
+
+
+def _binned(binning: Binning, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while several := list(islice(batches, _BATCHES_PER_BLOCK)):
+        batch = pa.concat_batches(several)
         set_nos = np.asarray(batch["set_no"])
         for set_no in np.unique(set_nos).tolist():
             rows = batch.filter(set_nos == set_no)
@@ -113,10 +126,10 @@ def _of_set(by_model: dict[ModelKey, Item], block: Block) -> list[tuple[int, Ite
     return [(index, item) for (set_no, index), item in by_model.items() if set_no == block.set_no]
 
 
-def _gradient_sums(starts: np.ndarray, steps: dict[ModelKey, Step], block: Block) -> Sums:
+def _gradient_sums(starts: np.ndarray, steps: dict[ModelKey, tuple], block: Block) -> Sums:
     rows, labels, keys = BinnedRows(block.bins, starts), block.labels, block.keys
     return {
-        (block.set_no, index): step.gradient_sums(rows, labels, keys, block.margins[index])
+        (block.set_no, index): Step(*step).gradient_sums(rows, labels, keys, block.margins[index])
         for index, step in _of_set(steps, block)
     }
 
@@ -145,9 +158,24 @@ def _add(left: Sums, right: Sums) -> Sums:
     return left | {key: left[key] + sums if key in left else sums for key, sums in right.items()}
 
 
-def _sum_blocks(blocks: RDD, sums_of: Callable[[Block], Sums]) -> Sums:
-    depth = max(math.ceil(math.log(blocks.getNumPartitions(), _MERGE_FAN_IN)), 1)
-    return blocks.map(lambda block: sums_of(Block(*block))).treeReduce(_add, depth)
+def _sum_partition(sums_of: Callable[..., Sums], models: dict, blocks: Iterable[tuple]) -> Sums:
+    freeze_imports()
+    return reduce(_add, (sums_of(models, Block(*block)) for block in blocks), {})
+
+
+def _sum_blocks(blocks: RDD, sums_of: Callable[[Iterable[tuple]], Sums]) -> Sums:
+    """Add up the partitions' sums, in a tree of merges if they are too many for one."""
+    partial_sums = blocks.mapPartitions(lambda partition: [sums_of(partition)])
+    depth = math.ceil(math.log(blocks.getNumPartitions(), _MERGE_FAN_IN))
+    if depth > 1:
+        return partial_sums.treeReduce(_add, depth)
+    return reduce(_add, partial_sums.collect())
+
+
+def _pass(blocks: RDD, sum_gradients: Broadcast, steps: dict[ModelKey, Step]) -> Sums:
+    """Steps travel as plain tuples, so that a pass sends no code beyond the broadcast function."""
+    plain = {key: tuple(step) for key, step in steps.items()}
+    return _sum_blocks(blocks, lambda partition: sum_gradients.value(plain, partition))
 
 
 def _cached(source: RDD, make_block: Callable, checkpoint: bool) -> RDD:
@@ -164,10 +192,12 @@ def _updated(blocks: RDD, change: Callable[[Block], Block], checkpoint: bool) ->
 
 def _grow_all(blocks: RDD, starts: np.ndarray, ensembles: dict[ModelKey, Ensemble]) -> Sums:
     """Grow the ensembles a level per pass, release the blocks and return the leaves' row counts."""
+    of_partition = partial(_sum_partition, partial(_gradient_sums, starts))
+    sum_gradients = broadcast_function(blocks.context, of_partition)
     n_passes, older = 0, blocks
     try:
         while steps := {key: one.step() for key, one in ensembles.items() if not one.is_finished}:
-            for key, sums in _sum_blocks(blocks, partial(_gradient_sums, starts, steps)).items():
+            for key, sums in _pass(blocks, sum_gradients, steps).items():
                 ensembles[key].grow(sums)
             if older is not blocks:
                 older.unpersist()
@@ -177,8 +207,10 @@ def _grow_all(blocks: RDD, starts: np.ndarray, ensembles: dict[ModelKey, Ensembl
                 steps = {key: ensembles[key].hand_over_trees() for key in steps}
                 change = partial(_with_current_margins, starts, steps)
                 blocks = _updated(blocks, change, n_updates % _UPDATES_PER_CHECKPOINT == 0)
-        return _sum_blocks(blocks, partial(_leaf_covers, starts, ensembles))
+        count_rows = partial(_sum_partition, partial(_leaf_covers, starts), ensembles)
+        return _sum_blocks(blocks, count_rows)
     finally:
+        sum_gradients.unpersist()
         older.unpersist()
         blocks.unpersist()
 
@@ -197,11 +229,7 @@ def fit_boosted(sets: TrainingSets, set_nos: Sequence[int], candidates: Sequence
     n_row_fits = sum(sum(sets.classes(set_no)) for set_no in set_nos) * len(candidates)
     worth_a_task = math.isqrt(n_row_fits * _TASK_OVERHEAD)
     n_tasks = settings.task_count(rows.sparkSession, n_row_fits, worth_a_task)
-    binned = (
-        rows.repartitionByRange(n_tasks, "set_no", "row_key")
-        .sortWithinPartitions("set_no")
-        .mapInArrow(partial(_binned, binning), _BLOCK_SCHEMA)
-    )
+    binned = _dealt(rows, set_nos, n_tasks).mapInArrow(partial(_binned, binning), _BLOCK_SCHEMA)
     blocks = _cached(binned.rdd, partial(_first_block, biases, len(candidates)), checkpoint=True)
     covers = _grow_all(blocks, binning.starts, ensembles)
     return {

@@ -1,5 +1,6 @@
 """Starting a Spark session, and running independent Spark actions side by side."""
 
+import socket
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -21,6 +22,9 @@ RECOMMENDED_CONFIG = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Over TCP each Python task waits some 40 ms for a delayed acknowledgement, which doubles the time
+# of a boosting pass. A cluster must opt in, as its temporary paths may be too long for a socket.
+UNIX_SOCKET_CONFIG = {"spark.python.unix.domain.socket.enabled": "true"}
 ACTIONS_AT_ONCE = 8
 
 
@@ -31,6 +35,8 @@ def build_session(
     builder = SparkSession.builder.appName("staygauge")
     if master:
         builder = builder.master(master)
+        if master.startswith("local") and hasattr(socket, "AF_UNIX"):
+            builder = builder.config(map=UNIX_SOCKET_CONFIG)
     return builder.config(map={**RECOMMENDED_CONFIG, **(config or {})}).getOrCreate()
 
 
