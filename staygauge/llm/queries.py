@@ -36,8 +36,8 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
-def _digest_of_list(values: Column, separator: str = ",") -> Column:
-    return F.sha2(F.array_join(values.cast("array<string>"), separator), 256)
+def _digest_of_list(values: Column) -> Column:
+    return F.sha2(F.array_join(values.cast("array<string>"), ","), 256)
 
 
 def token_round_trip(
@@ -56,12 +56,12 @@ def token_round_trip(
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that each document loses to runs of 20 words that also start earlier."""
     docs = load(spark, sf_dir, "documents").select("doc_id", "text")
-    kept_words = F.regexp_extract_all("kept_text", F.lit(r"\S+"), 0)
+    single_spaced = F.trim(F.regexp_replace("kept_text", r"\s(?:\s+|(?<! ))", " "))
     return remove_repeats(docs, min_words=20).select(
         "doc_id",
         "n_words",
         "n_removed",
-        _digest_of_list(kept_words, " ").alias("kept_sha256"),
+        F.sha2(single_spaced, 256).alias("kept_sha256"),
         F.size("repeats").cast("bigint").alias("n_repeats"),
     )
 

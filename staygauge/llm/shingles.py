@@ -9,13 +9,23 @@ from xxhash import xxh3_64_intdigest
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def combined(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """A hash of the values at each place of equally long arrays. Their order matters."""
+    hashes = np.zeros_like(parts[0])
+    for part in parts:
+        hashes += part
+        hashes *= _MIXER
+        hashes ^= hashes >> np.uint64(32)
+    return hashes
+
+
+def shifted(values: np.ndarray, size: int) -> list[np.ndarray]:
+    """The first values of all runs of ``size``, then their second values, and so on."""
+    count = max(len(values) - size + 1, 0)
+    return [values[offset : offset + count] for offset in range(size)]
+
+
 def shingle_hashes(words: Sequence[bytes], size: int) -> np.ndarray:
     """A signed 64-bit hash of each run of ``size`` words, in order; none if there are fewer."""
     word_hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    count = max(len(words) - size + 1, 0)
-    hashes = np.zeros(count, np.uint64)
-    for offset in range(size):
-        hashes += word_hashes[offset : offset + count]
-        hashes *= _MIXER
-        hashes ^= hashes >> np.uint64(32)
-    return hashes.view(np.int64)
+    return combined(shifted(word_hashes, size)).view(np.int64)

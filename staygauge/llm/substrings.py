@@ -14,13 +14,13 @@ A key that is frequent within a batch is salted or settled there, so a passage t
 corpus shares sends only a few rows per batch to any one task.
 """
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -29,11 +29,13 @@ from xxhash import xxh3_128_digest
 from staygauge.core.storage import settle
 from staygauge.llm.batches import text_slices
 from staygauge.llm.rows import document_key
-from staygauge.llm.shingles import shingle_hashes
+from staygauge.llm.shingles import combined, shifted
+from staygauge.llm.words import Words
 
 _BATCH_BYTES = 8 << 20
 _FREQUENT_IN_BATCH = 4
-_WORD = re.compile(rb"\S+")
+# Winnowing compares the high half of a hash; the low half holds the number of its first word.
+_LOW_HALF = np.uint64(2**32 - 1)
 
 _PLACE = "doc bigint, variant bigint"
 _ANCHORS = f"{_PLACE}, position int, key bigint, repeated boolean"
@@ -57,18 +59,25 @@ def _occurrences(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return counts[key_no], firsts[key_no] == np.arange(len(keys))
 
 
-def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
     for batch in batches:
         for part in text_slices(batch["text"], _BATCH_BYTES):
-            yield batch[part], batch["text"][part].cast(pa.binary()).fill_null(b"").to_pylist()
+            texts = batch["text"][part].cast(pa.binary()).fill_null(b"")
+            yield batch[part], Words(texts.to_pylist())
 
 
 def _places(docs: pa.RecordBatch, rows: np.ndarray) -> dict[str, pa.Array]:
     return {name: docs[name].take(rows) for name in ("doc", "variant")}
 
 
-def _owners(per_document: list) -> np.ndarray:
-    return np.repeat(np.arange(len(per_document)), list(map(len, per_document)))
+class _Anchors(NamedTuple):
+    """Each anchor's text, hash and first word, and the first and last word of its windows."""
+
+    row: np.ndarray
+    key: np.ndarray
+    word: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -83,41 +92,38 @@ class _Search:
         """How far a window can extend beyond its anchor on either side."""
         return self.window - self.anchor
 
-    def winnow(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The anchors' positions and hashes, and the bounds of the windows that chose each."""
-        if len(words) < self.window:
-            return np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(1, np.int64)
-        hashes = shingle_hashes(words, self.anchor)
-        chosen = sliding_window_view(hashes, self.reach + 1).argmin(axis=1)
-        chosen += np.arange(len(chosen))
-        firsts = np.flatnonzero(np.diff(chosen, prepend=-1))
-        positions = chosen[firsts].astype(np.int32)
-        return positions, hashes[positions], np.append(firsts, len(chosen))
+    def winnow(self, words: Words) -> _Anchors:
+        """The anchors of all texts of a batch. Of equal hashes, a window takes the leftmost."""
+        hashes = combined(shifted(words.hashes(), self.anchor))
+        numbered = hashes & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64)
+        lowest = reduce(np.minimum, shifted(numbered, self.reach + 1))
+        owners = shifted(words.owners(), self.window)
+        windows = np.flatnonzero(owners[0] == owners[-1])
+        chosen = (lowest[windows] & _LOW_HALF).view(np.int64)
+        changes = np.flatnonzero(np.diff(chosen, prepend=-1, append=-1))
+        word, first = chosen[changes[:-1]], windows[changes[:-1]]
+        last = windows[changes[1:] - 1] + self.window - 1
+        return _Anchors(owners[0][first], hashes[word].view(np.int64), word, first, last)
 
     def anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per anchor. Of those that repeat within a batch, all but one get a salted key."""
-        for docs, texts in _in_slices(batches):
-            positions, hashes, _ = zip(*(self.winnow(text.split()) for text in texts))
-            keys = np.concatenate(hashes)
-            counts, is_first = _occurrences(keys)
+        for docs, words in _in_slices(batches):
+            found = self.winnow(words)
+            counts, is_first = _occurrences(found.key)
             yield pa.record_batch(
                 {
-                    **_places(docs, _owners(positions)),
-                    "position": np.concatenate(positions),
-                    "key": np.where(is_first, keys, keys + np.arange(len(keys))),
+                    **_places(docs, found.row),
+                    "position": (found.word - words.firsts[found.row]).astype(np.int32),
+                    "key": np.where(is_first, found.key, found.key + np.arange(len(counts))),
                     "repeated": counts > 1,
                 }
             )
 
-    def _contexts_of(self, text: bytes, seeds: list[int]) -> list[tuple]:
-        words = text.split()
-        positions, hashes, bounds = (values.tolist() for values in self.winnow(words))
-        wanted = set(seeds)
-        return [
-            (position, position - start, b" ".join(words[start : end + self.window - 1]), anchor)
-            for position, anchor, start, end in zip(positions, hashes, bounds, bounds[1:])
-            if position in wanted
-        ]
+    def _seeded(self, words: Words, positions: pa.ListArray) -> _Anchors:
+        anchors = self.winnow(words)
+        seeds = words.firsts[positions.value_parent_indices()] + positions.flatten().to_numpy()
+        is_seed = np.isin(anchors.word, seeds, kind="table")
+        return _Anchors(*(values[is_seed] for values in anchors))
 
     def contexts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each seed, the words of all windows that chose it; ``lead`` of them precede it.
@@ -125,24 +131,20 @@ class _Search:
         An anchor that is frequent in a batch is ``split``: one occurrence stays in the common
         lane 0 to say so, and the others go to a lane of that batch.
         """
-        for docs, texts in _in_slices(batches):
-            found = [
-                self._contexts_of(text, seeds) if seeds else []
-                for text, seeds in zip(texts, docs["found"].to_pylist())
-            ]
-            if not any(found):
-                continue
-            positions, leads, words, anchors = zip(*(row for rows in found for row in rows))
-            counts, is_first = _occurrences(np.array(anchors, np.int64))
+        with_seeds = (batch.filter(batch["found"].is_valid()) for batch in batches)
+        for docs, words in _in_slices(with_seeds):
+            found = self._seeded(words, docs["found"])
+            counts, is_first = _occurrences(found.key)
             split = counts >= _FREQUENT_IN_BATCH
-            own_lane = hash((docs["doc"][0].as_py(), anchors[0])) % (1 << 30) + 1
+            own_lane = hash((docs["doc"][0].as_py(), found.key[0].item())) % (1 << 30) + 1
+            around = [b" ".join(piece.split()) for piece in words.pieces(found.first, found.last)]
             yield pa.record_batch(
                 {
-                    **_places(docs, _owners(found)),
-                    "position": pa.array(positions, pa.int32()),
-                    "lead": pa.array(leads, pa.int32()),
-                    "words": pa.array(words, pa.binary()),
-                    "anchor": pa.array(anchors, pa.int64()),
+                    **_places(docs, found.row),
+                    "position": (found.word - words.firsts[found.row]).astype(np.int32),
+                    "lead": (found.word - found.first).astype(np.int32),
+                    "words": pa.array(around, pa.binary()),
+                    "anchor": found.key,
                     "lane": np.where(split & ~is_first, own_lane, 0).astype(np.int32),
                     "split": split,
                 }
@@ -198,26 +200,26 @@ class _Search:
             )
 
 
-def _cut(text: bytes, matches: list[dict] | None) -> tuple:
-    """The text without the matched words, its word counts, and the maximal repeats."""
-    if not matches:
-        return text, len(text.split()), 0, []
+def _cut(words: Words, row: int, matches: list[dict] | None) -> tuple:
+    """One text without the matched words, its word counts, and the maximal repeats."""
     repeats: list[tuple[int, int]] = []
-    for start, stop in sorted((match["start"], match["stop"]) for match in matches):
+    for start, stop in sorted((match["start"], match["stop"]) for match in matches or ()):
         if repeats and start <= repeats[-1][1]:
             repeats[-1] = repeats[-1][0], max(stop, repeats[-1][1])
         else:
             repeats.append((start, stop))
-    word_starts = [word.start() for word in _WORD.finditer(text)] + [len(text)]
-    edges = [0, *(word_starts[edge] for repeat in repeats for edge in repeat), len(text)]
-    kept = b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
-    return kept, len(word_starts) - 1, sum(stop - start for start, stop in repeats), repeats
+    starts = words.starts[words.firsts[row] : words.firsts[row + 1]]
+    end = words.text_starts[row + 1] - 1
+    gaps = (starts[edge] if edge < len(starts) else end for repeat in repeats for edge in repeat)
+    edges = [words.text_starts[row], *gaps, end]
+    kept = b"".join(words.data[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
+    return kept, len(starts), sum(stop - start for start, stop in repeats), repeats
 
 
 def _cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs, texts in _in_slices(batches):
-        cuts = pa.array(list(map(_cut, texts, docs["found"].to_pylist())), _CUT)
-        yield pa.record_batch({"row": docs["row"], "text": docs["text"], "cut": cuts})
+    for docs, words in _in_slices(batches):
+        cuts = [_cut(words, *matches) for matches in enumerate(docs["found"].to_pylist())]
+        yield docs.select(["row", "text"]).append_column("cut", pa.array(cuts, _CUT))
 
 
 def _seeds(keyed: DataFrame, search: _Search) -> DataFrame:
