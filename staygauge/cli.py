@@ -21,8 +21,8 @@ from staygauge.streaming.csv_files import UploadStream
 
 def _train(args: argparse.Namespace) -> int:
     spark = build_session(args.master)
-    lines = text_files.read_lines(spark, args.exports)
-    write_table(text_files.list_files(spark, args.exports), f"{args.output}/files")
+    lines, files = text_files.read_exports(spark, args.exports)
+    write_table(files, f"{args.output}/files")
     options = {"by_customer": args.by_customer, "schema_file": args.schema}
     result = run_training(lines, args.output, args.resume, **options)
     shown = ("status", "failure", "best_model", "roc_auc", "locations")

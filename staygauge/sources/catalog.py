@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from staygauge.core import storage
 from staygauge.core.frames import ddl
 from staygauge.schema import DECLARED_TYPES, REQUEST_TYPES
-from staygauge.sources.text_files import read_lines, read_log_lines
+from staygauge.sources.text_files import read_exports, read_lines, read_log_lines
 
 _CUSTOMERS = f"rownumber bigint, {ddl(DECLARED_TYPES)}"
 _LOG_LINES = "file_id bigint, line_no bigint, line string"
@@ -45,7 +45,7 @@ SCHEMAS = {
 
 # The tables of lines, and how each is read from a folder of text files.
 _TEXT_READERS = {
-    "export_lines": partial(read_lines, time_column="delivered_at"),
+    "export_lines": lambda spark, path: read_exports(spark, path)[0],
     "upload_lines": partial(read_lines, time_column="received_at"),
     "prediction_log": read_log_lines,
     "feedback_log": read_log_lines,

@@ -63,6 +63,23 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     return named.select(F.col("log_id").alias("file_id"), "line_no", "line")
 
 
+def read_exports(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """``read_lines`` and ``list_files``, with ``file_id`` a hash of the file's name and lines.
+
+    Splits are drawn by id, so the same files give the same split wherever they are copied to.
+    """
+    lines = read_lines(spark, path)
+    content = F.bit_xor(F.xxhash64("line_no", "line")).alias("content")
+    files = list_files(spark, path).join(lines.groupBy("file_id").agg(content), "file_id", "left")
+    export_id = F.xxhash64(F.substring_index("file_path", "/", -1), "content")
+    files = materialize(files.withColumn("export_id", export_id))
+    named = join_lookup(lines, files.select("file_id", "export_id"), ["file_id"], stretch(lines))
+    return (
+        named.withColumn("file_id", F.col("export_id")).select(lines.columns),
+        files.select(F.col("export_id").alias("file_id"), "file_path"),
+    )
+
+
 def watch_folder(spark: SparkSession, folder: str, time_column: str = "delivered_at") -> DataFrame:
     """A stream of the lines of files dropped into ``folder``; number each batch of it."""
     return _with_origin(spark.readStream.text(folder), time_column)

@@ -11,6 +11,7 @@ from staygauge import cli
 from staygauge.models.bundle import Bundle
 from staygauge.models.candidates import Logistic, Tree
 from staygauge.models.training_sets import labelled_examples
+from staygauge.operators.splits import exact_split
 from staygauge.plans import transformation
 from staygauge.plans.preparation import Preparation, UnfitData
 from staygauge.plans.serving import ScoredUploads
@@ -21,6 +22,7 @@ from staygauge.queries import all_queries, training
 from staygauge.schema import DECLARED, FAMILIES
 from staygauge.sources.catalog import load
 from staygauge.sources.tables import Table
+from staygauge.sources.text_files import read_exports
 from tests.odd_rows import EXPORT_HEADER, export_line, file_rows
 from tests.support import assert_same, auc, read, sorted_rows, table_of
 
@@ -125,6 +127,20 @@ def test_baseline_training_copes_with_odd_rows(spark, odd_dir, folder):
     assert list(Bundle.load(spark, f"{folder}/models/baseline/best").models) == [best]
 
 
+def test_a_copy_of_the_exports_is_split_alike_and_an_edit_is_a_new_file(spark, tmp_path):
+    def delivered(name: str, n_lines: int):
+        (tmp_path / name).mkdir()
+        for file, size in {"a.csv": 40, "b.csv": n_lines}.items():
+            (tmp_path / name / file).write_text("".join(f"{n}\n" for n in range(size)))
+        lines, files = read_exports(spark, str(tmp_path / name))
+        assert_same(lines.select("file_id").distinct(), files.select("file_id"))
+        return exact_split(lines.drop("delivered_at"), ["file_id", "line_no"])
+
+    original, copy, edited = delivered("here", 40), delivered("there", 40), delivered("later", 41)
+    assert_same(original, copy)
+    assert original.union(edited).select("file_id").distinct().count() == 3
+
+
 def run_command(capsys, *arguments) -> str:
     assert cli.main(list(map(str, arguments))) == 0
     return capsys.readouterr().out
