@@ -200,7 +200,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Blocks start new lines, paragraphs are set apart, list items get indented markers, table cells
     are aligned, and preformatted text keeps its spacing. Scripts, styles, comments, the title and
-    whatever an attribute or inline style hides are left out; style sheets are not read. Omitted
-    and stray tags are mended. A null or empty page gives an empty text, and repeated rows the same.
+    whatever an attribute or an earlier ``style`` element surely hides are left out. Omitted and
+    stray tags are mended. A null or empty page gives an empty text, and repeated rows the same.
     """
     return pages.withColumn("text", per_text(render, "string")(F.coalesce("html", F.lit(""))))

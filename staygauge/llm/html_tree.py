@@ -6,6 +6,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
 
+from staygauge.llm.html_styles import HIDING_VALUES, StyleSheet
+
 
 def _names(text: str) -> frozenset[str]:
     return frozenset(text.split())
@@ -52,7 +54,6 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
-_STYLE = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 _OVERLONG_NUMBER = re.compile(r"&#0*+(?=[0-9])([0-9]{0,8})[0-9]*")
 
 
@@ -72,16 +73,16 @@ def _decoded(text: str) -> str:
     return unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
-def _new_element(tag: str, source: str, parent: Element) -> Element:
+def _new_element(tag: str, source: str, parent: Element, sheet: StyleSheet) -> Element:
     pairs = reversed(_ATTRIBUTE.findall(source))
     attributes = {name.lower(): "".join(value) for name, *value in pairs}
-    style = dict(_STYLE.findall(attributes["style"].lower())) if "style" in attributes else {}
+    style = sheet.style_of(tag, attributes)
     shut = tag == "dialog" and "open" not in attributes
     hidden = tag in _NEVER_SHOWN or shut or "hidden" in attributes
     element = Element(tag, attributes, "none" if hidden else style.get("display", ""))
     visibility = style.get("visibility")
     element.visible = visibility == "visible" or (
-        parent.visible and visibility not in ("hidden", "collapse")
+        parent.visible and visibility not in HIDING_VALUES
     )
     keeps_spaces = tag in ("pre", "textarea", "xmp") or style.get("white-space", "")[:3] == "pre"
     element.preformatted = parent.preformatted or keeps_spaces
@@ -92,7 +93,7 @@ class _TreeBuilder:
     """The stack of open elements. Their depths are indexed by tag, so deep nesting stays cheap."""
 
     def __init__(self) -> None:
-        self.open = [Element("body")]
+        self.open, self._sheet = [Element("body")], StyleSheet()
         self._depths: dict[str, list[int]] = defaultdict(list)
 
     def _innermost(self, tags: Iterable[str]) -> int:
@@ -119,7 +120,7 @@ class _TreeBuilder:
             continue
         if tag in CELLS and self._innermost({"tr"}) < self._innermost({"table"}):
             self.start("tr")
-        element = _new_element(tag, attributes, self.open[-1])
+        element = _new_element(tag, attributes, self.open[-1], self._sheet)
         if element.display != "none":
             self.open[-1].children.append(element)
         closes_itself = tag in ("svg", "math") and attributes.endswith("/")
@@ -142,13 +143,17 @@ class _TreeBuilder:
             self._close({tag}, _SCOPE | BLOCKS - {"p"})
 
     def text(self, text: str) -> None:
-        if text and self.open[-1].visible:
-            self.open[-1].children.append(text)
+        parent = self.open[-1]
+        if parent.tag == "style":
+            media = parent.attributes.get("media", "").strip().lower()
+            self._sheet.read(text, conditional=media not in ("", "all", "screen"))
+        elif text and parent.visible:
+            parent.children.append(text)
 
 
 def build_tree(html: str) -> Element:
     """The displayed elements and visible text of a page. Any string gives a tree."""
-    html = html.lstrip("﻿").replace("\0", "").replace("\r\n", "\n").replace("\r", "\n")
+    html = html.lstrip("\N{BOM}").replace("\0", "").replace("\r\n", "\n").replace("\r", "\n")
     builder, done = _TreeBuilder(), 0
     while markup := _MARKUP.search(html, done):
         builder.text(_decoded(html[done : markup.start()]))

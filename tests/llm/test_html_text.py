@@ -89,3 +89,32 @@ def test_the_report_has_every_visible_word_in_order(spark, small_dir):
         assert texts[page.page_id].replace("*", "").split() == (
             unescape(stripped).replace("*", "").split()
         )
+
+
+@pytest.mark.parametrize(
+    ("sheet", "shown"),
+    [
+        (".tab { display: none }", False),
+        ("h1, P.tab.on { color: red; VISIBILITY: hidden }", False),
+        ("@import 'a'; /* } */ #one { display: none } .tab.on { display: block }", False),
+        ("@media print { b { color: red } } p { display: none", False),
+        (".tab.on { display: block } .tab { display: none }", True),
+        (".tab { display: none } .on { display: block }", True),
+        (".tab.off, div.tab, .TAB, #two { display: none }", True),
+        ("nav .tab, .tab:empty, .tab::after, p[lang], :is(a, .tab, b) { display: none }", True),
+        ("@media print { .tab { display: none } }", True),
+        (".tab { display: none } @media (min-width: 40em) { .on { display: flex } }", True),
+        (".tab { display: none } main > .tab:first-child { display: block }", True),
+        ("}} { display: none } /* .tab { display: none }", True),
+    ],
+)
+def test_a_style_sheet_hides_only_what_it_surely_hides(sheet, shown):
+    page = f"<style>{sheet}</style><p id=one class='tab on'>text"
+    assert render(page) == ("text" if shown else "")
+
+
+def test_sheets_shape_the_layout_and_yield_to_attributes_and_media():
+    sheet = "<style>span { display: block } i { display: none } tt { white-space: pre }</style>"
+    body = "<span>a</span><span>b</span><i style='display: inline'>c</i><i>d</i><tt> e  f</tt>"
+    assert render(sheet + body) == "a\nb\nc e  f"
+    assert render("<style media=print>p { display: none }</style><p>text") == "text"
