@@ -21,8 +21,6 @@ from staygauge.llm.batches import text_slices
 from staygauge.llm.rows import decodable_text, spare_name, whole_text, with_fields
 
 UNDETERMINED = "und"
-# Each language adds 4 MB to the model that is broadcast.
-MOST_LANGUAGES = 256
 
 # N-grams are hashed. A text's number and an n-gram's hash share 32 bits, which sort quickly.
 _HASH_BITS = 20
@@ -130,7 +128,7 @@ def has_letter() -> Column:
     return whole_text().rlike(r"\p{L}")
 
 
-def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
+def _sample(labelled: DataFrame, per_language: int, max_languages: int) -> DataFrame:
     """Each language's distinct texts with the lowest hashes.
 
     A count of the texts tells how low those hashes lie, so little more than the sample is shuffled,
@@ -140,10 +138,9 @@ def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
     draw = uniform(["text"], "language sample").alias("draw")
     drawn = usable.select(F.col("lang").cast("string"), "text", draw)
     cutoff = (2 * per_language + _SPARE_EXAMPLES) / F.approx_count_distinct("draw")
-    cutoffs = settle(drawn.groupBy("lang").agg(cutoff.alias("cutoff")))
-    if cutoffs.count() > MOST_LANGUAGES:
-        raise ValueError(f"The lang column has more than {MOST_LANGUAGES} different labels")
-    low = drawn.join(F.broadcast(cutoffs), "lang").where("draw < cutoff")
+    cutoffs = drawn.groupBy("lang").agg(cutoff.alias("cutoff"))
+    commonest = settle(cutoffs.orderBy("cutoff", "lang").limit(max_languages))
+    low = drawn.join(F.broadcast(commonest), "lang").where("draw < cutoff")
     distinct = low.dropDuplicates(["lang", "draw"]).withColumn("text", decodable_text())
     return settle(top_per_group(distinct, ["lang"], ["draw"], per_language, "rank"))
 
@@ -176,16 +173,19 @@ def fit_language_model(
     n_landmarks: int = 384,
     max_n: int = 4,
     ridge: float = 0.1,
+    max_languages: int = 256,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``examples_per_language`` rows per language.
 
     The sample and its landmarks are drawn by a hash of the text, so copies count once and the
     layout of the table does not matter. Rows without a label or a letter are left out; if none is
-    left, the model knows no language.
+    left, the model knows no language. Each language adds 4 MB to the model, so of more than
+    ``max_languages`` labels those with the most distinct texts are learned, ties by name.
     """
-    if not 1 <= n_landmarks <= _TEXTS_AT_ONCE or examples_per_language < 1 or max_n < 1:
+    sizes = examples_per_language, n_landmarks, max_n, max_languages
+    if n_landmarks > _TEXTS_AT_ONCE or min(sizes) < 1:
         raise ValueError(f"Sizes must be at least 1, and n_landmarks at most {_TEXTS_AT_ONCE}")
-    sample = _sample(labelled, examples_per_language)
+    sample = _sample(labelled, examples_per_language, max_languages)
     languages = sorted(row.lang for row in sample.where("rank = 1").select("lang").collect())
     if not languages:
         return LanguageModel((), (), np.zeros((0, 0)), max_n)

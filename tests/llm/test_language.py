@@ -66,6 +66,13 @@ def test_copies_and_layout_do_not_change_the_model(examples, model):
     np.testing.assert_allclose(again.coefficients, model.coefficients, atol=1e-6)
 
 
+def test_a_long_tail_of_stray_labels_leaves_the_common_ones_learned(spark, examples, model):
+    strays = [(speech("aa", 9, seed), f"a{seed}") for seed in range(1_000)]
+    labelled = examples.union(small_table(spark, strays, LABELLED))
+    again = fit_language_model(labelled, 50, 30, max_languages=3)
+    assert (again.languages, again.landmarks) == (model.languages, model.landmarks)
+
+
 def test_without_labels_everything_is_undetermined(spark):
     model = fit_language_model(small_table(spark, [("ka", None)], LABELLED))
     assert in_order(identify_language(numbered(spark, ["ka"]), model), "lang_pred") == ["und"]
