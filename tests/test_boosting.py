@@ -5,6 +5,7 @@ import pytest
 
 from staygauge.core.frames import small_table
 from staygauge.models import boosting
+from staygauge.models.boosted_trees import BinnedRows
 from staygauge.models.candidates import Boosted
 from staygauge.models.model import LEAF, sigmoid
 from staygauge.models.selection import fit_models
@@ -154,3 +155,15 @@ def test_losing_all_cached_blocks_changes_nothing(spark, examples, models, monke
     monkeypatch.setattr(boosting, "_PASSES_PER_UPDATE", 2)
     monkeypatch.setattr(boosting, "_UPDATES_PER_CHECKPOINT", 2)
     np.testing.assert_array_equal(fit_models(examples, 4, [STUMPS])[0].nodes, models[STUMPS].nodes)
+
+
+def test_inputs_that_share_a_sweep_get_the_sums_of_their_own():
+    random, sizes, drawn = np.random.default_rng(2), [2, 33, 1, 3, 2, 11, 40, 5], {0, 1, 2, 3, 5, 7}
+    bins, starts = random.integers(sizes, size=(900, 8), dtype="u1").T, np.cumsum([0, *sizes])
+    rows, nodes = np.arange(0, 900, 2), random.integers(3, size=450)
+    values = random.integers(-99, 99, size=450) + 1j * random.integers(99, size=450)
+    expected = np.zeros((3, starts[-1]), complex)
+    for slot in drawn:
+        np.add.at(expected, (nodes, starts[slot] + bins[slot, rows]), values)
+    found = BinnedRows(bins, starts).sums_by_bin(rows, values, nodes, 3, drawn)
+    np.testing.assert_array_equal(found, expected.ravel())
