@@ -2,11 +2,13 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from staygauge.core.frames import small_table
-from staygauge.operators import balancing
+from staygauge.functions.matrices import to_arrays
+from staygauge.operators import balancing, cells, neighbours
 from staygauge.operators.neighbours import nearest_neighbours
 from staygauge.queries import sampling
 from staygauge.queries.inputs import saved_examples
@@ -157,3 +159,37 @@ def test_a_third_of_the_minority_on_one_point_is_spread_without_adaptive_help(sp
         synthetic = balancing.oversample(examples, 1)
         sizes = synthetic.groupBy(F.spark_partition_id()).count().toPandas()["count"]
     assert sizes.sum() == 34_000 and sizes.max() < 1.5 * sizes.mean()
+
+
+def test_a_large_cell_is_searched_exactly_from_a_fraction_of_its_pairs(monkeypatch):
+    points, measured = np.random.default_rng(8).normal(size=(30_000, 4)), []
+
+    def counted(search, queries, hosts, measure=neighbours._CellSearch._rough_distances):
+        measured.append(len(queries) * len(hosts))
+        return measure(search, queries, hosts)
+
+    monkeypatch.setattr(neighbours._CellSearch, "_rough_distances", counted)
+    cell = pa.table({"id": np.arange(len(points)), "inputs": to_arrays(points)})
+    matches = neighbours._CellSearch(5, None).at_home(cell)["matches"]
+    assert sum(measured) < len(points) ** 2 / 10
+    for row in range(0, len(points), 150):
+        nearest = np.square(points - points[row]).sum(axis=1).argsort()[1:6]
+        assert [match["neighbour"] for match in matches[row].as_py()] == list(nearest)
+
+
+def test_a_cut_keeps_clear_of_common_values_despite_strays_and_outliers():
+    random = np.random.default_rng(9)
+    points = np.column_stack([random.normal(size=4000), random.random(4000) < 0.34])
+    points[:40, 1], points[-1, 0] = random.random(40), 1e9
+    assert cells.clearest_cut(points) == (1, 0.5)
+
+
+def test_sampled_cells_on_several_levels_lose_no_neighbour(spark, monkeypatch):
+    monkeypatch.setattr(cells, "FAN_OUT", 8)
+    monkeypatch.setattr(cells, "_SAMPLE_POINTS", 128)
+    points = awkward_points(5)
+    rows = examples_of(spark, points, np.zeros(len(points)))
+    with configured(spark, SMALL_CELLS):
+        found = nearest_neighbours(rows.selectExpr("0 set_no", "rownumber id", "inputs"), 3, 2)
+        distances = found.toPandas().sort_values(["id", "neighbour_no"]).distance
+    np.testing.assert_allclose(distances, np.sort(all_distances(points))[:, :2].ravel(), rtol=1e-12)
