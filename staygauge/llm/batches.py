@@ -30,6 +30,14 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def release_memory() -> None:
+    """Hand the memory that Arrow has freed back to the system.
+
+    A Python worker outlives its task, and would otherwise hold its peak through all later stages.
+    """
+    pa.default_memory_pool().release_unused()
+
+
 def per_text(function: Callable, result_type: str) -> Callable[..., Column]:
     """An Arrow UDF that applies ``function`` to the texts of each row, mended to valid UTF-8."""
     spark_type = DataType.fromDDL(result_type)
@@ -40,6 +48,7 @@ def per_text(function: Callable, result_type: str) -> Callable[..., Column]:
         for part in text_slices(columns[0]):
             values = map(function, *(column[part].to_pylist() for column in columns))
             results.append(pa.array(list(values), arrow_type))
+        release_memory()
         return pa.concat_arrays(results)
 
     return lambda *texts: F.arrow_udf(apply, spark_type)(*map(F.make_valid_utf8, texts))

@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staygauge.llm.batches import offsets_of, stretches, text_slices
+from staygauge.llm.batches import offsets_of, release_memory, stretches, text_slices
 from staygauge.llm.bpe_sql import CONTRACT_PAIRS, CREATE_MERGES, DECODE_SEQUENCES
 from staygauge.llm.rows import decodable_text, with_fields
 
@@ -91,6 +91,8 @@ class _Codec:
 
     def close(self) -> None:
         self._database.close()
+        self._forget_words()
+        release_memory()
 
     def _forget_words(self) -> None:
         self._words = pa.array([], pa.string())
@@ -177,6 +179,7 @@ def _with_codec(
         with closing(_Codec(Vocabulary(*shared.value))) as codec:
             for batch in chain([first], batches):
                 for result in step(codec, batch):
+                    release_memory()
                     yield pa.StructArray.from_arrays(list(result.values()), list(result))
 
     return with_fields(docs, F.arrow_udf(run, fields)(source))

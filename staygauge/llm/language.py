@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from staygauge.core.joins import top_per_group
 from staygauge.core.storage import settle
 from staygauge.functions.hashing import uniform
-from staygauge.llm.batches import text_slices
+from staygauge.llm.batches import release_memory, text_slices
 from staygauge.llm.rows import decodable_text, spare_name, whole_text, with_fields
 
 UNDETERMINED = "und"
@@ -216,6 +216,7 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
             best = pa.array(languages).take(outputs.argmax(axis=1))
             scores = pa.array(np.round(1 / odds.sum(axis=1), 6))
             yield pa.StructArray.from_arrays([best, scores], ["lang_pred", "score"])
+        release_memory()
 
     # Marked so that Catalyst does not score each text again for a filter on the result.
     scorer = F.arrow_udf(predict, "lang_pred string, score double").asNondeterministic()

@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 
 from staygauge.core.frames import small_table
@@ -73,3 +74,11 @@ def test_the_report_digests_ids_and_bytes(spark, small_dir, expected_ids):
     report = queries.token_round_trip(spark, small_dir)
     texts = in_order(load(spark, small_dir, "documents"), "text")
     assert in_order(report, "n_tokens", "ids_sha256", "decoded_sha256") == list(map(digests, texts))
+
+
+def test_a_finished_task_gives_back_its_words_and_its_memory(monkeypatch):
+    codec, words_at_release = bpe._Codec(bpe.Vocabulary(BYTES)), []
+    codec.encode(pa.array(["some words to remember"]))
+    monkeypatch.setattr(bpe, "release_memory", lambda: words_at_release.append(len(codec._words)))
+    codec.close()
+    assert words_at_release == [0]
