@@ -4,14 +4,22 @@ import numpy as np
 import pytest
 
 from staygauge.core.frames import small_table
-from staygauge.models import forests
+from staygauge.models import forests, selection
 from staygauge.models.candidates import Forest
 from staygauge.models.model import LEAF
 from staygauge.models.selection import fit_models
+from staygauge.queries.inputs import saved_examples
+from staygauge.sources.catalog import load
+from tests.support import TINY_LIMITS, auc, configured
 
 SCHEMA = "rownumber bigint, inputs array<double>, exited int"
 
 
+@pytest.fixture(autouse=True)
+def as_if_large(monkeypatch):
+    monkeypatch.setattr(selection, "_MOST_SPARK_ML_FOREST_ROWS", 0)
+
+
 def impurity(labels: np.ndarray, weights: np.ndarray) -> float:
     return (weights @ labels) * (weights @ (1 - labels)) / max(weights.sum(), 1)
 
@@ -51,3 +59,22 @@ def test_a_tree_that_draws_no_row_still_gives_a_probability(spark):
     (model,) = fit_models(examples, 1, [Forest(60, 3)])
     stayer, churner = model.probability(np.array([[0.0], [1.0]]))
     assert 0 < stayer < 0.5 < churner < 1 and model.nodes["cover"].min() > 0
+
+
+def test_a_counted_forest_ranks_and_calibrates(spark, medium_dir, bundle):
+    examples, preprocessor = saved_examples(spark, medium_dir)
+    (model,) = fit_models(examples, 13, [Forest(100, 10)])
+    encoded = preprocessor.encode(load(spark, medium_dir, "test_customers"))
+    test = encoded.where("exited in (0, 1)").toPandas()
+    p, saved = (one.probability(np.stack(test.inputs)) for one in (model, bundle.model("forest")))
+    assert auc(test.exited, p) > auc(test.exited, saved) - 0.04
+    assert p.mean() == pytest.approx(test.exited.mean(), abs=0.05)
+
+
+def test_a_counted_forest_depends_neither_on_partitions_nor_on_its_companions(spark, small_dir):
+    examples = saved_examples(spark, small_dir)[0]
+    (alone,) = fit_models(examples, 13, [Forest(5, 3)])
+    with configured(spark, TINY_LIMITS):
+        cut, _ = fit_models(examples.repartition(3), 13, [Forest(5, 3), Forest(7, 4)])
+    inputs = np.stack(examples.toPandas().inputs)
+    np.testing.assert_array_equal(cut.probability(inputs), alone.probability(inputs))
