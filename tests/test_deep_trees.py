@@ -91,3 +91,14 @@ def test_stored_trees_are_saved_whole_and_served(spark, small_dir, forest, bundl
     found = bundle.preprocessor.encode(scored).toPandas()
     expected = forest.in_memory().probability(np.stack(found.inputs))
     np.testing.assert_allclose(found.p, expected, atol=1e-12)
+
+
+def test_shallow_companions_are_cut_from_the_deep_trees(examples, forest, monkeypatch):
+    monkeypatch.delattr(selection, "fit_with_spark_ml")
+    monkeypatch.delattr(selection, "fit_forests")
+    sizes = [Forest(2, 1), Forest(3, 5), Forest(4, 10)]
+    inputs = np.stack(examples.toPandas().inputs)
+    for size, cut in zip(sizes, fit_models(examples, 13, [*sizes, Forest(4)])):
+        expected = forest.in_memory().cut_down(size.n_estimators, size.max_depth)
+        assert len(cut.links().levels()) == size.max_depth + 1
+        np.testing.assert_array_equal(cut.probability(inputs), expected.probability(inputs))
