@@ -1,10 +1,14 @@
 """The blocks of binned rows that trees are grown from."""
 
+from functools import partial
+from unittest.mock import Mock
+
 import numpy as np
 
 from staygauge.models import boosting
 from staygauge.models.training_sets import TrainingSets, with_folds
 from staygauge.queries.inputs import saved_examples
+from staygauge.session import run_together
 
 
 def test_rows_binned_before_the_shuffle_all_arrive_with_their_set(spark, small_dir, any_limits):
@@ -19,3 +23,12 @@ def test_rows_binned_before_the_shuffle_all_arrive_with_their_set(spark, small_d
         for row in np.column_stack([keys, labels, bins.T]).tolist()
     ]
     assert sorted(found) == sorted(expected)
+
+
+def test_fits_that_run_together_find_the_bins_of_each_set_once(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(boosting, "bin_cuts", Mock(wraps=boosting.bin_cuts))
+    with TrainingSets.build(with_folds(saved_examples(spark, small_dir)[0]), 13, (0, 1)) as sets:
+        work = [partial(boosting.binning_of, sets, [set_no]) for set_no in (0, 1, 0, 0)]
+        first, other, *again = run_together(spark, work)
+    assert boosting.bin_cuts.call_count == 2 and again == [first, first]
+    assert first.upper_edges.tolist() != other.upper_edges.tolist()
