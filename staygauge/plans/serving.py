@@ -98,16 +98,19 @@ class ScoredUploads:
 def score_uploads(lines: DataFrame, scorer: Scorer, folder: str) -> DataFrame:
     """Score the records of uploaded CSV files, add them to ``ScoredUploads`` and return them."""
     records = read_records(lines.select(*LINE_KEY, "line"), UPLOAD_TYPES)
-    scored = scorer.score(csv_quality.with_violations(records, strict=False), text_codes=True)
-    columns = [*LINE_KEY, *FEATURES, "churn_probability", "prediction"]
-    checked = materialize(
-        scored.select(*columns, "line", "violations").withColumn(
-            "prediction", F.when(csv_quality.is_clean(), F.col("prediction"))
-        )
+    # Only records that cannot be scored keep their text, and only their violations are named.
+    fault = F.when(~F.col("well_typed"), F.struct("line", "text", "header_ok", "well_formed"))
+    customers = records.select(*LINE_KEY, *FEATURES, fault.alias("fault"))
+    scored = scorer.score(customers, text_codes=True).withColumn(
+        "prediction", F.when(F.isnull("fault"), F.col("prediction"))
     )
-    results = checked.where(csv_quality.is_clean()).select(*columns)
+    columns = [*LINE_KEY, *FEATURES, "churn_probability", "prediction"]
+    checked = materialize(scored.select(*columns, "fault"))
+    results = checked.where(F.isnull("fault")).select(*columns)
+    faulty = checked.where(F.isnotnull("fault")).select(*LINE_KEY, *FEATURES, "fault.*")
+    quarantine = csv_quality.quarantined(csv_quality.with_violations(faulty, strict=False))
     stored = ScoredUploads(lines.sparkSession, folder)
-    stored.add(results, csv_quality.quarantined(checked), materialize(receipts(lines, checked)))
+    stored.add(results, quarantine, materialize(receipts(lines, checked)))
     return results
 
 
