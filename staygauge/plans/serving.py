@@ -12,6 +12,7 @@ from staygauge.core.storage import materialize
 from staygauge.functions.decisions import SERVING_THRESHOLD
 from staygauge.functions.values import is_complete, is_labelled
 from staygauge.models.scoring import Scorer, receipts
+from staygauge.models.stored_trees import StoredTrees
 from staygauge.operators import csv_quality, thresholds
 from staygauge.schema import FEATURES, LABEL, UPLOAD_TYPES
 from staygauge.session import run_together
@@ -73,9 +74,7 @@ class ScoredUploads:
 
     def _write_results(self, results: DataFrame, per_upload: DataFrame, path: str) -> str:
         """One CSV file per accepted upload, and more only for one too long for a task."""
-        n_tasks = settings.task_count(self.spark, results.count())
-        by_upload = results.repartition(n_tasks, "file_id", stretch(results))
-        in_order = by_upload.sortWithinPartitions(*LINE_KEY)
+        in_order = results.sortWithinPartitions(*LINE_KEY)
         location = write_table(in_order, path, ["file_id"], file_format="csv").location
         # Spark writes no file for no rows, so there the header is written as the only row.
         header = [F.lit(name).alias(name) for name in results.drop("file_id").columns]
@@ -84,7 +83,10 @@ class ScoredUploads:
         return location
 
     def add(self, results: DataFrame, quarantine: DataFrame, per_upload: DataFrame) -> None:
-        """Store a batch. Its receipts come last, so a batch that stops half-way is never seen."""
+        """Store a batch. Its receipts come last, so a batch that stops half-way is never seen.
+
+        An upload gets a CSV file from each partition of ``results`` that has records of it.
+        """
         with self._batches.publish() as path:
             writes = [
                 lambda: self._write_results(results, per_upload, f"{path}/results"),
@@ -95,15 +97,37 @@ class ScoredUploads:
         self._receipts.add(per_upload.withColumns({name: F.lit(at) for name, at in places.items()}))
 
 
+def _by_upload(rows: DataFrame, n_lines: int) -> DataFrame:
+    """Bring each ``stretch`` of an upload into one task.
+
+    Copies of a line then lie together, and so do the records of a result file, so one shuffle
+    serves both. Tasks get half a stretch on average, which leaves room for a full one.
+    """
+    spark = rows.sparkSession
+    n_tasks = max(settings.task_count(spark, n_lines), settings.group_count(spark, 2 * n_lines))
+    return rows.withColumn("stretch", stretch(rows)).repartition(n_tasks, "file_id", "stretch")
+
+
+def _without_copies(gathered: DataFrame) -> DataFrame:
+    """Drop copies of a line by sorting, which takes half the memory that ``distinct`` needs."""
+    hashed = gathered.withColumn("line_hash", F.xxhash64("line"))
+    return hashed.dropDuplicates([*LINE_KEY, "stretch", "line_hash"])
+
+
 def score_uploads(lines: DataFrame, scorer: Scorer, folder: str) -> DataFrame:
     """Score the records of uploaded CSV files, add them to ``ScoredUploads`` and return them."""
-    records = read_records(lines.select(*LINE_KEY, "line"), UPLOAD_TYPES)
+    n_lines = lines.count()
+    gathered = _by_upload(lines.select(*LINE_KEY, "line"), n_lines)
+    records = read_records(_without_copies(gathered), UPLOAD_TYPES)
     # Only records that cannot be scored keep their text, and only their violations are named.
     fault = F.when(~F.col("well_typed"), F.struct("line", "text", "header_ok", "well_formed"))
     customers = records.select(*LINE_KEY, *FEATURES, fault.alias("fault"))
     scored = scorer.score(customers, text_codes=True).withColumn(
         "prediction", F.when(F.isnull("fault"), F.col("prediction"))
     )
+    if isinstance(scorer.model, StoredTrees):
+        # The join with stored trees has scattered the records.
+        scored = _by_upload(scored, n_lines)
     columns = [*LINE_KEY, *FEATURES, "churn_probability", "prediction"]
     checked = materialize(scored.select(*columns, "fault"))
     results = checked.where(F.isnull("fault")).select(*columns)

@@ -1,11 +1,20 @@
 """The work that scoring uploads does per record, and what becomes of odd lines."""
 
+import csv
+import re
+from dataclasses import replace
+from pathlib import Path
+
 import pytest
 
+from staygauge.models import selection
+from staygauge.models.candidates import Tree
+from staygauge.models.stored_trees import StoredTrees
 from staygauge.operators import csv_quality
 from staygauge.plans import serving
+from staygauge.queries.inputs import saved_examples
 from tests.odd_rows import UPLOAD_HEADER, at, file_rows, upload_line
-from tests.support import read, sorted_rows, table_of
+from tests.support import configured, plan_of, read, sorted_rows, table_of
 
 # The records, the corrupt ones too, are made up for the test.
 ODD_LINES = [
@@ -54,3 +63,46 @@ def test_null_repeated_and_broken_lines(spark, odd_lines, bundle, folder, any_li
         (2, "rejected", 1, 0, 0),
         (0, "rejected", 0, 0, 0),
     }
+
+
+def test_records_are_shuffled_once(odd_lines, bundle, folder, monkeypatch):
+    plans = []
+
+    def recording(store):
+        def record_and_store(rows, *arguments, **options):
+            if "line_no" in rows.columns:
+                plans.append(plan_of(rows))
+            return store(rows, *arguments, **options)
+
+        return record_and_store
+
+    for name in ("materialize", "write_table"):
+        monkeypatch.setattr(serving, name, recording(getattr(serving, name)))
+    serving.score_uploads(odd_lines, bundle.scorer(), folder)
+    assert len(re.findall(r"\(\d+\) Exchange", "".join(plans))) == 1
+
+
+@pytest.mark.parametrize("stored_trees", [False, True])
+def test_each_stretch_of_an_upload_is_one_ordered_file(
+    spark, small_dir, bundle, folder, tiny_limits, monkeypatch, stored_trees
+):
+    scorer = bundle.scorer()
+    if stored_trees:
+        monkeypatch.setattr(selection, "_MOST_SPARK_ML_DEEP_ROWS", 0)
+        examples = saved_examples(spark, small_dir)[0]
+        (tree,) = selection.fit_models(examples, scorer.preprocessor.width, [Tree()])
+        assert isinstance(tree, StoredTrees)
+        scorer = replace(scorer, model=tree)
+    stretches = {1: [range(2, 40), range(40, 80), range(80, 92)], 2: [range(2, 32)]}
+    rows = file_rows(1, [UPLOAD_HEADER] + [upload_line()] * 90)
+    rows += file_rows(2, [UPLOAD_HEADER] + [upload_line()] * 30)
+    lines = table_of(spark, "upload_lines", rows[::-1] * 2).repartition(5)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        serving.score_uploads(lines, scorer, folder)
+
+    receipts = serving.ScoredUploads(spark, folder).receipts()
+    folders = dict(receipts.select("file_id", "result_folder").collect())
+    for file_id, expected in stretches.items():
+        files = [path.read_text().splitlines() for path in Path(folders[file_id]).glob("*.csv")]
+        numbers = [[int(record["line_no"]) for record in csv.DictReader(one)] for one in files]
+        assert sorted(numbers) == list(map(list, expected))
