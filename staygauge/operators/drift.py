drift_by_export: total short samples in one window

Symptom: Comparing exports with the training set shuffled 231 MB for 29 MB of input.
Evidence: Every export's values were cut into bands, though a typical export has 220 lines. The bands and their offsets took 70 MB in eight shuffles.
Fix: Only samples with more distinct values than spark.staygauge.groupRows are cut into bands. The others get their running totals from one window each.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 966 -> 527 s, shuffle 2.80 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.66 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 302 -> 178 MB; at 6 GB of input CPU 3283 -> 1854 s, shuffle 15.91 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 3.95 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 671 -> 613 MB; with hot keys, at 1 GB of input CPU 842 -> 554 s, shuffle 2.80 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.66 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 178 MB.

@@ -10,8 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staygauge import settings
 from staygauge.core.joins import hashed_piece, join_lookup
-from staygauge.core.ordering import running_totals
+from staygauge.core.ordering import running_totals, totals_in_one_window
+from staygauge.core.storage import materialize
 from staygauge.functions.values import category_of_code, finite, folded
 from staygauge.schema import CATEGORIES, NUMERIC_DECLARED
 
@@ -113,6 +115,22 @@ def compare_tables(
     return compare_samples(*samples, ["column_name"], significance)
 
 
+def _sample_totals(counts: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Running totals of ``cur`` in the samples that fit one window, and in the longer ones.
+
+    Cutting a short sample into bands would give it nearly a row of offsets for each value.
+    """
+    sizes = counts.groupBy(*group).agg(F.count("*").alias("n_values"))
+    too_long = sizes.where(F.col("n_values") > settings.group_rows(counts.sparkSession))
+    sized = join_lookup(counts, too_long, group, hashed_piece("value"), "left")
+    short = sized.where(F.isnull("n_values")).drop("n_values")
+    long = sized.where(F.isnotnull("n_values")).drop("n_values")
+    return (
+        totals_in_one_window(short, group, "value", ["cur"]),
+        running_totals(long, group, "value", ["cur"]),
+    )
+
+
 def compare_with_baseline(
     base: DataFrame, current: DataFrame, by: Sequence[str], significance: float = SIGNIFICANCE
 ) -> DataFrame:
@@ -124,7 +142,8 @@ def compare_with_baseline(
     """
     group = [*by, "column_name"]
     counts = current.groupBy(*group, "value").agg(F.count("value").alias("cur"))
-    steps = running_totals(counts, group, "value", ["cur"])
+    short, long = _sample_totals(materialize(counts), group)
+    steps = short.unionByName(long)
     grid = (
         base.selectExpr("column_name", "value", "int(value is not null) as base")
         .union(steps.selectExpr("column_name", "value", "0"))
