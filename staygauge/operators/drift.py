serving_drift_by_month: sort only the values near the largest gap

Symptom: Comparing each month with the training set shuffled 145 MB for 34 MB of input.
Evidence: All 1.8 million distinct values of both sides were grouped, sorted and joined back to the months, 107 MB in all, to find one largest gap per month and column.
Fix: A histogram of the training set bounds the gap at each value. Only values that can still hold the largest gap, and the training values in their bins, take the exact path. Results are the same, at the price of a second scan of the training set.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 601 -> 335 s, shuffle 1.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.42 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 202 -> 201 MB; at 6 GB of input CPU 1708 -> 1020 s, shuffle 7.41 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 2.52 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 638 -> 503 MB; with hot keys, at 1 GB of input CPU 500 -> 414 s, shuffle 1.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.42 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 202 -> 201 MB.

@@ -7,7 +7,7 @@ makes its group appear in the report.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staygauge import settings
@@ -24,6 +24,13 @@ _SERIES_TERMS = 100
 # Below this scaled statistic the series converges too slowly, and its value is 1 anyway.
 _SERIES_START = 0.2
 
+# A bin is about this share of its values wide, so the number of bins follows a column's range and
+# not its length. The width decides only how much work is saved, never a result.
+_BIN_WIDTH = 1 / 4096
+_BIN_KEY = ("column_name", "bin")
+# Far more than the rounding error of a gap.
+_GAP_MARGIN = 1e-12
+
 
 def numeric_values(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The columns as one sample of ``column_name`` and ``value``, so that they share each pass."""
@@ -131,6 +138,79 @@ def _sample_totals(counts: DataFrame, group: Sequence[str]) -> tuple[DataFrame,
     )
 
 
+def _gap_around_value() -> Column:
+    """The greater of the gaps at a value and just before it."""
+    gap_before_value = F.expr(
+        "abs(try_divide(base_upto - base, base_all) - try_divide(cur_upto - cur, cur_all))"
+    )
+    return F.greatest(gap_at_value(), gap_before_value)
+
+
+def _with_bin(sample: DataFrame) -> DataFrame:
+    """Add ``bin``, which rises with ``value`` on a logarithmic scale."""
+    place = F.signum("value") * F.log1p(F.abs("value"))
+    return sample.withColumn("bin", F.floor(place / _BIN_WIDTH))
+
+
+def _base_by_bin(base: DataFrame, counts: DataFrame) -> DataFrame:
+    """The base's running totals over the bins of both sides, and its ``only_value`` in a bin.
+
+    ``occurs`` is 1 for a bin with one distinct value and the row count for any other, so
+    ``occurs_all`` is 1 exactly if the base is constant.
+    """
+    bins = (
+        _with_bin(base)
+        .select(*_BIN_KEY, "value")
+        .union(_with_bin(counts).selectExpr(*_BIN_KEY, "null"))
+        .groupBy(*_BIN_KEY)
+        .agg(
+            F.expr("count(value) as base"),
+            F.expr("if(min(value) = max(value), min(value), null) as only_value"),
+        )
+        .withColumn("occurs", F.expr("if(only_value is null, base, 1)"))
+    )
+    return running_totals(bins, ["column_name"], "bin", ["base", "occurs"]).select(
+        *_BIN_KEY, "base", "base_upto", "base_all", "occurs_all", "only_value"
+    )
+
+
+def _contenders(counts: DataFrame, bins: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The values at which a sample's largest gap may lie, with the sample's running totals.
+
+    A gap measured against a whole bin of the base is off by that bin's share at most. A value is
+    out if the most that its gap can be is below the least that another's is.
+    """
+    group = [*by, "column_name"]
+
+    def with_bounds(steps: DataFrame) -> DataFrame:
+        binned = join_lookup(_with_bin(steps), bins, _BIN_KEY, hashed_piece(*by))
+        gap = _gap_around_value()
+        error = F.expr("if(value = only_value, 0, try_divide(base, base_all))")
+        return binned.withColumns({"least": gap - error, "most": gap + error})
+
+    short, long = _sample_totals(counts, group)
+    short, long = with_bounds(short), with_bounds(materialize(long))
+    short = short.withColumn("reached", F.max("least").over(Window.partitionBy(*group)))
+    reached = long.groupBy(*group).agg(F.max("least").alias("reached"))
+    long = join_lookup(long, reached, group, hashed_piece("value"))
+    # The bounds are null if a side is empty, and such a sample must still be reported.
+    return short.unionByName(long).where(f"reached is null or most >= reached - {_GAP_MARGIN}")
+
+
+def _base_within_bins(base: DataFrame, points: DataFrame) -> DataFrame:
+    """For each of the points, how many base values of its bin lie at it and up to it."""
+    bins = points.select(*_BIN_KEY).distinct()
+    grid = (
+        join_lookup(_with_bin(base), bins, _BIN_KEY, hashed_piece("value"))
+        .selectExpr(*_BIN_KEY, "value", "1 as base", "false as wanted")
+        .union(points.selectExpr(*_BIN_KEY, "value", "0", "true"))
+        .groupBy(*_BIN_KEY, "value")
+        .agg(F.sum("base").alias("base"), F.bool_or("wanted").alias("wanted"))
+    )
+    totals = running_totals(grid, _BIN_KEY, "value", ["base"]).where("wanted")
+    return totals.selectExpr("column_name", "value", "base", "base_upto as upto_in_bin")
+
+
 def compare_with_baseline(
     base: DataFrame, current: DataFrame, by: Sequence[str], significance: float = SIGNIFICANCE
 ) -> DataFrame:
@@ -138,31 +218,26 @@ def compare_with_baseline(
 
     The base is not repeated per sample. A sample's distribution function is flat between its own
     values, so the largest gap lies at one of them or just before it, and the base's function has
-    to be looked up only there.
+    to be looked up only there. A histogram of the base rules out most of these values first, so
+    only the base values that share a bin with one of the rest are shuffled. The result is exact.
     """
-    group = [*by, "column_name"]
+    group, base = [*by, "column_name"], base.where(F.isnotnull("value"))
     counts = current.groupBy(*group, "value").agg(F.count("value").alias("cur"))
-    short, long = _sample_totals(materialize(counts), group)
-    steps = short.unionByName(long)
-    grid = (
-        base.selectExpr("column_name", "value", "int(value is not null) as base")
-        .union(steps.selectExpr("column_name", "value", "0"))
-        .groupBy("column_name", "value")
-        .agg(F.sum("base").alias("base"), F.max("base").alias("occurs"))
-    )
-    base_steps = running_totals(grid, ["column_name"], "value", ["base", "occurs"])
+    counts = materialize(counts.fillna(-math.inf, "value"))
+    steps = _contenders(counts, materialize(_base_by_bin(base, counts)), by)
+    totals = ["cur", "cur_upto", "cur_all", "base_all", "occurs_all"]
+    steps = materialize(steps.selectExpr(*group, "bin", "value", *totals, "base_upto - base below"))
     # A common value has a row from nearly every sample, so the join is salted by sample.
-    sides = (side.fillna(-math.inf, "value") for side in (steps, base_steps))
-    paired = join_lookup(*sides, ["column_name", "value"], hashed_piece(*by))
-    gap_before_value = F.expr(
-        "abs(try_divide(base_upto - base, base_all) - try_divide(cur_upto - cur, cur_all))"
-    )
+    paired = join_lookup(
+        steps, _base_within_bins(base, steps), ["column_name", "value"], hashed_piece(*by)
+    ).withColumn("base_upto", F.expr("below + upto_in_bin"))
     gaps = paired.groupBy(*group).agg(
         F.expr("max(base_all) as n_base"),
-        F.expr("sum(cur) as n_cur"),
+        F.expr("max(cur_all) as n_cur"),
+        # The verdict asks only whether a side has one distinct value or more.
         F.expr("max(occurs_all) as base_values"),
-        F.expr("count_if(cur > 0) as cur_values"),
-        F.max(F.greatest(gap_at_value(), gap_before_value)).alias("gap"),
+        F.expr("if(max(cur) = max(cur_all), 1, 2) as cur_values"),
+        F.max(_gap_around_value()).alias("gap"),
     )
     return _verdicts(gaps, group, significance)
 

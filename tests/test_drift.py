@@ -78,3 +78,11 @@ def test_only_long_samples_are_cut_into_bands(spark, totalled, tiny_limits):
     report = drift.compare_with_baseline(base, current, ["sample"])
     assert Counter(row.n_cur for row in report.collect()) == {100: 1, 10: 20}
     assert totalled["cur"] == 100
+
+
+def test_most_base_values_are_never_sorted(spark, totalled):
+    base = balances(spark, 100_000)
+    current = base.where("value < 50000 and value % 10 = 9").selectExpr("1 as sample", "*")
+    (row,) = drift.compare_with_baseline(base, current, ["sample"]).collect()
+    assert (row.n_base, row.n_cur, row.d_stat) == (100_000, 5_000, 0.5)
+    assert 0 < totalled["base"] < 1_000
